@@ -1,5 +1 @@
-"""Scalar functions.
-
-Each one takes Spark SQL expression text, usually a column name, and returns expression text for
-``selectExpr``, ``where`` or ``F.expr``. They compose inside SQL lambdas and run in the JVM.
-"""
+"""Column functions. All of them are built from Spark's own and run in the JVM."""

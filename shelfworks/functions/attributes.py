@@ -3,32 +3,40 @@
 Spaces and ASCII case don't matter. Text that doesn't match as a whole gives null.
 """
 
-_NUMBER = r"([0-9]++(?:[.,][0-9]++)?)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_NUMBER = r"([0-9]++(?:\.[0-9]++)?)"
 _YEAR = r"^(?:[0-9]{1,2}/)?([0-9]{4})\z"
-_WEIGHT = rf"(?i)^{_NUMBER}(?:gr?|(kg))?\z"
+_GRAMS = rf"(?i)^{_NUMBER}(?:gr?)?\z"
+_KILOGRAMS = rf"(?i)^{_NUMBER}kg\z"
 _SIZE = rf"(?i)^{_NUMBER}[x×]{_NUMBER}(?:[x×]{_NUMBER})?(?:cm)?\z"
 
-SIDES = ("height_cm", "width_cm", "depth_cm")
-
 
-def publication_year(text: str) -> str:
+def publication_year(text: Column | str) -> Column:
     """The year of '2021' or '03/2021'."""
-    return f"try_cast({_group(text, _YEAR, 1)} AS int)"
+    return _captured(_tidy(text), _YEAR, 1).cast("int")
 
 
-def weight_in_grams(text: str) -> str:
+def weight_in_grams(text: Column | str) -> Column:
     """The weight of '350', '350 gr' or '0,35 kg'."""
-    return f"({_number(text, _WEIGHT, 1)} * IF({_group(text, _WEIGHT, 2)} = '', 1, 1000))"
+    tidy = _tidy(text)
+    # An exponent keeps 1.005 kg at 1005 g, where multiplying would give 1004.9999999999999.
+    from_kilograms = F.concat(_captured(tidy, _KILOGRAMS, 1), F.lit("e3"))
+    return F.coalesce(_captured(tidy, _GRAMS, 1), from_kilograms).cast("double")
 
 
-def side_in_cm(text: str, side: str) -> str:
-    """One of the ``SIDES`` of '20,5 x 14 cm' or '24x16x2'."""
-    return _number(text, _SIZE, SIDES.index(side) + 1)
+def sides_in_cm(text: Column | str) -> dict[str, Column]:
+    """The ``height_cm``, ``width_cm`` and ``depth_cm`` of '20,5 x 14 cm' or '24x16x2'."""
+    tidy = _tidy(text)
+    sides = enumerate(("height_cm", "width_cm", "depth_cm"), start=1)
+    return {side: _captured(tidy, _SIZE, group).cast("double") for group, side in sides}
 
 
-def _group(text: str, pattern: str, group: int) -> str:
-    return f"regexp_extract(replace({text}, ' ', ''), r'{pattern}', {group})"
+def _tidy(text: Column | str) -> Column:
+    """The text with decimal commas as points and without spaces."""
+    return F.translate(text, ", ", ".")
 
 
-def _number(text: str, pattern: str, group: int) -> str:
-    return f"try_cast(replace({_group(text, pattern, group)}, ',', '.') AS double)"
+def _captured(text: Column, pattern: str, group: int) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))

@@ -1,6 +1,11 @@
 """Naming an intermediate value inside one expression."""
 
+from collections.abc import Callable
 
-def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` standing for ``value``, which is computed once however often used."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]

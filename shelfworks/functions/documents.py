@@ -1,73 +1,81 @@
-"""The fields of a crawled document, which is extended JSON without a schema."""
+"""The fields of a crawled document, which is extended JSON without a schema.
+
+A *field* is the document's first top-level member with a column's name, ignoring ASCII case. It
+is a ``struct<text, quoted>``, or null if there is no such member. ``text`` is null for JSON null,
+and ``quoted`` tells a JSON string from any other value.
+"""
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from shelfworks.functions.binding import let
-from shelfworks.functions.json_text import STRING, parse_object
-from shelfworks.functions.numbers import parse_double, parse_int, parse_shop_number, whole_int
+from shelfworks.functions.json_text import STRING, member, parse_object
+from shelfworks.functions.numbers import parse_double, parse_int, parse_shop_number, whole_or_null
 from shelfworks.functions.text import ascii_lower
 
 # Extended JSON keeps a number's exact type by wrapping its digits in a one-member object.
 _NUMBER_WRAPPER = rf'^\{{"\$number(?:Int|Long|Double|Decimal)":{STRING}\}}\z'
 
 
-def find_fields(document: str, names: Iterable[str]) -> str:
-    """One ``struct<text, quoted>`` per name, or null if the document is no JSON object.
+def find_fields(document: Column, names: Iterable[str]) -> Column:
+    """An array with the document's field for each of the names."""
+    wanted = F.lit([name.encode().lower().decode() for name in names])
 
-    A field is the first top-level member of its name, ignoring ASCII case. Its entry is null if
-    there is no such member, and has a null ``text`` if the member is JSON null. ``quoted`` tells
-    a JSON string from any other value.
-    """
-    wanted = ", ".join(f"'{name}'" for name in names)
-    found = let(
-        "names",
-        f"transform(doc.names, name -> {ascii_lower('name')})",
-        f"""transform(array({wanted}),
-            name -> get(doc.members, CAST(array_position(names, name) AS int) - 1))""",
-    )
-    text = f"""CASE
-        WHEN value.written IN ('', 'null') THEN value.text
-        WHEN startswith(value.text, '{{') AND value.text RLIKE r'{_NUMBER_WRAPPER}'
-            THEN map_values(from_json(value.text, 'map<string, string>'))[0]
-        ELSE value.written
-    END"""
-    entry = f"IF(value IS NULL, NULL, named_struct('text', {text}, 'quoted', value.written = ''))"
-    entries = f"IF(doc IS NULL, NULL, transform({found}, value -> {entry}))"
-    return let("doc", parse_object(document), entries)
-
-
-def field_text(document: str, name: str) -> str:
+    def fold_names(parsed: Column) -> Column:
+        return parsed.withField("names", F.transform(parsed["names"], ascii_lower))
+
+    def pick(folded: Column) -> Column:
+        return F.transform(wanted, lambda name: member(folded, name))
+
+    return F.transform(let(let(parse_object(document), fold_names), pick), _as_field)
+
+
+def field_text(document: Column, name: str) -> Column:
     """The text of a single field."""
-    return f"{find_fields(document, [name])}[0].text"
+    return find_fields(document, [name])[0]["text"]
 
 
-def typed_value(field: str, kind: str) -> str:
-    """A field as a string, double or int; null if it can't be read as one."""
-    text = f"{field}.text"
-    return {"string": text, "double": parse_double(text), "int": parse_int(text)}[kind]
+def typed_value(field: Column, kind: str) -> Column:
+    """A field as a 'string', 'double' or 'int'; null if it can't be read as one."""
+    if kind == "string":
+        return field["text"]
+    return parse_double(field["text"]) if kind == "double" else parse_int(field["text"])
 
 
-def shop_value(field: str, kind: str) -> str:
+def shop_value(field: Column, kind: str) -> Column:
     """Like ``typed_value``, but a quoted number is read in Vietnamese shop notation."""
-    text = f"{field}.text"
-    number = f"IF({field}.quoted, {parse_shop_number(text)}, {parse_double(text)})"
-    whole = let("amount", number, whole_int("amount"))
-    return {"string": text, "double": number, "int": whole}[kind]
+    text = field["text"]
+    if kind == "string":
+        return text
+    number = F.when(field["quoted"], parse_shop_number(text)).otherwise(parse_double(text))
+    return number if kind == "double" else whole_or_null(number, kind)
 
 
-def value_kind(value: str) -> str:
+def value_kind(value: Column) -> Column:
     """What a member holds: null, boolean, number, string, array, wrapper or object."""
     is_wrapper = let(
-        "inner_names",
-        f"json_object_keys({value}.text)",
-        "array_size(inner_names) = 1 AND startswith(get(inner_names, 0), '$')",
+        F.json_object_keys(value["text"]),
+        lambda names: (F.array_size(names) == 1) & F.get(names, 0).startswith("$"),
+    )
+    first = F.substring(value["written"], 1, 1)
+    return (
+        F.when(first == "", "string")
+        .when(first == "n", "null")
+        .when(first.isin("t", "f"), "boolean")
+        .when(first == "[", "array")
+        .when(first == "{", F.when(is_wrapper, "wrapper").otherwise("object"))
+        .otherwise("number")
+    )
+
+
+def _as_field(value: Column) -> Column:
+    compact, written = value["text"], value["written"]
+    unwrapped = F.map_values(F.from_json(compact, "map<string, string>"))[0]
+    text = (
+        F.when(written.isin("", "null"), compact)
+        .when(compact.startswith("{") & compact.rlike(_NUMBER_WRAPPER), unwrapped)
+        .otherwise(written)
     )
-    return f"""CASE left({value}.written, 1)
-        WHEN '' THEN 'string'
-        WHEN 'n' THEN 'null'
-        WHEN 't' THEN 'boolean'
-        WHEN 'f' THEN 'boolean'
-        WHEN '[' THEN 'array'
-        WHEN '{{' THEN IF({is_wrapper}, 'wrapper', 'object')
-        ELSE 'number'
-    END"""
+    return F.when(value.isNotNull(), F.struct(text.alias("text"), (written == "").alias("quoted")))

@@ -4,66 +4,80 @@
 rewrites numbers (1.50 becomes 1.5) and ignores whatever follows the object. A regular expression
 over the same text supplies what is lost: each value that isn't a string, exactly as written.
 
-A *member* is a ``struct<text, written>``. For a JSON string, ``text`` is its content and
+A *value* is a ``struct<text, written>``. For a JSON string, ``text`` is its content and
 ``written`` is empty. For any other value, ``written`` is its source and ``text`` its compact form,
 or null for JSON null.
 """
 
+from functools import reduce
+from operator import getitem
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from shelfworks.functions.binding import let
 
-# Deeper text doesn't count as an object. Document stores stop at 100 levels.
+# Text that nests deeper doesn't count as an object. Document stores stop at 100 levels.
 MAX_DEPTH = 128
 
-STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+STRING = r'(?>"[^"\\]*(?:\\.[^"\\]*)*+")'
 
 _NESTED = rf'[\[{{](?:[^\[\]{{}}"]++|{STRING}|' * MAX_DEPTH + "(?!)" + r")*+[\]}]" * MAX_DEPTH
 _NEXT_MEMBER = rf"[{{,]\s*+{STRING}\s*+:\s*+(?:{STRING}|([-+.\w]++|{_NESTED}))"
 _END_OF_TEXT = r"\{?\s*+\}[ \t\r\n]*+\z"
 _MEMBERS_THEN_END = rf"\G\s*+(?:{_NEXT_MEMBER}|{_END_OF_TEXT})"
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_object(text: Column) -> Column:
+    """The ``struct<names, values>`` of a JSON object, in written order; null for other text."""
 
+    def combine(readings: Column) -> Column:
+        decoded, written = readings["decoded"], readings["written"]
+        names = F.map_keys(decoded)
+        values = F.arrays_zip(F.map_values(decoded), written)
+        reached_the_end = F.array_size(written) > F.array_size(names)
+        return F.when(reached_the_end, F.struct(names, values)).cast(
+            "struct<names: array<string>, values: array<struct<text: string, written: string>>>"
+        )
 
-def parse_object(text: str) -> str:
-    """The ``struct<names, members>`` of a JSON object, in written order; null for other text."""
-    both_readings = f"""named_struct(
-        'decoded', from_json({text}, 'map<string, string>', {_STRICT}),
-        'written', regexp_extract_all({text}, r'{_MEMBERS_THEN_END}', 1))"""
-    whole_object = """IF(
-        array_size(parsed.written) = array_size(map_keys(parsed.decoded)) + 1,
-        named_struct(
-            'names', map_keys(parsed.decoded),
-            'members', CAST(arrays_zip(map_values(parsed.decoded), parsed.written)
-                            AS array<struct<text: string, written: string>>)),
-        NULL)"""
-    return let("parsed", both_readings, whole_object)
+    readings = F.struct(
+        F.from_json(text, "map<string, string>", _STRICT).alias("decoded"),
+        F.regexp_extract_all(text, F.lit(_MEMBERS_THEN_END)).alias("written"),
+    )
+    return let(readings, combine)
 
 
-def member(parsed: str, name: str) -> str:
-    """The first member of a parsed object that has exactly this name."""
-    return f"get({parsed}.members, CAST(array_position({parsed}.names, '{name}') AS int) - 1)"
+def member(parsed: Column, name: Column | str) -> Column:
+    """The value of a parsed object's first member that has exactly this name."""
+    return F.get(parsed["values"], F.array_position(parsed["names"], name).cast("int") - 1)
 
 
-def string_of(value: str) -> str:
-    """A member's content if it is a JSON string."""
-    return f"IF({value}.written = '', {value}.text, NULL)"
+def string_of(value: Column) -> Column:
+    """A value's content if it is a JSON string."""
+    return F.when(value["written"] == "", value["text"])
 
 
-def object_of(value: str) -> str:
-    """A member's source if it is a JSON object."""
-    return f"IF(startswith({value}.written, '{{'), {value}.written, NULL)"
+def object_of(value: Column) -> Column:
+    """A value's source if it is a JSON object."""
+    written = value["written"]
+    return F.when(written.startswith("{"), written)
 
 
-def string_at(value: str, path: str) -> str:
-    """The JSON string at a path inside a member; null for a value of another type."""
-    as_string = "IF(schema_of_variant(leaf) = 'STRING', CAST(leaf AS string), NULL)"
-    return let("leaf", _leaf(value, path), as_string)
+def string_at(value: Column, *path: str) -> Column:
+    """The JSON string that nested member names lead to; null for a value of another type."""
+    return let(
+        _variant_at(value, path),
+        lambda leaf: F.when(F.schema_of_variant(leaf) == "STRING", leaf.cast("string")),
+    )
 
 
-def whole_number_at(value: str, path: str) -> str:
-    """The whole JSON number at a path inside a member; null for a value of another type."""
-    return f"try_cast(to_json({_leaf(value, path)}) AS bigint)"
+def number_at(value: Column, *path: str) -> Column:
+    """The JSON number that nested member names lead to; null for a value of another type."""
+    return F.to_json(_variant_at(value, path)).try_cast("double")
 
 
-def _leaf(value: str, path: str) -> str:
-    return f"try_variant_get(try_parse_json({object_of(value)}), '$.{path}')"
+def _variant_at(value: Column, path: tuple[str, ...]) -> Column:
+    schema = reduce(lambda inner, name: f"struct<`{name}`: {inner}>", reversed(path), "variant")
+    return reduce(getitem, path, F.from_json(object_of(value), schema))

@@ -1,5 +1,10 @@
 """Telling usable numbers from NaN and infinity, and reading numbers from text."""
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from shelfworks.functions.binding import let
 
 _DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -11,51 +16,46 @@ _SHOP_GROUPED = r"^-?[0-9]{1,3}(?:\.[0-9]{3})++(?:,[0-9]++)?\z"
 _SHOP_PLAIN = r"^-?[0-9]++(?:[.,][0-9]++)?\z"
 
 
-def is_finite(number: str) -> str:
+def is_finite(number: Column) -> Column:
     """Whether the number is neither NaN nor infinite; null for null."""
-    return f"(abs({number}) < double('inf'))"
+    return F.abs(number) < math.inf
 
 
-def is_price(number: str) -> str:
+def is_price(number: Column) -> Column:
     """Whether the number is finite and above zero; null for null."""
-    return f"({number} > 0 AND {number} < double('inf'))"
+    return (number > 0) & (number < math.inf)
 
 
-def finite_or_null(number: str) -> str:
+def finite_or_null(number: Column) -> Column:
     """The number, with NaN and the infinities as null."""
-    return f"IF({is_finite(number)}, {number}, NULL)"
+    return F.when(is_finite(number), number)
 
 
-def price_or_null(number: str) -> str:
+def price_or_null(number: Column) -> Column:
     """The number if it can be a price."""
-    return f"IF({is_price(number)}, {number}, NULL)"
+    return F.when(is_price(number), number)
 
 
-def nan_as_null(number: str) -> str:
-    """The number, with NaN as null."""
-    return f"nanvl({number}, CAST(NULL AS double))"
+def whole_or_null(number: Column, kind: str) -> Column:
+    """The number as an 'int' or 'bigint', if it is whole and within that type's range."""
+    return let(number, lambda value: F.when(value == F.rint(value), value.try_cast(kind)))
 
 
-def parse_double(text: str) -> str:
-    """A finite decimal number; unlike a cast, this refuses 'NaN', '1f' and '0x1p3'."""
-    return f"IF({text} RLIKE r'{_DECIMAL}', {finite_or_null(f'try_cast({text} AS double)')}, NULL)"
+def parse_double(text: Column) -> Column:
+    """A finite decimal number. Unlike a cast, this refuses 'NaN', '1f' and '0x1p3'."""
+    return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
 
 
-def parse_int(text: str) -> str:
+def parse_int(text: Column) -> Column:
     """An optional sign and digits, within 32 bits."""
-    return f"IF({text} RLIKE r'{_INTEGER}', try_cast({text} AS int), NULL)"
+    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
 
 
-def parse_shop_number(text: str) -> str:
+def parse_shop_number(text: Column) -> Column:
     """The first number of a shop label: '85.000 đ' is 85000, '4,5' is 4.5 and '-15%' is -15."""
-    number = f"""try_cast(CASE
-        WHEN run RLIKE r'{_SHOP_GROUPED}' THEN replace(replace(run, '.', ''), ',', '.')
-        WHEN run RLIKE r'{_SHOP_PLAIN}' THEN replace(run, ',', '.')
-    END AS double)"""
-    run = f"regexp_extract({text}, r'{_SHOP_RUN}', 0)"
-    return let("number", let("run", run, number), finite_or_null("number"))
 
+    def read(run: Column) -> Column:
+        grouped = F.when(run.rlike(_SHOP_GROUPED), F.translate(run, ",.", "."))
+        return grouped.when(run.rlike(_SHOP_PLAIN), F.translate(run, ",", ".")).cast("double")
 
-def whole_int(number: str) -> str:
-    """The number as an int, if it is whole and within 32 bits."""
-    return f"IF({number} = rint({number}), try_cast({number} AS int), NULL)"
+    return let(let(F.regexp_extract(text, _SHOP_RUN, 0), read), finite_or_null)

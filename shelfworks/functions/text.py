@@ -1,86 +1,69 @@
 """Lengths and comparison forms of text."""
 
-from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
-from shelfworks.model import TEXT_LIMIT
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# Spark SQL has no Unicode normalisation function, but it ships ICU for its collations.
+# Spark SQL has no function for Unicode normal forms, but it ships ICU for its collations.
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
 
+_DIGEST_LENGTH = 64
 
-def utf16_length(text: str) -> str:
-    """The length as the warehouse counts it: a code point above U+FFFF takes two units."""
-    return f"CAST(octet_length(encode({text}, 'UTF-16LE')) DIV 2 AS int)"
-
-
-def overflows_staging(text: str) -> str:
-    """Whether the text has more code points than staging holds; never null."""
-    return f"({text} IS NOT NULL AND length({text}) > {TEXT_LIMIT})"
 
-
-def overflows_warehouse(text: str) -> str:
-    """Whether the text has more UTF-16 units than the warehouse holds; never null.
-
-    A text has at least as many UTF-8 bytes as units, so short ones are never transcoded.
-    """
-    return (
-        f"({text} IS NOT NULL AND octet_length({text}) > {TEXT_LIMIT}"
-        f" AND {utf16_length(text)} > {TEXT_LIMIT})"
-    )
+def utf16_length(text: Column | str) -> Column:
+    """The length as the warehouse counts it: a code point above U+FFFF takes two units."""
+    return F.shiftright(F.octet_length(F.encode(text, "UTF-16LE")), 1)
 
 
-def any_of(conditions: Iterable[str]) -> str:
-    """Whether at least one of the conditions holds."""
-    return f"({' OR '.join(conditions)})"
+def is_blank(text: Column | str) -> Column:
+    """Whether the text is empty or only spaces; null for null."""
+    return F.trim(text) == ""
 
 
-def ascii_lower(text: str) -> str:
+def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
-    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    is_ascii = F.octet_length(text) == F.length(text)
+    letter_by_letter = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter)
 
 
-def exact_key(text: str) -> str:
-    """A key that compares by code point."""
-    return text
-
-
-def collated_key(text: str) -> str:
+def collated_key(text: Column) -> Column:
     """A key as a database compares it that ignores ASCII case and trailing spaces."""
-    return ascii_lower(f"rtrim({text})")
-
+    return ascii_lower(F.rtrim(text))
 
-def composed(text: str) -> str:
-    """Unicode normal form C."""
-    return f"IF({text} IS NULL, NULL, reflect('{_NORMALIZER}', 'compose', {text}, false))"
 
+def short_form(text: Column) -> Column:
+    """A stand-in that is equal for equal texts and cheap to shuffle: long ones give their SHA-256."""
+    return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
 
-def decomposed(text: str) -> str:
-    """Unicode normal form D."""
-    return f"IF({text} IS NULL, NULL, reflect('{_NORMALIZER}', 'decompose', {text}, false))"
 
-
-def single_spaced(text: str) -> str:
+def single_spaced(text: Column) -> Column:
     """Each run of Unicode white space as one space, and none at the ends."""
-    return rf"trim(regexp_replace({text}, r'\p{{IsWhite_Space}}+', ' '))"
+    return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))
 
 
-def normal_name(text: str) -> str:
+def normal_name(text: Column) -> Column:
     """A name without its case, spacing and Unicode form. Accents stay."""
-    return single_spaced(f"lower({composed(text)})")
+    return single_spaced(F.lower(_normal_form(text, "compose")))
 
 
-def unaccented_name(text: str) -> str:
-    """A name without its case, spacing, Unicode form and accents; 'đ' counts as accented 'd'."""
-    bare = rf"regexp_replace({decomposed(text)}, r'\p{{Mn}}', '')"
-    return single_spaced(f"replace(lower({bare}), 'đ', 'd')")
+def unaccented_name(text: Column) -> Column:
+    """A name without its case, spacing, Unicode form and accents; 'đ' counts as an accented 'd'."""
+    bare = F.regexp_replace(_normal_form(text, "decompose"), r"\p{Mn}", "")
+    return single_spaced(F.replace(F.lower(bare), F.lit("đ"), F.lit("d")))
 
 
-def words(text: str) -> str:
+def words(text: Column | str) -> Column:
     """The lower-cased runs of letters, marks and digits, in order."""
-    return rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{M}}\p{{Nd}}]+', 0)"
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{Nd}]++"), 0)
 
 
-def listed_names(text: str) -> str:
+def listed_names(text: Column | str) -> Column:
     """The non-empty, trimmed pieces of a list separated by commas or semicolons."""
-    return f"array_remove(transform(split({text}, '[,;]'), piece -> trim(piece)), '')"
+    return F.array_remove(F.transform(F.split(text, "[,;]"), lambda piece: F.trim(piece)), "")
+
+
+def _normal_form(text: Column, method: str) -> Column:
+    normalised = F.reflect(F.lit(_NORMALIZER), F.lit(method), text, F.lit(False))
+    return F.when(text.isNotNull(), normalised)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # Every text column holds this much, except the description, which is unbounded.
 TEXT_LIMIT = 255
@@ -50,6 +50,10 @@ class Table:
         """Expressions that pick the columns by name and give them the declared types and order."""
         return [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
 
+    def plus(self, **columns: str) -> Table:
+        """The same table with further columns, which are null in rows written without them."""
+        return replace(self, columns={**self.columns, **columns})
+
     def rejects(self) -> Table:
         """The quarantine table for rows of this one: the whole row and why it was refused."""
         return Table(f"{self.name}_rejected", {**self.columns, "reason": "string"}, self.key)
@@ -76,14 +80,28 @@ FIELDS = {
     "mo_ta": "string",  # description
 }
 
+
+def typed_fields(*names: str) -> dict[str, str]:
+    """Some of the ``FIELDS`` with their types."""
+    return {name: FIELDS[name] for name in names}
+
+
 # The fields that stay with the book; the other four move to dimensions.
-BOOK_FIELDS = {
-    name: FIELDS[name]
-    for name in (
-        "sku ten_sach gia_moi gia_cu giam_gia rating review_count nam_xb kich_thuoc trong_luong "
-        "so_trang hinh_thuc mo_ta"
-    ).split()
-}
+BOOK_FIELDS = typed_fields(
+    "sku",
+    "ten_sach",
+    "gia_moi",
+    "gia_cu",
+    "giam_gia",
+    "rating",
+    "review_count",
+    "nam_xb",
+    "kich_thuoc",
+    "trong_luong",
+    "so_trang",
+    "hinh_thuc",
+    "mo_ta",
+)
 
 DOCUMENTS = Table("book_documents", {"doc_id": "string", "doc_json": "string"}, ("doc_id",))
 CHANGE_LOG = Table(

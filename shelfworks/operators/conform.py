@@ -1,28 +1,41 @@
 """From schemaless documents to the typed staging columns."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfworks.functions.documents import find_fields, typed_value
 from shelfworks.model import FIELDS
 from shelfworks.operators.frames import evaluate_once
 
-FieldReader = Callable[[str, str], str]
+
+@dataclass(frozen=True)
+class CleaningRules:
+    """How a crawler's documents are read.
+
+    ``members`` gives the member name for each staging column that the crawler calls differently.
+    ``read`` turns a field into a value of the column's type: ``typed_value``, ``shop_value`` or a
+    function of your own.
+    """
+
+    members: Mapping[str, str] = field(default_factory=dict)
+    read: Callable[[Column, str], Column] = typed_value
+
+
+PLAIN_RULES = CleaningRules()
 
 
 def conform(
     rows: DataFrame,
     document: str,
-    fields: Sequence[str] = tuple(FIELDS),
-    read: FieldReader = typed_value,
+    fields: Iterable[str] = FIELDS,
+    rules: CleaningRules = PLAIN_RULES,
 ) -> DataFrame:
-    """Replace a JSON column by its typed fields. Whatever is missing or unreadable is null.
-
-    ``read`` decides how text becomes a number: ``typed_value`` or ``shop_value``.
-    """
-    kept = [name for name in rows.columns if name != document]
-    values = [
-        f"{read(f'_fields[{index}]', FIELDS[name])} AS {name}" for index, name in enumerate(fields)
-    ]
-    return evaluate_once(rows, "_fields", find_fields(document, fields)).selectExpr(*kept, *values)
+    """Replace a JSON column by its typed fields. Whatever is missing or unreadable is null."""
+    fields = list(fields)
+    found = find_fields(F.col(document), [rules.members.get(name, name) for name in fields])
+    each = F.col("_fields")
+    values = {name: rules.read(each[index], FIELDS[name]) for index, name in enumerate(fields)}
+    return evaluate_once(rows, "_fields", found).withColumns(values).drop(document, "_fields")

@@ -1,16 +1,20 @@
-"""Small conveniences for building DataFrames from SQL expressions."""
+"""Small conveniences for building DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfworks.session import estimated_bytes
 
-def summarise(rows: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
-    """Group by columns and compute the named aggregate expressions."""
-    aggregates = [F.expr(f"{measure} AS {name}") for name, measure in measures.items()]
-    return rows.groupBy(*by).agg(*aggregates)
+_BYTES_PER_SCAN_TASK = 128 * 2**20
+
+
+def summarise(rows: DataFrame, by: Sequence[Column | str], /, **measures: Column) -> DataFrame:
+    """Group the rows and compute the named aggregates."""
+    return rows.groupBy(*by).agg(*(measure.alias(name) for name, measure in measures.items()))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -18,10 +22,63 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), frames)
 
 
-def evaluate_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+def with_every_label(rows: DataFrame, column: str, labels: Iterable[str]) -> DataFrame:
+    """Add an otherwise null row per label, so that grouping by ``column`` leaves none out."""
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    return stack([rows, one_row.select(F.explode(F.lit(list(labels))).alias(column))])
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """Each key's row with the lowest ``order``. Every task reduces its own rows first."""
+    return _one_per_key(rows, key, F.min_by(_other_columns(rows, key), order))
+
+
+def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """Each key's row with the highest ``order``. Every task reduces its own rows first."""
+    return _one_per_key(rows, key, F.max_by(_other_columns(rows, key), order))
+
+
+def nan_as_null(rows: DataFrame) -> DataFrame:
+    """The rows with null for NaN in every double column, as a database would store them."""
+    return rows.selectExpr(
+        *(
+            f"nanvl({name}, CAST(NULL AS double)) AS {name}" if kind == "double" else name
+            for name, kind in rows.dtypes
+        )
+    )
+
+
+def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 
     Spark pushes a filter below a projection by copying the projected expression into every place
     where the filter uses it. It can't do that with the output of a generator.
     """
-    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def use_all_cores(rows: DataFrame, size_of: DataFrame | None = None) -> DataFrame:
+    """Spread an input that is too small to give each core a task, ahead of costly row work.
+
+    A large input is left alone. A stream has no size, so it names its backlog in ``size_of``.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows if size_of is None else size_of)
+    return rows.repartition(cores) if size < cores * _BYTES_PER_SCAN_TASK // 2 else rows
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows for several actions. Their lineage stays, so lost blocks are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def _other_columns(rows: DataFrame, key: Sequence[str]) -> Column:
+    return F.expr(f"struct({', '.join(name for name in rows.columns if name not in key)})")
+
+
+def _one_per_key(rows: DataFrame, key: Sequence[str], choice: Column) -> DataFrame:
+    return summarise(rows, key, _chosen=choice).select(*key, "_chosen.*")

@@ -4,7 +4,7 @@ A message is JSON encoded twice: an envelope ``{"schema": ..., "payload": "..."}
 a string that holds the event.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,32 +12,41 @@ from pyspark.sql import functions as F
 from shelfworks.functions.binding import let
 from shelfworks.functions.json_text import (
     member,
+    number_at,
     object_of,
     parse_object,
     string_at,
     string_of,
-    whole_number_at,
 )
+from shelfworks.functions.numbers import whole_or_null
 from shelfworks.model import BOOK_COLLECTION, FIELDS, TOPIC_PREFIX, Namespace
 from shelfworks.operators.conform import conform
 from shelfworks.operators.frames import evaluate_once
 
+# The operations that alter a document after its insert.
+LATER_CHANGES = ("update", "replace", "delete")
+
 # The epoch seconds of the years 1 to 9999.
-_TIMESTAMP_RANGE = "-62135596800 AND 253402300799"
+_TIMESTAMP_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
-def in_namespace(namespace: Namespace) -> Column:
+def in_namespace(namespace: Namespace = BOOK_COLLECTION) -> Column:
     """Whether an event belongs to exactly this collection."""
     return (F.col("ns.db") == namespace.database) & (F.col("ns.coll") == namespace.collection)
 
 
 def keep_inserts(events: DataFrame, namespace: Namespace = BOOK_COLLECTION) -> DataFrame:
-    """The inserts of one collection."""
+    """The inserts into one collection."""
     return events.where("operation_type = 'insert'").where(in_namespace(namespace))
 
 
+def document_events(log: DataFrame, namespace: Namespace = BOOK_COLLECTION) -> DataFrame:
+    """The events that concern a document of one collection."""
+    return log.where("doc_id IS NOT NULL").where(in_namespace(namespace))
+
+
 def each_event_once(log: DataFrame) -> DataFrame:
-    """Drop the copies that reading a change log twice leaves, however late they come."""
+    """Drop the copies that reading part of a change log twice leaves."""
     return log.dropDuplicates(["event_seq"])
 
 
@@ -48,80 +57,104 @@ def decode(messages: DataFrame) -> DataFrame:
     ``ns``, ``doc_id``, ``event_second``, ``event_time`` and ``full_document`` are null unless the
     status is 'ok', and where the event lacks them or holds another JSON type.
     """
-    payload = let("envelope", parse_object("msg_value"), string_of(member("envelope", "payload")))
-    has_operation = f"{string_of(member('event', 'operationType'))} IS NOT NULL"
-    event = let("event", parse_object("_payload"), f"IF({has_operation}, event, NULL)")
-    opened = evaluate_once(evaluate_once(messages, "_payload", payload), "_event", event)
-
-    ns = member("_event", "ns")
-    second = whole_number_at(member("_event", "clusterTime"), "$timestamp.t")
-    namespace = f"named_struct('db', {string_at(ns, 'db')}, 'coll', {string_at(ns, 'coll')})"
-    return evaluate_once(opened, "ns", namespace).selectExpr(
-        *messages.columns,
-        """CASE
-            WHEN msg_value IS NULL THEN 'empty'
-            WHEN _payload IS NULL THEN 'bad_envelope'
-            WHEN _event IS NULL THEN 'bad_event'
-            ELSE 'ok'
-        END AS status""",
-        f"{string_of(member('_event', 'operationType'))} AS operation_type",
-        "ns",
-        f"{string_at(member('_event', 'documentKey'), '_id.$oid')} AS doc_id",
-        f"{second} AS event_second",
-        f"""timestamp_seconds(IF(event_second BETWEEN {_TIMESTAMP_RANGE}, event_second, NULL))
-            AS event_time""",
-        f"{object_of(member('_event', 'fullDocument'))} AS full_document",
-    )
+    payload = let(parse_object(F.col("msg_value")), lambda it: string_of(member(it, "payload")))
+    parsed = let(parse_object(F.col("_payload")), lambda it: F.when(_operation(it).isNotNull(), it))
+    opened = evaluate_once(evaluate_once(messages, "_payload", payload), "_event", parsed)
+
+    event = F.col("_event")
+    ns = member(event, "ns")
+    namespace = F.struct(string_at(ns, "db").alias("db"), string_at(ns, "coll").alias("coll"))
+    status = """CASE
+        WHEN msg_value IS NULL THEN 'empty'
+        WHEN _payload IS NULL THEN 'bad_envelope'
+        WHEN _event IS NULL THEN 'bad_event'
+        ELSE 'ok'
+    END"""
+    cluster_time = number_at(member(event, "clusterTime"), "$timestamp", "t")
+    columns = {
+        "status": F.expr(status),
+        "operation_type": _operation(event),
+        "doc_id": string_at(member(event, "documentKey"), "_id", "$oid"),
+        "event_second": whole_or_null(cluster_time, "bigint"),
+        "full_document": object_of(member(event, "fullDocument")),
+    }
+    second = F.col("event_second")
+    event_time = F.timestamp_seconds(F.when(second.between(*_TIMESTAMP_RANGE), second))
+    decoded = evaluate_once(opened, "ns", namespace).withColumns(columns)
+    return decoded.withColumn("event_time", event_time).drop("_payload", "_event")
 
 
 def is_book_insert(namespace: Namespace = BOOK_COLLECTION) -> Column:
-    """Whether a decoded message inserts a document into the watched collection."""
+    """Whether a decoded message inserts a document into the watched collection; never null."""
     inserts_document = F.expr("operation_type = 'insert' AND full_document IS NOT NULL")
-    return inserts_document & in_namespace(namespace)
+    return (inserts_document & in_namespace(namespace)).eqNullSafe(True)
 
 
 def book_inserts(
-    messages: DataFrame,
-    fields: Sequence[str] = tuple(FIELDS),
-    namespace: Namespace = BOOK_COLLECTION,
+    messages: DataFrame, fields: Iterable[str] = FIELDS, namespace: Namespace = BOOK_COLLECTION
 ) -> DataFrame:
     """The ``feed_offset``, ``msg_ts``, ``doc_id`` and typed fields of each inserted document."""
     inserts = decode(messages).where(is_book_insert(namespace))
-    documents = inserts.selectExpr("feed_offset", "msg_ts", "doc_id", "full_document")
+    documents = inserts.select("feed_offset", "msg_ts", "doc_id", "full_document")
     return conform(documents, "full_document", fields)
 
 
-def encode(events: DataFrame, token: str, prefix: str = TOPIC_PREFIX) -> DataFrame:
-    """Add the ``topic``, ``msg_key`` and ``msg_value`` that publish each event.
+def topic_name(namespace: Namespace = BOOK_COLLECTION, prefix: str = TOPIC_PREFIX) -> str:
+    """The topic that carries a collection's events."""
+    return f"{prefix}.{namespace.database}.{namespace.collection}"
+
+
+def encode(events: DataFrame, token: Column, prefix: str = TOPIC_PREFIX) -> DataFrame:
+    """Add the ``topic``, ``msg_key``, ``msg_value`` and ``msg_ts`` that publish each event.
 
-    ``token`` is a struct expression that identifies the event; it becomes ``_id`` in both key and
-    value. The document is embedded as written, and left out if it is no JSON object.
+    ``token`` is a struct that identifies the event; it becomes ``_id`` in both key and value. The
+    document is embedded as written, and left out if it is no JSON object.
     """
-    head = f"""to_json(named_struct(
-        '_id', {token},
-        'operationType', operation_type,
-        'clusterTime', IF(cluster_time IS NULL, NULL,
-                          named_struct('$timestamp', named_struct('t', unix_seconds(cluster_time)))),
-        'ns', ns,
-        'documentKey', IF(doc_id IS NULL, NULL,
-                          named_struct('_id', named_struct('$oid', doc_id)))))"""
-    with_document = f"""IF({parse_object('full_document')} IS NULL, head,
-        concat(left(head, length(head) - 1), ',"fullDocument":', full_document, '}}'))"""
-    key = f"to_json(named_struct('_id', {token}))"
+    identity = token.alias("_id")
+    cluster_time = _nested(F.unix_seconds("cluster_time"), "$timestamp", "t")
+    head = F.to_json(
+        F.struct(
+            identity,
+            F.col("operation_type").alias("operationType"),
+            cluster_time.alias("clusterTime"),
+            "ns",
+            _nested(F.col("doc_id"), "_id", "$oid").alias("documentKey"),
+        )
+    )
+    document = F.col("full_document")
+    with_document = F.concat(
+        F.regexp_replace(head, r"\}\z", ',"fullDocument":'), document, F.lit("}")
+    )
+    event = F.when(parse_object(document).isNull(), head).otherwise(with_document)
     return events.withColumns(
         {
             "topic": F.concat_ws(".", F.lit(prefix), "ns.db", "ns.coll"),
-            "msg_key": F.expr(_envelope(key)),
-            "msg_value": F.expr(_envelope(let("head", head, with_document))),
+            "msg_key": _envelope(F.to_json(F.struct(identity))),
+            "msg_value": _envelope(event),
+            "msg_ts": F.current_timestamp(),
         }
     )
 
 
 def encode_log(log: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
-    """Encode change-log events, each identified by its position in the log."""
-    return encode(log, "named_struct('_data', CAST(event_seq AS string))", prefix)
+    """Encode change-log events. An event's position in the log is its identity and its offset."""
+    position = F.col("event_seq")
+    token = _nested(position.cast("string"), "_data")
+    return encode(log, token, prefix).withColumn("feed_offset", position)
+
+
+def _operation(event: Column) -> Column:
+    return string_of(member(event, "operationType"))
+
+
+def _nested(value: Column, *path: str) -> Column:
+    """Structs that lead to the value by these member names; null if the value is."""
+    nested = value
+    for name in reversed(path):
+        nested = F.struct(nested.alias(name))
+    return F.when(value.isNotNull(), nested)
 
 
-def _envelope(payload: str) -> str:
-    schema = "named_struct('type', 'string', 'optional', false)"
-    return f"to_json(named_struct('schema', {schema}, 'payload', {payload}))"
+def _envelope(payload: Column) -> Column:
+    schema = F.expr("named_struct('type', 'string', 'optional', false)")
+    return F.to_json(F.struct(schema.alias("schema"), payload.alias("payload")))

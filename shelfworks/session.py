@@ -1,12 +1,20 @@
-"""A Spark session with the settings that suit these jobs."""
+"""The Spark session: its settings, its limits, and running its jobs side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+Result = TypeVar("Result")
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Parquet keeps statistics for this timestamp type, so filters on time can skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for each column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -16,3 +24,23 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Start or join a session. Master, memory and parallelism come from the deployment."""
     chosen = {**_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of the rows' size, which it derives from the sizes of their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent actions at once, so that the last tasks of one don't idle the cluster."""
+    with ThreadPoolExecutor() as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+        return [action.result() for action in running]
