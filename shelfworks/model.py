@@ -22,6 +22,9 @@ class Namespace:
 BOOK_COLLECTION = Namespace("BookStore_Crawler_Full", "BookList")
 TOPIC_PREFIX = "my_mongo_topic_"
 
+# Messages move in batches of at most this many.
+BATCH_MESSAGES = 1_000
+
 
 @dataclass(frozen=True, eq=False)
 class Table:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfworks.model import CHANGE_LOG, DOCUMENTS, FEED
-from shelfworks.operators.frames import stack
-from shelfworks.operators.messages import decode
+from shelfworks.operators.frames import stack, use_all_cores
+from shelfworks.operators.messages import book_inserts, decode
 from shelfworks.plans.changes import events
 from shelfworks.plans.changes.replica import Replica
 from shelfworks.sources.parquet import ParquetStore, read_table, read_tables
@@ -20,6 +20,11 @@ def envelope_decode(spark: SparkSession, folder: str) -> DataFrame:
     return stack([store.read(events.EVENTS), malformed])
 
 
+def insert_only_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's inserts into the book collection, which are all that later stages get to see."""
+    return book_inserts(use_all_cores(read_table(spark, folder, FEED)), ["sku"])
+
+
 def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the whole change log, a topic per namespace; the messages as a consumer reads them."""
     topics = TopicFolder(spark, scratch_location(spark, "topics"))

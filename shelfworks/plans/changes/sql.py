@@ -1,6 +1,11 @@
 """The results of the change queries in DuckDB's SQL."""
 
-from shelfworks.operators.sql import DOCUMENT_EVENTS, ascii_lower, with_fields
+from shelfworks.operators.sql import BOOK_INSERTS, DOCUMENT_EVENTS, ascii_lower, with_fields
+
+INSERT_ONLY_FILTER = f"""
+SELECT feed_offset, timezone('UTC', msg_ts) AS msg_ts, doc_id, sku
+FROM {with_fields(BOOK_INSERTS, "full_document", ["sku"])}
+"""
 
 SNAPSHOT_THEN_TAIL = f"""
 WITH tail AS (

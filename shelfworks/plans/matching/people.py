@@ -67,7 +67,7 @@ def _mentions(staged: DataFrame, warehouse: Store) -> DataFrame:
     """Each distinct ``sku``, ``author_text`` and ``name`` in it, with the number of its ``uses``."""
     stored = with_names(warehouse.read(BRIDGE), warehouse, AUTHOR, spread_by="sku")
     texts = stack([staged.selectExpr("sku", "ten_tac_gia AS author_name"), stored, warehouse.read(AUTHORS)])
-    credits = summarise(texts, ["sku", F.col("author_name").alias("author_text")], uses=F.count("*"))
+    credits = summarise(texts, ["sku", F.col("author_name").alias("author_text")], uses=F.count("sku"))
     single = credits.withColumn("name", F.explode(F.array_distinct(listed_names("author_text"))))
     return single.withColumn("normal", normal_name(F.col("name"))).where("normal <> ''")
 

@@ -1,4 +1,4 @@
-"""Rewrites that make up for what the append-only load leaves: old prices and split authors.
+"""Rewrites that mend what append-only loads leave: old prices, split authors and wrong links.
 
 Each writes a new version of a table, so a failure leaves the old one in force.
 """
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from shelfworks.functions.text import normal_name
 from shelfworks.model import AUTHORS, BOOK_DIMENSIONS, BOOKS, BRIDGE, Table
 from shelfworks.operators.frames import last_per_key, nan_as_null, stack, summarise
-from shelfworks.operators.joins import absent, lookup
-from shelfworks.plans.warehouse.dimensions import add_members, book_rows, stored_ids
+from shelfworks.operators.joins import absent, lookup, match
+from shelfworks.plans.warehouse.dimensions import add_members, book_rows, stored_ids, stored_members
 from shelfworks.plans.warehouse.outcomes import fitting
 from shelfworks.sources.parquet import ParquetStore
 from shelfworks.sources.scratch import materialize, scratch_scope
@@ -19,6 +19,7 @@ from shelfworks.sources.scratch import materialize, scratch_scope
 CHANGING_FIELDS = ("gia_moi", "gia_cu", "giam_gia", "rating", "review_count")
 
 MERGED_BOOKS = BOOKS.plus(action="string")
+REPAIRED_BOOKS = BOOKS.plus(repaired_links="int")
 MERGED_BRIDGE = BRIDGE.plus(merged_rows="bigint")
 AUTHOR_MAP = Table("author_id_map", {"author_id": "bigint", "kept_id": "bigint"}, ("author_id",))
 
@@ -60,6 +61,50 @@ def merge_author_variants(warehouse: ParquetStore) -> None:
         warehouse.replace(AUTHORS, absent(authors, id_map.select("author_id")))
 
 
+def repair_book_links(staged: DataFrame, warehouse: ParquetStore) -> None:
+    """Repoint each supplier, publisher and category id that none of the book's crawls supports.
+
+    A loader whose ids restart at 1 leaves such ids. One is replaced by the id of the first stored,
+    non-null name that the book's staging rows give; if they give none, it stays as it is.
+    ``repaired_links`` counts the replaced ids of each book.
+    """
+    with scratch_scope(warehouse.spark):
+        books = warehouse.read(BOOKS)
+        repairs = summarise(
+            _unsupported_links(staged, warehouse),
+            ["sku"],
+            better=F.map_from_entries(F.collect_list(F.struct("dimension", "member_id"))),
+        )
+        links = {it.link: F.coalesce(F.col("better")[it.name], it.link) for it in BOOK_DIMENSIONS}
+        count = F.zeroifnull(F.array_size(F.map_keys("better")))
+        repaired = books.join(repairs, "sku", "left").withColumns({**links, "repaired_links": count})
+        warehouse.replace(REPAIRED_BOOKS, repaired)
+
+
+def _unsupported_links(staged: DataFrame, warehouse: ParquetStore) -> DataFrame:
+    """The ``member_id`` that a ``sku`` should have in a ``dimension``, where it has a wrong one."""
+    members = stored_members(warehouse, BOOK_DIMENSIONS)
+    crawled = staged.selectExpr("sku", "row_seq", *(f"{it.source} AS {it.name}" for it in BOOK_DIMENSIONS))
+    claims = materialize(
+        summarise(
+            crawled.unpivot(["sku", "row_seq"], None, "dimension", "member_name"),
+            ["sku", "dimension", "member_name"],
+            first_row_seq=F.min("row_seq"),
+        )
+    )
+    linked = warehouse.read(BOOKS).selectExpr("sku", *(f"{it.link} AS {it.name}" for it in BOOK_DIMENSIONS))
+    links = linked.unpivot("sku", None, "dimension", "member_id")
+    supported = match(lookup(links, members, spread_by="sku", how="inner"), claims, "left_semi")
+
+    ids = summarise(members.dropna(), ["dimension", "member_name"], member_id=F.min("member_id"))
+    proposals = summarise(
+        lookup(claims, ids, spread_by="sku", how="inner"),
+        ["sku", "dimension"],
+        member_id=F.min_by("member_id", "first_row_seq"),
+    )
+    return absent(proposals, supported.select("sku", "dimension"))
+
+
 def _refreshed(stored: DataFrame, latest: DataFrame) -> DataFrame:
     updates = latest.select("sku", F.struct(*CHANGING_FIELDS).alias("staged"))
     values = {name: F.coalesce(f"staged.{name}", name) for name in CHANGING_FIELDS}

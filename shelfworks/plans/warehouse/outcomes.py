@@ -7,7 +7,7 @@ from shelfworks.functions.text import collated_key
 from shelfworks.model import AUTHOR, BOOKS, BRIDGE, DIMENSIONS, STAGING
 from shelfworks.operators.constraints import too_long
 from shelfworks.operators.frames import stack, summarise
-from shelfworks.operators.joins import lookup, match
+from shelfworks.operators.joins import absent, lookup, match
 from shelfworks.plans.warehouse.dimensions import missing_members, stored_ids, stored_members
 from shelfworks.sources.store import Store
 
@@ -78,6 +78,14 @@ def preview_load(staged: DataFrame, warehouse: Store) -> DataFrame:
     )
 
 
+def missing_keys(staged: DataFrame, warehouse: Store) -> DataFrame:
+    """The staged names and SKUs, null included, that their table lacks, and where they occur."""
+    members = missing_members(staged, stored_members(warehouse), DIMENSIONS)
+    skus = summarise(staged, ["sku"], first_row_seq=F.min("row_seq"), staging_rows=F.count("*"))
+    books = absent(skus, warehouse.read(BOOKS, "sku")).select(F.lit(BOOKS.name), "*")
+    return members.union(books).toDF("table_name", "natural_key", "first_row_seq", "staging_rows")
+
+
 def resolve_keys(staged: DataFrame, warehouse: Store) -> DataFrame:
     """Each row's stored member ids, and whether the warehouse lacks its book and its pair."""
     ids = {it: stored_ids(warehouse, it) for it in DIMENSIONS}

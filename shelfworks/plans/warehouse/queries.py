@@ -13,10 +13,11 @@ from shelfworks.model import (
     STAGING,
 )
 from shelfworks.operators.frames import summarise
-from shelfworks.operators.joins import lookup
+from shelfworks.operators.joins import absent, lookup
 from shelfworks.plans.warehouse import dimensions, handed_in, maintenance, outcomes, views
 from shelfworks.plans.warehouse.load import WarehouseLoader, load_warehouse
-from shelfworks.sources.parquet import ParquetStore, read_table
+from shelfworks.plans.warehouse.validation import table_sizes
+from shelfworks.sources.parquet import ParquetStore, read_table, read_tables
 
 
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +64,28 @@ def key_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.resolve_keys(stored.read(STAGING), stored)
 
 
+def target_key_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows and distinct keys of each stored table, and the id after which a load continues."""
+    return table_sizes(ParquetStore(spark, folder))
+
+
+def anti_join_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged names and SKUs that the warehouse lacks, before any check."""
+    stored = ParquetStore(spark, folder)
+    return outcomes.missing_keys(stored.read(STAGING), stored)
+
+
+def anti_join_composite(spark: SparkSession, folder: str) -> DataFrame:
+    """The handed-in book-author pairs that the bridge lacks, before any check, with their copies."""
+    incoming, bridge = read_tables(spark, folder, INCOMING_PAIRS, BRIDGE)
+    return absent(summarise(incoming, BRIDGE.key, copies=F.count("*")), bridge)
+
+
+def distinct_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Every staged author, supplier, publisher and category, with its first row and row count."""
+    return dimensions.distinct_members(read_table(spark, folder, STAGING))
+
+
 def dim_author(spark: SparkSession, folder: str) -> DataFrame:
     """The author dimension of all staging rows, with dense ids in order of first appearance."""
     members = dimensions.build_members(read_table(spark, folder, STAGING), [AUTHOR])
@@ -105,3 +128,10 @@ def author_variant_merge(spark: SparkSession, folder: str) -> DataFrame:
     bridge = warehouse.read(maintenance.MERGED_BRIDGE)
     named = dimensions.with_names(bridge, warehouse, AUTHOR, spread_by="sku")
     return named.select("sku", "author_id", "author_name", "merged_rows")
+
+
+def book_link_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Repoint, in a copy, the book ids that no crawl of the book supports; one row per book."""
+    warehouse = ParquetStore.scratch(spark, base=ParquetStore(spark, folder))
+    maintenance.repair_book_links(warehouse.read(STAGING), warehouse)
+    return warehouse.read(maintenance.REPAIRED_BOOKS, "sku", *BOOKS.parents, "repaired_links")

@@ -1,6 +1,6 @@
 """The results of the warehouse queries in DuckDB's SQL."""
 
-from shelfworks.model import BOOK_FIELDS, BOOKS, DIMENSIONS, STAGING
+from shelfworks.model import BOOK_DIMENSIONS, BOOK_FIELDS, BOOKS, DIMENSIONS, STAGING, WAREHOUSE
 from shelfworks.operators.sql import (
     STORED_MEMBERS,
     distinct_members,
@@ -137,6 +137,32 @@ SELECT row_seq, sku, author_id, ncc_id, nxb_id, tl_id,
 FROM {with_ids("cleaned_data", STORED_MEMBERS)} k
 """
 
+TARGET_KEY_SCAN = " UNION ALL ".join(
+    f"""
+    SELECT '{table.name}' AS table_name, count(*) AS row_count,
+           count(DISTINCT row({", ".join(table.key)})) AS distinct_keys,
+           {"NULL" if table.parents else f"max({table.key[0]})"} AS max_id
+    FROM {table.name}"""
+    for table in WAREHOUSE
+)
+
+ANTI_JOIN_KEY = f"""
+SELECT m.dimension AS table_name, m.member_name AS natural_key, first_row_seq, staging_rows
+FROM {distinct_members("cleaned_data")} m ANTI JOIN {STORED_MEMBERS} s
+  ON s.dimension = m.dimension AND s.member_name IS NOT DISTINCT FROM m.member_name
+UNION ALL
+SELECT 'sach', sku, min(row_seq), count(*) FROM cleaned_data ANTI JOIN sach USING (sku) GROUP BY sku
+"""
+
+ANTI_JOIN_COMPOSITE = """
+SELECT sku, author_id, count(*) AS copies
+FROM sach_tac_gia_incoming ANTI JOIN sach_tac_gia USING (sku, author_id) GROUP BY ALL
+"""
+
+DISTINCT_MEMBERS = f"""
+SELECT dimension, member_name, first_row_seq, staging_rows FROM {distinct_members("cleaned_data")}
+"""
+
 DIM_AUTHOR = f"""
 SELECT member_id AS author_id, member_name AS author_name, first_row_seq
 FROM {distinct_members("cleaned_data")} WHERE dimension = 'tac_gia'
@@ -199,3 +225,22 @@ repointed AS (
 SELECT sku, author_id, author_name, count(*) AS merged_rows
 FROM repointed LEFT JOIN tac_gia USING (author_id) GROUP BY ALL
 """
+
+_BETTER_IDS = ", ".join(
+    f"""
+    IF(EXISTS (SELECT 1 FROM cleaned_data s JOIN {it.name} m
+                 ON m.{it.name_column} IS NOT DISTINCT FROM s.{it.source}
+               WHERE s.sku = b.sku AND m.{it.id_column} = b.{it.link}),
+       NULL,
+       (SELECT first(m.{it.id_column} ORDER BY row_seq, m.{it.id_column})
+        FROM cleaned_data s JOIN {it.name} m ON m.{it.name_column} = s.{it.source}
+        WHERE s.sku = b.sku)) AS better_{it.link}"""
+    for it in BOOK_DIMENSIONS
+)
+
+BOOK_LINK_REPAIR = f"""
+SELECT sku, coalesce(better_nxb_id, nxb_id) AS nxb_id, coalesce(better_ncc_id, ncc_id) AS ncc_id,
+       coalesce(better_tl_id, tl_id) AS tl_id,
+       list_count([better_nxb_id, better_ncc_id, better_tl_id])::INT AS repaired_links
+FROM (SELECT *, {_BETTER_IDS} FROM sach b)
+"""

@@ -1,7 +1,8 @@
 """The Spark session: its settings, its limits, and running its jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -15,6 +16,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Parquet keeps statistics for this timestamp type, so filters on time can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load generates more classes than the default 100, and every micro-batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,6 +29,19 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the block, those of the settings that the session hasn't set itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimiser's estimate of the rows' size, which it derives from the sizes of their files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

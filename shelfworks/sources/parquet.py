@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfworks.model import Table
@@ -45,7 +45,7 @@ class ParquetStore:
         locations = self.locations(table)
         if not locations:
             raise FileNotFoundError(f"There is no table {table.name} in {self._root}")
-        rows = self.spark.read.schema(table.schema).parquet(*locations, recursiveFileLookup=True)
+        rows = state_reader(self.spark, table.schema).parquet(*locations, recursiveFileLookup=True)
         return rows.select(*columns) if columns else rows
 
     def stream(self, table: Table, max_bytes: int | None = None) -> DataFrame:
@@ -106,6 +106,15 @@ class ParquetStore:
         return written.get["rows"]
 
 
+def state_reader(spark: SparkSession, schema: str) -> DataFrameReader:
+    """A reader for the present state of a folder that may grow.
+
+    Spark takes two reads of one folder with equal options for the same rows, and would reuse the
+    shuffle or cache of one for the other. A unique option keeps them apart.
+    """
+    return spark.read.schema(schema).option("state", uuid4().hex)
+
+
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Several tables of one folder."""
     store = ParquetStore(spark, folder)

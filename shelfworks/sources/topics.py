@@ -1,15 +1,11 @@
-"""Message topics: as folders of files, and on a Kafka cluster."""
-
-from collections.abc import Mapping
+"""Message topics as folders of files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfworks.model import FEED
 from shelfworks.sources.files import SharedPath
-
-# A live consumer takes at most this many messages at a time.
-BATCH_MESSAGES = 1_000
+from shelfworks.sources.parquet import state_reader
 
 _STORED = (
     "feed_offset bigint, msg_ts timestamp, msg_key string, msg_value string,"
@@ -37,48 +33,13 @@ class TopicFolder:
 
     def read(self, topic: str | None = None) -> DataFrame:
         """The messages published so far, of one topic or of all."""
-        return _of_topic(self.spark.read.schema(_STORED).parquet(str(self._root)), topic)
+        return _of_topic(state_reader(self.spark, _STORED).parquet(str(self._root)), topic)
 
     def stream(self, topic: str | None = None) -> DataFrame:
         """The messages as a stream, from the first one on."""
         return _of_topic(self.spark.readStream.schema(_STORED).parquet(str(self._root)), topic)
 
 
-def kafka_feed(
-    spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """A Kafka topic as a stream with the feed's columns. Needs Spark's Kafka package."""
-    settings = {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": topic,
-        "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": BATCH_MESSAGES,
-        "minPartitions": spark.sparkContext.defaultParallelism,
-        **(options or {}),
-    }
-    return from_kafka_records(spark.readStream.format("kafka").options(**settings).load())
-
-
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka's records with the feed's columns.
-
-    Offsets identify and order messages only within a partition, so a record from a second
-    partition stops the job.
-    """
-    return records.selectExpr(
-        "IF(partition = 0, offset, raise_error('The feed must have one partition')) AS feed_offset",
-        "timestamp AS msg_ts",
-        "topic",
-        "CAST(key AS string) AS msg_key",
-        "CAST(value AS string) AS msg_value",
-    )
-
-
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages with the columns that Spark's Kafka sink takes."""
-    return messages.selectExpr("topic", "msg_key AS key", "msg_value AS value")
-
-
 def _of_topic(stored: DataFrame, topic: str | None) -> DataFrame:
     messages = stored.select(*FEED.columns)
     return messages if topic is None else messages.where(F.col("topic") == topic)

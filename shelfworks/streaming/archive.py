@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfworks.model import FEED, Table
+from shelfworks.model import BATCH_MESSAGES, FEED, Table
 from shelfworks.operators.ordering import number_rows
 from shelfworks.sources.parquet import ParquetStore
-from shelfworks.sources.topics import BATCH_MESSAGES
 from shelfworks.streaming.runner import Run
 
 ARCHIVE = Table("feed_archive", {**FEED.columns, "batch_no": "bigint"}, FEED.key)

@@ -1,16 +1,16 @@
 """Passing on only the first message about each document or book."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfworks.model import BOOKS, Table, typed_fields
+from shelfworks.model import BOOK_COLLECTION, BOOKS, Namespace, Table, typed_fields
 from shelfworks.operators.frames import summarise
 from shelfworks.operators.joins import absent
 from shelfworks.operators.messages import book_inserts
-from shelfworks.sources.scratch import materialize
 from shelfworks.sources.store import Store
 from shelfworks.streaming.runner import Run
 
@@ -24,25 +24,32 @@ UNIQUE_INSERTS = Table(
 NEW_BOOKS = Table("new_books", {"sku": "string", **_MESSAGE, **_ANNOUNCED_FIELDS}, ("sku",))
 
 
-def deduplicate_inserts(feed: DataFrame, target: Store, run: Run) -> StreamingQuery:
+def deduplicate_inserts(
+    feed: DataFrame, target: Store, run: Run, namespace: Namespace = BOOK_COLLECTION
+) -> StreamingQuery:
     """Append each document's first insert to ``UNIQUE_INSERTS``, and drop its redeliveries."""
     target.create(UNIQUE_INSERTS)
-    inserts = book_inserts(feed, _INSERT_FIELDS).dropna(subset="doc_id")
+    inserts = book_inserts(feed, _INSERT_FIELDS, namespace).dropna(subset="doc_id")
     firsts = first_arrivals(inserts, ["doc_id"], "feed_offset")
-    return run.start(
-        firsts, lambda rows, batch: target.append(UNIQUE_INSERTS, materialize(rows), batch), "update"
-    )
+    return run.start_stateful(firsts, partial(target.append, UNIQUE_INSERTS))
 
 
-def announce_new_books(feed: DataFrame, warehouse: Store, target: Store, run: Run) -> StreamingQuery:
+def announce_new_books(
+    feed: DataFrame,
+    warehouse: Store,
+    target: Store,
+    run: Run,
+    namespace: Namespace = BOOK_COLLECTION,
+) -> StreamingQuery:
     """Append to ``NEW_BOOKS`` each SKU that the warehouse lacks when the feed first shows it."""
     target.create(NEW_BOOKS)
 
     def announce(firsts: DataFrame, batch: str) -> None:
-        target.append(NEW_BOOKS, absent(materialize(firsts), warehouse.read(BOOKS, "sku")), batch)
+        target.append(NEW_BOOKS, absent(firsts, warehouse.read(BOOKS, "sku")), batch)
 
-    books = book_inserts(feed, ["sku", *_ANNOUNCED_FIELDS]).drop("doc_id").dropna(subset="sku")
-    return run.start(first_arrivals(books, ["sku"], "feed_offset"), announce, "update")
+    books = book_inserts(feed, ["sku", *_ANNOUNCED_FIELDS], namespace).drop("doc_id")
+    firsts = first_arrivals(books.dropna(subset="sku"), ["sku"], "feed_offset")
+    return run.start_stateful(firsts, announce)
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -51,9 +58,6 @@ def first_arrivals(stream: DataFrame, key: Sequence[str], order: str) -> DataFra
     ``dropDuplicates`` would keep an arbitrary row of that batch and send all rows of a hot key to
     one task. An aggregate is reduced before the shuffle, but reports a key in every batch that has
     it. So the state notes the times of the key's first and last batch, which are equal only once.
-
-    The writer must read each batch to the end, even one that it has written before, or Spark can't
-    commit the state. Materialising the batch does that.
     """
     keys = summarise(
         stream.withColumn("batch_time", F.current_timestamp()),

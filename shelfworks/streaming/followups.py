@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfworks.model import Table
+from shelfworks.model import BOOK_COLLECTION, Namespace, Table
 from shelfworks.operators.conform import conform
 from shelfworks.operators.frames import stack
 from shelfworks.operators.joins import tiled_join
@@ -28,7 +28,9 @@ FOLLOWUPS = Table(
 )
 
 
-def track_followups(log: DataFrame, target: Store, run: Run) -> StreamingQuery:
+def track_followups(
+    log: DataFrame, target: Store, run: Run, namespace: Namespace = BOOK_COLLECTION
+) -> StreamingQuery:
     """Append each pair of an insert and a prompt change to ``FOLLOWUPS`` once both have arrived.
 
     A join of two streams would have to drop late events or keep all of them as state. Here they go
@@ -46,8 +48,8 @@ def track_followups(log: DataFrame, target: Store, run: Run) -> StreamingQuery:
         target.append(FOLLOWUPS, new_followups(new, nearby), batch)
         target.append(DOCUMENT_EVENTS, new, batch)
 
-    events = document_events(log).where(F.col("operation_type").isin("insert", *LATER_CHANGES))
-    narrow = events.selectExpr(
+    events = document_events(log, namespace)
+    narrow = events.where(F.col("operation_type").isin("insert", *LATER_CHANGES)).selectExpr(
         "event_seq",
         "unix_micros(cluster_time) AS micros",
         "doc_id",

@@ -1,13 +1,14 @@
 """Monitoring the feed by the hour."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfworks.model import Table
+from shelfworks.model import BOOK_COLLECTION, Namespace, Table
 from shelfworks.operators.frames import last_per_key, summarise
 from shelfworks.operators.messages import decode, is_book_insert
-from shelfworks.sources.scratch import materialize
 from shelfworks.sources.store import Store
 from shelfworks.streaming.runner import Run
 
@@ -23,19 +24,17 @@ HOURLY_READINGS = Table(
 )
 
 
-def monitor_feed(feed: DataFrame, target: Store, run: Run) -> StreamingQuery:
+def monitor_feed(
+    feed: DataFrame, target: Store, run: Run, namespace: Namespace = BOOK_COLLECTION
+) -> StreamingQuery:
     """Keep ``HOURLY_READINGS`` current.
 
     There is no watermark: the state is one small row per hour, and a message counts in its own
     hour however late it arrives.
     """
     target.create(HOURLY_READINGS)
-
-    def record(readings: DataFrame, batch: str) -> None:
-        # Spark commits the state only if the batch is read, which a repeated append wouldn't do.
-        target.append(HOURLY_READINGS, materialize(readings), batch)
-
-    return run.start(hourly_health(feed), record, "update")
+    readings = hourly_health(feed, namespace)
+    return run.start_stateful(readings, partial(target.append, HOURLY_READINGS))
 
 
 def current_health(target: Store) -> DataFrame:
@@ -44,12 +43,12 @@ def current_health(target: Store) -> DataFrame:
     return readings.select(*HOURLY_READINGS.columns)
 
 
-def hourly_health(messages: DataFrame) -> DataFrame:
+def hourly_health(messages: DataFrame, namespace: Namespace = BOOK_COLLECTION) -> DataFrame:
     """Each UTC hour's messages by kind, and how far their publishing lagged behind the database."""
     malformed = F.col("status") != "ok"
     lag = F.try_subtract(F.unix_seconds("msg_ts"), "event_second")
     hours = summarise(
-        decode(messages).withColumns({"lag": lag, "is_insert": is_book_insert()}),
+        decode(messages).withColumns({"lag": lag, "is_insert": is_book_insert(namespace)}),
         [F.window("msg_ts", "1 hour")],
         messages=F.count("*"),
         malformed=F.count_if(malformed),

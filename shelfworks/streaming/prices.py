@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfworks.functions.numbers import is_price
-from shelfworks.model import BOOKS, Table
+from shelfworks.model import BOOK_COLLECTION, BOOKS, Namespace, Table
 from shelfworks.operators.frames import stack, summarise, use_all_cores
 from shelfworks.operators.joins import match
 from shelfworks.operators.messages import book_inserts
@@ -30,7 +30,13 @@ PRICE_POINTS = Table(
 _FEED_ORDER = KeyOrder(["sku"], "feed_offset")
 
 
-def track_prices(feed: DataFrame, warehouse: Store, target: Store, run: Run) -> StreamingQuery:
+def track_prices(
+    feed: DataFrame,
+    warehouse: Store,
+    target: Store,
+    run: Run,
+    namespace: Namespace = BOOK_COLLECTION,
+) -> StreamingQuery:
     """Append to ``PRICE_POINTS`` each price that differs from its SKU's last one.
 
     That table is also the job's memory, so a report and the price it leaves are one write. Until
@@ -39,7 +45,7 @@ def track_prices(feed: DataFrame, warehouse: Store, target: Store, run: Run) ->
     target.create(PRICE_POINTS)
 
     def track(messages: DataFrame, batch: str) -> None:
-        crawls = book_inserts(use_all_cores(messages), ["sku", "gia_moi"]).drop("doc_id")
+        crawls = book_inserts(use_all_cores(messages), ["sku", "gia_moi"], namespace).drop("doc_id")
         priced = materialize(crawls.where(F.isnotnull("sku") & is_price(F.col("gia_moi"))))
         points = price_points(priced, target.read(PRICE_POINTS), warehouse.read(BOOKS, "sku", "gia_moi"))
         target.append(PRICE_POINTS, points, batch)

@@ -14,11 +14,19 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfworks.operators.frames import cached
 from shelfworks.operators.joins import absent
 from shelfworks.operators.messages import each_event_once
-from shelfworks.sources.scratch import scratch_location, scratch_scope
+from shelfworks.session import default_settings
+from shelfworks.sources.scratch import materialize, scratch_location, scratch_scope
 
 # A job that follows a live source looks for more input this often.
 POLL_INTERVAL = "5 seconds"
 
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 BatchWriter = Callable[[DataFrame, str], object]
 
 
@@ -38,12 +46,26 @@ class Run:
         """A run from the beginning, whose position lasts as long as the application."""
         return cls(scratch_location(spark, "checkpoint"))
 
-    def start(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
+    def start(self, stream: DataFrame, write: BatchWriter) -> StreamingQuery:
         """Call ``write`` with each micro-batch and a name that is the same when it is replayed.
 
         The name includes the checkpoint's identity. Batch numbers alone restart with a new
         checkpoint, and a table would then take new batches for ones it already has.
         """
+        return self._await(self._launch(stream, write, "append"))
+
+    def start_stateful(self, aggregate: DataFrame, write: BatchWriter) -> StreamingQuery:
+        """Like ``start``, with the rows of a streaming aggregate that each batch updates.
+
+        Unless the session has chosen a state store, the state is kept in RocksDB, off the heap.
+        Each batch is materialised, since Spark commits the state only if the batch is read, and
+        ``write`` may skip one that is replayed.
+        """
+        with default_settings(aggregate.sparkSession, _STATE_STORE):
+            query = self._launch(aggregate, lambda rows, name: write(materialize(rows), name), "update")
+        return self._await(query)
+
+    def _launch(self, stream: DataFrame, write: BatchWriter, mode: str) -> StreamingQuery:
         identity: Future[str] = Future()
 
         def write_batch(rows: DataFrame, number: int) -> None:
@@ -54,6 +76,9 @@ class Run:
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_batch)
         query = writer.start(checkpointLocation=self.checkpoint)
         identity.set_result(query.id)
+        return query
+
+    def _await(self, query: StreamingQuery) -> StreamingQuery:
         if not self.follow:
             query.awaitTermination()
         return query

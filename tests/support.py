@@ -1,8 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -10,7 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,6 +73,26 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*columns), key=lambda row: [_sort_key(value) for value in row])
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable) -> list:
+    """A column function's value for each text, in order."""
+    rows = frame(spark, "place int, text string", enumerate(texts))
+    return [row[1] for row in sorted(rows.select("place", function(rows.text)).collect())]
+
+
+def json_object(text: str | None) -> dict | None:
+    """The JSON object that the text holds, if it does."""
+    try:
+        value = json.loads(text or "")
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text of a DataFrame's physical plan."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Require equal column names, types and rows, up to row order and the last digits of sums."""
     table = actual.toArrow()
