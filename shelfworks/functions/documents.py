@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfworks.functions.binding import let
-from shelfworks.functions.json_text import STRING, member, parse_object
+from shelfworks.functions.json_text import STRING, all_members, member
 from shelfworks.functions.numbers import parse_double, parse_int, parse_shop_number, whole_or_null
 from shelfworks.functions.text import ascii_lower
 
@@ -23,13 +23,14 @@ def find_fields(document: Column, names: Iterable[str]) -> Column:
     """An array with the document's field for each of the names."""
     wanted = F.lit([name.encode().lower().decode() for name in names])
 
-    def fold_names(parsed: Column) -> Column:
-        return parsed.withField("names", F.transform(parsed["names"], ascii_lower))
+    def pick(members: Column) -> Column:
+        def by_name(folded: Column) -> Column:
+            values = F.transform(wanted, lambda name: member(folded, members["values"], name))
+            return F.transform(values, _as_field)
 
-    def pick(folded: Column) -> Column:
-        return F.transform(wanted, lambda name: member(folded, name))
+        return let(F.transform(members["names"], ascii_lower), by_name)
 
-    return F.transform(let(let(parse_object(document), fold_names), pick), _as_field)
+    return let(all_members(document), pick)
 
 
 def field_text(document: Column, name: str) -> Column:

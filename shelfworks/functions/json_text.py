@@ -1,83 +1,85 @@
-"""Reading JSON objects that have no schema.
+"""Reading JSON objects strictly, and their values as written.
 
-``from_json`` validates a text and decodes its strings, but it turns every value into a string,
-rewrites numbers (1.50 becomes 1.5) and ignores whatever follows the object. A regular expression
-over the same text supplies what is lost: each value that isn't a string, exactly as written.
-
-A *value* is a ``struct<text, written>``. For a JSON string, ``text`` is its content and
-``written`` is empty. For any other value, ``written`` is its source and ``text`` its compact form,
-or null for JSON null.
+``from_json`` validates a text and decodes its strings, but it ignores whatever follows the object,
+and when asked for strings it rewrites other values (1.50 becomes 1.5) without saying so. The
+functions here supply what is lost.
 """
 
-from functools import reduce
-from operator import getitem
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfworks.functions.binding import let
 
-# Text that nests deeper doesn't count as an object. Document stores stop at 100 levels.
+# Text that nests deeper has no written values. Document stores stop at 100 levels.
 MAX_DEPTH = 128
 
 STRING = r'(?>"[^"\\]*(?:\\.[^"\\]*)*+")'
 
-_NESTED = rf'[\[{{](?:[^\[\]{{}}"]++|{STRING}|' * MAX_DEPTH + "(?!)" + r")*+[\]}]" * MAX_DEPTH
-_NEXT_MEMBER = rf"[{{,]\s*+{STRING}\s*+:\s*+(?:{STRING}|([-+.\w]++|{_NESTED}))"
+_FLAT = r'[^\[\]{}"]*'
+_NESTED = rf"[\[{{]{_FLAT}(?:(?:{STRING}|" * MAX_DEPTH + "(?!)" + rf"){_FLAT})*+[\]}}]" * MAX_DEPTH
+_NEXT_MEMBER = rf"[{{,]\s*{STRING}\s*:\s*(?:{STRING}|([-+.\w]+|{_NESTED}))"
 _END_OF_TEXT = r"\{?\s*+\}[ \t\r\n]*+\z"
 _MEMBERS_THEN_END = rf"\G\s*+(?:{_NEXT_MEMBER}|{_END_OF_TEXT})"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UNREADABLE = "unreadable text"
 
 
-def parse_object(text: Column) -> Column:
-    """The ``struct<names, values>`` of a JSON object, in written order; null for other text."""
+def declared_members(text: Column, *names: str) -> Column:
+    """A struct with the named members of a JSON object, as variants; null for any other text."""
+    schema = ", ".join([*(f"`{name}` variant" for name in names), f"`{_UNREADABLE}` string"])
+    parsed = F.from_json(text, schema, {**_STRICT, "columnNameOfCorruptRecord": _UNREADABLE})
+    return F.when(_is_one_value(text), let(parsed, lambda it: F.when(it[_UNREADABLE].isNull(), it)))
 
-    def combine(readings: Column) -> Column:
-        decoded, written = readings["decoded"], readings["written"]
-        names = F.map_keys(decoded)
-        values = F.arrays_zip(F.map_values(decoded), written)
-        reached_the_end = F.array_size(written) > F.array_size(names)
-        return F.when(reached_the_end, F.struct(names, values)).cast(
-            "struct<names: array<string>, values: array<struct<text: string, written: string>>>"
-        )
 
-    readings = F.struct(
-        F.from_json(text, "map<string, string>", _STRICT).alias("decoded"),
-        F.regexp_extract_all(text, F.lit(_MEMBERS_THEN_END)).alias("written"),
-    )
-    return let(readings, combine)
+def string_at(variant: Column, path: str = "$") -> Column:
+    """The JSON string at a path; null if there is none or a value of another type."""
+    leaf = variant if path == "$" else F.variant_get(variant, path, "variant")
+    return F.when(F.schema_of_variant(leaf) == "STRING", leaf.cast("string"))
+
 
+def number_at(variant: Column, path: str) -> Column:
+    """The JSON number at a path; null if there is none or a value of another type."""
+    return F.to_json(F.variant_get(variant, path, "variant")).try_cast("double")
 
-def member(parsed: Column, name: Column | str) -> Column:
-    """The value of a parsed object's first member that has exactly this name."""
-    return F.get(parsed["values"], F.array_position(parsed["names"], name).cast("int") - 1)
 
+def written_object(text: Column, name: str) -> Column:
+    """The source of a valid JSON object's member, if that is an object too."""
+    place = F.array_position(F.json_object_keys(text), name)
+    written = F.get(_written_values(text), place.cast("int") - 1)
+    return let(written, lambda source: F.when(source.startswith("{"), source))
 
-def string_of(value: Column) -> Column:
-    """A value's content if it is a JSON string."""
-    return F.when(value["written"] == "", value["text"])
 
+def all_members(text: Column) -> Column:
+    """The ``struct<names, values>`` of a JSON object, in written order; null for any other text.
+
+    A value is a ``struct<text, written>``. For a JSON string, ``text`` is its content and
+    ``written`` is empty. For any other value, ``written`` is its source and ``text`` its compact
+    form, or null for JSON null.
+    """
+
+    def combine(readings: Column) -> Column:
+        decoded, written = readings["decoded"], readings["written"]
+        names = F.map_keys(decoded)
+        values = F.arrays_zip(F.map_values(decoded).alias("text"), written.alias("written"))
+        reached_the_end = F.array_size(written) > F.array_size(names)
+        return F.when(reached_the_end, F.struct(names.alias("names"), values.alias("values")))
 
-def object_of(value: Column) -> Column:
-    """A value's source if it is a JSON object."""
-    written = value["written"]
-    return F.when(written.startswith("{"), written)
+    decoded = F.from_json(text, "map<string, string>", _STRICT)
+    return let(F.struct(decoded.alias("decoded"), _written_values(text).alias("written")), combine)
 
 
-def string_at(value: Column, *path: str) -> Column:
-    """The JSON string that nested member names lead to; null for a value of another type."""
-    return let(
-        _variant_at(value, path),
-        lambda leaf: F.when(F.schema_of_variant(leaf) == "STRING", leaf.cast("string")),
-    )
+def member(names: Column, values: Column, name: Column) -> Column:
+    """The value that belongs to the first of the names that equals this one."""
+    return F.get(values, F.array_position(names, name).cast("int") - 1)
 
 
-def number_at(value: Column, *path: str) -> Column:
-    """The JSON number that nested member names lead to; null for a value of another type."""
-    return F.to_json(_variant_at(value, path)).try_cast("double")
+def _written_values(text: Column) -> Column:
+    """Each member's source, empty for a string, and one more entry if the text ends after them."""
+    return F.regexp_extract_all(text, F.lit(_MEMBERS_THEN_END))
 
 
-def _variant_at(value: Column, path: tuple[str, ...]) -> Column:
-    schema = reduce(lambda inner, name: f"struct<`{name}`: {inner}>", reversed(path), "variant")
-    return reduce(getitem, path, F.from_json(object_of(value), schema))
+def _is_one_value(text: Column) -> Column:
+    """Whether nothing follows the first JSON value: in an array, the text's hash must come next."""
+    mark = F.xxhash64(text).cast("string")
+    return F.get_json_object(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "$[1]") == mark

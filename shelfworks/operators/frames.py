@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfworks.session import estimated_bytes
 
-_BYTES_PER_SCAN_TASK = 128 * 2**20
+# A scan can't split a Parquet row group, and less input than the second isn't worth a task.
+_ROW_GROUP_BYTES = 128 * 2**20
+_SMALLEST_TASK_BYTES = 32 * 2**10
 
 
 def summarise(rows: DataFrame, by: Sequence[Column | str], /, **measures: Column) -> DataFrame:
@@ -64,7 +66,8 @@ def use_all_cores(rows: DataFrame, size_of: DataFrame | None = None) -> DataFram
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows if size_of is None else size_of)
-    return rows.repartition(cores) if size < cores * _BYTES_PER_SCAN_TASK // 2 else rows
+    tasks = min(cores, size // _SMALLEST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * (size // _ROW_GROUP_BYTES + 1) else rows
 
 
 @contextmanager

@@ -16,6 +16,7 @@ from shelfworks.session import fits_broadcast
 # A hot key holds more than 1 / MAX_HOT_KEYS of the rows, so fewer than this many are broadcast.
 MAX_HOT_KEYS = 50_000
 MIN_PART_ROWS = 1_000
+ROWS_PER_PROBE = 100
 
 
 def lookup(
@@ -32,7 +33,7 @@ def lookup(
         if (small := _without_shuffle(table, rows, key)) is not None:
             joined = join_on(joined, small, key, how)
         else:
-            hot = _hot_keys(rows, key)
+            hot = _hot_keys(rows, key, spread_by)
             split = _split(joined, hot, key, spread_by, "_part")
             copied = _copy(table, hot, key, "_part")
             joined = join_on(split, copied, [*key, "_part"], how).drop("_part")
@@ -58,7 +59,7 @@ def tiled_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str) -
     tiles that different tasks compute.
     """
     key = _shared_columns(left, right)
-    hot_left, hot_right = _hot_keys(left, key), _hot_keys(right, key)
+    hot_left, hot_right = _hot_keys(left, key, left_id), _hot_keys(right, key, right_id)
     left = _copy(_split(left, hot_left, key, left_id, "_row"), hot_right, key, "_column")
     right = _copy(_split(right, hot_right, key, right_id, "_column"), hot_left, key, "_row")
     # A broadcast would leave all tiles with the few tasks that read the other side.
@@ -90,12 +91,17 @@ def _without_shuffle(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> D
     return None
 
 
-def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The hot keys with their number of ``_parts``. Counts are exact, so all uses agree."""
-    counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-    part_rows = counts.selectExpr(f"greatest(sum(_rows) / {MAX_HOT_KEYS}, {MIN_PART_ROWS})")
+def _hot_keys(rows: DataFrame, key: Sequence[str], spread_by: Column | str) -> DataFrame:
+    """The hot keys with their number of ``_parts``.
+
+    Sizes are estimated from the rows that a hash picks. That keeps this shuffle small, and both
+    sides of the join get the same answer. A wrong estimate costs balance but never a row.
+    """
+    probes = rows.where(F.xxhash64(*key, spread_by) % ROWS_PER_PROBE == 0)
+    sizes = probes.groupBy(*key).agg(F.expr(f"count(*) * {ROWS_PER_PROBE} AS _rows"))
+    part_rows = sizes.selectExpr(f"greatest(sum(_rows) / {MAX_HOT_KEYS}, {MIN_PART_ROWS})")
     parts = F.ceil(F.col("_rows") / part_rows.scalar())
-    return F.broadcast(counts.select(*key, parts.alias("_parts")).where("_parts > 1"))
+    return F.broadcast(sizes.select(*key, parts.alias("_parts")).where("_parts > 1"))
 
 
 def _split(

@@ -10,14 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfworks.functions.binding import let
-from shelfworks.functions.json_text import (
-    member,
-    number_at,
-    object_of,
-    parse_object,
-    string_at,
-    string_of,
-)
+from shelfworks.functions.json_text import declared_members, number_at, string_at, written_object
 from shelfworks.functions.numbers import whole_or_null
 from shelfworks.model import BOOK_COLLECTION, FIELDS, TOPIC_PREFIX, Namespace
 from shelfworks.operators.conform import conform
@@ -57,31 +50,32 @@ def decode(messages: DataFrame) -> DataFrame:
     ``ns``, ``doc_id``, ``event_second``, ``event_time`` and ``full_document`` are null unless the
     status is 'ok', and where the event lacks them or holds another JSON type.
     """
-    payload = let(parse_object(F.col("msg_value")), lambda it: string_of(member(it, "payload")))
-    parsed = let(parse_object(F.col("_payload")), lambda it: F.when(_operation(it).isNotNull(), it))
-    opened = evaluate_once(evaluate_once(messages, "_payload", payload), "_event", parsed)
+    envelope, event = F.col("_envelope"), F.col("_event")
+    opened = evaluate_once(messages, "_envelope", declared_members(F.col("msg_value"), "payload"))
+    opened = opened.withColumn("_payload", string_at(envelope["payload"]))
+    members = declared_members(F.col("_payload"), "operationType", "ns", "documentKey", "clusterTime")
+    has_operation = let(members, lambda it: F.when(string_at(it["operationType"]).isNotNull(), it))
 
-    event = F.col("_event")
-    ns = member(event, "ns")
-    namespace = F.struct(string_at(ns, "db").alias("db"), string_at(ns, "coll").alias("coll"))
     status = """CASE
         WHEN msg_value IS NULL THEN 'empty'
         WHEN _payload IS NULL THEN 'bad_envelope'
         WHEN _event IS NULL THEN 'bad_event'
         ELSE 'ok'
     END"""
-    cluster_time = number_at(member(event, "clusterTime"), "$timestamp", "t")
     columns = {
         "status": F.expr(status),
-        "operation_type": _operation(event),
-        "doc_id": string_at(member(event, "documentKey"), "_id", "$oid"),
-        "event_second": whole_or_null(cluster_time, "bigint"),
-        "full_document": object_of(member(event, "fullDocument")),
+        "operation_type": event["operationType"].cast("string"),
+        "ns": F.struct(*(string_at(event["ns"], f"$.{it}").alias(it) for it in ("db", "coll"))),
+        "doc_id": string_at(event["documentKey"], "$._id.$oid"),
+        "event_second": whole_or_null(number_at(event["clusterTime"], "$.$timestamp.t"), "bigint"),
     }
+    decoded = evaluate_once(opened, "_event", has_operation).withColumns(columns)
+
     second = F.col("event_second")
     event_time = F.timestamp_seconds(F.when(second.between(*_TIMESTAMP_RANGE), second))
-    decoded = evaluate_once(opened, "ns", namespace).withColumns(columns)
-    return decoded.withColumn("event_time", event_time).drop("_payload", "_event")
+    document = F.when(event.isNotNull(), written_object(F.col("_payload"), "fullDocument"))
+    complete = evaluate_once(decoded.withColumn("event_time", event_time), "full_document", document)
+    return complete.drop("_envelope", "_payload", "_event")
 
 
 def is_book_insert(namespace: Namespace = BOOK_COLLECTION) -> Column:
@@ -125,7 +119,7 @@ def encode(events: DataFrame, token: Column, prefix: str = TOPIC_PREFIX) -> Data
     with_document = F.concat(
         F.regexp_replace(head, r"\}\z", ',"fullDocument":'), document, F.lit("}")
     )
-    event = F.when(parse_object(document).isNull(), head).otherwise(with_document)
+    event = F.when(declared_members(document).isNull(), head).otherwise(with_document)
     return events.withColumns(
         {
             "topic": F.concat_ws(".", F.lit(prefix), "ns.db", "ns.coll"),
@@ -143,10 +137,6 @@ def encode_log(log: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
     return encode(log, token, prefix).withColumn("feed_offset", position)
 
 
-def _operation(event: Column) -> Column:
-    return string_of(member(event, "operationType"))
-
-
 def _nested(value: Column, *path: str) -> Column:
     """Structs that lead to the value by these member names; null if the value is."""
     nested = value

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfworks.functions.binding import let
 from shelfworks.functions.documents import find_fields, typed_value, value_kind
-from shelfworks.functions.json_text import member, parse_object
+from shelfworks.functions.json_text import all_members, member
 from shelfworks.functions.text import ascii_lower
 from shelfworks.model import FIELDS, STAGING, TEXT_LIMIT
 from shelfworks.operators.frames import summarise, use_all_cores, with_every_label
@@ -34,12 +34,12 @@ def member_inventory(documents: DataFrame) -> DataFrame:
 
     def members(parsed: Column) -> Column:
         def entry(name: Column) -> Column:
-            kind = let(member(parsed, name), value_kind)
+            kind = let(member(parsed["names"], parsed["values"], name), value_kind)
             return F.struct(name.alias("member_name"), kind.alias("value_kind"))
 
         return F.transform(F.array_distinct(parsed["names"]), entry)
 
-    entries = F.inline(let(parse_object(F.col("doc_json")), members))
+    entries = F.inline(let(all_members(F.col("doc_json")), members))
     inventory = summarise(
         use_all_cores(documents).select("doc_id", entries),
         ["member_name", "value_kind"],

@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 from shelfworks.functions.text import listed_names, normal_name, unaccented_name
 from shelfworks.model import AUTHOR, AUTHORS, BRIDGE
 from shelfworks.operators.components import connected_components
-from shelfworks.operators.frames import last_per_key, stack, summarise
+from shelfworks.operators.frames import stack, summarise
 from shelfworks.operators.joins import absent, lookup, match
 from shelfworks.operators.ordering import number_rows
 from shelfworks.plans.warehouse.dimensions import with_names
 from shelfworks.sources.scratch import materialize
 from shelfworks.sources.store import Store
 
-# From the weakest evidence to the strongest.
-EVIDENCE = ("typo", "dropped_accents", "shared_book")
+# From the strongest evidence to the weakest.
+EVIDENCE = ("shared_book", "dropped_accents", "typo")
 # A name with this many books is taken to be spelled as intended.
 ESTABLISHED_BOOKS = 2
 # In a shorter name, one slip changes too much of it.
@@ -35,45 +35,47 @@ SHORTEST_NAME = 5
 
 
 def resolve_authors(staged: DataFrame, warehouse: Store) -> DataFrame:
-    """One row per author text and ``name`` in it, with the person that it names.
+    """One row per ``author_text`` and ``name`` in it, with its ``books`` and the person it names.
 
-    ``person_name`` is the person's most used spelling, and ``person_id`` numbers them by it.
-    ``evidence`` is that of the module's rules, or 'same_name' for a spelling of the person's own.
+    ``person_name`` is the person's most used spelling; the better attested it is, the lower the
+    ``person_id``. ``evidence`` is one of ``EVIDENCE``, or 'same_name' for the person's own name.
     """
     mentions = materialize(_mentions(staged, warehouse))
-    names = materialize(_names(mentions))
+    names = _names(mentions)
+    ids = names.select("normal", "name_id")
+    mentions = materialize(lookup(mentions, ids, spread_by="sku").drop("normal"))
     links = materialize(_best_links(mentions, names))
 
-    edges = links.selectExpr("normal AS a", "target.normal AS b")
-    clusters = materialize(connected_components(edges).toDF("normal", "cluster"))
-    clustered = match(match(names, clusters), links.drop("target"))
-    members = materialize(clustered.withColumn("cluster", F.coalesce("cluster", "normal")))
-
-    roots = members.where("evidence IS NULL").selectExpr("cluster", "spelling AS person_name")
-    people = number_rows(roots, ["person_name"], "person_id")
-    resolved = lookup(members.select("normal", "cluster", "evidence"), people, spread_by="normal")
-    spellings = summarise(mentions, ["author_text", "name", "normal"], books=F.count("sku"))
-    return lookup(spellings, resolved, spread_by="author_text").selectExpr(
+    # Links lead to lower ids, so a component's lowest is the one name that is nobody's variant.
+    roots = connected_components(links.selectExpr("name_id AS a", "target AS b"))
+    variants = materialize(roots.toDF("name_id", "root").join(links, "name_id"))
+    spellings = summarise(mentions, ["author_text", "name", "name_id"], books=F.count("sku"))
+    resolved = lookup(spellings, variants, spread_by="author_text").selectExpr(
         "author_text",
         "name",
-        "person_id",
-        "person_name",
-        "coalesce(evidence, 'same_name') AS evidence",
         "books",
+        "coalesce(evidence, 'same_name') AS evidence",
+        "coalesce(root, name_id) AS person_id",
     )
+    people = names.selectExpr("name_id AS person_id", "spelling AS person_name")
+    return lookup(resolved, people, spread_by="author_text")
 
 
 def _mentions(staged: DataFrame, warehouse: Store) -> DataFrame:
     """Each distinct ``sku``, ``author_text`` and ``name`` in it, with the number of its ``uses``."""
-    stored = with_names(warehouse.read(BRIDGE), warehouse, AUTHOR, spread_by="sku")
-    texts = stack([staged.selectExpr("sku", "ten_tac_gia AS author_name"), stored, warehouse.read(AUTHORS)])
-    credits = summarise(texts, ["sku", F.col("author_name").alias("author_text")], uses=F.count("sku"))
+    sources = [
+        staged.selectExpr("sku", "ten_tac_gia AS author_name"),
+        with_names(warehouse.read(BRIDGE), warehouse, AUTHOR, spread_by="sku"),
+        warehouse.read(AUTHORS),
+    ]
+    texts = stack(sources).withColumnRenamed("author_name", "author_text")
+    credits = summarise(texts, ["sku", "author_text"], uses=F.count("sku"))
     single = credits.withColumn("name", F.explode(F.array_distinct(listed_names("author_text"))))
     return single.withColumn("normal", normal_name(F.col("name"))).where("normal <> ''")
 
 
 def _names(mentions: DataFrame) -> DataFrame:
-    """Each ``normal`` name, its ``bare`` form, its most used ``spelling`` and its ``standing``."""
+    """Each ``normal`` name with its most used ``spelling``, numbered from the best attested on."""
     books = summarise(mentions, ["normal"], books=F.count_distinct("sku"))
     names = summarise(
         summarise(mentions, ["normal", "name"], uses=F.sum("uses")),
@@ -82,70 +84,72 @@ def _names(mentions: DataFrame) -> DataFrame:
         spelling=F.expr("min(struct(-uses, name)).name"),
     )
     described = names.join(books, "normal").withColumn("bare", unaccented_name(F.col("normal")))
-    standing = "struct(normal <> bare AS has_accents, books, uses, length(normal) AS letters, normal)"
-    return described.selectExpr("normal", "bare", "spelling", f"{standing} AS standing")
+    standing = F.expr("struct(normal = bare, -books, -uses, -length(normal), normal)")
+    numbered = number_rows(described.withColumn("standing", standing), ["standing"], "name_id")
+    return numbered.drop("standing", "uses")
 
 
 def _best_links(mentions: DataFrame, names: DataFrame) -> DataFrame:
-    """For each variant, the standing of its ``target`` and the ``evidence`` for it."""
-    rules = (_typos(names), _dropped_accents(names), _on_shared_books(mentions, names))
-    links = materialize(
-        stack(rule.withColumn("weight", F.lit(weight)) for weight, rule in enumerate(rules))
-    )
-    lists = mentions.where("author_text <> name").select("normal", "author_text").distinct()
+    """For each variant's ``name_id``, that of its ``target`` and the ``evidence`` for it."""
+    rules = (_on_shared_books(mentions, names), _dropped_accents(names), _typos(names))
+    proposed = stack(rule.withColumn("rule", F.lit(place)) for place, rule in enumerate(rules))
+    links = materialize(summarise(proposed, ["name_id", "target"], rule=F.min("rule")))
+
+    lists = mentions.where("author_text <> name").select("name_id", "author_text").distinct()
     listed = lookup(lists, links, spread_by="author_text", how="inner")
-    colleagues = listed.withColumn("other", F.col("target.normal")).join(
-        lists.toDF("other", "author_text"), ["other", "author_text"], "left_semi"
-    )
-    allowed = absent(links, colleagues.select("normal", "target"))
-    best = last_per_key(allowed.withColumn("merit", F.struct("weight", "target")), ["normal"], "merit")
-    return best.select("normal", "target", F.lit(list(EVIDENCE))[F.col("weight")].alias("evidence"))
+    colleagues = listed.join(lists.toDF("target", "author_text"), ["target", "author_text"])
+    allowed = absent(links, colleagues.select("name_id", "target"))
+
+    best = summarise(allowed, ["name_id"], best=F.min(F.struct("rule", "target")))
+    evidence = F.lit(list(EVIDENCE))[F.col("best.rule")]
+    return best.select("name_id", "best.target", evidence.alias("evidence"))
 
 
 def _on_shared_books(mentions: DataFrame, names: DataFrame) -> DataFrame:
-    credits = mentions.select("sku", "normal").dropna().distinct()
+    credits = mentions.select("sku", "name_id").dropna().distinct()
     disputed = credits.groupBy("sku").count().where("count > 1").select("sku")
-    rivals = lookup(credits, disputed, names, spread_by=F.struct("sku", "normal"), how="inner")
-    blocks = materialize(rivals.select("sku", _slips(F.col("bare")), "normal", "standing"))
-    leaders = summarise(blocks, ["sku", "slip"], target=F.max("standing"), names=F.count("*"))
-    led = lookup(blocks, leaders.where("names > 1"), spread_by="normal", how="inner")
-    return led.where("standing < target").select("normal", "target").distinct()
+    bare = names.select("name_id", "bare")
+    rivals = lookup(credits, disputed, bare, spread_by=F.struct("sku", "name_id"), how="inner")
+    slips = rivals.withColumn("slip", _slips(F.col("bare")))
+    blocks = materialize(slips.select(F.xxhash64("sku", "slip").alias("block"), "name_id"))
+    leaders = summarise(blocks, ["block"], target=F.min("name_id"), names=F.count("*"))
+    led = lookup(blocks, leaders.where("names > 1"), spread_by="name_id", how="inner")
+    return led.where("target < name_id").select("name_id", "target")
 
 
 def _dropped_accents(names: DataFrame) -> DataFrame:
-    accented = summarise(
-        names.where("standing.has_accents"), ["bare"], target=F.max("standing"), names=F.count("*")
-    )
-    plain = names.where("NOT standing.has_accents")
-    return match(plain, accented.where("names = 1"), "inner").select("normal", "target")
+    accented = names.where("normal <> bare")
+    readings = summarise(accented, ["bare"], target=F.min("name_id"), names=F.count("*"))
+    plain = names.where("normal = bare")
+    return match(plain, readings.where("names = 1"), "inner").select("name_id", "target")
 
 
 def _typos(names: DataFrame) -> DataFrame:
-    is_established = F.col("standing.books") >= ESTABLISHED_BOOKS
+    is_established = F.col("books") >= ESTABLISHED_BOOKS
     word = F.explode(F.split("normal", " ")).alias("word")
     known_words = names.where(is_established).select(word).distinct()
-    rare_words = names.where(~is_established).select("normal", "standing", word)
-    suspects = lookup(rare_words, known_words, spread_by="normal", how="left_anti")
+    other_words = names.where(~is_established).select("name_id", "normal", word)
+    suspects = lookup(other_words, known_words, spread_by="name_id", how="left_anti")
 
-    slips = _slips(F.col("normal"))
-    extremes = {"lowest": F.min("standing"), "highest": F.max("standing")}
-    blocks = summarise(names.where(is_established).select(slips, "standing"), ["slip"], **extremes)
-    suspect_slips = materialize(suspects.drop("word").distinct().select("*", slips))
+    slip = _slips(F.col("normal")).alias("slip")
+    established = names.where(is_established).select("name_id", slip)
+    blocks = summarise(established, ["slip"], lowest=F.min("name_id"), highest=F.max("name_id"))
+    suspect_slips = suspects.drop("word").distinct().select("name_id", slip)
     near = summarise(
-        lookup(suspect_slips, materialize(blocks), spread_by="normal", how="inner"),
-        ["normal", "standing"],
-        lowest=F.min("lowest"),
-        target=F.max("highest"),
+        lookup(materialize(suspect_slips), materialize(blocks), spread_by="name_id", how="inner"),
+        ["name_id"],
+        target=F.min("lowest"),
+        highest=F.max("highest"),
     )
-    return near.where("lowest = target AND standing < target").select("normal", "target")
+    return near.where("target = highest AND target < name_id").select("name_id", "target")
 
 
 def _slips(name: Column) -> Column:
-    """A row for the name and for each way to leave one letter out of it.
+    """A row with a hash of the name, and one for each way to leave a letter out of it.
 
-    Two names share such a ``slip`` if a letter was dropped, added, changed or moved.
+    Two names share such a hash if a letter was dropped, added, changed or moved.
     """
     length = F.length(name)
     places = F.sequence(F.when(length >= SHORTEST_NAME, 1).otherwise(length + 1), length + 1)
-    variants = F.transform(places, lambda place: F.overlay(name, F.lit(""), place, 1))
-    return F.explode(F.array_distinct(variants)).alias("slip")
+    hashes = F.transform(places, lambda place: F.xxhash64(F.overlay(name, F.lit(""), place, 1)))
+    return F.explode(F.array_distinct(hashes))

@@ -51,6 +51,7 @@ def store(spark, tmp_path):
 def as_at_scale(spark, monkeypatch):
     """Make a few rows take the plans of many: no broadcasts, several slices, split hot keys."""
     monkeypatch.setattr(joins, "MIN_PART_ROWS", 5)
+    monkeypatch.setattr(joins, "ROWS_PER_PROBE", 2)
     with settings(spark, {**NO_BROADCAST, **MANY_PARTITIONS}):
         yield
 

@@ -47,8 +47,9 @@ def test_each_rule_and_its_limits(as_at_scale, resolve):
         "Trầm Văn Bình": ("Trần Văn Bình", "typo"),
         "Phạm Quốc Ci": ("Phạm Quốc Chi", "shared_book"),
     }
-    people = sorted({(row.person_id, row.person_name) for row in found})
-    assert people == list(enumerate(sorted({row.person_name for row in found}), start=1))
+    people = {(row.person_id, row.person_name) for row in found}
+    assert len(people) == len(dict(people)) == len({row.person_name for row in found}) == 9
+    assert (1, "Trần Văn Bình") in people
 
 
 def test_precision_and_recall_on_people_whose_identity_is_known(resolve):

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfworks.functions.documents import field_text, shop_value
-from shelfworks.functions.json_text import MAX_DEPTH, parse_object
+from shelfworks.functions.json_text import MAX_DEPTH, all_members, declared_members
 from shelfworks.operators.conform import CleaningRules, conform
 from tests.support import evaluate, frame, rows_of
 
@@ -23,7 +23,7 @@ def test_members_are_those_that_were_written(spark, objects, ensure_ascii):
         return json.dumps(value, ensure_ascii=ensure_ascii, indent=1)
 
     texts = ["{ " + " ,".join(f"{dump(name)}:\t{dump(value)}" for name, value in it) + "}" for it in objects]
-    for members, parsed in zip(objects, evaluate(spark, parse_object, texts)):
+    for members, parsed in zip(objects, evaluate(spark, all_members, texts)):
         assert parsed.names == [name for name, _ in members]
         for (_, value), found in zip(members, parsed["values"]):
             if isinstance(value, str):
@@ -32,12 +32,15 @@ def test_members_are_those_that_were_written(spark, objects, ensure_ascii):
                 assert found.written == dump(value)
 
 
-def test_only_a_whole_strict_object_is_an_object(spark):
+@pytest.mark.parametrize(
+    "read", [all_members, declared_members, lambda text: declared_members(text, "a")]
+)
+def test_only_a_whole_strict_object_is_an_object(spark, read):
     others = [None, "", " ", "null", "5", '"{}"', "[]", "[{}]", "{", '{"a": 1', '{"a": 1,}', '{"a"}']
-    others += ["{} x", "{}{}", '{"a": 1}}', '{"a": 1}, "b": 2}', "{'a': 1}", "{a: 1}", '{"a": NaN}']
+    others += ["{} x", "{}{}", "{},0]", '{"a": 1}}', '{"a": 1}, "b": 2}', "{'a': 1}", "{a: 1}", '{"a": NaN}']
     others += ['{"a": 01}', '{"a": tru}', '{"a": "\\q"}', '{"a": "\n"}', '{"a": [1}}', '{"a": {"b" 1}}']
-    assert evaluate(spark, parse_object, others) == [None] * len(others)
-    assert [parsed.names for parsed in evaluate(spark, parse_object, ["{}", " { \n} \r\n"])] == [[], []]
+    assert evaluate(spark, read, others) == [None] * len(others)
+    assert None not in evaluate(spark, read, ["{}", " { \n} \r\n", '{"a": null, "b": 1, "b": 2}'])
 
 
 def test_long_wide_and_deep_documents_are_read_whole(spark):
