@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfworks.cli.options import Invocation, Options
+from shelfworks.cli.options import DATABASE, Invocation, Options
 from shelfworks.model import CHANGE_LOG, DOCUMENTS, INCOMING_BOOKS, INCOMING_PAIRS, STAGING
 from shelfworks.plans.changes.replica import Replica
 from shelfworks.plans.reports.catalog import export_catalog
@@ -55,7 +55,8 @@ def stage(job: Invocation) -> StreamingQuery:
 
 def load(job: Invocation) -> dict[str, int]:
     """Add to the warehouse whatever it lacks of staging."""
-    return load_warehouse(job.store("staging"), job.loader())
+    enforces_own_keys = job.given.warehouse == DATABASE
+    return load_warehouse(job.store("staging"), job.loader(), validate=not enforces_own_keys)
 
 
 def load_databases(job: Invocation) -> dict[str, int]:
@@ -78,7 +79,8 @@ def hand_in(job: Invocation) -> dict[str, dict[str, int]]:
     """Check and load another loader's books, and then its book-author pairs."""
     source, stores = job.folder("source"), (job.store("warehouse"), job.folder("quarantine"))
     counts = {}
-    for table, add in ((INCOMING_BOOKS, handed_in.load_books), (INCOMING_PAIRS, handed_in.load_pairs)):
+    loaders = {INCOMING_BOOKS: handed_in.load_books, INCOMING_PAIRS: handed_in.load_pairs}
+    for table, add in loaders.items():
         outcomes = add(source.read(table), *stores, job.given.batch)
         counts[table.name] = dict(outcomes.groupBy("outcome").count().collect())
     return counts
@@ -120,7 +122,8 @@ def watch_log(job: Invocation) -> StreamingQuery:
 def replicate(job: Invocation) -> None:
     """Bring a typed replica of the collection up to date with the change log."""
     source = job.folder("source")
-    Replica(job.folder("target")).apply(source.read(CHANGE_LOG), source.read(DOCUMENTS), job.namespace())
+    replica = Replica(job.folder("target"))
+    replica.apply(source.read(CHANGE_LOG), source.read(DOCUMENTS), job.namespace())
 
 
 def compact(job: Invocation) -> int:
@@ -185,7 +188,8 @@ def _parser() -> argparse.ArgumentParser:
     add(refresh).locations(*flow).collection().cleaning()
     add(watch_feed, "archive", "health", "inserts").feed().locations("target")
     add(watch_books, "new", "prices").feed().locations("warehouse", "target")
-    add(watch_log, "runs", "followups", "documents").locations("source", "target").collection().stream()
+    log_watchers = add(watch_log, "runs", "followups", "documents")
+    log_watchers.locations("source", "target").collection().stream()
     add(replicate).locations("source", "target").collection()
     add(compact).locations("staging")
     add(upsert).locations("staging", "warehouse")

@@ -2,6 +2,7 @@
 
 import argparse
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,29 +37,32 @@ class Options:
     def __init__(self, parser: argparse.ArgumentParser):
         self.parser = parser
 
-    def locations(self, *names: str) -> "Options":
+    def locations(self, *names: str) -> Self:
         for name in names:
             self.parser.add_argument(f"--{name}", required=True, help=_LOCATIONS[name])
         return self
 
-    def stream(self) -> "Options":
+    def stream(self) -> Self:
         self.parser.add_argument("--follow", action="store_true", help="keep waiting for input")
         return self.locations("checkpoint")
 
-    def collection(self) -> "Options":
+    def collection(self) -> Self:
         self.parser.add_argument("--database", default=BOOK_COLLECTION.database)
         self.parser.add_argument("--collection", default=BOOK_COLLECTION.collection)
         self.parser.add_argument("--prefix", default=TOPIC_PREFIX, help="start of topic names")
         return self
 
-    def feed(self) -> "Options":
+    def feed(self) -> Self:
         origin = self.parser.add_mutually_exclusive_group(required=True)
         origin.add_argument("--topics", help=_LOCATIONS["topics"])
         origin.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
         origin.add_argument("--source", help=f"folder with the table {FEED.name}")
+        self.parser.add_argument(
+            "--batch-bytes", type=int, help="with --source, read at most this much at a time"
+        )
         return self.collection().stream()
 
-    def cleaning(self) -> "Options":
+    def cleaning(self) -> Self:
         self.parser.add_argument(
             "--member",
             action="append",
@@ -100,7 +104,7 @@ class Invocation:
             return kafka.read_feed(self.spark, self.given.kafka, topic)
         if self.given.topics:
             return self.topics().stream(topic)
-        return self.folder("source").stream(FEED)
+        return self.folder("source").stream(FEED, self.given.batch_bytes)
 
     def loader(self) -> WarehouseLoader:
         collated = self.given.warehouse == DATABASE

@@ -82,4 +82,5 @@ def _written_values(text: Column) -> Column:
 def _is_one_value(text: Column) -> Column:
     """Whether nothing follows the first JSON value: in an array, the text's hash must come next."""
     mark = F.xxhash64(text).cast("string")
-    return F.get_json_object(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "$[1]") == mark
+    marked = F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]"))
+    return F.get_json_object(marked, "$[1]") == mark

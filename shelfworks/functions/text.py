@@ -34,7 +34,7 @@ def collated_key(text: Column) -> Column:
 
 
 def short_form(text: Column) -> Column:
-    """A stand-in that is equal for equal texts and cheap to shuffle: long ones give their SHA-256."""
+    """A stand-in for comparing texts that is cheap to shuffle: a long text gives its SHA-256."""
     return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
 
 

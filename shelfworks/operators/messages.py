@@ -14,11 +14,13 @@ from shelfworks.functions.json_text import declared_members, number_at, string_a
 from shelfworks.functions.numbers import whole_or_null
 from shelfworks.model import BOOK_COLLECTION, FIELDS, TOPIC_PREFIX, Namespace
 from shelfworks.operators.conform import conform
-from shelfworks.operators.frames import evaluate_once
+from shelfworks.operators.frames import evaluate_once, stack
 
 # The operations that alter a document after its insert.
 LATER_CHANGES = ("update", "replace", "delete")
 
+_EVENT_HEAD = ("operationType", "ns", "documentKey", "clusterTime")
+
 # The epoch seconds of the years 1 to 9999.
 _TIMESTAMP_RANGE = (-62_135_596_800, 253_402_300_799)
 
@@ -43,6 +45,20 @@ def each_event_once(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["event_seq"])
 
 
+def deliveries(documents: DataFrame, inserts: DataFrame) -> DataFrame:
+    """The initial copy and logged inserts as ``doc_id``, ``doc_json`` and ``event_seq``."""
+    logged = inserts.selectExpr("doc_id", "full_document AS doc_json", "event_seq")
+    return stack([documents, logged])
+
+
+def copy_then_log() -> Column:
+    """An order for ``min_by`` and ``max_by`` in which the copy, with no ``event_seq``, is first.
+
+    On its own a null would be skipped; inside a struct it sorts first.
+    """
+    return F.struct("event_seq")
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Add each message's ``status`` and the event in its ``msg_value``.
 
@@ -53,7 +69,7 @@ def decode(messages: DataFrame) -> DataFrame:
     envelope, event = F.col("_envelope"), F.col("_event")
     opened = evaluate_once(messages, "_envelope", declared_members(F.col("msg_value"), "payload"))
     opened = opened.withColumn("_payload", string_at(envelope["payload"]))
-    members = declared_members(F.col("_payload"), "operationType", "ns", "documentKey", "clusterTime")
+    members = declared_members(F.col("_payload"), *_EVENT_HEAD)
     has_operation = let(members, lambda it: F.when(string_at(it["operationType"]).isNotNull(), it))
 
     status = """CASE
@@ -74,7 +90,8 @@ def decode(messages: DataFrame) -> DataFrame:
     second = F.col("event_second")
     event_time = F.timestamp_seconds(F.when(second.between(*_TIMESTAMP_RANGE), second))
     document = F.when(event.isNotNull(), written_object(F.col("_payload"), "fullDocument"))
-    complete = evaluate_once(decoded.withColumn("event_time", event_time), "full_document", document)
+    timed = decoded.withColumn("event_time", event_time)
+    complete = evaluate_once(timed, "full_document", document)
     return complete.drop("_envelope", "_payload", "_event")
 
 
@@ -102,7 +119,7 @@ def encode(events: DataFrame, token: Column, prefix: str = TOPIC_PREFIX) -> Data
     """Add the ``topic``, ``msg_key``, ``msg_value`` and ``msg_ts`` that publish each event.
 
     ``token`` is a struct that identifies the event; it becomes ``_id`` in both key and value. The
-    document is embedded as written, and left out if it is no JSON object.
+    document is embedded as written, or as null if it is no JSON object.
     """
     identity = token.alias("_id")
     cluster_time = _nested(F.unix_seconds("cluster_time"), "$timestamp", "t")
@@ -116,10 +133,8 @@ def encode(events: DataFrame, token: Column, prefix: str = TOPIC_PREFIX) -> Data
         )
     )
     document = F.col("full_document")
-    with_document = F.concat(
-        F.regexp_replace(head, r"\}\z", ',"fullDocument":'), document, F.lit("}")
-    )
-    event = F.when(declared_members(document).isNull(), head).otherwise(with_document)
+    embedded = F.when(declared_members(document).isNotNull(), document).otherwise("null")
+    event = F.concat(F.regexp_replace(head, r"\}\z", ',"fullDocument":'), embedded, F.lit("}"))
     return events.withColumns(
         {
             "topic": F.concat_ws(".", F.lit(prefix), "ns.db", "ns.coll"),

@@ -26,7 +26,7 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows 1..n, without gaps, by columns that together are unique.
 
-    With ``within``, a text column with a few distinct values, each value is numbered separately.
+    With ``within``, a non-null text column with few values, each value is numbered separately.
     """
     by = [within, *order] if within else order
     ranged = rows.repartitionByRange(*by).sortWithinPartitions(*by)

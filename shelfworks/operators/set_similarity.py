@@ -35,7 +35,8 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     members = materialize(lookup(rows, distinct, spread_by="id").select("set_id", "id"))
 
     same = distinct.where("copies > 1").selectExpr("set_id AS a", "set_id AS b", "1D AS similarity")
-    matches = materialize(stack([same, _verified(_candidates(distinct, threshold), distinct, threshold)]))
+    similar = _verified(_candidates(distinct, threshold), distinct, threshold)
+    matches = materialize(stack([same, similar]))
     halves = materialize(tiled_join(matches, members.toDF("a", "id_a"), "b", "id_a"))
     pairs = tiled_join(halves, members.toDF("b", "id_b"), "id_a", "id_b")
     return pairs.where("a <> b OR id_a < id_b").selectExpr(
@@ -103,8 +104,8 @@ def _signature_length(size: Column, threshold: Fraction) -> Column:
 
 def _signatures(sets: DataFrame, overlap: Column) -> DataFrame:
     """A row ``(signature, set_id, size)`` for each choice of ``k`` items from the prefixes."""
-    start = {"slack": F.col("size") - F.greatest(overlap, "k"), "at": F.lit(0), "signature": F.col("k")}
-    chosen = sets.withColumns(start)
+    slack = F.col("size") - F.greatest(overlap, "k")
+    chosen = sets.withColumns({"slack": slack, "at": F.lit(0), "signature": F.col("k")})
     for step in range(1, _LONGEST_SIGNATURE + 1):
         places = f"explode(IF(k >= {step}, sequence(at + 1, slack + {step}), array(at)))"
         extended = F.expr("xxhash64(signature, items[int(at) - 1])")

@@ -84,13 +84,14 @@ def typed(text: str, kind: str) -> str:
 
 
 def with_fields(relation: str, document: str, names: Iterable[str] = FIELDS) -> str:
-    """The relation with each field of the document as ``<name>_json``, ``<name>_text`` and typed."""
+    """The relation with each field as ``<name>_json``, as ``<name>_text`` and typed."""
     values = ", ".join(f"{field(name)} AS {name}_json" for name in names)
     texts = ", ".join(f"{field_text(f'{name}_json')} AS {name}_text" for name in names)
     fields = ", ".join(f"{typed(f'{name}_text', FIELDS[name])} AS {name}" for name in names)
     return f"""(
         SELECT *, {fields}
-        FROM (SELECT *, {texts} FROM (SELECT *, {values} FROM {with_members(relation, document)})))"""
+        FROM (SELECT *, {texts}
+              FROM (SELECT *, {values} FROM {with_members(relation, document)})))"""
 
 
 WATCHED = f"ns.db = '{BOOK_COLLECTION.database}' AND ns.coll = '{BOOK_COLLECTION.collection}'"

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from shelfworks.model import BOOK_COLLECTION, FEED, TOPIC_PREFIX, Namespace, Table
 from shelfworks.operators.frames import cached, stack, summarise, use_all_cores
 from shelfworks.operators.joins import lookup
-from shelfworks.operators.messages import decode, each_event_once, encode_log, keep_inserts
+from shelfworks.operators.messages import (
+    copy_then_log,
+    decode,
+    deliveries,
+    each_event_once,
+    encode_log,
+    keep_inserts,
+)
 from shelfworks.sources.store import Store
 from shelfworks.sources.topics import TopicFolder
 
@@ -52,7 +59,9 @@ def quarantine_malformed(decoded: DataFrame, quarantine: Store, batch: str) -> N
     quarantine.append(MALFORMED_MESSAGES, malformed, batch)
 
 
-def publish_log(log: DataFrame, topics: TopicFolder, batch: str, prefix: str = TOPIC_PREFIX) -> None:
+def publish_log(
+    log: DataFrame, topics: TopicFolder, batch: str, prefix: str = TOPIC_PREFIX
+) -> None:
     """Publish every event that names a database, once, to the topic of its namespace."""
     events = each_event_once(log.where("ns.db IS NOT NULL").drop("update_description"))
     topics.publish(encode_log(events, prefix), batch)
@@ -67,14 +76,12 @@ def unite_snapshot_and_tail(
     texts, so that these are shuffled only once.
     """
     tail = keep_inserts(log, namespace).dropna(subset="doc_id")
-    delivered = stack([documents, tail.selectExpr("doc_id", "full_document AS doc_json", "event_seq")])
     first = summarise(
-        delivered,
+        deliveries(documents, tail),
         ["doc_id"],
         copied=F.count_if(F.isnull("event_seq")),
         first_event_seq=F.min("event_seq"),
-        # Inside a struct the copy's null position sorts first, where on its own it is skipped.
-        doc_json=F.min_by("doc_json", F.struct("event_seq")),
+        doc_json=F.min_by("doc_json", copy_then_log()),
     )
     inserts = summarise(tail, ["doc_id"], inserts=F.count_distinct("event_seq"))
     return first.join(inserts, "doc_id", "left").selectExpr(

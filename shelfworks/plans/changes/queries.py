@@ -26,7 +26,7 @@ def insert_only_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the whole change log, a topic per namespace; the messages as a consumer reads them."""
+    """Publish the change log, a topic per namespace; the messages as a consumer reads them."""
     topics = TopicFolder(spark, scratch_location(spark, "topics"))
     events.publish_log(read_table(spark, folder, CHANGE_LOG), topics, batch="log")
     return decode(topics.read()).selectExpr(

@@ -15,7 +15,7 @@ from shelfworks.functions.text import ascii_lower
 from shelfworks.model import BOOK_COLLECTION, FIELDS, Namespace, Table, typed_fields
 from shelfworks.operators.conform import conform
 from shelfworks.operators.frames import evaluate_once, stack, summarise, use_all_cores
-from shelfworks.operators.messages import LATER_CHANGES, document_events
+from shelfworks.operators.messages import LATER_CHANGES, copy_then_log, document_events
 from shelfworks.sources.parquet import ParquetStore
 
 
@@ -47,16 +47,16 @@ class Replica:
 
     def _initial_state(self, snapshot: DataFrame) -> DataFrame:
         typed = conform(use_all_cores(snapshot), "doc_json", self._fields)
-        return typed.selectExpr("*", "CAST(NULL AS bigint) AS last_event_seq", "false AS is_deleted")
+        return typed.selectExpr("*", "bigint(NULL) AS last_event_seq", "false AS is_deleted")
 
     def _merged(self, state: DataFrame, events: DataFrame) -> DataFrame:
         """A state row counts as one more change, which sets everything."""
         earlier = state.withColumnRenamed("last_event_seq", "event_seq").withColumn(
             "sets", F.array_repeat(F.lit(True), len(self._fields))
         )
-        # Inside a struct the snapshot's null position sorts first, where on its own it is skipped.
+        order = copy_then_log()
         latest = {
-            name: F.expr(f"max_by({name}, IF(sets[{index}], struct(event_seq), NULL))")
+            name: F.max_by(name, F.when(F.col("sets")[index], order))
             for index, name in enumerate(self._fields)
         }
         merged = summarise(
@@ -64,12 +64,12 @@ class Replica:
             ["doc_id"],
             **latest,
             last_event_seq=F.max("event_seq"),
-            is_deleted=F.expr("max_by(is_deleted, IF(is_deleted IS NULL, NULL, struct(event_seq)))"),
+            is_deleted=F.max_by("is_deleted", F.when(F.isnotnull("is_deleted"), order)),
         )
         return merged.dropna(subset="is_deleted")
 
     def _changes(self, events: DataFrame) -> DataFrame:
-        """Each event's field values, which of them it ``sets``, and whether it ends the document."""
+        """Each event's field values, which of them it ``sets``, and what it says of existence."""
         operation = F.col("operation_type")
         is_update = operation == "update"
         body = F.when(is_update, F.col("update_description.updated_fields"))
@@ -85,4 +85,5 @@ class Replica:
             values.append(F.when(~(is_update & cleared), typed_value(field, kind)).alias(name))
             sets.append(~is_update | cleared | field.isNotNull())
         is_deleted = F.when(~is_update, operation == "delete").alias("is_deleted")
-        return parsed.select("doc_id", "event_seq", *values, F.array(*sets).alias("sets"), is_deleted)
+        flags = F.array(*sets).alias("sets")
+        return parsed.select("doc_id", "event_seq", *values, flags, is_deleted)

@@ -23,7 +23,8 @@ FROM book_documents d FULL JOIN tail USING (doc_id)
 _STATE_FIELDS = ("sku", "ten_sach", "gia_moi", "giam_gia", "review_count", "mo_ta")
 _LAST_VALUES = ", ".join(
     f"""last(IF(list_contains(removed, '{name}'), NULL, {name}) ORDER BY step)
-        FILTER (operation <> 'update' OR {name}_json IS NOT NULL OR list_contains(removed, '{name}'))
+        FILTER (operation <> 'update' OR {name}_json IS NOT NULL
+                OR list_contains(removed, '{name}'))
         AS {name}"""
     for name in _STATE_FIELDS
 )

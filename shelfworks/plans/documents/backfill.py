@@ -19,7 +19,7 @@ def backfill_staging(
     batch: str = "backfill",
     rules: CleaningRules = PLAIN_RULES,
 ) -> int:
-    """Stage each document's typed fields and count the staged ones. Over-long ones are quarantined."""
+    """Stage the documents' typed fields and count the rows. Over-long ones are quarantined."""
     typed = conform(use_all_cores(documents), "doc_json", rules=rules)
     with cached(check_lengths(typed, STAGING, F.length)) as checked:
         return write_checked(checked, STAGED_DOCUMENTS, staging, quarantine, batch)

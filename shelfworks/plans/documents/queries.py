@@ -13,7 +13,7 @@ from shelfworks.sources.parquet import ParquetStore, read_table
 
 
 def conform_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill staging from the collection; each document's 17 typed fields and whether they fit."""
+    """Backfill staging from the collection; each document's typed fields and whether they fit."""
     store = ParquetStore.scratch(spark)
     backfill_staging(read_table(spark, folder, DOCUMENTS), store, quarantine=store)
     rows = stack([store.read(STAGED_DOCUMENTS), store.read(STAGED_DOCUMENTS.rejects())])

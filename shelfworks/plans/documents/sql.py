@@ -51,7 +51,8 @@ DOCUMENT_FIELD_INVENTORY = f"""
 WITH named AS (
     SELECT doc_id, names, members, unnest(list_distinct(names)) AS member_name
     FROM {with_members("book_documents", "doc_json")}),
-valued AS (SELECT doc_id, member_name, members[list_position(names, member_name)] AS held FROM named)
+valued AS (
+    SELECT doc_id, member_name, members[list_position(names, member_name)] AS held FROM named)
 SELECT member_name,
        CASE json_type(held)
            WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VARCHAR' THEN 'string'

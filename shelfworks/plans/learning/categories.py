@@ -25,13 +25,16 @@ def suggest_categories(known: DataFrame, new: DataFrame) -> DataFrame:
     labelled = known.where("ten_the_loai <> ''")
     categories = labelled.select("ten_the_loai").distinct().count()
     if categories == 0:
-        return new.selectExpr("*", "string(NULL) AS suggested_category", "double(NULL) AS confidence")
+        unknown = ("string(NULL) AS suggested_category", "double(NULL) AS confidence")
+        return new.selectExpr("*", *unknown)
     if categories > MAX_CATEGORIES:
         raise ValueError(f"Found {categories} categories; the model holds {MAX_CATEGORIES}.")
 
     labels = StringIndexer(inputCol="ten_the_loai", outputCol="label").fit(labelled)
     model = NaiveBayes(smoothing=_SMOOTHING).fit(labels.transform(_with_word_counts(labelled)))
-    names = IndexToString(inputCol="prediction", outputCol="suggested_category", labels=labels.labels)
+    names = IndexToString(
+        inputCol="prediction", outputCol="suggested_category", labels=labels.labels
+    )
     confidence = F.round(F.array_max(vector_to_array("probability")), 6).alias("confidence")
     suggested = names.transform(model.transform(_with_word_counts(new)))
     return suggested.select(*new.columns, "suggested_category", confidence)
@@ -40,4 +43,5 @@ def suggest_categories(known: DataFrame, new: DataFrame) -> DataFrame:
 def _with_word_counts(books: DataFrame) -> DataFrame:
     """A word counts once per book, so that a very long description doesn't outweigh the rest."""
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True)
-    return hashing.transform(books.withColumn("words", words(F.concat_ws(" ", "ten_sach", "mo_ta"))))
+    text = F.concat_ws(" ", "ten_sach", "mo_ta")
+    return hashing.transform(books.withColumn("words", words(text)))

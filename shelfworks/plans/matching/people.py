@@ -62,7 +62,7 @@ def resolve_authors(staged: DataFrame, warehouse: Store) -> DataFrame:
 
 
 def _mentions(staged: DataFrame, warehouse: Store) -> DataFrame:
-    """Each distinct ``sku``, ``author_text`` and ``name`` in it, with the number of its ``uses``."""
+    """Each distinct ``sku``, ``author_text`` and ``name`` in it, with its number of ``uses``."""
     sources = [
         staged.selectExpr("sku", "ten_tac_gia AS author_name"),
         with_names(warehouse.read(BRIDGE), warehouse, AUTHOR, spread_by="sku"),

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from shelfworks.operators.conform import conform
 from shelfworks.operators.frames import stack, summarise, use_all_cores
 from shelfworks.operators.joins import lookup
-from shelfworks.operators.messages import LATER_CHANGES, book_inserts, document_events
+from shelfworks.operators.messages import (
+    LATER_CHANGES,
+    book_inserts,
+    copy_then_log,
+    deliveries,
+    document_events,
+)
 from shelfworks.sources.scratch import materialize
 
 
@@ -21,7 +27,8 @@ def trace_skus(
         "warehouse": books,
     }
     sightings = stack(
-        rows.select("sku", F.lit(place).alias("stage")) for place, rows in enumerate(stages.values())
+        rows.select("sku", F.lit(place).alias("stage"))
+        for place, rows in enumerate(stages.values())
     )
     seen = {stage: F.count_if(F.col("stage") == place) for place, stage in enumerate(stages)}
     return summarise(
@@ -36,7 +43,7 @@ def trace_skus(
 
 
 def missed_changes(log: DataFrame, documents: DataFrame, books: DataFrame) -> DataFrame:
-    """Each document with changes that the insert-only capture drops, and whether its book is stored."""
+    """Each document with changes that capture drops, and whether its book is stored."""
     events = document_events(log)
     operation = F.col("operation_type")
     missed_time = F.when(operation.isin(*LATER_CHANGES), F.col("cluster_time"))
@@ -57,7 +64,5 @@ def missed_changes(log: DataFrame, documents: DataFrame, books: DataFrame) -> Da
 def _captured_skus(events: DataFrame, documents: DataFrame) -> DataFrame:
     """Each document's SKU as it was captured: in the initial copy, or else in its first insert."""
     inserts = events.where("operation_type = 'insert'")
-    versions = stack([documents, inserts.selectExpr("doc_id", "full_document AS doc_json", "event_seq")])
-    skus = conform(use_all_cores(versions), "doc_json", ["sku"])
-    # Inside a struct the copy's null position sorts first, where on its own it is skipped.
-    return materialize(summarise(skus, ["doc_id"], sku=F.min_by("sku", F.struct("event_seq"))))
+    skus = conform(use_all_cores(deliveries(documents, inserts)), "doc_json", ["sku"])
+    return materialize(summarise(skus, ["doc_id"], sku=F.min_by("sku", copy_then_log())))

@@ -80,7 +80,8 @@ def price_contradictions(staged: DataFrame) -> DataFrame:
         "discount_mismatch": F.abs(implied - F.abs(discount)) > DISCOUNT_TOLERANCE,
     }
     broken = F.explode(F.array(*(F.when(breaks, rule) for rule, breaks in rules.items())))
-    return nan_as_null(staged.select("row_seq", broken.alias("rule"), "sku", *numbers).dropna(subset="rule"))
+    findings = staged.select("row_seq", broken.alias("rule"), "sku", *numbers)
+    return nan_as_null(findings.dropna(subset="rule"))
 
 
 def _with_row_numbers(rows: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ FROM cells WHERE utf16_units > {TEXT_LIMIT}
 
 CHECK_KEY_COLLATION = f"""
 WITH known AS (
-    SELECT sku, {ascii_lower("rtrim(sku, ' ')")} AS folded_sku, bool_or(row_seq IS NULL) AS is_stored,
+    SELECT sku, {ascii_lower("rtrim(sku, ' ')")} AS folded_sku,
+           bool_or(row_seq IS NULL) AS is_stored,
            count(row_seq) AS staging_rows, min(row_seq) AS first_row_seq
     FROM (SELECT sku, row_seq FROM cleaned_data UNION ALL SELECT sku, NULL FROM sach)
     WHERE sku IS NOT NULL GROUP BY sku)

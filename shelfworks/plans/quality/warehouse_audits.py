@@ -66,9 +66,9 @@ def stale_values(staged: DataFrame, warehouse: Store) -> DataFrame:
     latest = last_per_key(staged, ["sku"], "row_seq")
     both = nan_as_null(books).alias("stored").join(nan_as_null(latest).alias("staged"), "sku")
     cells = ", ".join(_difference(name, FIELDS[name]) for name in COMPARED_FIELDS)
-    return both.selectExpr("sku", "row_seq", f"inline(array_compact(array({cells})))").select(
-        "sku", "column_name", "row_seq", "stored_text", "staged_text", "stored_number", "staged_number"
-    )
+    differences = both.selectExpr("sku", "row_seq", f"inline(array_compact(array({cells})))")
+    values = ("stored_text", "staged_text", "stored_number", "staged_number")
+    return differences.select("sku", "column_name", "row_seq", *values)
 
 
 def _lowest_ids(members: DataFrame) -> DataFrame:
@@ -84,6 +84,7 @@ def _difference(name: str, kind: str) -> str:
     """A struct with both values of the column, or null if they agree."""
     members = [f"'{name}' AS column_name"]
     for side in ("stored", "staged"):
-        text, number = (f"{side}.{name}", "NULL") if kind == "string" else ("NULL", f"{side}.{name}")
+        value = f"{side}.{name}"
+        text, number = (value, "NULL") if kind == "string" else ("NULL", value)
         members += [f"string({text}) AS {side}_text", f"double({number}) AS {side}_number"]
     return f"IF(stored.{name} <=> staged.{name}, NULL, struct({', '.join(members)}))"

@@ -56,12 +56,13 @@ def collaborations(warehouse: Store) -> DataFrame:
 
 
 def author_circles(warehouse: Store) -> DataFrame:
-    """Each named author's group: everyone reachable through shared books, with its size and books."""
+    """Each named author's group, everyone reachable through shared books, with its totals."""
     authors = _named_authors(warehouse)
     credits = _credits_of(authors, warehouse)
     linked = connected_components(star_edges(credits, ["sku"], "author_id"))
     joined = authors.join(linked.toDF("author_id", "component"), "author_id", "left")
-    members = materialize(joined.selectExpr("author_id", "coalesce(component, author_id) AS group_id"))
+    group = F.coalesce("component", "author_id").alias("group_id")
+    members = materialize(joined.select("author_id", group))
 
     # All authors of a book are in one group, so crediting it to one of them counts it once.
     first_authors = summarise(credits, ["sku"], author_id=F.min("author_id"))

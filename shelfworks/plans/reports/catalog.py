@@ -71,15 +71,16 @@ def roll_up(warehouse: Store) -> DataFrame:
         **sums,
         **{name: extreme(price) for name, extreme in extremes.items()},
     )
-    totals = {name: merge(name) for name, merge in {**dict.fromkeys(sums, F.sum), **extremes}.items()}
+    merges = dict.fromkeys(sums, F.sum) | extremes
+    totals = {name: merge(name) for name, merge in merges.items()}
     levels = {
         "publisher": finest,
         "category": summarise(finest, ["tl_id"], **totals),
         "total": summarise(finest, [], **totals),
     }
     rolled = stack(rows.withColumn("level", F.lit(level)) for level, rows in levels.items())
-    named = with_names(rolled, warehouse, CATEGORY, PUBLISHER, spread_by="price_sum")
-    return named.selectExpr(
+    cell = F.struct("tl_id", "nxb_id")
+    return with_names(rolled, warehouse, CATEGORY, PUBLISHER, spread_by=cell).selectExpr(
         "level",
         "tl_id",
         "nxb_id",
@@ -102,7 +103,8 @@ def most_reviewed(warehouse: Store, per_category: int = 10) -> DataFrame:
     """
     eligible = F.expr("tl_id IS NOT NULL AND review_count > 0") & is_finite(F.col("rating"))
     order = Window.partitionBy("tl_id").orderBy(F.desc("review_count"), F.desc("rating"), "sku")
-    ranked = warehouse.read(BOOKS).where(eligible).withColumn("book_rank", F.row_number().over(order))
+    books = warehouse.read(BOOKS).where(eligible)
+    ranked = books.withColumn("book_rank", F.row_number().over(order))
     top = ranked.where(F.col("book_rank") <= per_category)
     return with_names(top, warehouse, CATEGORY, spread_by="sku").select(
         "tl_id", "book_rank", "ten_the_loai", "sku", "ten_sach", "review_count", "rating", "gia_moi"

@@ -30,7 +30,8 @@ def publisher_years(warehouse: Store) -> DataFrame:
         }
     )
     named = with_names(output, warehouse, PUBLISHER, spread_by="pub_year")
-    return join_on(named, exact_median(dated, key, "price", "median_price"), key, "left").selectExpr(
+    medians = exact_median(dated, key, "price", "median_price")
+    return join_on(named, medians, key, "left").selectExpr(
         *key,
         "ten_nxb",
         "books",
@@ -53,9 +54,9 @@ def supplier_shares(warehouse: Store) -> DataFrame:
             "concentration": F.sum(F.pow("share", 2)).over(category),
         }
     )
-    return with_names(ranked, warehouse, CATEGORY, SUPPLIER, spread_by="share").select(
-        "tl_id", "ncc_id", "ten_the_loai", "ten_ncc", "books", "share", "share_rank", "concentration"
-    )
+    named = with_names(ranked, warehouse, CATEGORY, SUPPLIER, spread_by=F.struct(*links.columns))
+    measures = ("books", "share", "share_rank", "concentration")
+    return named.select("tl_id", "ncc_id", "ten_the_loai", "ten_ncc", *measures)
 
 
 def discount_depths(warehouse: Store) -> DataFrame:

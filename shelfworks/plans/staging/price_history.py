@@ -49,6 +49,7 @@ def price_periods(staged: DataFrame) -> DataFrame:
             observations=F.count("*"),
         )
     )
-    ends = periods.where("version > 1").selectExpr("sku", "version - 1 AS version", "from_seq AS to_seq")
+    later = periods.where("version > 1")
+    ends = later.selectExpr("sku", "version - 1 AS version", "from_seq AS to_seq")
     closed = periods.join(ends, ["sku", "version"], "left")
     return closed.withColumn("is_current", F.isnull("to_seq")).select(*PRICE_HISTORY.columns)

@@ -44,7 +44,7 @@ def profile_columns(staged: DataFrame) -> DataFrame:
 
 
 def repeated_skus(staged: DataFrame) -> DataFrame:
-    """Each SKU with several rows, its distinct ``versions`` and the columns in which they differ."""
+    """Each SKU with several rows, its distinct ``versions`` and the columns that differ."""
     compared = sorted(set(FIELDS) - {"sku"})
     crawls = nan_as_null(staged.dropna(subset="sku"))
     versions = summarise(

@@ -20,7 +20,7 @@ def sku_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_member_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the books, authors, suppliers and publishers in staging, per category and overall."""
+    """Estimate the staged books, authors, suppliers and publishers, per category and overall."""
     return sketches.estimate_member_counts(read_table(spark, folder, STAGING))
 
 

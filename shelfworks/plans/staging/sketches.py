@@ -36,7 +36,8 @@ def estimate_member_counts(staged: DataFrame) -> DataFrame:
         **{name: F.hll_union_agg(name) for name in COUNTED_COLUMNS},
     )
     scopes = stack(
-        [categories.withColumn("scope", F.lit("category")), overall.withColumn("scope", F.lit("all"))]
+        rows.withColumn("scope", F.lit(scope))
+        for scope, rows in {"category": categories, "all": overall}.items()
     )
     sketches = scopes.unpivot(["scope", "the_loai", "row_count"], None, "column_name", "sketch")
     estimate = F.hll_sketch_estimate("sketch").alias("estimate")

@@ -6,7 +6,7 @@ a single long form: ``dimension``, ``member_id``, ``member_name``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfworks.functions.text import listed_names
@@ -46,7 +46,9 @@ def stored_members(warehouse: Store, dimensions: Sequence[Dimension] = DIMENSION
     )
 
 
-def missing_members(staged: DataFrame, stored: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+def missing_members(
+    staged: DataFrame, stored: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> DataFrame:
     """The distinct members whose name their stored dimension lacks."""
     return absent(distinct_members(staged, dimensions), stored.drop("member_id"))
 
@@ -90,12 +92,10 @@ def stored_ids(warehouse: Store, dimension: Dimension) -> DataFrame:
 
 
 def with_names(
-    rows: DataFrame, warehouse: Store, *dimensions: Dimension, spread_by: str
+    rows: DataFrame, warehouse: Store, *dimensions: Dimension, spread_by: Column | str
 ) -> DataFrame:
     """Add the names that the rows' ids point to; null for an id that is null or unknown."""
-    names = [
-        warehouse.read(it.table).withColumnRenamed(it.id_column, it.link) for it in dimensions
-    ]
+    names = [warehouse.read(it.table).withColumnRenamed(it.id_column, it.link) for it in dimensions]
     return lookup(rows, *names, spread_by=spread_by)
 
 
@@ -133,7 +133,7 @@ def build_bridge(staged: DataFrame) -> DataFrame:
 
 
 def build_split_bridge(staged: DataFrame) -> DataFrame:
-    """A bridge in which 'A, B' and 'A; B' are two authors, numbered by row and place in the list."""
+    """A bridge in which 'A, B' and 'A; B' are two authors, numbered by row and then by place."""
     pieces = F.posexplode(listed_names(AUTHOR.source)).alias("place", "author_name")
     credits = materialize(
         summarise(

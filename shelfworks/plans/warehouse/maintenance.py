@@ -50,7 +50,8 @@ def merge_author_variants(warehouse: ParquetStore) -> None:
     """
     with scratch_scope(warehouse.spark):
         authors = warehouse.read(AUTHORS)
-        folded = materialize(authors.select("author_id", normal_name(F.col("author_name")).alias("name")))
+        name = normal_name(F.col("author_name")).alias("name")
+        folded = materialize(authors.select("author_id", name))
         lowest = summarise(folded, ["name"], kept_id=F.min("author_id"))
         merged = lookup(folded, lowest, spread_by="author_id").where("author_id <> kept_id")
 
@@ -77,14 +78,16 @@ def repair_book_links(staged: DataFrame, warehouse: ParquetStore) -> None:
         )
         links = {it.link: F.coalesce(F.col("better")[it.name], it.link) for it in BOOK_DIMENSIONS}
         count = F.zeroifnull(F.array_size(F.map_keys("better")))
-        repaired = books.join(repairs, "sku", "left").withColumns({**links, "repaired_links": count})
+        changes = {**links, "repaired_links": count}
+        repaired = books.join(repairs, "sku", "left").withColumns(changes)
         warehouse.replace(REPAIRED_BOOKS, repaired)
 
 
 def _unsupported_links(staged: DataFrame, warehouse: ParquetStore) -> DataFrame:
     """The ``member_id`` that a ``sku`` should have in a ``dimension``, where it has a wrong one."""
     members = stored_members(warehouse, BOOK_DIMENSIONS)
-    crawled = staged.selectExpr("sku", "row_seq", *(f"{it.source} AS {it.name}" for it in BOOK_DIMENSIONS))
+    sources = (f"{it.source} AS {it.name}" for it in BOOK_DIMENSIONS)
+    crawled = staged.selectExpr("sku", "row_seq", *sources)
     claims = materialize(
         summarise(
             crawled.unpivot(["sku", "row_seq"], None, "dimension", "member_name"),
@@ -92,7 +95,8 @@ def _unsupported_links(staged: DataFrame, warehouse: ParquetStore) -> DataFrame:
             first_row_seq=F.min("row_seq"),
         )
     )
-    linked = warehouse.read(BOOKS).selectExpr("sku", *(f"{it.link} AS {it.name}" for it in BOOK_DIMENSIONS))
+    link_columns = (f"{it.link} AS {it.name}" for it in BOOK_DIMENSIONS)
+    linked = warehouse.read(BOOKS).selectExpr("sku", *link_columns)
     links = linked.unpivot("sku", None, "dimension", "member_id")
     supported = match(lookup(links, members, spread_by="sku", how="inner"), claims, "left_semi")
 
@@ -110,7 +114,8 @@ def _refreshed(stored: DataFrame, latest: DataFrame) -> DataFrame:
     values = {name: F.coalesce(f"staged.{name}", name) for name in CHANGING_FIELDS}
     unchanged = F.array(*values.values()) == F.array(*CHANGING_FIELDS)
     action = F.when(unchanged, "unchanged").otherwise("updated")
-    return stored.join(updates, "sku", "left").withColumns({**values, "action": action}).drop("staged")
+    paired = stored.join(updates, "sku", "left")
+    return paired.withColumns({**values, "action": action}).drop("staged")
 
 
 def _repointed(bridge: DataFrame, id_map: DataFrame) -> DataFrame:

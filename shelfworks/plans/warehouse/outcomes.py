@@ -7,7 +7,7 @@ from shelfworks.functions.text import collated_key
 from shelfworks.model import AUTHOR, BOOKS, BRIDGE, DIMENSIONS, STAGING
 from shelfworks.operators.constraints import too_long
 from shelfworks.operators.frames import stack, summarise
-from shelfworks.operators.joins import absent, lookup, match
+from shelfworks.operators.joins import absent, lookup
 from shelfworks.plans.warehouse.dimensions import missing_members, stored_ids, stored_members
 from shelfworks.sources.store import Store
 
@@ -23,16 +23,21 @@ def stored_skus(warehouse: Store) -> DataFrame:
 
 
 def exact_owners(staged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each staged ``sku`` and ``kept_row_seq``, the row that becomes its book; null if stored."""
-    firsts = summarise(staged.dropna(subset="sku"), ["sku"], first=F.min("row_seq"))
-    return match(firsts, stored).selectExpr("sku", "IF(is_stored, NULL, first) AS kept_row_seq")
+    """Each new ``sku`` with ``kept_row_seq``, the row that becomes its book.
+
+    Stored SKUs are left out. In a later load that usually makes the result small enough to
+    broadcast, and the staging rows need no shuffle at all.
+    """
+    firsts = summarise(staged.dropna(subset="sku"), ["sku"], kept_row_seq=F.min("row_seq"))
+    return absent(firsts, stored.select("sku"))
 
 
 def collated_owners(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """Like ``exact_owners``, for a target whose key ignores ASCII case and trailing spaces.
 
     There is a row for each staged or stored spelling. ``winner_sku`` is the one that such a target
-    keeps for their shared ``folded_sku``: the stored one, or else the first staged.
+    keeps for their shared ``folded_sku``: the stored one, or else the first staged. A stored key
+    has no ``kept_row_seq``.
     """
     spellings = summarise(
         stack([staged.select("sku", "row_seq").dropna(), stored]),
@@ -67,7 +72,7 @@ def preview_load(staged: DataFrame, warehouse: Store) -> DataFrame:
     """Each row's outcome in the next load, and how many ``new_members`` it would introduce."""
     accepted = fitting(staged)
     outcomes = with_outcomes(staged, exact_owners(accepted, stored_skus(warehouse)))
-    new = missing_members(accepted, stored_members(warehouse), DIMENSIONS)
+    new = missing_members(accepted, stored_members(warehouse))
     introduced = new.groupBy(F.col("first_row_seq").alias("row_seq")).count()
     return outcomes.join(introduced, "row_seq", "left").select(
         "row_seq",
@@ -80,7 +85,7 @@ def preview_load(staged: DataFrame, warehouse: Store) -> DataFrame:
 
 def missing_keys(staged: DataFrame, warehouse: Store) -> DataFrame:
     """The staged names and SKUs, null included, that their table lacks, and where they occur."""
-    members = missing_members(staged, stored_members(warehouse), DIMENSIONS)
+    members = missing_members(staged, stored_members(warehouse))
     skus = summarise(staged, ["sku"], first_row_seq=F.min("row_seq"), staging_rows=F.count("*"))
     books = absent(skus, warehouse.read(BOOKS, "sku")).select(F.lit(BOOKS.name), "*")
     return members.union(books).toDF("table_name", "natural_key", "first_row_seq", "staging_rows")

@@ -1,4 +1,4 @@
-"""Warehouse jobs on a folder of tables. They write to scratch stores and leave the folder as it is."""
+"""Warehouse jobs on a folder of tables. They write to scratch stores, never to the folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_load_bridge(spark: SparkSession, folder: str) -> DataFrame:
-    """Load handed-in book-author pairs; each pair's outcome and how often the bridge then has it."""
+    """Load handed-in book-author pairs; each one's outcome and how often the bridge then has it."""
     warehouse = ParquetStore.scratch(spark, base=ParquetStore(spark, folder))
     judged = handed_in.load_pairs(warehouse.read(INCOMING_PAIRS), warehouse, quarantine=warehouse)
     held = summarise(warehouse.read(BRIDGE), BRIDGE.key, rows_after=F.count("*"))
@@ -76,7 +76,7 @@ def anti_join_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anti_join_composite(spark: SparkSession, folder: str) -> DataFrame:
-    """The handed-in book-author pairs that the bridge lacks, before any check, with their copies."""
+    """The handed-in book-author pairs that the bridge lacks, before any check."""
     incoming, bridge = read_tables(spark, folder, INCOMING_PAIRS, BRIDGE)
     return absent(summarise(incoming, BRIDGE.key, copies=F.count("*")), bridge)
 
@@ -89,7 +89,9 @@ def distinct_members(spark: SparkSession, folder: str) -> DataFrame:
 def dim_author(spark: SparkSession, folder: str) -> DataFrame:
     """The author dimension of all staging rows, with dense ids in order of first appearance."""
     members = dimensions.build_members(read_table(spark, folder, STAGING), [AUTHOR])
-    return members.selectExpr("member_id AS author_id", "member_name AS author_name", "first_row_seq")
+    return members.selectExpr(
+        "member_id AS author_id", "member_name AS author_name", "first_row_seq"
+    )
 
 
 def dim_supplier_publisher_category(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,7 +54,8 @@ LATER_LOAD = f"""
     keyed AS (SELECT * FROM {with_ids("accepted", "members")} WHERE sku IS NOT NULL),
     new_books AS (SELECT * FROM keyed ANTI JOIN sach USING (sku)
                   QUALIFY row_seq = min(row_seq) OVER (PARTITION BY sku)),
-    new_pairs AS (SELECT sku, author_id FROM keyed EXCEPT SELECT sku, author_id FROM sach_tac_gia)"""
+    new_pairs AS (SELECT sku, author_id FROM keyed
+                  EXCEPT SELECT sku, author_id FROM sach_tac_gia)"""
 
 WAREHOUSE_LOAD = f"""
 WITH {first_load("cleaned_data")}

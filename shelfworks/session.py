@@ -43,7 +43,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimiser's estimate of the rows' size, which it derives from the sizes of their files."""
+    """The optimiser's estimate of the rows' size, which it derives from that of their files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,20 +15,25 @@ class SharedPath:
     """A file or folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
         self._location = location.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._to_path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._location
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self}/{name}")
+        child = copy(self)
+        child._location = f"{self}/{name}"
+        return child
 
     @property
     def name(self) -> str:
-        return self._path.getName()
+        return self._location.rpartition("/")[2]
+
+    @property
+    def _path(self) -> JavaObject:
+        return self._to_path(self._location)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

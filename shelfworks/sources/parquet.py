@@ -99,7 +99,7 @@ class ParquetStore:
         written = Observation()
         counted = rows.selectExpr(*table.casts()).observe(written, F.count("*").alias("rows"))
         with self._root.temporary_folder("_pending") as pending:
-            files = pending / "rows"
+            files = pending / table.name
             counted.write.parquet(str(files))
             if written.get["rows"] or even_if_empty:
                 files.move_to(target)

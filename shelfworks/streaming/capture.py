@@ -45,7 +45,8 @@ def capture_changes(
     copied = SharedPath(source.spark, run.checkpoint) / "snapshot-published"
     if not copied.exists():
         with scratch_scope(source.spark):
-            topics.publish(_snapshot_messages(source.read(DOCUMENTS), namespace, prefix), "snapshot")
+            messages = _snapshot_messages(source.read(DOCUMENTS), namespace, prefix)
+            topics.publish(messages, "snapshot")
         copied.make_folder()
 
     def publish(inserts: DataFrame, batch: str) -> None:

@@ -64,7 +64,9 @@ def load_feed(
     return run.start(feed, load)
 
 
-def _rows_and_malformed(messages: DataFrame, namespace: Namespace, rules: CleaningRules) -> DataFrame:
+def _rows_and_malformed(
+    messages: DataFrame, namespace: Namespace, rules: CleaningRules
+) -> DataFrame:
     """The book inserts as staging rows and the malformed messages, from a single decoding."""
     wanted = is_book_insert(namespace) | (F.col("status") != "ok")
     kept = decode_for_routing(messages).where(wanted)

@@ -47,7 +47,8 @@ def track_prices(
     def track(messages: DataFrame, batch: str) -> None:
         crawls = book_inserts(use_all_cores(messages), ["sku", "gia_moi"], namespace).drop("doc_id")
         priced = materialize(crawls.where(F.isnotnull("sku") & is_price(F.col("gia_moi"))))
-        points = price_points(priced, target.read(PRICE_POINTS), warehouse.read(BOOKS, "sku", "gia_moi"))
+        books = warehouse.read(BOOKS, "sku", "gia_moi")
+        points = price_points(priced, target.read(PRICE_POINTS), books)
         target.append(PRICE_POINTS, points, batch)
 
     return run.start(feed, track)

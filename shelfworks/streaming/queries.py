@@ -83,7 +83,8 @@ def stream_insert_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def stream_new_books(spark: SparkSession, folder: str) -> DataFrame:
     """Each book that the warehouse lacks, from the first message that shows it."""
     warehouse, target = ParquetStore(spark, folder), ParquetStore.scratch(spark)
-    first_seen.announce_new_books(_spread_feed(spark, folder), warehouse, target, Run.scratch(spark))
+    feed = _spread_feed(spark, folder)
+    first_seen.announce_new_books(feed, warehouse, target, Run.scratch(spark))
     return target.read(first_seen.NEW_BOOKS)
 
 

@@ -61,8 +61,12 @@ class Run:
         Each batch is materialised, since Spark commits the state only if the batch is read, and
         ``write`` may skip one that is replayed.
         """
+
+        def write_updates(rows: DataFrame, batch: str) -> None:
+            write(materialize(rows), batch)
+
         with default_settings(aggregate.sparkSession, _STATE_STORE):
-            query = self._launch(aggregate, lambda rows, name: write(materialize(rows), name), "update")
+            query = self._launch(aggregate, write_updates, "update")
         return self._await(query)
 
     def _launch(self, stream: DataFrame, write: BatchWriter, mode: str) -> StreamingQuery:

@@ -26,21 +26,23 @@ INPUT_TABLES = (
 )
 
 _LONG = ["x" * 255, "x" * 256, "📕" * 128, "📕" * 127 + "x", "ế" * 255]
-_SKUS = ["", " ", "a1", "A1", "a1 ", " a1", "đ1", "Đ1", "o'1", "007", "7", "￮", "📕"]
+_SKUS = ["", " ", "a1", "A1", "a1 ", " a1", "đ1", "Đ1", "o'1", "007", "7", "\uffee", "📕"]
 _SKUS += [f"s{number}" for number in range(70)]
-_NAMES = ["", " ", "Lê An", "lê an", "LÊ  AN", "Lê An ", "Le An", "Đỗ Chi", "do chi", "null"]
+_NAMES = ["", " ", "Lê An", "lê an", "LÊ  AN", "Lê\u00a0An ", "Le An", "Đỗ Chi", "do chi", "null"]
 _NAMES += [unicodedata.normalize("NFD", "Lê An"), "Lê An, Đỗ Chi", "Vũ Hà;Lê An ; ,Vũ Hà", ";"]
 _NAMES += [f"Tên {number}" for number in range(25)]
 _WORDS = "mùa gió Đếm sao bến cũ Sổ tay (tập 2)".split()
+_ESSAY = "dài " * 9_000
+_NOT_FINITE = [math.nan, math.inf, -math.inf]
 _TEXTS = {
     "nam_xb": ["2021", "2022", "2020", "03/2021", " 20 23", "123/2021", "21", "2021\n", "٢٠٢١", ""],
     "trong_luong": ["350", "350 GR", "0,35 kg", "1.005KG", "1,2,3", ".5", "5.", "nặng", "350g\n"],
     "kich_thuoc": ["20,5 x 14 cm", "24X16×2", "20", "1x2x3x4", "20 x 14 mm", "20.5x14CM", ""],
     "hinh_thuc": ["Bìa Mềm", "bìa mềm", "Bìa Cứng", ""],
-    "mo_ta": ["", 'a "quoted"\nline\\', "sao bến cũ", "gió mùa sao", "dài " * 9_000, "dài " * 9_001],
+    "mo_ta": ["", 'a "quoted"\nline\\', "sao bến cũ", "gió mùa sao", _ESSAY, _ESSAY + "dài "],
 }
 _NUMBERS = {
-    "double": [0.0, -0.0, -5.0, 0.5, 4.5, 10.0, 25.0, 75.0, 90.5, 100.0, math.nan, math.inf, -math.inf],
+    "double": [0.0, -0.0, -5.0, 0.5, 4.5, 10.0, 25.0, 75.0, 90.5, 100.0, *_NOT_FINITE],
     "int": [0, 1, 2, 7, 300, -4, 2**31 - 1, -(2**31)],
 }
 _JSON_NUMBERS = """
@@ -49,8 +51,10 @@ _JSON_NUMBERS = """
     {"$numberDecimal":"85.000"} {"$numberInt":5} {"$numberInt":"5","x":1} {"$date":"5"}
     "{\\"$numberInt\\":\\"5\\"}"
 """.split() + ['" 42 "', '"85.000 đ"', '"(1.204 đánh giá)"', '{ "$numberInt" : " 6 " }']
-_NOT_OBJECTS = ["", "null", "[]", '[{"sku": "s1"}]', '"text"', '{"sku": "s1"', '{"sku": "s1"} x', "{'a': 1}"]
-_NAMESPACES = [None, {"db": "Shop", "coll": None}, {"db": None, "coll": "x"}, {"db": "a/b", "coll": "c=%"}]
+_NOT_OBJECTS = ["", "null", "[]", '[{"sku": "s1"}]', '"text"']
+_NOT_OBJECTS += ['{"sku": "s1"', '{"sku": "s1"} x', "{'a': 1}"]
+_NAMESPACES = [None, {"db": "Shop", "coll": None}, {"db": None, "coll": "x"}]
+_NAMESPACES += [{"db": "a/b", "coll": "c=%"}]
 _NAMESPACES += [{**WATCHED, "coll": WATCHED["coll"].lower()}]
 
 
@@ -105,7 +109,8 @@ class _Inventor(random.Random):
         if name == "sku":
             usual = self.sku()
         elif name == "ten_sach":
-            usual = self.sometimes(0.3, _NAMES, " ".join(self.choices(_WORDS, k=self.randrange(16))))
+            title = " ".join(self.choices(_WORDS, k=self.randrange(16)))
+            usual = self.sometimes(0.3, _NAMES, title)
         else:
             usual = self.choice(_TEXTS.get(name, _NAMES))
         return self.sometimes(0.08, [None], self.sometimes(0.015, _LONG, usual))
@@ -128,8 +133,9 @@ class _Inventor(random.Random):
         return self.sometimes(0.08, _NOT_OBJECTS, f" {{{', '.join(members)}}}\n")
 
     def respelled(self, name: str) -> str:
-        with_kelvin_sign = name.replace("k", "K")
-        return self.sometimes(0.3, [name.upper(), name.title(), name.title(), with_kelvin_sign], name)
+        with_kelvin_sign = name.replace("k", "\u212a")
+        spellings = [name.upper(), name.title(), name.title(), with_kelvin_sign]
+        return self.sometimes(0.3, spellings, name)
 
     def json_value(self, name: str) -> str:
         if FIELDS[name] != "string" or self.random() < 0.05:
@@ -137,14 +143,16 @@ class _Inventor(random.Random):
         return json.dumps(self.value(name), ensure_ascii=self.random() < 0.5)
 
     def doc_id(self) -> str | None:
-        return self.sometimes(0.05, [None], self.sometimes(1 / 3, ["d1"], f"d{self.randrange(110)}"))
+        usual = self.sometimes(1 / 3, ["d1"], f"d{self.randrange(110)}")
+        return self.sometimes(0.05, [None], usual)
 
     def change(self, seq: int) -> dict:
         operations = ["insert", "update", "replace", "delete", "drop", "Insert"]
         operation = self.choices(operations, [8, 6, 2, 2, 1, 1])[0]
-        document = self.sometimes(0.05, [None], self.document(0.2 if operation == "update" else 0.9))
+        share_of_fields = 0.2 if operation == "update" else 0.9
+        document = self.sometimes(0.05, [None], self.document(share_of_fields))
         minutes = 30 * self.randrange(200) + self.sometimes(0.2, [1e-6 / 60, 7], 0)
-        removed = self.choice([None, [], ["MO_TA"], ["gia_moi", None, "other"], ["sKu"]])
+        removed = self.choice([None, [], ["MO_TA"], ["gia_moi", None, "other"], ["s\u212au"]])
         ns = self.sometimes(0.15, _NAMESPACES, WATCHED)
         return logged(seq, operation, self.doc_id(), document, minutes, removed, ns)
 
@@ -157,9 +165,12 @@ class _Inventor(random.Random):
             {"clusterTime": self.choice([None, {"$timestamp": {"t": "5"}}, {"$timestamp": 5}])},
             {"clusterTime": {"$timestamp": {"t": self.choice([1.5, 10**15, -1, True])}}},
         ]
-        members = {"clusterTime": {"$timestamp": {"t": second}}, **self.sometimes(0.3, odd_members, {})}
+        members = {"clusterTime": {"$timestamp": {"t": second}}}
+        members |= self.sometimes(0.3, odd_members, {})
         event = event_text(self.document(), self.doc_id(), **members)
         whole = envelope(event)
         broken = [None, "", "<html>", whole[:-9], whole + "}", f"[{whole}]", envelope(event[:-1])]
-        broken += [envelope(None), envelope("42"), f'{{"payload": {event}}}', whole.replace("pay", "Pay")]
-        return message(offset, self.sometimes(0.15, broken, whole), self.choice([0, 59.99, 60, 60.01, 500]))
+        broken += [envelope(None), envelope("42"), f'{{"payload": {event}}}']
+        broken += [whole.replace("pay", "Pay")]
+        value = self.sometimes(0.15, broken, whole)
+        return message(offset, value, minutes=self.choice([0, 59.99, 60, 60.01, 500]))

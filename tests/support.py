@@ -119,5 +119,6 @@ def _sort_key(value: object) -> tuple:
 
 def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, abs_tol=1e-12) or (math.isnan(found) and math.isnan(wanted))
+        both_nan = math.isnan(found) and math.isnan(wanted)
+        return both_nan or math.isclose(found, wanted, abs_tol=1e-12)
     return found == wanted

@@ -2,7 +2,7 @@
 
 import random
 import unicodedata
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -16,7 +16,10 @@ def resolve(spark, store):
     def resolve_credits(credits, authors=(), bridge=()):
         store.append(AUTHORS, frame(spark, AUTHORS.schema, authors))
         store.append(BRIDGE, frame(spark, BRIDGE.schema, bridge))
-        rows = [{"row_seq": n, "sku": sku, "ten_tac_gia": text} for n, (sku, text) in enumerate(credits)]
+        rows = [
+            {"row_seq": position, "sku": sku, "ten_tac_gia": text}
+            for position, (sku, text) in enumerate(credits)
+        ]
         return resolve_authors(frame(spark, STAGING.schema, rows), store).collect()
 
     return resolve_credits
@@ -40,7 +43,8 @@ def test_each_rule_and_its_limits(as_at_scale, resolve):
     credits = [(sku, text) for text, skus in books.items() for sku in skus.split()] + [("p", None)]
     found = resolve(credits, authors=[(1, "Phạm Quốc Ci"), (2, "Đỗ Lan")], bridge=[("n", 1)])
     assert len(found) == 15
-    assert {row.name: (row.person_name, row.evidence) for row in found if row.name != row.person_name} == {
+    variants = [row for row in found if row.name != row.person_name]
+    assert {row.name: (row.person_name, row.evidence) for row in variants} == {
         "TRẦN  VĂN BÌNH": ("Trần Văn Bình", "same_name"),
         "Trần Văn Bìh": ("Trần Văn Bình", "shared_book"),
         "Tran Van Binh": ("Trần Văn Bình", "dropped_accents"),
@@ -54,7 +58,8 @@ def test_each_rule_and_its_limits(as_at_scale, resolve):
 
 def test_precision_and_recall_on_people_whose_identity_is_known(resolve):
     chance = random.Random(11)
-    syllables = [a + b + c for a in "b ch h l m ng t v".split() for b in "àáảêếôộứ" for c in ("", "n", "ng")]
+    sounds = "b ch h l m ng t v".split(), "àáảêếôộứ", ("", "n", "ng")
+    syllables = ["".join(parts) for parts in product(*sounds)]
     people = sorted({" ".join(chance.sample(syllables, 3)).title() for _ in range(400)})
 
     def misspelled(name):

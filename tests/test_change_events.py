@@ -1,6 +1,7 @@
 """Decoding, publishing and applying change events."""
 
 import json
+from datetime import UTC, datetime
 
 import pytest
 
@@ -27,10 +28,11 @@ def test_every_message_is_decoded_or_given_a_reason(spark, folder):
             assert row[name] == wanted[name]
         assert {"db": row["ns_db"], "coll": row["ns_coll"]} == wanted["ns"]
         assert json_object(row["full_document"]) == json_object(wanted["full_document"])
-        assert row["has_document"] == (bool(row["full_document"]) if row["status"] == "ok" else None)
+        has_document = bool(row["full_document"]) if row["status"] == "ok" else None
+        assert row["has_document"] == has_document
         second = wanted["event_second"]
         in_range = second is not None and second < 10**12
-        assert (row["event_time"] and row["event_time"].timestamp()) == (second if in_range else None)
+        assert row["event_time"] == (datetime.fromtimestamp(second, UTC) if in_range else None)
 
 
 def test_malformed_messages_are_quarantined_as_received(spark, store, awkward_folder):
@@ -61,7 +63,8 @@ def test_published_messages_give_back_their_events(spark, folder):
 
 
 def test_the_life_of_documents(spark, store):
-    snapshot = [(name, '{"sku": "old", "gia_moi": 1}') for name in ("quiet", "edited", "gone", "back")]
+    copied = ("quiet", "edited", "gone", "back")
+    snapshot = [(doc_id, '{"sku": "old", "gia_moi": 1}') for doc_id in copied]
     log = [
         logged(1, "update", "edited", {"Gia_Moi": 2, "sku": "new"}, removed=["SKU"]),
         logged(2, "update", "edited", {"other": 1}),

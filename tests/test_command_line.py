@@ -18,7 +18,8 @@ from tests.support import rows_of, write_table
 def run(spark, tmp_path, capsys):
     """Run a command, giving each named location a folder of that name; return what it prints."""
     source = tmp_path / "source"
-    write_table(source, DOCUMENTS, [("d1", '{"ma": "a", "gia_moi": "85.000 đ", "ten_tac_gia": "Lê An"}')])
+    document = '{"ma": "a", "gia_moi": "85.000 đ", "ten_tac_gia": "Lê An"}'
+    write_table(source, DOCUMENTS, [("d1", document)])
     log = [
         logged(1, "insert", "d2", {"ma": "b", "gia_moi": 5, "ten_tac_gia": "lê an"}),
         logged(2, "insert", "d3", {"ma": "a", "sku": "c", "gia_moi": 70_000}),
@@ -42,7 +43,8 @@ def test_from_the_collection_to_the_export(spark, run, tmp_path):
     assert json.loads(run("refresh --member sku=ma --shop-numbers", flow))["sach"] == 2
     assert json.loads(run("export", "warehouse target")) == 2
     catalog = read_table(spark, str(tmp_path / "target"), CATALOG)
-    assert rows_of(catalog.select("sku", "gia_moi", "authors")) == [("a", 85_000, "Lê An"), ("b", 5, "lê an")]
+    books = rows_of(catalog.select("sku", "gia_moi", "authors"))
+    assert books == [("a", 85_000, "Lê An"), ("b", 5, "lê an")]
 
 
 def test_staging_into_a_database(spark, run, monkeypatch):

@@ -114,7 +114,8 @@ def test_a_scope_removes_only_its_own_intermediate_tables(spark):
     lasting = files(materialize(spark.range(3)))
     with scratch_scope(spark):
         passing = files(materialize(spark.range(3)))
-    assert all(path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in lasting + passing)
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert all(path.is_relative_to(shared) for path in lasting + passing)
     assert all(path.exists() for path in lasting)
     assert not any(path.exists() for path in passing)
 

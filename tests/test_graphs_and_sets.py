@@ -31,13 +31,18 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
 
 
 def test_a_group_gives_one_edge_per_member(spark):
-    memberships = frame(spark, "team string, id int", [("big", n) for n in range(500)] + [("solo", 7)])
+    rows = [*(("big", number) for number in range(500)), ("solo", 7)]
+    memberships = frame(spark, "team string, id int", rows)
     assert rows_of(star_edges(memberships, ["team"], "id")) == [(n, 0) for n in range(500)]
 
 
 @pytest.mark.parametrize(
     "threshold",
-    [Fraction(7, 10), *(pytest.param(it, marks=pytest.mark.thorough) for it in (Fraction(1, 3), Fraction(1)))],
+    [
+        Fraction(7, 10),
+        pytest.param(Fraction(1, 3), marks=pytest.mark.thorough),
+        pytest.param(Fraction(1), marks=pytest.mark.thorough),
+    ],
 )
 def test_similar_pairs_are_all_found_at_every_size(spark, threshold):
     chance = random.Random(7)

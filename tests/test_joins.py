@@ -38,7 +38,9 @@ def test_a_hot_key_is_split_when_the_table_is_too_large(as_at_scale, rows, label
     assert largest_share(result) < 0.4 < largest_share(rows.join(labels, "key", "left"))
 
 
-@pytest.mark.parametrize(("how", "is_kept"), [("inner", True), ("left_semi", True), ("left_anti", False)])
+@pytest.mark.parametrize(
+    ("how", "is_kept"), [("inner", True), ("left_semi", True), ("left_anti", False)]
+)
 def test_splitting_neither_loses_nor_repeats_rows(as_at_scale, rows, labels, how, is_kept):
     found = rows_of(lookup(rows, labels, spread_by="id", how=how).select("id"))
     assert found == [(n,) for n, key in enumerate(KEYS) if (key in LABELS) == is_kept]
@@ -54,7 +56,8 @@ def test_a_few_rows_filter_a_large_table_before_it_is_shuffled(spark, rows, labe
 
 def test_the_pairs_of_a_hot_key_are_computed_in_tiles(as_at_scale, rows):
     result = tiled_join(rows.toDF("a", "key"), rows.toDF("b", "key"), "a", "b")
-    expected = [(a, b) for a, key in enumerate(KEYS) for b, other in enumerate(KEYS) if key == other]
+    ids = range(len(KEYS))
+    expected = [(a, b) for a in ids for b in ids if KEYS[a] == KEYS[b]]
     assert rows_of(result.select("a", "b")) == expected
     assert largest_share(result) < 0.4
 

@@ -13,7 +13,9 @@ from tests.support import evaluate, frame, rows_of
 
 TEXTS = st.text('ab"\\{}[],: \n é📕', max_size=6)
 SCALARS = st.none() | st.booleans() | st.integers() | st.floats(-1e30, 1e30) | TEXTS
-VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner) | st.dictionaries(TEXTS, inner), max_leaves=8)
+VALUES = st.recursive(
+    SCALARS, lambda inner: st.lists(inner) | st.dictionaries(TEXTS, inner), max_leaves=8
+)
 
 
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)
@@ -22,7 +24,10 @@ def test_members_are_those_that_were_written(spark, objects, ensure_ascii):
     def dump(value):
         return json.dumps(value, ensure_ascii=ensure_ascii, indent=1)
 
-    texts = ["{ " + " ,".join(f"{dump(name)}:\t{dump(value)}" for name, value in it) + "}" for it in objects]
+    def write(members):
+        return "{ " + " ,".join(f"{dump(name)}:\t{dump(value)}" for name, value in members) + "}"
+
+    texts = map(write, objects)
     for members, parsed in zip(objects, evaluate(spark, all_members, texts)):
         assert parsed.names == [name for name, _ in members]
         for (_, value), found in zip(members, parsed["values"]):
@@ -36,9 +41,11 @@ def test_members_are_those_that_were_written(spark, objects, ensure_ascii):
     "read", [all_members, declared_members, lambda text: declared_members(text, "a")]
 )
 def test_only_a_whole_strict_object_is_an_object(spark, read):
-    others = [None, "", " ", "null", "5", '"{}"', "[]", "[{}]", "{", '{"a": 1', '{"a": 1,}', '{"a"}']
-    others += ["{} x", "{}{}", "{},0]", '{"a": 1}}', '{"a": 1}, "b": 2}', "{'a': 1}", "{a: 1}", '{"a": NaN}']
-    others += ['{"a": 01}', '{"a": tru}', '{"a": "\\q"}', '{"a": "\n"}', '{"a": [1}}', '{"a": {"b" 1}}']
+    others = [None, "", " ", "null", "5", '"{}"', "[]", "[{}]"]
+    others += ["{", '{"a": 1', '{"a": 1,}', '{"a"}', '{"a": [1}}', '{"a": {"b" 1}}']
+    others += ["{} x", "{}{}", "{},0]", '{"a": 1}}', '{"a": 1}, "b": 2}']
+    others += ["{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}', '{"a": tru}']
+    others += ['{"a": "\\q"}', '{"a": "\n"}']
     assert evaluate(spark, read, others) == [None] * len(others)
     assert None not in evaluate(spark, read, ["{}", " { \n} \r\n", '{"a": null, "b": 1, "b": 2}'])
 
@@ -60,7 +67,7 @@ def test_field_text(spark):
         '{"SKU": "first", "sku": "second"}': "first",
         '{"sku": null, "sku": "second"}': None,
         '{"s\\u006bu": "escaped name"}': "escaped name",
-        '{"sKu": "Kelvin sign"}': None,
+        '{"s\u212au": "Kelvin sign"}': None,
         '{"crawl": {"sku": "nested"}}': None,
         '{"sku": 1.50}': "1.50",
         '{"sku": 1e3}': "1e3",
@@ -83,4 +90,5 @@ def test_field_text(spark):
 def test_cleaning_rules_choose_members_and_notation(spark, rules, expected):
     document = '{"mã hàng": 7, "gia_moi": "85.000", "review_count": "(1.204 đánh giá)"}'
     documents = frame(spark, "doc string", [(document,)])
-    assert rows_of(conform(documents, "doc", ["sku", "gia_moi", "review_count"], rules)) == [expected]
+    typed = conform(documents, "doc", ["sku", "gia_moi", "review_count"], rules)
+    assert rows_of(typed) == [expected]

@@ -9,14 +9,21 @@ from shelfworks.model import BOOKS, CATEGORIES, STAGING
 from shelfworks.plans.learning import queries
 from shelfworks.sources.parquet import read_table, read_tables
 from tests.awkward_tables import write_empty_tables
-from tests.support import MANY_PARTITIONS, NO_BROADCAST, rows_of, sample_folder, settings, write_table
+from tests.support import (
+    MANY_PARTITIONS,
+    NO_BROADCAST,
+    rows_of,
+    sample_folder,
+    settings,
+    write_table,
+)
 
 
 def test_categories_beat_always_answering_the_commonest(spark):
     folder = sample_folder("sf0.01")
     books, categories = read_tables(spark, folder, BOOKS, CATEGORIES)
     names = dict(categories.collect())
-    labels = [names[book.tl_id] for book in books.select("tl_id").collect() if names.get(book.tl_id)]
+    labels = list(filter(None, (names.get(book.tl_id) for book in books.select("tl_id").collect())))
 
     suggestions = queries.category_suggestion(spark, folder).collect()
     checkable = [row for row in suggestions if row.listed_category in labels]
@@ -37,7 +44,7 @@ def test_prices_beat_always_answering_the_median(spark):
 
 
 @pytest.mark.parametrize("predict", [queries.category_suggestion, queries.list_price_estimate])
-def test_awkward_books_get_the_same_answers_however_they_are_partitioned(spark, awkward_folder, predict):
+def test_answers_do_not_depend_on_partitioning(spark, awkward_folder, predict):
     staged, books = read_tables(spark, awkward_folder, STAGING, BOOKS)
     answers = rows_of(predict(spark, awkward_folder))
     new_skus = staged.select("sku").dropna().subtract(books.select("sku"))
@@ -56,6 +63,8 @@ def test_learning_from_next_to_nothing(spark, tmp_path, book, category, price):
     folder = write_empty_tables(tmp_path)
     write_table(tmp_path, CATEGORIES, [(1, "Thơ"), (2, "")])
     write_table(tmp_path, BOOKS, [{"sku": "known", **book}])
-    write_table(tmp_path, STAGING, [{"row_seq": 1, "sku": "new", "ten_sach": "Mùa Gió", "so_trang": 90}])
+    crawl = {"row_seq": 1, "sku": "new", "ten_sach": "Mùa Gió", "so_trang": 90}
+    write_table(tmp_path, STAGING, [crawl])
     assert queries.category_suggestion(spark, folder).first().suggested_category == category
-    assert queries.list_price_estimate(spark, folder).first().estimated_price == pytest.approx(price)
+    estimate = queries.list_price_estimate(spark, folder).first().estimated_price
+    assert estimate == pytest.approx(price)

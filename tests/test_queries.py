@@ -9,6 +9,7 @@ from shelfworks.queries import QUERIES
 from tests.awkward_tables import write_awkward_tables
 from tests.support import assert_same_table, physical_plan, run_sql, sample_folder
 
+MAIN_JOBS = ("conform_staging", "feed_to_staging", "warehouse_load", "warehouse_load_incremental")
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
@@ -26,8 +27,8 @@ def assert_matches_sql(spark, name, folder):
     assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
 
 
-@stated_queries
-def test_on_the_sample_tables(spark, name):
+@pytest.mark.parametrize("name", MAIN_JOBS)
+def test_the_main_jobs_on_the_sample_tables(spark, name):
     assert_matches_sql(spark, name, sample_folder("sf0.01"))
 
 
@@ -44,8 +45,9 @@ def test_on_other_awkward_tables(spark, tmp_path, name):
 
 @pytest.mark.thorough
 @stated_queries
-def test_on_the_large_sample_tables(spark, name):
-    assert_matches_sql(spark, name, sample_folder("sf0.1"))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_on_the_sample_tables(spark, name, scale):
+    assert_matches_sql(spark, name, sample_folder(scale))
 
 
 @pytest.mark.thorough

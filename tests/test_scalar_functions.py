@@ -40,7 +40,7 @@ CASES = {
     sides: {"20,5 x 14 cm": [20.5, 14, None], "24X16×2": [24, 16, 2], "1x2x3x4": [None] * 3},
     text.utf16_length: {"": 0, "ế ": 2, "📕": 2, None: None},
     text.collated_key: {" A1  ": " a1", "ĐA\t": "Đa\t", None: None},
-    text.normal_name: {DECOMPOSED: "nguyễn đức", " LÊ \t An ": "lê an", None: None},
+    text.normal_name: {DECOMPOSED: "nguyễn đức", "\u00a0LÊ \t\u2003An ": "lê an", None: None},
     text.unaccented_name: {DECOMPOSED: "nguyen duc", "NGUYỄN  ĐỨC": "nguyen duc", None: None},
     text.words: {"Tập 2: Gió-Mùa_(gió)": ["tập", "2", "gió", "mùa", "gió"], "?!": []},
     text.listed_names: {" A, B;;C ,": ["A", "B", "C"], " ": [], None: None},

@@ -15,7 +15,7 @@ from tests.support import sample_folder
 def staged(request, spark, awkward_folder):
     """Staging in several partitions, so that sketches have to be merged."""
     folder = awkward_folder if request.param == "awkward" else sample_folder("sf0.1")
-    return read_table(spark, folder, STAGING).select(*sketches.KEY_COLUMNS, "gia_moi").repartition(5)
+    return read_table(spark, folder, STAGING).drop("mo_ta").repartition(5)
 
 
 @pytest.fixture(scope="module")

@@ -83,6 +83,14 @@ def test_staging_the_feed(deliver, store, expected):
     assert too_long.count() == sum(hours["book_inserts"]) - staged.count() > 0
 
 
+def test_a_backlog_can_be_read_in_bounded_batches(spark, source, inbox):
+    for condition in FEED_IN_ORDER:
+        inbox.append(FEED, source.read(FEED).where(condition))
+    sizes = []
+    Run.scratch(spark).start(inbox.stream(FEED, 1), lambda rows, _: sizes.append(rows.count()))
+    assert sizes == [source.read(FEED).where(condition).count() for condition in FEED_IN_ORDER]
+
+
 def test_loading_the_feed(deliver, store, expected):
     halves = ("feed_offset < 900", "feed_offset >= 900")
     deliver(FEED, halves, partial(loads.load_feed, loader=WarehouseLoader(store, store)))
@@ -115,7 +123,8 @@ def test_dropping_redeliveries(deliver, store, expected):
 
 
 def test_announcing_books(deliver, source, store, expected):
-    deliver(FEED, FEED_IN_ORDER, partial(first_seen.announce_new_books, warehouse=source, target=store))
+    job = partial(first_seen.announce_new_books, warehouse=source, target=store)
+    deliver(FEED, FEED_IN_ORDER, job)
     assert_same_table(store.read(first_seen.NEW_BOOKS), expected(sql.STREAM_NEW_BOOKS))
 
 
@@ -160,7 +169,9 @@ def test_capture_publishes_the_copy_and_then_each_insert(spark, source, awkward_
         assert (event["operationType"], message.topic) == ("insert", topic_name())
 
 
-def test_the_whole_flow_resumes_without_copying_again(spark, deliver, source, inbox, store, tmp_path, expected):
+def test_the_whole_flow_resumes_without_copying_again(
+    spark, deliver, source, inbox, store, tmp_path, expected
+):
     inbox.append(DOCUMENTS, source.read(DOCUMENTS))
     topics = TopicFolder(spark, str(tmp_path / "topics"))
 
@@ -170,7 +181,8 @@ def test_the_whole_flow_resumes_without_copying_again(spark, deliver, source, in
 
     deliver(CHANGE_LOG, LOG_OUT_OF_ORDER[:2], publish)
     inbox.append(CHANGE_LOG, source.read(CHANGE_LOG))
-    flow = partial(refresh_catalog, inbox, topics, store, WarehouseLoader(store, store), str(tmp_path / "checkpoint"))
+    loader = WarehouseLoader(store, quarantine=store)
+    flow = partial(refresh_catalog, inbox, topics, store, loader, str(tmp_path / "checkpoint"))
     assert flow()["sach"] > 0
     staged = store.read(STAGING, "row_seq")
     assert set(flow().values()) == {0}
@@ -181,7 +193,8 @@ def test_the_whole_flow_resumes_without_copying_again(spark, deliver, source, in
 
 def test_capturing_another_collection(spark, store, tmp_path):
     store.create(DOCUMENTS)
-    log = [logged(1, "insert", "a", {}), logged(2, "insert", "b", {}, ns={"db": "Shop", "coll": "Maps"})]
+    maps = {"db": "Shop", "coll": "Maps"}
+    log = [logged(1, "insert", "a", {}), logged(2, "insert", "b", {}, ns=maps)]
     store.append(CHANGE_LOG, frame(spark, CHANGE_LOG.schema, log))
     topics = TopicFolder(spark, str(tmp_path / "topics"))
     capture.capture_changes(store, topics, Run.scratch(spark), Namespace("Shop", "Maps"), "cdc")

@@ -30,12 +30,13 @@ def text_of(rows):
     ],
     ids=["books", "pairs"],
 )
-def test_handing_in_twice_inserts_and_quarantines_once(warehouse, load, incoming, target, quarantine):
+def test_handing_in_twice_writes_once(warehouse, load, incoming, target, quarantine):
     before = warehouse.read(target).count()
     with validated(warehouse):
         first = load(warehouse.read(incoming), warehouse, warehouse, "monday")
         second = load(warehouse.read(incoming), warehouse, warehouse, "monday")
-    assert warehouse.read(target).count() - before == first.where("outcome = 'inserted'").count() > 0
+    inserted = first.where("outcome = 'inserted'").count()
+    assert warehouse.read(target).count() - before == inserted > 0
     assert second.where("outcome = 'inserted'").isEmpty()
     refused = first.where("outcome NOT IN ('inserted', 'stored')").select("sku", "outcome")
     assert rows_of(warehouse.read(quarantine, "sku", "reason")) == rows_of(refused)
@@ -67,7 +68,7 @@ def test_merging_authors_maps_every_id_that_goes(warehouse):
 
 
 @pytest.mark.parametrize("constraint", ["key", "parents", "lengths"])
-def test_a_screen_keeps_every_row_and_accepts_only_rows_that_pass(spark, warehouse, store, constraint):
+def test_a_screen_loses_no_row_and_accepts_no_bad_one(spark, warehouse, store, constraint):
     table = INCOMING_BOOKS if constraint == "lengths" else INCOMING_PAIRS
     rules = {"key": [BRIDGE.key], "parents": [parent_keys(warehouse, BRIDGE)], "lengths": []}
 
@@ -76,7 +77,8 @@ def test_a_screen_keeps_every_row_and_accepts_only_rows_that_pass(spark, warehou
         return run(source.read(table), table, *rules[constraint], target)
 
     assert not screen(warehouse, store).isEmpty()
-    both = store.read(table).union(store.read(table.rejects()).dropna(subset="reason").drop("reason"))
+    refused = store.read(table.rejects()).dropna(subset="reason")
+    both = store.read(table).union(refused.drop("reason"))
     assert text_of(both) == text_of(warehouse.read(table))
     assert screen(store, ParquetStore.scratch(spark)).isEmpty()
 
