@@ -85,9 +85,8 @@ def _without_shuffle(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> D
     """The table in a form that spares shuffling it whole, if either side is small enough."""
     if fits_broadcast(table):
         return F.broadcast(table)
-    wanted = rows.select(*key)
-    if fits_broadcast(wanted):
-        return join_on(table, F.broadcast(wanted.distinct()), key, "left_semi")
+    if fits_broadcast(rows):
+        return join_on(table, F.broadcast(rows.select(*key).distinct()), key, "left_semi")
     return None
 
 

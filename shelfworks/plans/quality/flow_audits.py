@@ -61,6 +61,25 @@ def missed_changes(log: DataFrame, documents: DataFrame, books: DataFrame) -> Da
     return changed.join(captured, "doc_id", "left").fillna(False, "in_warehouse")
 
 
+def withdrawn_books(log: DataFrame, documents: DataFrame, books: DataFrame) -> DataFrame:
+    """Each stored book all of whose captured ``documents`` have since been deleted, and when."""
+    events = document_events(log)
+    fates = summarise(
+        events.where("operation_type IN ('insert', 'replace', 'delete')"),
+        ["doc_id"],
+        deleted_at=F.expr("max_by(IF(operation_type = 'delete', cluster_time, NULL), event_seq)"),
+    )
+    skus = summarise(
+        _captured_skus(events, documents).join(fates, "doc_id", "left"),
+        ["sku"],
+        documents=F.count("*"),
+        deleted=F.count("deleted_at"),
+        withdrawn_at=F.max("deleted_at"),
+    )
+    withdrawn = skus.where("deleted = documents").join(books, "sku")
+    return withdrawn.select("sku", "ten_sach", "documents", "withdrawn_at")
+
+
 def _captured_skus(events: DataFrame, documents: DataFrame) -> DataFrame:
     """Each document's SKU as it was captured: in the initial copy, or else in its first insert."""
     inserts = events.where("operation_type = 'insert'")

@@ -99,3 +99,8 @@ def sku_stage_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 def missed_change_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The documents whose updates, replaces and deletes the insert-only capture dropped."""
     return flow_audits.missed_changes(*read_tables(spark, folder, CHANGE_LOG, DOCUMENTS, BOOKS))
+
+
+def withdrawn_book_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The books that the warehouse still lists although all their documents have been deleted."""
+    return flow_audits.withdrawn_books(*read_tables(spark, folder, CHANGE_LOG, DOCUMENTS, BOOKS))

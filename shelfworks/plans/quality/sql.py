@@ -149,15 +149,17 @@ SELECT sku, count(*) FILTER (stage = 1) AS documents, count(*) FILTER (stage = 2
 FROM sightings WHERE sku IS NOT NULL GROUP BY sku
 """
 
-MISSED_CHANGE_AUDIT = f"""
-WITH changes AS (
+_CHANGES_AND_CAPTURED = f"""changes AS (
     SELECT *, operation_type IN ('update', 'replace', 'delete') AS missed FROM {DOCUMENT_EVENTS}),
 versions AS (
     SELECT doc_id, doc_json, NULL AS event_seq FROM book_documents
     UNION ALL SELECT doc_id, full_document, event_seq FROM changes WHERE operation_type = 'insert'),
 captured AS (
     SELECT doc_id, first(sku ORDER BY event_seq NULLS FIRST) AS sku
-    FROM {with_fields("versions", "doc_json", ["sku"])} GROUP BY doc_id)
+    FROM {with_fields("versions", "doc_json", ["sku"])} GROUP BY doc_id)"""
+
+MISSED_CHANGE_AUDIT = f"""
+WITH {_CHANGES_AND_CAPTURED}
 SELECT doc_id, count(*) FILTER (operation_type = 'update') AS updates,
        count(*) FILTER (operation_type = 'replace') AS replaces,
        count(*) FILTER (operation_type = 'delete') AS deletes,
@@ -168,3 +170,14 @@ SELECT doc_id, count(*) FILTER (operation_type = 'update') AS updates,
 FROM changes LEFT JOIN captured USING (doc_id) LEFT JOIN sach ON sach.sku = captured.sku
 GROUP BY doc_id, captured.sku HAVING bool_or(missed)
 """
+
+WITHDRAWN_BOOK_AUDIT = f"""
+WITH {_CHANGES_AND_CAPTURED},
+deletions AS (
+    SELECT doc_id, timezone('UTC', cluster_time) AS deleted_at
+    FROM changes WHERE operation_type IN ('insert', 'replace', 'delete')
+    QUALIFY event_seq = max(event_seq) OVER (PARTITION BY doc_id) AND operation_type = 'delete')
+SELECT sku, ten_sach, count(*) AS documents, max(deleted_at) AS withdrawn_at
+FROM sach JOIN captured USING (sku) LEFT JOIN deletions USING (doc_id)
+GROUP BY sku, ten_sach HAVING bool_and(deleted_at IS NOT NULL)
+"""

@@ -13,31 +13,29 @@ PERCENTILES = (5, 25, 50, 75, 95)
 # 2^14 registers give a standard error of 0.8%, so 5% is six standard errors away.
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most 1 / accuracy of the rows.
-_QUANTILE_ACCURACY = 2_000
+_QUANTILE_ACCURACY = 1_000
 # With this many counters, a frequent value's count is off by less than 0.1% of the rows.
 _COUNTERS = 3_000
 _HOT_SHARE = 0.0075
+# Each scan task emits its own sketches. They are merged in this many lots, not all by one task.
+_MERGE_LOTS = 256
 
 
 def estimate_member_counts(staged: DataFrame) -> DataFrame:
     """The distinct non-null values of the ``COUNTED_COLUMNS``, per category and overall."""
     # The sketch would skip empty strings, so it is given hashes.
     sketch = "hll_sketch_agg(IF({0} IS NULL, NULL, xxhash64({0})), {1})"
-    categories = summarise(
-        staged,
-        ["the_loai"],
+    lots = summarise(
+        _in_lots(staged),
+        ["the_loai", "lot"],
         row_count=F.count("*"),
         **{name: F.expr(sketch.format(name, _REGISTER_BITS)) for name in COUNTED_COLUMNS},
     )
-    overall = summarise(
-        categories,
-        [],
-        row_count=F.zeroifnull(F.sum("row_count")),
-        **{name: F.hll_union_agg(name) for name in COUNTED_COLUMNS},
-    )
+    merged = {name: F.hll_union_agg(name) for name in COUNTED_COLUMNS}
+    row_count = F.zeroifnull(F.sum("row_count"))
     scopes = stack(
-        rows.withColumn("scope", F.lit(scope))
-        for scope, rows in {"category": categories, "all": overall}.items()
+        summarise(lots, by, scope=F.lit(scope), row_count=row_count, **merged)
+        for scope, by in {"category": ["the_loai"], "all": []}.items()
     )
     sketches = scopes.unpivot(["scope", "the_loai", "row_count"], None, "column_name", "sketch")
     estimate = F.hll_sketch_estimate("sketch").alias("estimate")
@@ -61,9 +59,26 @@ def estimate_hot_keys(staged: DataFrame) -> DataFrame:
     """The values of the ``KEY_COLUMNS`` that hold 1% of the rows, and none that hold under 0.5%."""
     # No more values than this can reach the share, so the sketch's top list misses none.
     most = int(1 / _HOT_SHARE) + 1
-    tops = {name: F.expr(f"approx_top_k({name}, {most}, {_COUNTERS})") for name in KEY_COLUMNS}
-    lists = summarise(staged, [], total_rows=F.count("*"), **tops)
-    values = lists.unpivot("total_rows", None, "column_name", "top").select(
+    sketch = f"approx_top_k_accumulate({{}}, {_COUNTERS})"
+    top = f"approx_top_k_estimate(approx_top_k_combine({{}}, {_COUNTERS}), {most})"
+    lots = summarise(
+        _in_lots(staged),
+        ["lot"],
+        rows=F.count("*"),
+        **{name: F.expr(sketch.format(name)) for name in KEY_COLUMNS},
+    )
+    # With a constant key, no lots give no row; a global aggregate would combine nothing and fail.
+    lists = summarise(
+        lots,
+        [F.lit(True).alias("all")],
+        total_rows=F.sum("rows"),
+        **{name: F.expr(top.format(name)) for name in KEY_COLUMNS},
+    )
+    values = lists.unpivot("total_rows", KEY_COLUMNS, "column_name", "top").select(
         "column_name", F.inline("top").alias("key_value", "estimated_rows"), "total_rows"
     )
     return values.where(f"key_value IS NOT NULL AND estimated_rows >= {_HOT_SHARE} * total_rows")
+
+
+def _in_lots(staged: DataFrame) -> DataFrame:
+    return staged.select(*KEY_COLUMNS).withColumn("lot", F.spark_partition_id() % _MERGE_LOTS)

@@ -51,8 +51,7 @@ def capture_changes(
 
     def publish(inserts: DataFrame, batch: str) -> None:
         published = topics.read(topic_name(namespace, prefix)).select("feed_offset")
-        with new_events(inserts, published) as events:
-            topics.publish(encode_log(events, prefix), batch)
+        topics.publish(encode_log(new_events(inserts, published), prefix), batch)
 
     log = source.stream(CHANGE_LOG).drop("update_description")
     return run.start(keep_inserts(log, namespace), publish)
@@ -65,8 +64,8 @@ def enrich_updates(
     target.create(ENRICHED_EVENTS)
 
     def enrich(changes: DataFrame, batch: str) -> None:
-        with new_events(changes, target.read(ENRICHED_EVENTS, "event_seq")) as events:
-            target.append(ENRICHED_EVENTS, attach_documents(events, source.read(DOCUMENTS)), batch)
+        events = new_events(changes, target.read(ENRICHED_EVENTS, "event_seq"))
+        target.append(ENRICHED_EVENTS, attach_documents(events, source.read(DOCUMENTS)), batch)
 
     log = source.stream(CHANGE_LOG).where(in_namespace(namespace))
     return run.start(log.select("event_seq", "operation_type", "doc_id", "full_document"), enrich)

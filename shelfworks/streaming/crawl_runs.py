@@ -45,8 +45,8 @@ def track_crawl_runs(log: DataFrame, target: ParquetStore, run: Run) -> Streamin
     target.create(CRAWL_INSERTS, CRAWL_RUNS)
 
     def track(inserts: DataFrame, batch: str) -> None:
-        with new_events(inserts, target.read(CRAWL_INSERTS, "event_seq")) as events:
-            target.append(CRAWL_INSERTS, conform(events, "full_document", ["sku"]), batch)
+        events = new_events(inserts, target.read(CRAWL_INSERTS, "event_seq"))
+        target.append(CRAWL_INSERTS, conform(events, "full_document", ["sku"]), batch)
         earliest = inserts.agg(F.min("micros")).first()[0]
         if earliest is not None:
             target.replace(CRAWL_RUNS, _revised_runs(target, earliest))

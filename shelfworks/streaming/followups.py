@@ -40,8 +40,8 @@ def track_followups(
 
     def track(changes: DataFrame, batch: str) -> None:
         recorded = target.read(DOCUMENT_EVENTS)
-        with new_events(changes, recorded.select("event_seq")) as events:
-            new = materialize(conform(events, "full_document", ["sku"]))
+        events = new_events(changes, recorded.select("event_seq"))
+        new = materialize(conform(events, "full_document", ["sku"]))
         reach = new.agg(F.min("micros") - HORIZON_MICROS, F.max("micros") + HORIZON_MICROS).first()
         nearby = recorded.where(F.col("micros").between(*reach))
         # The events are recorded last, so that they are still new if the batch has to be repeated.

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import Future
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfworks.operators.frames import cached
+from shelfworks.operators.frames import use_all_cores
 from shelfworks.operators.joins import absent
 from shelfworks.operators.messages import each_event_once
 from shelfworks.session import default_settings
@@ -88,13 +87,14 @@ class Run:
         return query
 
 
-@contextmanager
-def new_events(batch: DataFrame, seen: DataFrame) -> Iterator[DataFrame]:
+def new_events(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """A batch's events without copies, be they in the batch or among the ``seen`` positions.
 
     The job's own output remembers what it has seen, so no state grows beside it. Only the batch's
     range of positions is read from there; Parquet's statistics skip the rest.
     """
-    with cached(each_event_once(batch)) as events:
-        low, high = events.agg(F.min("event_seq"), F.max("event_seq")).first()
-        yield absent(events, seen.toDF("event_seq").where(F.col("event_seq").between(low, high)))
+    events = materialize(each_event_once(batch))
+    low, high = events.agg(F.min("event_seq"), F.max("event_seq")).first()
+    in_range = seen.toDF("event_seq").where(F.col("event_seq").between(low, high))
+    # Most batches lie wholly after what has been seen, and are spared the join.
+    return use_all_cores(events if in_range.isEmpty() else absent(events, in_range))
