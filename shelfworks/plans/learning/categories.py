@@ -1,28 +1,27 @@
 """Suggesting a category from a book's title and description."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfworks.functions.text import words
 
-# The model, which every task gets, has one number per category and word slot: at most 256 MB.
-WORD_SLOTS = 2**15
+# The model, which every task gets, has one number per word and category: at most 256 MB.
+VOCABULARY_SIZE = 32_000
 MAX_CATEGORIES = 1_000
 
-_SMOOTHING = 0.02
-
 
 def suggest_categories(known: DataFrame, new: DataFrame) -> DataFrame:
     """Add ``suggested_category`` and ``confidence`` to new books; null if nothing can be learned.
 
-    The model is multinomial naive Bayes over the words of ``ten_sach`` and ``mo_ta``, with the
-    known books' ``ten_the_loai`` as labels. Training is one aggregation of whole counts, so the
-    model doesn't depend on how the books are partitioned.
+    The model is naive Bayes over the words of ``ten_sach`` and ``mo_ta``, with the known books'
+    ``ten_the_loai`` as labels. Its complement form copes with a few large and many small
+    categories; see Rennie et al., "Tackling the Poor Assumptions of Naive Bayes Text Classifiers"
+    (2003). Training sums whole counts, so it doesn't depend on how the books are partitioned.
     """
-    labelled = known.where("ten_the_loai <> ''")
+    labelled = _with_words(known.where("ten_the_loai <> ''"))
     categories = labelled.select("ten_the_loai").distinct().count()
     if categories == 0:
         unknown = ("string(NULL) AS suggested_category", "double(NULL) AS confidence")
@@ -30,18 +29,25 @@ def suggest_categories(known: DataFrame, new: DataFrame) -> DataFrame:
     if categories > MAX_CATEGORIES:
         raise ValueError(f"Found {categories} categories; the model holds {MAX_CATEGORIES}.")
 
+    counter = CountVectorizerModel.from_vocabulary(_vocabulary(labelled), "words", "features")
     labels = StringIndexer(inputCol="ten_the_loai", outputCol="label").fit(labelled)
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(labels.transform(_with_word_counts(labelled)))
+    model = NaiveBayes(modelType="complement").fit(labels.transform(counter.transform(labelled)))
+
     names = IndexToString(
         inputCol="prediction", outputCol="suggested_category", labels=labels.labels
     )
+    suggested = names.transform(model.transform(counter.transform(_with_words(new))))
     confidence = F.round(F.array_max(vector_to_array("probability")), 6).alias("confidence")
-    suggested = names.transform(model.transform(_with_word_counts(new)))
     return suggested.select(*new.columns, "suggested_category", confidence)
 
 
-def _with_word_counts(books: DataFrame) -> DataFrame:
-    """A word counts once per book, so that a very long description doesn't outweigh the rest."""
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True)
+def _with_words(books: DataFrame) -> DataFrame:
+    """Every book also has the empty word, so that there is a feature even if there is no text."""
     text = F.concat_ws(" ", "ten_sach", "mo_ta")
-    return hashing.transform(books.withColumn("words", words(text)))
+    return books.withColumn("words", F.array_append(words(text), ""))
+
+
+def _vocabulary(books: DataFrame) -> list[str]:
+    """The most frequent words, with ties broken by spelling so that every run picks the same."""
+    counts = books.select(F.explode("words").alias("word")).groupBy("word").count()
+    return [row.word for row in counts.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]

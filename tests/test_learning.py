@@ -29,8 +29,10 @@ def test_categories_beat_always_answering_the_commonest(spark):
     checkable = [row for row in suggestions if row.listed_category in labels]
     accuracy = mean(row.suggested_category == row.listed_category for row in checkable)
     baseline = mean(row.listed_category == mode(labels) for row in checkable)
-    assert accuracy > baseline + 0.3
+    assert accuracy > baseline + 0.5
     assert all(0 <= row.confidence <= 1 for row in suggestions)
+    sure = [row for row in checkable if row.confidence > 0.5]
+    assert mean(row.suggested_category == row.listed_category for row in sure) > accuracy
 
 
 def test_prices_beat_always_answering_the_median(spark):
