@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfworks.cli.options import DATABASE, Invocation, Options
 from shelfworks.model import CHANGE_LOG, DOCUMENTS, INCOMING_BOOKS, INCOMING_PAIRS, STAGING
 from shelfworks.plans.changes.replica import Replica
+from shelfworks.plans.documents.backfill import backfill_staging
 from shelfworks.plans.reports.catalog import export_catalog
 from shelfworks.plans.staging.compaction import compact_staging
 from shelfworks.plans.warehouse import handed_in, maintenance
@@ -53,6 +54,12 @@ def stage(job: Invocation) -> StreamingQuery:
     return loads.stage_feed(job.feed(), *stores, job.run(), job.namespace(), job.rules())
 
 
+def backfill(job: Invocation) -> int:
+    """Fill staging from the stored collection, for a feed that has no initial copy."""
+    documents = job.folder("source").read(DOCUMENTS)
+    return backfill_staging(documents, job.folder("staging"), job.folder("quarantine"), job.rules())
+
+
 def load(job: Invocation) -> dict[str, int]:
     """Add to the warehouse whatever it lacks of staging."""
     enforces_own_keys = job.given.warehouse == DATABASE
@@ -175,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     add(capture).locations("source", "topics").collection().stream()
     add(relay).locations("topics").stream().parser.add_argument("--kafka", required=True)
     add(stage).feed().locations("staging", "quarantine").cleaning()
+    add(backfill).locations("source", "staging", "quarantine").cleaning()
     add(load).locations("staging", "warehouse", "quarantine")
     add(load_databases).locations("quarantine").parser.add_argument(
         "--staging-query", metavar="SQL", help="read staging by this query, in the order it gives"

@@ -22,6 +22,10 @@ class Namespace:
 BOOK_COLLECTION = Namespace("BookStore_Crawler_Full", "BookList")
 TOPIC_PREFIX = "my_mongo_topic_"
 
+# A logged event is ordered by its position in the log. Documents that are copied from the
+# collection itself count up from here, and so come before them all.
+SNAPSHOT_ORIGIN = -(2**63)
+
 # Messages move in batches of at most this many.
 BATCH_MESSAGES = 1_000
 

@@ -19,8 +19,6 @@ from shelfworks.operators.frames import evaluate_once, stack
 # The operations that alter a document after its insert.
 LATER_CHANGES = ("update", "replace", "delete")
 
-_EVENT_HEAD = ("operationType", "ns", "documentKey", "clusterTime")
-
 # The epoch seconds of the years 1 to 9999.
 _TIMESTAMP_RANGE = (-62_135_596_800, 253_402_300_799)
 
@@ -66,33 +64,23 @@ def decode(messages: DataFrame) -> DataFrame:
     ``ns``, ``doc_id``, ``event_second``, ``event_time`` and ``full_document`` are null unless the
     status is 'ok', and where the event lacks them or holds another JSON type.
     """
-    envelope, event = F.col("_envelope"), F.col("_event")
-    opened = evaluate_once(messages, "_envelope", declared_members(F.col("msg_value"), "payload"))
-    opened = opened.withColumn("_payload", string_at(envelope["payload"]))
-    members = declared_members(F.col("_payload"), *_EVENT_HEAD)
-    has_operation = let(members, lambda it: F.when(string_at(it["operationType"]).isNotNull(), it))
-
     status = """CASE
         WHEN msg_value IS NULL THEN 'empty'
         WHEN _payload IS NULL THEN 'bad_envelope'
-        WHEN _event IS NULL THEN 'bad_event'
+        WHEN _head IS NULL THEN 'bad_event'
         ELSE 'ok'
     END"""
+    head, second = F.col("_head"), F.col("event_second")
     columns = {
         "status": F.expr(status),
-        "operation_type": event["operationType"].cast("string"),
-        "ns": F.struct(*(string_at(event["ns"], f"$.{it}").alias(it) for it in ("db", "coll"))),
-        "doc_id": string_at(event["documentKey"], "$._id.$oid"),
-        "event_second": whole_or_null(number_at(event["clusterTime"], "$.$timestamp.t"), "bigint"),
+        "operation_type": head["operationType"].cast("string"),
+        "ns": F.struct(*(string_at(head["ns"], f"$.{it}").alias(it) for it in ("db", "coll"))),
+        "doc_id": string_at(head["documentKey"], "$._id.$oid"),
+        "event_second": whole_or_null(number_at(head["clusterTime"], "$.$timestamp.t"), "bigint"),
     }
-    decoded = evaluate_once(opened, "_event", has_operation).withColumns(columns)
-
-    second = F.col("event_second")
     event_time = F.timestamp_seconds(F.when(second.between(*_TIMESTAMP_RANGE), second))
-    document = F.when(event.isNotNull(), written_object(F.col("_payload"), "fullDocument"))
-    timed = decoded.withColumn("event_time", event_time)
-    complete = evaluate_once(timed, "full_document", document)
-    return complete.drop("_envelope", "_payload", "_event")
+    decoded = _opened(messages).withColumns(columns).withColumn("event_time", event_time)
+    return decoded.drop("_payload", "_head")
 
 
 def is_book_insert(namespace: Namespace = BOOK_COLLECTION) -> Column:
@@ -152,6 +140,20 @@ def encode_log(log: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
     return encode(log, token, prefix).withColumn("feed_offset", position)
 
 
+def _opened(messages: DataFrame) -> DataFrame:
+    """Add the ``_payload`` text and, if that is an event, its ``_head`` and ``full_document``."""
+    rows = evaluate_once(messages, "_envelope", declared_members(F.col("msg_value"), "payload"))
+    rows = rows.withColumn("_payload", string_at(F.col("_envelope.payload"))).drop("_envelope")
+
+    payload = F.col("_payload")
+    head = let(
+        declared_members(payload, "operationType", "ns", "documentKey", "clusterTime"),
+        lambda members: F.when(string_at(members["operationType"]).isNotNull(), members),
+    )
+    document = F.when(F.isnotnull("_head"), written_object(payload, "fullDocument"))
+    return evaluate_once(evaluate_once(rows, "_head", head), "full_document", document)
+
+
 def _nested(value: Column, *path: str) -> Column:
     """Structs that lead to the value by these member names; null if the value is."""
     nested = value

@@ -3,23 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfworks.model import FIELDS, STAGING, Table
+from shelfworks.model import SNAPSHOT_ORIGIN, STAGING
 from shelfworks.operators.conform import PLAIN_RULES, CleaningRules, conform
 from shelfworks.operators.constraints import check_lengths, write_checked
 from shelfworks.operators.frames import cached, use_all_cores
+from shelfworks.sources.parquet import ParquetStore
 from shelfworks.sources.store import Store
 
-STAGED_DOCUMENTS = Table("staged_documents", {"doc_id": "string", **FIELDS}, ("doc_id",))
+STAGED_DOCUMENTS = STAGING.plus(doc_id="string")
 
 
 def backfill_staging(
     documents: DataFrame,
-    staging: Store,
+    staging: ParquetStore,
     quarantine: Store,
-    batch: str = "backfill",
     rules: CleaningRules = PLAIN_RULES,
 ) -> int:
-    """Stage the documents' typed fields and count the rows. Over-long ones are quarantined."""
-    typed = conform(use_all_cores(documents), "doc_json", rules=rules)
+    """Append the documents' typed fields to staging, once, and count the rows.
+
+    This takes the place of staging a published initial copy. The rows come before all logged
+    inserts, in the order in which they are read. Over-long ones are quarantined.
+    """
+    positioned = documents.withColumn("row_seq", F.monotonically_increasing_id() + SNAPSHOT_ORIGIN)
+    typed = conform(use_all_cores(positioned), "doc_json", rules=rules)
     with cached(check_lengths(typed, STAGING, F.length)) as checked:
-        return write_checked(checked, STAGED_DOCUMENTS, staging, quarantine, batch)
+        return write_checked(checked, STAGED_DOCUMENTS, staging, quarantine, batch="backfill")

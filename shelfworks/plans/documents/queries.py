@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfworks.functions.documents import shop_value
-from shelfworks.model import DOCUMENTS
+from shelfworks.model import DOCUMENTS, FIELDS
 from shelfworks.operators.conform import CleaningRules, conform
 from shelfworks.operators.frames import stack, use_all_cores
 from shelfworks.plans.documents import drift
@@ -17,7 +17,7 @@ def conform_staging(spark: SparkSession, folder: str) -> DataFrame:
     store = ParquetStore.scratch(spark)
     backfill_staging(read_table(spark, folder, DOCUMENTS), store, quarantine=store)
     rows = stack([store.read(STAGED_DOCUMENTS), store.read(STAGED_DOCUMENTS.rejects())])
-    return rows.withColumn("fits", F.isnull("reason")).drop("reason")
+    return rows.select("doc_id", *FIELDS, F.isnull("reason").alias("fits"))
 
 
 def conform_shop_numbers(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,8 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A load generates more classes than the default 100, and every micro-batch needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader of its own, each stream would compile those classes anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for each column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -42,14 +42,12 @@ class ParquetStore:
 
     def read(self, table: Table, *columns: str) -> DataFrame:
         """Some or all columns of the table's current files."""
-        locations = self.locations(table)
-        if not locations:
-            raise FileNotFoundError(f"There is no table {table.name} in {self._root}")
+        locations = self._existing_locations(table)
         rows = state_reader(self.spark, table.schema).parquet(*locations, recursiveFileLookup=True)
         return rows.select(*columns) if columns else rows
 
     def stream(self, table: Table, max_bytes: int | None = None) -> DataFrame:
-        """The table's own files as a stream: those that are there, then those that are added.
+        """The table's files as a stream: those that are there, then those that are added.
 
         A micro-batch takes all waiting files, so their order doesn't matter. ``max_bytes`` makes
         it take only the oldest ones, which suits the jobs that don't depend on row order.
@@ -57,9 +55,12 @@ class ParquetStore:
         reader = self.spark.readStream.schema(table.schema)
         if max_bytes:
             reader = reader.option("maxBytesPerTrigger", max_bytes)
+        location, *others = self._existing_locations(table)
+        if others:
+            raise ValueError(f"Can't follow {table.name} in both a copy and its base.")
         # A stream can read a single file only through a glob pattern.
-        pattern = f"{self._root}/{{{self._current(table).name}}}"
-        return reader.parquet(pattern, recursiveFileLookup=True)
+        folder, _, name = location.rpartition("/")
+        return reader.parquet(f"{folder}/{{{name}}}", recursiveFileLookup=True)
 
     def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> int:
         """Add the rows, unless this ``batch`` was added before, and return their number."""
@@ -83,6 +84,11 @@ class ParquetStore:
         inherited = self._base.locations(table) if self._base else []
         return [*inherited, str(own)] if own.exists() else inherited
 
+    def _existing_locations(self, table: Table) -> list[str]:
+        if locations := self.locations(table):
+            return locations
+        raise FileNotFoundError(f"There is no table {table.name} in {self._root}")
+
     def _versions(self, table: Table) -> list[SharedPath]:
         found = self._root.children(f"{table.name}.v[0-9]*.parquet")
         return sorted(found, key=lambda version: len(str(version)))

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfworks.model import BOOK_COLLECTION, CHANGE_LOG, DOCUMENTS, TOPIC_PREFIX, Namespace, Table
+from shelfworks.model import (
+    BOOK_COLLECTION,
+    CHANGE_LOG,
+    DOCUMENTS,
+    SNAPSHOT_ORIGIN,
+    TOPIC_PREFIX,
+    Namespace,
+    Table,
+)
 from shelfworks.operators.frames import use_all_cores
 from shelfworks.operators.messages import encode, encode_log, in_namespace, keep_inserts, topic_name
 from shelfworks.operators.ordering import number_rows
@@ -15,9 +23,6 @@ from shelfworks.sources.scratch import scratch_scope
 from shelfworks.sources.topics import TopicFolder
 from shelfworks.streaming.runner import Run, new_events
 
-# A logged event's offset is its position in the log. The copy counts up from here, below them all.
-SNAPSHOT_ORIGIN = -(2**63)
-
 ENRICHED_EVENTS = Table(
     "enriched_events",
     {

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfworks.model import Table
 from shelfworks.operators.conform import conform
-from shelfworks.operators.frames import stack, summarise
+from shelfworks.operators.frames import summarise
 from shelfworks.operators.joins import lookup
-from shelfworks.sources.parquet import ParquetStore
 from shelfworks.sources.scratch import materialize
+from shelfworks.sources.store import Store
 from shelfworks.streaming.runner import Run, new_events
 
 # Inserts that are at most 30 minutes apart belong to one run.
@@ -22,7 +22,8 @@ CRAWL_INSERTS = Table(
     {"event_seq": "bigint", **_NAMESPACE, "micros": "bigint", "sku": "string"},
     ("event_seq",),
 )
-CRAWL_RUNS = Table(
+# A run gets a row from every batch that could have changed it; see ``current_runs``.
+RUN_REVISIONS = Table(
     "crawl_runs",
     {
         **_NAMESPACE,
@@ -35,21 +36,21 @@ CRAWL_RUNS = Table(
 )
 
 
-def track_crawl_runs(log: DataFrame, target: ParquetStore, run: Run) -> StreamingQuery:
-    """Keep ``CRAWL_RUNS`` current, each namespace's unfinished run included.
+def track_crawl_runs(log: DataFrame, target: Store, run: Run) -> StreamingQuery:
+    """Record the log's runs in ``RUN_REVISIONS``, each namespace's unfinished run included.
 
     A session window could count distinct SKUs exactly only by holding all of a run's in one row of
     state. So the inserts go to a narrow table, from which the runs that a batch can touch are
     computed again. A late insert may thus extend or unite runs of any age.
     """
-    target.create(CRAWL_INSERTS, CRAWL_RUNS)
+    target.create(CRAWL_INSERTS, RUN_REVISIONS)
 
     def track(inserts: DataFrame, batch: str) -> None:
         events = new_events(inserts, target.read(CRAWL_INSERTS, "event_seq"))
         target.append(CRAWL_INSERTS, conform(events, "full_document", ["sku"]), batch)
         earliest = inserts.agg(F.min("micros")).first()[0]
         if earliest is not None:
-            target.replace(CRAWL_RUNS, _revised_runs(target, earliest))
+            target.append(RUN_REVISIONS, _revised_runs(target, earliest), batch)
 
     inserts = log.where("operation_type = 'insert'").selectExpr(
         "event_seq",
@@ -61,6 +62,14 @@ def track_crawl_runs(log: DataFrame, target: ParquetStore, run: Run) -> Streamin
     return run.start(inserts.dropna(subset=list(_NAMESPACE)), track)
 
 
+def current_runs(target: Store) -> DataFrame:
+    """The latest revision of each run. Runs only grow, so it is the one that no other covers."""
+    widest_first = Window.partitionBy(*_NAMESPACE).orderBy("run_start", F.desc("inserts"))
+    covered_until = F.max("run_end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+    revisions = target.read(RUN_REVISIONS).withColumn("covered", F.col("run_end") <= covered_until)
+    return revisions.where("covered IS NOT TRUE").drop("covered")
+
+
 def crawl_runs(inserts: DataFrame) -> DataFrame:
     """The runs in rows of ``CRAWL_INSERTS``.
 
@@ -84,11 +93,10 @@ def crawl_runs(inserts: DataFrame) -> DataFrame:
     ).drop("run")
 
 
-def _revised_runs(target: ParquetStore, earliest: int) -> DataFrame:
-    """The stored runs that ended too long before the ``earliest`` new insert, and the rest anew."""
+def _revised_runs(target: Store, earliest: int) -> DataFrame:
+    """The runs that hadn't ended a whole gap before the ``earliest`` new insert."""
     reachable = F.unix_micros("run_end") >= earliest - GAP_MICROS
-    stored = target.read(CRAWL_RUNS)
     reopened_from = F.least(F.min(F.unix_micros("run_start")), F.lit(earliest))
-    since = stored.where(reachable).agg(reopened_from).first()[0]
+    since = target.read(RUN_REVISIONS).where(reachable).agg(reopened_from).first()[0]
     recent = crawl_runs(target.read(CRAWL_INSERTS).where(F.col("micros") >= since))
-    return stack([stored.where(~reachable), recent.where(reachable)])
+    return recent.where(reachable)

@@ -106,7 +106,7 @@ def stream_crawl_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The crawler runs in the change log, with the duration and yield of each."""
     log, target = ParquetStore(spark, folder).stream(CHANGE_LOG), ParquetStore.scratch(spark)
     crawl_runs.track_crawl_runs(log, target, Run.scratch(spark))
-    return target.read(crawl_runs.CRAWL_RUNS)
+    return crawl_runs.current_runs(target)
 
 
 def stream_insert_followups(spark: SparkSession, folder: str) -> DataFrame:

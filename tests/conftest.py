@@ -22,7 +22,7 @@ def pytest_collection_modifyitems(config, items):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
-    # These, and sharing generated code between streams, speed up many short jobs.
+    # These keep Derby's log out of the working directory and speed up many short jobs.
     options = (
         f"-Dderby.system.home={home} -Djdk.lang.Process.launchMechanism=vfork"
         " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -33,7 +33,6 @@ def spark(tmp_path_factory):
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": options,
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.sql.shuffle.partitions": "4",

@@ -55,6 +55,13 @@ def test_staging_into_a_database(spark, run, monkeypatch):
     assert [sku for _, sku in rows_of(staged)] == ["a", "b", "a"]
 
 
+def test_a_backfill_gives_staging_rows_once(spark, run, tmp_path):
+    counts = [run("backfill --member sku=ma", "source staging quarantine") for _ in range(2)]
+    assert list(map(json.loads, counts)) == [1, 0]
+    staged = read_table(spark, str(tmp_path / "staging"), STAGING)
+    assert rows_of(staged.where("row_seq < 0").select("sku")) == [("a",)]
+
+
 def test_a_query_writes_its_result(spark, run, tmp_path):
     run("query snapshot_then_tail", "source output")
     assert spark.read.parquet(str(tmp_path / "output")).count() == 3
@@ -94,7 +101,7 @@ def test_the_loads_and_rewrites_in_turn(spark, run, tmp_path):
         ("watch-feed inserts", "topics checkpoint", "unique_inserts", 3),
         ("watch-books new", "topics warehouse checkpoint", "new_books", 1),
         ("watch-books prices", "topics warehouse checkpoint", "price_points", 1),
-        ("watch-log runs", "source checkpoint", "crawl_runs.v000001", 1),
+        ("watch-log runs", "source checkpoint", "crawl_runs", 1),
         ("watch-log followups", "source checkpoint", "insert_followups", 1),
         ("watch-log documents", "source checkpoint", "enriched_events", 3),
         ("replicate", "source", "document_state.v000001", 3),

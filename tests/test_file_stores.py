@@ -32,9 +32,10 @@ def test_a_created_table_is_empty_and_carries_its_schema(spark, store):
     assert plain.isEmpty()
 
 
-def test_a_missing_table_is_an_error_rather_than_empty(store):
+@pytest.mark.parametrize("open_table", [ParquetStore.read, ParquetStore.stream])
+def test_a_missing_table_is_an_error_rather_than_empty(store, open_table):
     with pytest.raises(FileNotFoundError, match="sach"):
-        store.read(BOOKS)
+        open_table(store, BOOKS)
 
 
 def test_appending_matches_columns_by_name_and_casts_them(spark, store):

@@ -18,8 +18,18 @@ from shelfworks.plans.warehouse.load import WarehouseLoader
 from shelfworks.plans.warehouse.sql import WAREHOUSE_LOAD_INCREMENTAL
 from shelfworks.sources.parquet import ParquetStore
 from shelfworks.sources.topics import TopicFolder
-from shelfworks.streaming import archive, capture, crawl_runs, first_seen, followups, health, loads
-from shelfworks.streaming import prices, queries, sql
+from shelfworks.streaming import (
+    archive,
+    capture,
+    crawl_runs,
+    first_seen,
+    followups,
+    health,
+    loads,
+    prices,
+    queries,
+    sql,
+)
 from shelfworks.streaming.flow import refresh_catalog
 from shelfworks.streaming.runner import Run
 from tests.builders import insert_message, logged
@@ -142,7 +152,7 @@ def test_late_inserts_unite_crawl_runs(deliver, store, expected):
     early, late = "cluster_time < '2024-03-02 06:00'", "cluster_time > '2024-03-03 18:00'"
     deliveries = (f"{early} OR event_seq < 900", late, f"NOT {early}")
     deliver(CHANGE_LOG, deliveries, partial(crawl_runs.track_crawl_runs, target=store))
-    assert_same_table(store.read(crawl_runs.CRAWL_RUNS), expected(sql.STREAM_CRAWL_SESSIONS))
+    assert_same_table(crawl_runs.current_runs(store), expected(sql.STREAM_CRAWL_SESSIONS))
 
 
 def test_followups_pair_up_in_any_arrival_order(deliver, store, expected):
