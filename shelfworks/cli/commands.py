@@ -153,6 +153,11 @@ def merge_authors(job: Invocation) -> None:
     maintenance.merge_author_variants(job.folder("warehouse"))
 
 
+def consolidate(job: Invocation) -> dict[str, int]:
+    """Rewrite the warehouse's many small files as few."""
+    return maintenance.consolidate_tables(job.folder("warehouse"))
+
+
 def export(job: Invocation) -> int:
     """Replace the wide catalogue for analysts."""
     return export_catalog(job.store("warehouse"), job.folder("target"))
@@ -203,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     add(upsert).locations("staging", "warehouse")
     add(repair_links).locations("staging", "warehouse")
     add(merge_authors).locations("warehouse")
+    add(consolidate).locations("warehouse")
     add(export).locations("warehouse", "target")
     _describe_queries(add(query).locations("source").parser)
     return parser

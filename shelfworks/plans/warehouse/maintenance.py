@@ -1,4 +1,4 @@
-"""Rewrites that mend what append-only loads leave: old prices, split authors and wrong links.
+"""Rewrites that mend what appending leaves: old prices, split authors, wrong links, small files.
 
 Each writes a new version of a table, so a failure leaves the old one in force.
 """
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfworks.functions.text import normal_name
-from shelfworks.model import AUTHORS, BOOK_DIMENSIONS, BOOKS, BRIDGE, Table
+from shelfworks.model import AUTHORS, BOOK_DIMENSIONS, BOOKS, BRIDGE, WAREHOUSE, Table
 from shelfworks.operators.frames import last_per_key, nan_as_null, stack, summarise
 from shelfworks.operators.joins import absent, lookup, match
 from shelfworks.plans.warehouse.dimensions import add_members, book_rows, stored_ids, stored_members
@@ -83,6 +83,14 @@ def repair_book_links(staged: DataFrame, warehouse: ParquetStore) -> None:
         warehouse.replace(REPAIRED_BOOKS, repaired)
 
 
+def consolidate_tables(warehouse: ParquetStore) -> dict[str, int]:
+    """Rewrite the many small files of continuous loads as few, sorted by key; count the rows."""
+    return {
+        table.name: warehouse.replace(table, warehouse.read(table).orderBy(*table.key))
+        for table in WAREHOUSE
+    }
+
+
 def _unsupported_links(staged: DataFrame, warehouse: ParquetStore) -> DataFrame:
     """The ``member_id`` that a ``sku`` should have in a ``dimension``, where it has a wrong one."""
     members = stored_members(warehouse, BOOK_DIMENSIONS)

@@ -36,6 +36,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.sql.shuffle.partitions": "4",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -6,6 +6,8 @@ import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -16,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfworks.model import Table
+from shelfworks.queries import QUERIES
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Without this, Spark would merge the few rows of a test into a single partition.
@@ -58,6 +61,12 @@ def write_table(folder: Path, table: Table, rows: Iterable[Mapping | tuple]) ->
     pq.write_table(arrow_table(table.schema, rows), folder / f"{table.name}.parquet")
 
 
+def sql_beside(query: str) -> str | None:
+    """The SQL that a query's package has for it, if any."""
+    module = QUERIES[query].__module__.replace(".queries", ".sql")
+    return getattr(import_module(module), query.upper(), None) if find_spec(module) else None
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as database:

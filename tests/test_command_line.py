@@ -89,6 +89,7 @@ def test_the_loads_and_rewrites_in_turn(spark, run, tmp_path):
     run("upsert", "staging warehouse")
     run("repair-links", "staging warehouse")
     run("merge-authors", "warehouse")
+    run("consolidate", "warehouse")
     books = read_table(spark, str(tmp_path / "warehouse"), BOOKS).select("sku", "gia_moi")
     assert rows_of(books) == [("a", 70_000), ("b", 5), ("c", 70_000), ("z", None)]
 

@@ -1,23 +1,14 @@
 """Every query whose result can be stated in SQL, against that SQL."""
 
-from importlib import import_module
-from importlib.util import find_spec
-
 import pytest
 
 from shelfworks.queries import QUERIES
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_same_table, physical_plan, run_sql, sample_folder
+from tests.support import assert_same_table, physical_plan, run_sql, sample_folder, sql_beside
 
 MAIN_JOBS = ("conform_staging", "feed_to_staging", "warehouse_load", "warehouse_load_incremental")
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
-
-def sql_beside(name):
-    module = QUERIES[name].__module__.replace(".queries", ".sql")
-    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
-
-
 stated_queries = pytest.mark.parametrize("name", [name for name in QUERIES if sql_beside(name)])
 
 

@@ -83,6 +83,14 @@ def test_a_screen_loses_no_row_and_accepts_no_bad_one(spark, warehouse, store, c
     assert screen(store, ParquetStore.scratch(spark)).isEmpty()
 
 
+def test_consolidating_keeps_the_rows_in_fewer_files(warehouse):
+    handed_in.load_pairs(warehouse.read(INCOMING_PAIRS), warehouse, warehouse)
+    before = warehouse.read(BRIDGE)
+    assert maintenance.consolidate_tables(warehouse)[BRIDGE.name] == before.count()
+    assert rows_of(warehouse.read(BRIDGE)) == rows_of(before)
+    assert len(warehouse.read(BRIDGE).inputFiles()) < len(before.inputFiles())
+
+
 def test_a_second_export_replaces_the_first(warehouse, store):
     export_catalog(warehouse, store)
     warehouse.replace(BOOKS, warehouse.read(BOOKS).where("sku < 's3'"))
