@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfworks.model import CHANGE_LOG, DOCUMENTS, FEED
 from shelfworks.operators.frames import stack, use_all_cores
-from shelfworks.operators.messages import book_inserts, decode
+from shelfworks.operators.messages import book_inserts, decode, in_namespace
 from shelfworks.plans.changes import events
 from shelfworks.plans.changes.replica import Replica
 from shelfworks.sources.parquet import ParquetStore, read_table, read_tables
@@ -20,6 +20,12 @@ def envelope_decode(spark: SparkSession, folder: str) -> DataFrame:
     return stack([store.read(events.EVENTS), malformed])
 
 
+def change_feed_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's events of the book collection, of every operation."""
+    decoded = decode(use_all_cores(read_table(spark, folder, FEED))).where(in_namespace())
+    return decoded.select("feed_offset", "operation_type", "doc_id", "event_second")
+
+
 def insert_only_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's inserts into the book collection, which are all that later stages get to see."""
     return book_inserts(use_all_cores(read_table(spark, folder, FEED)), ["sku"])

@@ -1,6 +1,17 @@
 """The results of the change queries in DuckDB's SQL."""
 
-from shelfworks.operators.sql import BOOK_INSERTS, DOCUMENT_EVENTS, ascii_lower, with_fields
+from shelfworks.operators.sql import (
+    BOOK_INSERTS,
+    DECODED_MESSAGES,
+    DOCUMENT_EVENTS,
+    WATCHED,
+    ascii_lower,
+    with_fields,
+)
+
+CHANGE_FEED_SOURCE = f"""
+SELECT feed_offset, operation_type, doc_id, event_second FROM {DECODED_MESSAGES} WHERE {WATCHED}
+"""
 
 INSERT_ONLY_FILTER = f"""
 SELECT feed_offset, timezone('UTC', msg_ts) AS msg_ts, doc_id, sku

@@ -31,7 +31,7 @@ def distinct_members(staged: DataFrame, dimensions: Sequence[Dimension] = DIMENS
 
 def build_members(staged: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """The distinct members with ids 1..n per dimension, in order of first appearance."""
-    return _numbered(distinct_members(staged, dimensions), "member_id")
+    return _numbered(distinct_members(staged, dimensions))
 
 
 def stored_members(warehouse: Store, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
@@ -53,32 +53,43 @@ def missing_members(
     return absent(distinct_members(staged, dimensions), stored.drop("member_id"))
 
 
-def add_members(
+def new_members(
     staged: DataFrame, warehouse: Store, dimensions: Sequence[Dimension] = DIMENSIONS
-) -> dict[str, int]:
-    """Append the names that each dimension lacks, and count them by table.
+) -> DataFrame:
+    """The missing members, numbered by first appearance on from their dimension's highest id.
 
-    Their ids continue from the highest stored one, so stored ids stay valid whatever has been
-    removed from staging since they were given.
+    So stored ids stay valid, whatever has been removed from staging since they were given.
     """
     stored = stored_members(warehouse, dimensions)
-    new = _numbered(missing_members(staged, stored, dimensions), "rank")
-    extents = summarise(
-        stack([stored, new]), ["dimension"], last_id=F.max("member_id"), new=F.count("rank")
-    )
-    last_ids = {row.dimension: row.last_id or 0 for row in extents.collect() if row.new}
-
-    added = dict.fromkeys((it.name for it in dimensions), 0)
-    for it in dimensions:
-        if it.name in last_ids:
-            rows = new.where(F.col("dimension") == it.name).select(
-                (F.col("rank") + last_ids[it.name]).alias(it.id_column),
-                F.col("member_name").alias(it.name_column),
-            )
-            added[it.name] = warehouse.append(it.table, rows)
+    last_id = F.lit(0)
+    for name, highest in stored.groupBy("dimension").max("member_id").collect():
+        last_id = F.when(F.col("dimension") == name, highest).otherwise(last_id)
+    ranked = _numbered(missing_members(staged, stored, dimensions))
+    return ranked.withColumn("member_id", F.col("member_id") + last_id)
+
+
+def add_members(
+    staged: DataFrame, warehouse: Store, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> dict[str, int]:
+    """Append the new members to the dimensions that have any, and count them by table."""
+    new, added = new_members(staged, warehouse, dimensions), {}
+    for dimension in dimensions:
+        rows = dimension_rows(new, dimension)
+        added[dimension.name] = 0 if rows.isEmpty() else warehouse.append(dimension.table, rows)
     return added
 
 
+def dimension_rows(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """One dimension's members with the columns of its table."""
+    own = members.where(F.col("dimension") == dimension.name)
+    return own.select("member_id", "member_name").toDF(dimension.id_column, dimension.name_column)
+
+
+def build_dimension(staged: DataFrame, dimension: Dimension) -> DataFrame:
+    """A dimension's table as the staging rows alone give it."""
+    return dimension_rows(build_members(staged, [dimension]), dimension)
+
+
 def ids_by_name(members: DataFrame, dimension: Dimension) -> DataFrame:
     """A lookup table from a staging column to the id of its name: the lowest if it has several."""
     own = members.where(F.col("dimension") == dimension.name)
@@ -148,5 +159,5 @@ def build_split_bridge(staged: DataFrame) -> DataFrame:
     return linked.selectExpr("sku", "author_id", "author_name", "first.row_seq AS first_row_seq")
 
 
-def _numbered(members: DataFrame, name: str) -> DataFrame:
-    return number_rows(members, ["first_row_seq"], name, within="dimension")
+def _numbered(members: DataFrame) -> DataFrame:
+    return number_rows(members, ["first_row_seq"], "member_id", within="dimension")

@@ -8,9 +8,12 @@ from shelfworks.model import (
     BOOK_DIMENSIONS,
     BOOKS,
     BRIDGE,
+    CATEGORY,
     INCOMING_BOOKS,
     INCOMING_PAIRS,
+    PUBLISHER,
     STAGING,
+    SUPPLIER,
 )
 from shelfworks.operators.frames import summarise
 from shelfworks.operators.joins import absent, lookup
@@ -86,6 +89,13 @@ def distinct_members(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.distinct_members(read_table(spark, folder, STAGING))
 
 
+def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The id that the next load would give each new name, and the row that introduces it."""
+    stored = ParquetStore(spark, folder)
+    members = dimensions.new_members(outcomes.fitting(stored.read(STAGING)), stored)
+    return members.select("dimension", "member_id", "member_name", "first_row_seq")
+
+
 def dim_author(spark: SparkSession, folder: str) -> DataFrame:
     """The author dimension of all staging rows, with dense ids in order of first appearance."""
     members = dimensions.build_members(read_table(spark, folder, STAGING), [AUTHOR])
@@ -94,8 +104,23 @@ def dim_author(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    """The supplier table of all staging rows."""
+    return dimensions.build_dimension(read_table(spark, folder, STAGING), SUPPLIER)
+
+
+def dim_publisher(spark: SparkSession, folder: str) -> DataFrame:
+    """The publisher table of all staging rows."""
+    return dimensions.build_dimension(read_table(spark, folder, STAGING), PUBLISHER)
+
+
+def dim_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The category table of all staging rows."""
+    return dimensions.build_dimension(read_table(spark, folder, STAGING), CATEGORY)
+
+
 def dim_supplier_publisher_category(spark: SparkSession, folder: str) -> DataFrame:
-    """The three dimensions of the book table, each with dense ids in order of first appearance."""
+    """The three dimensions of the book table from one pass, with each member's first row."""
     members = dimensions.build_members(read_table(spark, folder, STAGING), BOOK_DIMENSIONS)
     return members.select("dimension", "member_id", "member_name", "first_row_seq")
 

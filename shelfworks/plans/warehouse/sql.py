@@ -1,6 +1,16 @@
 """The results of the warehouse queries in DuckDB's SQL."""
 
-from shelfworks.model import BOOK_DIMENSIONS, BOOK_FIELDS, BOOKS, DIMENSIONS, STAGING, WAREHOUSE
+from shelfworks.model import (
+    BOOK_DIMENSIONS,
+    BOOK_FIELDS,
+    BOOKS,
+    CATEGORY,
+    DIMENSIONS,
+    PUBLISHER,
+    STAGING,
+    SUPPLIER,
+    WAREHOUSE,
+)
 from shelfworks.operators.sql import (
     STORED_MEMBERS,
     distinct_members,
@@ -46,11 +56,11 @@ LATER_LOAD = f"""
         SELECT dimension,
                (SELECT coalesce(max(member_id), 0) FROM stored WHERE dimension = m.dimension)
                    + row_number() OVER (PARTITION BY dimension ORDER BY first_row_seq) AS member_id,
-               member_name
+               member_name, first_row_seq
         FROM {distinct_members("accepted")} m
         WHERE NOT EXISTS (SELECT 1 FROM stored WHERE dimension = m.dimension
                           AND member_name IS NOT DISTINCT FROM m.member_name)),
-    members AS (SELECT * FROM stored UNION ALL SELECT * FROM new_members),
+    members AS (SELECT * FROM stored UNION ALL BY NAME SELECT * FROM new_members),
     keyed AS (SELECT * FROM {with_ids("accepted", "members")} WHERE sku IS NOT NULL),
     new_books AS (SELECT * FROM keyed ANTI JOIN sach USING (sku)
                   QUALIFY row_seq = min(row_seq) OVER (PARTITION BY sku)),
@@ -111,11 +121,7 @@ SELECT *, (outcome IN ('stored', 'inserted'))::BIGINT AS rows_after FROM judged
 
 LOAD_DRY_RUN = f"""
 WITH {LATER_LOAD},
-introduced AS (
-    SELECT first_row_seq AS row_seq, count(*) AS names
-    FROM {distinct_members("accepted")} m JOIN new_members n
-      ON n.dimension = m.dimension AND n.member_name IS NOT DISTINCT FROM m.member_name
-    GROUP BY ALL)
+introduced AS (SELECT first_row_seq AS row_seq, count(*) AS names FROM new_members GROUP BY ALL)
 SELECT s.row_seq, s.sku,
        CASE WHEN fits IS NULL THEN 'too_long'
             WHEN s.sku IS NULL THEN 'null_key'
@@ -164,11 +170,22 @@ DISTINCT_MEMBERS = f"""
 SELECT dimension, member_name, first_row_seq, staging_rows FROM {distinct_members("cleaned_data")}
 """
 
+SURROGATE_KEY = f"WITH {LATER_LOAD} SELECT * FROM new_members"
+
 DIM_AUTHOR = f"""
 SELECT member_id AS author_id, member_name AS author_name, first_row_seq
 FROM {distinct_members("cleaned_data")} WHERE dimension = 'tac_gia'
 """
 
+_DIMENSION_TABLE = """
+SELECT row_number() OVER (ORDER BY min(row_seq)) AS {0.id_column}, {0.source} AS {0.name_column}
+FROM cleaned_data GROUP BY {0.source}
+"""
+
+DIM_SUPPLIER = _DIMENSION_TABLE.format(SUPPLIER)
+DIM_PUBLISHER = _DIMENSION_TABLE.format(PUBLISHER)
+DIM_CATEGORY = _DIMENSION_TABLE.format(CATEGORY)
+
 DIM_SUPPLIER_PUBLISHER_CATEGORY = f"""
 SELECT dimension, member_id, member_name, first_row_seq
 FROM {distinct_members("cleaned_data")} WHERE dimension <> 'tac_gia'

@@ -15,7 +15,9 @@ from shelfworks.sources.scratch import scratch_location
 
 
 class ParquetStore:
-    """A folder that holds each table as ``<name>.parquet``, a file or a folder of files.
+    """A folder that holds each table as ``<name>.parquet``.
+
+    A table may be a single file, but can then only be read or replaced, not appended to.
 
     Every write goes to a hidden folder first and appears by a single rename, so readers never see
     half of it, and nothing is ever overwritten. An append becomes the subfolder ``batch=<name>``.
