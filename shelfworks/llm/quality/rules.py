@@ -56,7 +56,7 @@ class Limit:
 
 # Characters come in runs, such as a number's digits, and so vary more than a random sample.
 CHARACTER_LIMIT = Limit(distance=0.2, min_items=40, chance=10)
-WORD_LIMIT = Limit(distance=0.35, min_items=20, chance=1.5)
+WORD_LIMIT = Limit(distance=0.3, min_items=20, chance=1.5)
 
 
 def apply_quality_rules(
@@ -68,9 +68,9 @@ def apply_quality_rules(
     """Add whether each text is ``kept``, and the figures that decide it.
 
     A text has ``base_failed`` with fewer than ten words, or more than a fifth of them in repeated
-    windows. Any other is kept if both distances from its ``nearest_lang`` are within their limits.
-    Its own ``lang`` is not read, so a null or wrong one does no harm. A distance that isn't judged
-    is null, and without references the base rules decide alone.
+    windows. Any other is kept if its two distances from its ``nearest_lang`` lie within the ellipse
+    that their limits span. Its own ``lang`` is not read, so a null or wrong one does no harm. A
+    distance that isn't judged is null, and without references the base rules decide alone.
 
     Null and empty texts have counts of 0 and fail. Of equally near languages the first by name is
     taken. Each row is handled on its own, repeated or not. Columns with the results' names are
@@ -93,7 +93,7 @@ def apply_quality_rules(
                 character_limit.compare(counts["classes"], known.class_shares),
                 word_limit.compare(_common_word_counts(plain, known), known.word_shares),
             )
-            strain = np.maximum(*strains)
+            strain = np.hypot(*strains)
             nearer = strain < least_strain
             nearest[nearer], least_strain[nearer] = lang, strain[nearer]
             distances = np.where(nearer, distance, distances)
