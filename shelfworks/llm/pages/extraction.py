@@ -64,7 +64,8 @@ def deduce_templates(pages: DataFrame, min_support: float = MIN_SUPPORT) -> Data
     texts = pages.select(_site().alias("site"), text_or_empty("html")).dropna(subset="site")
     tokens = summarise(
         _occurrences(texts),
-        ["site", "token", "role", "parent", "tag", "furniture"],
+        ["site", "token", "role", "parent", "tag"],
+        furniture=F.bool_and("furniture"),
         vector=F.xxhash64(F.sum(F.hash("page", "uses")), F.count("*"), F.sum("uses")),
         pages=F.count("*"),
         uses=F.sum("uses"),

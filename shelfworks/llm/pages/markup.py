@@ -6,6 +6,7 @@ in different roles are different tokens, even if they read the same.
 
 import re
 from collections import Counter
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -14,6 +15,9 @@ from xxhash import xxh64_intdigest
 
 ROOT = 0
 
+# As in browsers, elements that nest deeper than this count as siblings. No text is lost by it.
+_DEEPEST_ROLE = 256
+
 # Elements that end the running text. All others leave it as it is.
 _BLOCKS = frozenset(
     "address article aside blockquote button caption center dd details dialog div dl dt fieldset"
@@ -21,6 +25,7 @@ _BLOCKS = frozenset(
     " pre section select summary table tbody td tfoot th thead tr ul".split()
 )
 _BREAKS = frozenset({"br", "hr", "body", "head"})
+_EMPTY = frozenset("area base col embed img input link meta source track wbr".split())
 
 # Elements whose content is never shown as text, and the search for the end of each.
 _UNSHOWN = {
@@ -40,11 +45,11 @@ _IMPLIED_ENDS = {
 
 # Tags, and words in classes, ids and ARIA roles, that declare an element to be page furniture.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies footer header masthead menu nav navbar navigation"
-    " newsletter notice pagination popup promo related share sidebar social sponsor sponsored"
-    " subscribe widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS.union(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie"
+    " cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup"
+    " related share sidebar social subscribe widget".split()
 )
 # Words that make a class describe a layout or a topic, as in "has-sidebar" and "tag-social".
 _QUALIFIERS = frozenset("has no with without and tag category".split())
@@ -98,9 +103,17 @@ def read_page(html: str) -> Page:
             reader.open(tag, attributes)
     reader.add_text(html[at:])
     reader.end_block()
+    _spread_furniture(reader.page.roles)
     return reader.page
 
 
+def path_up(roles: Mapping[int, Role], role: int | None) -> Iterator[int]:
+    """The role and those above it, up to the root."""
+    while role is not None:
+        yield role
+        role = roles[role].parent
+
+
 class _Reader:
     """Follows which block elements are open, and gathers the text between their tags."""
 
@@ -110,9 +123,11 @@ class _Reader:
         self._depths: dict[str, list[int]] = {tag: [] for tag in _BLOCKS}
         self._parts: list[str] = []
         self._linked, self._in_link = 0, False
+        # The tag of an inline advert or hidden element, once for each such tag that is open in it.
+        self._skipped: list[str] = []
 
     def add_text(self, raw: str) -> None:
-        if raw:
+        if raw and not self._skipped:
             self._parts.append(_decoded(raw))
             self._linked += len(self._parts[-1]) * self._in_link
 
@@ -120,12 +135,10 @@ class _Reader:
         if text := " ".join("".join(self._parts).split()):
             role, prose = self._open_roles[-1], max(len(text) - self._linked, 0)
             self.page.blocks.append(Block(role, _token(role, f" {text}"), text, prose))
-        self._parts, self._linked = [], 0
+        self._parts, self._linked, self._skipped = [], 0, []
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag == "a":
-            self._in_link = "href" in attributes.lower()
-        elif tag in _BREAKS:
+        if tag in _BREAKS:
             self.end_block()
         elif tag in _BLOCKS:
             self.close("p")
@@ -133,28 +146,29 @@ class _Reader:
             if ended and self._depth(ended) > self._depth(unless):
                 self._close_from(self._depth(ended))
             self._enter(tag, attributes)
+        elif tag in self._skipped[:1]:
+            self._skipped.append(tag)
+        elif tag not in _EMPTY and not self._skipped:
+            self._in_link |= tag == "a" and "href" in attributes.lower()
+            if attributes and _describe(tag, attributes)[1] & {"hidden", *_ADVERT_WORDS}:
+                self._skipped.append(tag)
 
     def close(self, tag: str) -> None:
-        if tag == "a":
-            self._in_link = False
+        self._in_link &= tag != "a"
+        if tag in self._skipped[:1]:
+            self._skipped.pop()
         elif tag in _BREAKS or tag in _BLOCKS:
             self.end_block()
             if self._depths.get(tag):
                 self._close_from(self._depths[tag][-1])
 
     def _enter(self, tag: str, attributes: str) -> None:
-        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        names = [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
-        hints = _furniture_hints(tag, names)
+        label, hints = _describe(tag, attributes)
         if self._depths["article"]:
             hints -= {"header"}
-        hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-
-        parent = self._open_roles[-1]
-        furniture = self.page.roles[parent].furniture or hidden or bool(hints)
-        label = re.sub(r"\d+", "", names[0]) if names else ""
-        role = _token(parent, f"{tag}.{label}.{furniture}")
-        self.page.roles.setdefault(role, Role(parent, tag, furniture))
+        parent = self._open_roles[min(len(self._open_roles), _DEEPEST_ROLE) - 1]
+        role = _token(parent, f"{tag}.{label}.{bool(hints)}")
+        self.page.roles.setdefault(role, Role(parent, tag, bool(hints)))
         self.page.elements[role] += 1
         self._depths[tag].append(len(self._open_roles))
         self._open_roles.append(role)
@@ -168,13 +182,32 @@ class _Reader:
             self._depths[self.page.roles[self._open_roles.pop()].tag].pop()
 
 
-def _furniture_hints(tag: str, names: list[str]) -> set[str]:
+def _describe(tag: str, attributes: str) -> tuple[str, set[str]]:
+    """An element's first name without digits, and whatever declares it to be furniture."""
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    names = [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
     hints = {tag} & _FURNITURE_TAGS
     for name in names:
         words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
         if not words & _QUALIFIERS:
             hints |= words & _FURNITURE_WORDS
-    return hints
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+        hints.add("hidden")
+    return re.sub(r"\d+", "", names[0]) if names else "", hints
+
+
+def _spread_furniture(roles: dict[int, Role]) -> None:
+    """Make furniture of all that is in furniture, unless that merely wraps the page's content."""
+    wrappers = set()
+    for role, place in roles.items():
+        if place.tag in ("main", "article", "h1"):
+            above = {outer: roles[outer].tag for outer in path_up(roles, role)}
+            is_content = place.tag == "main" or {"h1", "article"} <= set(above.values())
+            tags = ("form", "div", "section", "article", "main") if is_content else ("form",)
+            wrappers |= {outer for outer, tag in above.items() if tag in tags}
+    for role, place in list(roles.items())[1:]:
+        declared = place.furniture and role not in wrappers
+        roles[role] = place._replace(furniture=declared or roles[place.parent].furniture)
 
 
 def _decoded(raw: str) -> str:

@@ -9,9 +9,10 @@ and Garcia-Molina, "Extracting Structured Data from Web Pages" (2003).
 from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
-from shelfworks.llm.pages.markup import ROOT, Page, Role
+from shelfworks.llm.pages.markup import ROOT, Page, Role, path_up
 
 # On fewer pages than this, equal text may be chance.
 MIN_PAGES_FOR_FIXED_TEXT = 4
@@ -76,7 +77,7 @@ def deduce_template(tokens: Iterable[Token]) -> Template:
             texts.append(token)
         else:
             elements[token.role] = token
-    roles = {role: Role(token.parent, token.tag, token.furniture) for role, token in elements.items()}
+    roles = {role: Role(it.parent, it.tag, it.furniture) for role, it in elements.items()}
 
     # Roles are paths, so classes of elements nest by construction. A text is a valid member only
     # inside an element of its class; a sentence that many articles quote is in none.
@@ -84,7 +85,7 @@ def deduce_template(tokens: Iterable[Token]) -> Template:
         text
         for text in texts
         if text.pages >= MIN_PAGES_FOR_FIXED_TEXT
-        and any(elements[role].vector == text.vector for role in _path(roles, text.role))
+        and any(elements[role].vector == text.vector for role in path_up(roles, text.role))
     ]
     per_page = {role: token.uses / token.pages for role, token in elements.items()}
     prose = Counter({role: token.prose for role, token in elements.items() if not token.furniture})
@@ -95,7 +96,7 @@ def deduce_template(tokens: Iterable[Token]) -> Template:
     main = _main_role(roles, per_page, varying)
     if _is_copied(roles, main, prose, varying):
         main = _main_role(roles, per_page, prose)
-        fixed = [text for text in fixed if main not in _path(roles, text.role)]
+        fixed = [text for text in fixed if main not in path_up(roles, text.role)]
     # Every page has the root, whatever its layout, so that would tell nothing.
     return Template(frozenset(text.token for text in fixed), None if main == ROOT else main)
 
@@ -104,7 +105,7 @@ def _is_copied(
     roles: Mapping[int, Role], main: int, prose: Counter[int], varying: Counter[int]
 ) -> bool:
     """Whether the pages are copies of one article, whose text then only seems to be fixed."""
-    inside = [role for role in prose if main in _path(roles, role)]
+    inside = [role for role in prose if main in path_up(roles, role)]
     own = sum(varying[role] for role in inside)
     return 2 * own <= sum(prose[role] for role in inside) or 10 * own <= prose.total()
 
@@ -115,15 +116,15 @@ def _main_role(
     """The part of the template that occurs once and holds the longest connected text.
 
     A list of comments or teasers may be longer in all, but is so by repeating. The choice is then
-    widened to the article around it, or to a headline that stands just outside.
+    widened to the article around it, or else to enclosing text and a headline just outside.
     """
     connected: Counter[int] = Counter()
     for role, characters in prose.items():
-        holder = next(above for above in _path(roles, role) if roles[above].tag not in _PARTS)
+        holder = next(above for above in path_up(roles, role) if roles[above].tag not in _PARTS)
         connected[holder] += characters / per_page[holder]
 
     def sole_article(role: int) -> int | None:
-        path = _path(roles, role)
+        path = path_up(roles, role)
         return next((r for r in path if roles[r].tag == "article" and per_page[r] == 1), None)
 
     def rank(role: int) -> tuple:
@@ -132,7 +133,8 @@ def _main_role(
     best = max((role for role in connected if connected[role] > 0), key=rank, default=ROOT)
     if (article := sole_article(best)) is not None:
         return article
-    single = next(role for role in _path(roles, best) if per_page[role] == 1)
+    *_, best = takewhile(lambda role: 5 * connected[role] >= connected[best], path_up(roles, best))
+    single = next(role for role in path_up(roles, best) if per_page[role] == 1)
     return _with_headline(roles, single, prose)
 
 
@@ -141,17 +143,10 @@ def _with_headline(roles: Mapping[int, Role], main: int, prose: Counter[int]) ->
     within: Counter[int] = Counter()
     headlined = set()
     for role, characters in (+prose).items():
-        for above in _path(roles, role):
+        for above in path_up(roles, role):
             if roles[role].tag == "h1":
                 headlined.add(above)
             else:
                 within[above] += characters
-    nearest = next((role for role in _path(roles, main) if role in headlined), main)
+    nearest = next((role for role in path_up(roles, main) if role in headlined), main)
     return nearest if within[nearest] <= 1.1 * within[main] else main
-
-
-def _path(roles: Mapping[int, Role], role: int | None) -> Iterator[int]:
-    """The role and those above it, up to the root."""
-    while role is not None:
-        yield role
-        role = roles[role].parent
