@@ -9,11 +9,10 @@ Hashes only decide which task sorts a value, so no collision can make two texts
 shuffled once, in rows of at most one block, and each later level has half as many narrow rows.
 """
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfworks.functions.text import ascii_lower
 from shelfworks.llm.corpus import keep_chosen, text_or_empty, with_repeats
 from shelfworks.operators.frames import stack, summarise
 from shelfworks.operators.joins import lookup
@@ -75,10 +74,7 @@ def _grouped(docs: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _compared_bytes() -> Column:
-    text = text_or_empty()
-    # On ASCII text ``lower`` does the same as ``translate``, many times faster.
-    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text))
-    return lowered.otherwise(F.translate(text, ascii_uppercase, ascii_lowercase)).cast("binary")
+    return ascii_lower(text_or_empty()).cast("binary")
 
 
 def _digest(content: Column) -> Column:

@@ -4,12 +4,12 @@ Each text is handled by one expression, so there is neither a shuffle nor Python
 with the text's length plus ``n log n`` for its ``n`` matches.
 """
 
-from collections.abc import Callable, Sequence
-from operator import add
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfworks.functions.arrays import running
 from shelfworks.functions.binding import let
 from shelfworks.llm.corpus import text_or_empty
 from shelfworks.llm.pii.recognizers import IMPERSONAL_CONTEXT, RECOGNIZERS, Recognizer
@@ -76,7 +76,7 @@ def _proposals(text: Column, recognizer: Recognizer, rank: int) -> Column:
             return F.struct(start, F.lit(rank), end, F.lit(recognizer.kind), score)
 
         steps = F.transform(matches, lambda match, n: F.length(gaps[n]) + F.length(match))
-        return F.transform(_running(steps, add), span).cast(_SPANS)
+        return F.transform(running(steps), span).cast(_SPANS)
 
     def placed(matches: Column) -> Column:
         between = F.split(text, recognizer.pattern)
@@ -116,23 +116,9 @@ def _masked(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
     # A substring of UTF-8 is found by scanning from the start, but one of UTF-32 by its offset.
-    farthest = _running(spans["end"], F.greatest)
+    farthest = running(spans["end"], F.greatest)
     return let(F.encode(text, "UTF-32"), lambda wide: let(farthest, lambda r: pieces(wide, r)))
 
 
-def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sum or maximum of non-negative numbers, by doubling the stride."""
-
-    def double(partial: Column, level: Column) -> Column:
-        stride = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(partial, lambda x, n: combine(x, F.zeroifnull(F.get(partial, n - stride))))
-
-    def scan(start: Column) -> Column:
-        levels = F.sequence(F.lit(0), F.length(F.bin(F.size(start))) - 1)
-        return F.aggregate(levels, start.cast("array<int>"), double)
-
-    return let(values, scan)
-
-
 def _only_if(condition: Column, spans: Column) -> Column:
     return F.when(condition, spans).otherwise(F.array().cast(_SPANS))
