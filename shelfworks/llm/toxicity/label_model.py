@@ -10,7 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ROUNDS = 50
+ROUNDS = 100
+
+# Until the classes have taken shape, all good voters seem to echo each other a little. So the first
+# half of the rounds admits only dependencies with this correlation.
+_PLAIN_ECHO = 0.8
 
 # Before any evidence, a voter fires on these shares of harmless and of toxic documents. The belief
 # has the weight of one document each, and settles which of the two hidden classes is the toxic one.
@@ -53,13 +57,12 @@ def fit_label_model(
     for step in range(ROUNDS):
         toxic = np.where(np.isnan(labels), toxic, labels)
         weights = documents[:, None] * np.column_stack([1 - toxic, toxic])
-        # Until the classes have taken shape, all good voters would seem to echo each other.
-        model = _maximised(fired, weights, with_dependencies=step >= ROUNDS // 5)
+        model = _maximised(fired, weights, _PLAIN_ECHO if step < ROUNDS // 2 else 0)
         toxic = model.posterior(votes)
     return model
 
 
-def _maximised(fired: np.ndarray, weights: np.ndarray, with_dependencies: bool) -> LabelModel:
+def _maximised(fired: np.ndarray, weights: np.ndarray, least_correlation: float) -> LabelModel:
     """The likeliest model, if each combination has these weights in the two classes."""
     voters = np.arange(fired.shape[1])
     sizes = weights.sum(axis=0)
@@ -68,18 +71,19 @@ def _maximised(fired: np.ndarray, weights: np.ndarray, with_dependencies: bool)
     sides = np.stack([1 - fired, fired], axis=2)
     joint = np.einsum("pia,pjb,pc->ijcab", sides, sides, weights, optimize=True)
 
-    parents = _forest(joint) if with_dependencies else np.full(len(voters), -1)
+    correlations = _correlations(joint)
+    parents = _forest(joint, allowed=np.abs(correlations) >= least_correlation)
     with_parent = joint[voters, parents]
     rates = (with_parent[:, :, 1] + plain_rates[:, :, None]) / (with_parent.sum(axis=2) + 1)
     rates[parents < 0] = plain_rates[parents < 0, :, None]
 
     shares = (sizes + 1) / (sizes.sum() + 2)
     accuracies = plain_rates[:, 1] * shares[1] / (plain_rates @ shares)
-    return LabelModel(shares, parents, rates, accuracies, _correlations(joint))
+    return LabelModel(shares, parents, rates, accuracies, correlations)
 
 
-def _forest(joint: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the best forest of those dependencies that beat chance."""
+def _forest(joint: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """Each voter's parent in the best forest of the allowed dependencies that beat chance."""
     counts = joint + 1e-9
     rows, columns = counts.sum(axis=4, keepdims=True), counts.sum(axis=3, keepdims=True)
     expected = rows * columns / rows.sum(axis=3, keepdims=True)
@@ -90,7 +94,7 @@ def _forest(joint: np.ndarray) -> np.ndarray:
     while not placed.all():
         voter = np.where(placed, -1, best_gain).argmax()
         placed[voter] = True
-        closer = ~placed & (gains[voter] > best_gain)
+        closer = ~placed & allowed[voter] & (gains[voter] > best_gain)
         parents[closer], best_gain[closer] = voter, gains[voter, closer]
     return parents
 

@@ -1,4 +1,7 @@
-"""The terms of a text: its words in lower case, and their beginnings, which end in ``*``."""
+"""The terms of a text: its words in lower case, and their stems.
+
+A stem, such as ``idiot*``, stands for all longer words that begin so.
+"""
 
 from collections.abc import Iterator, Sequence
 
@@ -13,7 +16,7 @@ from shelfworks.llm.ragged import bounds_of, expand, owners, to_lists
 from shelfworks.llm.words import encode_values, letters_only, split_words
 from shelfworks.operators.frames import summarise
 
-PREFIX_LETTERS = (4, 5, 7)
+STEM_LETTERS = (3, 4, 5, 6, 7)
 
 
 def term_counts(
@@ -22,9 +25,9 @@ def term_counts(
     """The ``wanted`` terms, or all, and sorted triples of a text, a term in it, and its count."""
     words = letters_only(split_words(texts))
     length = pc.utf8_length(words.distinct).to_numpy()
-    sources = [np.flatnonzero(length >= letters) for letters in (1, *PREFIX_LETTERS)]
+    sources = [np.flatnonzero(length > letters) for letters in (0, *STEM_LETTERS)]
     forms = [words.distinct.take(sources[0])]
-    for letters, source in zip(PREFIX_LETTERS, sources[1:]):
+    for letters, source in zip(STEM_LETTERS, sources[1:]):
         beginnings = pc.utf8_slice_codeunits(words.distinct.take(source), 0, letters)
         forms.append(pc.binary_join_element_wise(beginnings, "*", ""))
 

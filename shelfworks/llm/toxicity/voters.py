@@ -14,7 +14,7 @@ from shelfworks.llm.toxicity.terms import term_counts
 # Each combination of votes is counted, so this bounds what the label model gathers.
 MOST_VOTERS = 20
 
-# Everyday abusive words. A term that ends in * stands for all words that begin so.
+# Everyday abusive words. One that ends in * is also a stem.
 LEXICONS = {
     "name_calling": "idiot* moron* imbecil* cretin loser* jerk fool clown dumbass halfwit nitwit",
     "belittling": "stupid dumb pathetic worthless useless brainless ignorant incompetent ugly",
@@ -74,8 +74,12 @@ class Voters:
         return describe_texts(text, vote, "votes bigint")["votes"]
 
 
-BUILT_IN = Voters({name: terms.split() for name, terms in LEXICONS.items()}, PATTERNS)
+def _terms(lexicon: str) -> list[str]:
+    return sorted({*lexicon.split(), *lexicon.replace("*", "").split()})
 
 
 def _matching(texts: pa.Array, pattern: str) -> np.ndarray:
     return np.flatnonzero(pc.match_substring_regex(texts, pattern, ignore_case=True))
+
+
+BUILT_IN = Voters({name: _terms(lexicon) for name, lexicon in LEXICONS.items()}, PATTERNS)
