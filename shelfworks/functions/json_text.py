@@ -2,52 +2,80 @@
 
 ``from_json`` validates a text and decodes its strings, but it ignores whatever follows the object,
 and when asked for strings it rewrites other values (1.50 becomes 1.5) without saying so. The
-functions here supply what is lost.
+functions here supply what is lost, for values of any size and depth.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfworks.functions.arrays import running
 from shelfworks.functions.binding import let
 
-# Text that nests deeper has no written values. Document stores stop at 100 levels.
-MAX_DEPTH = 128
-
 STRING = r'(?>"[^"\\]*(?:\\.[^"\\]*)*+")'
 
-_FLAT = r'[^\[\]{}"]*'
-_NESTED = rf"[\[{{]{_FLAT}(?:(?:{STRING}|" * MAX_DEPTH + "(?!)" + rf"){_FLAT})*+[\]}}]" * MAX_DEPTH
-_NEXT_MEMBER = rf"[{{,]\s*{STRING}\s*:\s*(?:{STRING}|([-+.\w]+|{_NESTED}))"
+# A pattern can't count brackets. This one is a short cut for values of up to three levels; any
+# other text goes to ``_members_by_depth``, with the same result.
+_FLAT = r'(?>[^\[\]{}"]*)'
+_SHALLOW = rf"[\[{{]{_FLAT}(?:(?:{STRING}|" * 3 + "(?!)" + rf"){_FLAT})*+[\]}}]" * 3
+_UNQUOTED = rf"[-+.\w]++|{_SHALLOW}"
+_NEXT_MEMBER = rf"[{{,]\s*+{STRING}\s*+:\s*+(?:{STRING}|({_UNQUOTED}))"
 _END_OF_TEXT = r"\{?\s*+\}[ \t\r\n]*+\z"
 _MEMBERS_THEN_END = rf"\G\s*+(?:{_NEXT_MEMBER}|{_END_OF_TEXT})"
+_TOKEN = rf'{STRING}|[\[\]{{}},:]|[^"\[\]{{}},:]++'
+
+_NO_LIMIT = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": _NO_LIMIT,
+    "maxStringLen": _NO_LIMIT,
+}
+_END_MARK = "end of text"
+# Valid JSON has no unescaped control character.
+_SEPARATOR = "\x01"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_UNREADABLE = "unreadable text"
 
+def is_object(text: Column) -> Column:
+    """Whether the text is one JSON object and nothing else; never null."""
+    return let(_parsed(text, [], {"maxNestingDepth": _NO_LIMIT}), lambda it: _is_whole(it, text))
 
-def declared_members(text: Column, *names: str) -> Column:
-    """A struct with the named members of a JSON object, as variants; null for any other text."""
-    schema = ", ".join([*(f"`{name}` variant" for name in names), f"`{_UNREADABLE}` string"])
-    parsed = F.from_json(text, schema, {**_STRICT, "columnNameOfCorruptRecord": _UNREADABLE})
-    return F.when(_is_one_value(text), let(parsed, lambda it: F.when(it[_UNREADABLE].isNull(), it)))
 
+def declared_members(text: Column, *fields: str) -> Column:
+    """A struct with some members of a JSON object, from one pass; null for any other text.
+
+    ``fields`` are declared as in a schema, with variants as leaves. A member that doesn't have the
+    declared shape is null. So is the result for a text that nests beyond Spark's 1,000 levels.
+    """
+
+    def checked(parsed: Column) -> Column:
+        return F.when(_is_whole(parsed, text) | is_object(text), F.get(parsed["values"], 0))
 
-def string_at(variant: Column, path: str = "$") -> Column:
-    """The JSON string at a path; null if there is none or a value of another type."""
-    leaf = variant if path == "$" else F.variant_get(variant, path, "variant")
-    return F.when(F.schema_of_variant(leaf) == "STRING", leaf.cast("string"))
+    return let(_parsed(text, list(fields), {}), checked)
 
 
-def number_at(variant: Column, path: str) -> Column:
-    """The JSON number at a path; null if there is none or a value of another type."""
-    return F.to_json(F.variant_get(variant, path, "variant")).try_cast("double")
+def as_string(variant: Column) -> Column:
+    """The content of a JSON string; null for a value of another type."""
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
+
+
+def as_number(variant: Column) -> Column:
+    """A JSON number as a double; null for a value of another type."""
+    return F.to_json(variant).try_cast("double")
 
 
 def written_object(text: Column, name: str) -> Column:
     """The source of a valid JSON object's member, if that is an object too."""
-    place = F.array_position(F.json_object_keys(text), name)
-    written = F.get(_written_values(text), place.cast("int") - 1)
-    return let(written, lambda source: F.when(source.startswith("{"), source))
+    wanted = rf'\s*+"{re.escape(name)}"\s*+:\s*+'
+    other = rf'(?!{wanted})\s*+"[^"\\]*+"\s*+:\s*+(?:{STRING}|{_UNQUOTED})\s*+,'
+    quick = F.regexp_extract(text, rf"\A\s*+\{{(?:{other})*+{wanted}({_UNQUOTED})", 1)
+
+    def pick(members: Column) -> Column:
+        return member(members["names"], members["values"], F.lit(name))["written"]
+
+    found = let(quick, lambda it: F.when(it != "", it).otherwise(let(all_members(text), pick)))
+    return let(found, lambda source: F.when(source.startswith("{"), source))
 
 
 def all_members(text: Column) -> Column:
@@ -60,13 +88,14 @@ def all_members(text: Column) -> Column:
 
     def combine(readings: Column) -> Column:
         decoded, written = readings["decoded"], readings["written"]
-        names = F.map_keys(decoded)
-        values = F.arrays_zip(F.map_values(decoded).alias("text"), written.alias("written"))
+        names, texts = F.map_keys(decoded), F.map_values(decoded)
         reached_the_end = F.array_size(written) > F.array_size(names)
-        return F.when(reached_the_end, F.struct(names.alias("names"), values.alias("values")))
+        quick = F.when(reached_the_end, _members(names, texts, written))
+        return quick.when(is_object(text), _members_by_depth(text))
 
-    decoded = F.from_json(text, "map<string, string>", _STRICT)
-    return let(F.struct(decoded.alias("decoded"), _written_values(text).alias("written")), combine)
+    decoded = F.from_json(text, "map<string, string>", _STRICT).alias("decoded")
+    written = F.regexp_extract_all(text, F.lit(_MEMBERS_THEN_END)).alias("written")
+    return let(F.struct(decoded, written), combine)
 
 
 def member(names: Column, values: Column, name: Column) -> Column:
@@ -74,13 +103,51 @@ def member(names: Column, values: Column, name: Column) -> Column:
     return F.get(values, F.array_position(names, name).cast("int") - 1)
 
 
-def _written_values(text: Column) -> Column:
-    """Each member's source, empty for a string, and one more entry if the text ends after them."""
-    return F.regexp_extract_all(text, F.lit(_MEMBERS_THEN_END))
+def _parsed(text: Column, fields: list[str], options: dict[str, str]) -> Column:
+    """The text as the first of an array's ``values``, of which the next must hold its hash."""
+    marked = F.concat(
+        F.lit('{"values":['), text, F.lit(f',{{"{_END_MARK}":"'), _mark(text), F.lit('"}]}')
+    )
+    schema = f"values array<struct<{', '.join([*fields, f'`{_END_MARK}` string'])}>>, fault string"
+    return F.from_json(marked, schema, {**_STRICT, **options, "columnNameOfCorruptRecord": "fault"})
+
+
+def _is_whole(parsed: Column, text: Column) -> Column:
+    first, second = F.get(parsed["values"], 0), F.get(parsed["values"], 1)
+    return parsed["fault"].isNull() & first.isNotNull() & second[_END_MARK].eqNullSafe(_mark(text))
+
+
+def _mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _members_by_depth(text: Column) -> Column:
+    """``all_members`` of a valid object, cut apart where the running depth of brackets is 1."""
+
+    def step(token: Column) -> Column:
+        return F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+
+    def cut(token: Column, depth: Column) -> Column:
+        return F.when((depth == 1) & token.isin("{", ",", ":"), _SEPARATOR).when(depth > 0, token)
+
+    def sources(tokens: Column) -> Column:
+        marked = F.array_join(F.zip_with(tokens, running(F.transform(tokens, step)), cut), "")
+        parts = F.transform(F.split(marked, _SEPARATOR), lambda it: F.btrim(it, F.lit(" \t\r\n")))
+        return F.array_remove(parts, "")
+
+    def decode(source: Column) -> Column:
+        listed = F.from_json(F.concat(F.lit("["), source, F.lit("]")), "array<string>", _STRICT)
+        return F.when(source != "null", F.coalesce(F.get(listed, 0), source))
+
+    def pair_up(parts: Column) -> Column:
+        names = F.filter(parts, lambda _, place: place % 2 == 0)
+        values = F.filter(parts, lambda _, place: place % 2 == 1)
+        written = F.transform(values, lambda it: F.when(it.startswith('"'), "").otherwise(it))
+        return _members(F.transform(names, decode), F.transform(values, decode), written)
+
+    return let(let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), sources), pair_up)
 
 
-def _is_one_value(text: Column) -> Column:
-    """Whether nothing follows the first JSON value: in an array, the text's hash must come next."""
-    mark = F.xxhash64(text).cast("string")
-    marked = F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]"))
-    return F.get_json_object(marked, "$[1]") == mark
+def _members(names: Column, texts: Column, written: Column) -> Column:
+    values = F.arrays_zip(texts.alias("text"), written.alias("written"))
+    return F.struct(names.alias("names"), values.alias("values"))

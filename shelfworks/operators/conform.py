@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +35,20 @@ def conform(
     rules: CleaningRules = PLAIN_RULES,
 ) -> DataFrame:
     """Replace a JSON column by its typed fields. Whatever is missing or unreadable is null."""
-    fields = list(fields)
-    found = find_fields(F.col(document), [rules.members.get(name, name) for name in fields])
-    each = F.col("_fields")
-    values = {name: rules.read(each[index], FIELDS[name]) for index, name in enumerate(fields)}
+    fields = tuple(fields)
+    members = tuple(rules.members.get(name, name) for name in fields)
+    found, values = _readers(document, fields, members, rules.read)
     return evaluate_once(rows, "_fields", found).withColumns(values).drop(document, "_fields")
+
+
+@cache
+def _readers(
+    document: str,
+    fields: tuple[str, ...],
+    members: tuple[str, ...],
+    read: Callable[[Column, str], Column],
+) -> tuple[Column, dict[str, Column]]:
+    """The document's ``_fields``, and their typed values. Every micro-batch needs the same."""
+    each = F.col("_fields")
+    values = {name: read(each[index], FIELDS[name]) for index, name in enumerate(fields)}
+    return find_fields(F.col(document), members), values

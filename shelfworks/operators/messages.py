@@ -5,12 +5,19 @@ a string that holds the event.
 """
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfworks.functions.binding import let
-from shelfworks.functions.json_text import declared_members, number_at, string_at, written_object
+from shelfworks.functions.json_text import (
+    as_number,
+    as_string,
+    declared_members,
+    is_object,
+    written_object,
+)
 from shelfworks.functions.numbers import whole_or_null
 from shelfworks.model import BOOK_COLLECTION, FIELDS, TOPIC_PREFIX, Namespace
 from shelfworks.operators.conform import conform
@@ -22,6 +29,13 @@ LATER_CHANGES = ("update", "replace", "delete")
 # The epoch seconds of the years 1 to 9999.
 _TIMESTAMP_RANGE = (-62_135_596_800, 253_402_300_799)
 
+_EVENT_HEAD = (
+    "operationType variant",
+    "ns struct<db: variant, coll: variant>",
+    "documentKey struct<_id: struct<`$oid`: variant>>",
+    "clusterTime struct<`$timestamp`: struct<t: variant>>",
+)
+
 
 def in_namespace(namespace: Namespace = BOOK_COLLECTION) -> Column:
     """Whether an event belongs to exactly this collection."""
@@ -57,12 +71,14 @@ def copy_then_log() -> Column:
     return F.struct("event_seq")
 
 
-def decode(messages: DataFrame) -> DataFrame:
+def decode(messages: DataFrame, documents_of: Column | None = None) -> DataFrame:
     """Add each message's ``status`` and the event in its ``msg_value``.
 
     ``status`` is 'empty', 'bad_envelope', 'bad_event' or 'ok'. The event's ``operation_type``,
     ``ns``, ``doc_id``, ``event_second``, ``event_time`` and ``full_document`` are null unless the
     status is 'ok', and where the event lacks them or holds another JSON type.
+
+    ``documents_of`` is a condition on the other columns that limits which documents are extracted.
     """
     status = """CASE
         WHEN msg_value IS NULL THEN 'empty'
@@ -70,30 +86,37 @@ def decode(messages: DataFrame) -> DataFrame:
         WHEN _head IS NULL THEN 'bad_event'
         ELSE 'ok'
     END"""
-    head, second = F.col("_head"), F.col("event_second")
+    head, second = F.col("_head"), F.col("_head.event_second")
     columns = {
         "status": F.expr(status),
-        "operation_type": head["operationType"].cast("string"),
-        "ns": F.struct(*(string_at(head["ns"], f"$.{it}").alias(it) for it in ("db", "coll"))),
-        "doc_id": string_at(head["documentKey"], "$._id.$oid"),
-        "event_second": whole_or_null(number_at(head["clusterTime"], "$.$timestamp.t"), "bigint"),
+        "operation_type": head["operation_type"],
+        "ns": F.struct("_head.db", "_head.coll"),
+        "doc_id": head["doc_id"],
+        "event_second": second,
+        "event_time": F.timestamp_seconds(F.when(second.between(*_TIMESTAMP_RANGE), second)),
     }
-    event_time = F.timestamp_seconds(F.when(second.between(*_TIMESTAMP_RANGE), second))
-    decoded = _opened(messages).withColumns(columns).withColumn("event_time", event_time)
+    wanted = head.isNotNull() if documents_of is None else documents_of
+    payload, event_head, document = _layers()
+    opened = evaluate_once(evaluate_once(messages, "_payload", payload), "_head", event_head)
+    decoded = evaluate_once(opened.withColumns(columns), "full_document", F.when(wanted, document))
     return decoded.drop("_payload", "_head")
 
 
+def is_insert_into(namespace: Namespace) -> Column:
+    """Whether an event is an insert into this collection, with or without a document."""
+    return (F.col("operation_type") == "insert") & in_namespace(namespace)
+
+
 def is_book_insert(namespace: Namespace = BOOK_COLLECTION) -> Column:
     """Whether a decoded message inserts a document into the watched collection; never null."""
-    inserts_document = F.expr("operation_type = 'insert' AND full_document IS NOT NULL")
-    return (inserts_document & in_namespace(namespace)).eqNullSafe(True)
+    return (is_insert_into(namespace) & F.isnotnull("full_document")).eqNullSafe(True)
 
 
 def book_inserts(
     messages: DataFrame, fields: Iterable[str] = FIELDS, namespace: Namespace = BOOK_COLLECTION
 ) -> DataFrame:
     """The ``feed_offset``, ``msg_ts``, ``doc_id`` and typed fields of each inserted document."""
-    inserts = decode(messages).where(is_book_insert(namespace))
+    inserts = decode(messages, is_insert_into(namespace)).where("full_document IS NOT NULL")
     documents = inserts.select("feed_offset", "msg_ts", "doc_id", "full_document")
     return conform(documents, "full_document", fields)
 
@@ -121,7 +144,7 @@ def encode(events: DataFrame, token: Column, prefix: str = TOPIC_PREFIX) -> Data
         )
     )
     document = F.col("full_document")
-    embedded = F.when(declared_members(document).isNotNull(), document).otherwise("null")
+    embedded = F.when(is_object(document), document).otherwise("null")
     event = F.concat(F.regexp_replace(head, r"\}\z", ',"fullDocument":'), embedded, F.lit("}"))
     return events.withColumns(
         {
@@ -140,18 +163,29 @@ def encode_log(log: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
     return encode(log, token, prefix).withColumn("feed_offset", position)
 
 
-def _opened(messages: DataFrame) -> DataFrame:
-    """Add the ``_payload`` text and, if that is an event, its ``_head`` and ``full_document``."""
-    rows = evaluate_once(messages, "_envelope", declared_members(F.col("msg_value"), "payload"))
-    rows = rows.withColumn("_payload", string_at(F.col("_envelope.payload"))).drop("_envelope")
+@cache
+def _layers() -> tuple[Column, Column, Column]:
+    """A message's payload, and the head and the document of the event in ``_payload``.
+
+    These expressions take long to build, and every micro-batch needs the same.
+    """
+
+    def head(event: Column) -> Column:
+        second = as_number(event["clusterTime"]["$timestamp"]["t"])
+        parts = F.struct(
+            event["operationType"].cast("string").alias("operation_type"),
+            *(as_string(event["ns"][part]).alias(part) for part in ("db", "coll")),
+            as_string(event["documentKey"]["_id"]["$oid"]).alias("doc_id"),
+            whole_or_null(second, "bigint").alias("event_second"),
+        )
+        return F.when(as_string(event["operationType"]).isNotNull(), parts)
 
-    payload = F.col("_payload")
-    head = let(
-        declared_members(payload, "operationType", "ns", "documentKey", "clusterTime"),
-        lambda members: F.when(string_at(members["operationType"]).isNotNull(), members),
+    envelope, payload = declared_members(F.col("msg_value"), "payload variant"), F.col("_payload")
+    return (
+        let(envelope, lambda members: as_string(members["payload"])),
+        let(declared_members(payload, *_EVENT_HEAD), head),
+        written_object(payload, "fullDocument"),
     )
-    document = F.when(F.isnotnull("_head"), written_object(payload, "fullDocument"))
-    return evaluate_once(evaluate_once(rows, "_head", head), "full_document", document)
 
 
 def _nested(value: Column, *path: str) -> Column:

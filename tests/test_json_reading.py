@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfworks.functions.documents import field_text, shop_value
-from shelfworks.functions.json_text import MAX_DEPTH, all_members, declared_members
+from shelfworks.functions.json_text import all_members, declared_members
 from shelfworks.operators.conform import CleaningRules, conform
 from tests.support import evaluate, frame, rows_of
 
@@ -38,13 +38,14 @@ def test_members_are_those_that_were_written(spark, objects, ensure_ascii):
 
 
 @pytest.mark.parametrize(
-    "read", [all_members, declared_members, lambda text: declared_members(text, "a")]
+    "read", [all_members, declared_members, lambda text: declared_members(text, "a variant")]
 )
 def test_only_a_whole_strict_object_is_an_object(spark, read):
     others = [None, "", " ", "null", "5", '"{}"', "[]", "[{}]"]
     others += ["{", '{"a": 1', '{"a": 1,}', '{"a"}', '{"a": [1}}', '{"a": {"b" 1}}']
     others += ["{} x", "{}{}", "{},0]", '{"a": 1}}', '{"a": 1}, "b": 2}']
     others += ["{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}', '{"a": tru}']
+    others += ['{"a": [[[[[1]]]]}', '{"a": [[[[[1]]]]]} x', '{}]} {', '{}, {"end of text": "1"}']
     others += ['{"a": "\\q"}', '{"a": "\n"}']
     assert evaluate(spark, read, others) == [None] * len(others)
     assert None not in evaluate(spark, read, ["{}", " { \n} \r\n", '{"a": null, "b": 1, "b": 2}'])
@@ -52,7 +53,7 @@ def test_only_a_whole_strict_object_is_an_object(spark, read):
 
 def test_long_wide_and_deep_documents_are_read_whole(spark):
     description = 'một "dòng"\n' * 100_000
-    nested = "[" * MAX_DEPTH + "]" * MAX_DEPTH
+    nested = "[" * 5_000 + "]" * 5_000
     texts = [
         json.dumps({"mo_ta": description}),
         json.dumps({**{f"m{n}": [n] * 3 for n in range(20_000)}, "mo_ta": "last"}),
