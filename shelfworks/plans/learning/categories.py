@@ -1,53 +1,72 @@
-"""Suggesting a category from a book's title and description."""
+"""Suggesting a category from a book's title and description.
+
+The model is naive Bayes in its complement form, which copes with a few large and many small
+categories; see Rennie et al., "Tackling the Poor Assumptions of Naive Bayes Text Classifiers"
+(2003). It is a table with a row per word, so it holds any number of words and categories.
+"""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfworks.functions.text import words
+from shelfworks.operators.frames import summarise, use_all_cores
+from shelfworks.operators.joins import lookup, match
+from shelfworks.sources.scratch import materialize
 
-# The model, which every task gets, has one number per word and category: at most 256 MB.
-VOCABULARY_SIZE = 32_000
-MAX_CATEGORIES = 1_000
+# Weights are whole millionths, so that their sums don't depend on how the books are partitioned.
+_UNIT = 1_000_000
 
 
 def suggest_categories(known: DataFrame, new: DataFrame) -> DataFrame:
     """Add ``suggested_category`` and ``confidence`` to new books; null if nothing can be learned.
 
-    The model is naive Bayes over the words of ``ten_sach`` and ``mo_ta``, with the known books'
-    ``ten_the_loai`` as labels. Its complement form copes with a few large and many small
-    categories; see Rennie et al., "Tackling the Poor Assumptions of Naive Bayes Text Classifiers"
-    (2003). Training sums whole counts, so it doesn't depend on how the books are partitioned.
+    Books have a unique ``sku``. The words of ``ten_sach`` and ``mo_ta`` are the features, and the
+    known books' ``ten_the_loai`` the labels. A tie goes to the first label by code point.
     """
-    labelled = _with_words(known.where("ten_the_loai <> ''"))
-    categories = labelled.select("ten_the_loai").distinct().count()
-    if categories == 0:
-        unknown = ("string(NULL) AS suggested_category", "double(NULL) AS confidence")
-        return new.selectExpr("*", *unknown)
-    if categories > MAX_CATEGORIES:
-        raise ValueError(f"Found {categories} categories; the model holds {MAX_CATEGORIES}.")
-
-    counter = CountVectorizerModel.from_vocabulary(_vocabulary(labelled), "words", "features")
-    labels = StringIndexer(inputCol="ten_the_loai", outputCol="label").fit(labelled)
-    model = NaiveBayes(modelType="complement").fit(labels.transform(counter.transform(labelled)))
-
-    names = IndexToString(
-        inputCol="prediction", outputCol="suggested_category", labels=labels.labels
-    )
-    suggested = names.transform(model.transform(counter.transform(_with_words(new))))
-    confidence = F.round(F.array_max(vector_to_array("probability")), 6).alias("confidence")
-    return suggested.select(*new.columns, "suggested_category", confidence)
+    labelled = known.where("ten_the_loai <> ''").withColumnRenamed("ten_the_loai", "label")
+    uses = _word_uses(use_all_cores(labelled), "label")
+    counts = materialize(summarise(uses, ["word", "label"], n=F.count("*")))
+
+    new = materialize(new)
+    found = summarise(_word_uses(use_all_cores(new), "sku"), ["sku", "word"], uses=F.count("*"))
+    return match(new, _likeliest(lookup(found, _model(counts), spread_by="sku", how="inner")))
 
 
-def _with_words(books: DataFrame) -> DataFrame:
+def _word_uses(books: DataFrame, column: str) -> DataFrame:
     """Every book also has the empty word, so that there is a feature even if there is no text."""
-    text = F.concat_ws(" ", "ten_sach", "mo_ta")
-    return books.withColumn("words", F.array_append(words(text), ""))
+    listed = F.array_append(words(F.concat_ws(" ", "ten_sach", "mo_ta")), "")
+    return books.select(column, F.explode(listed).alias("word"))
+
+
+def _model(counts: DataFrame) -> DataFrame:
+    """For each ``word``, the ``weights`` of the labels that it occurs with.
+
+    A use of a word adds to a label's score how unlikely it is under all other labels. That is the
+    label's ``base``, plus the word's ``gain`` if the label has it, plus a part that all share.
+    """
+    vocabulary, everything = counts.agg(F.count_distinct("word"), F.zeroifnull(F.sum("n"))).first()
+    base = F.round(_UNIT * F.log(everything + vocabulary - F.sum("n"))).cast("long")
+    based = lookup(counts, summarise(counts, ["label"], base=base), spread_by="word")
+    by_word = summarise(
+        based, ["word"], total=F.sum("n"), labels=F.collect_list(F.struct("label", "base", "n"))
+    )
+    gain = f"bigint(round({_UNIT} * ln((total + 1) / (total - it.n + 1))))"
+    weights = f"transform(labels, it -> struct(it.label, it.base, {gain} AS gain)) AS weights"
+    return materialize(by_word.selectExpr("word", weights))
 
 
-def _vocabulary(books: DataFrame) -> list[str]:
-    """The most frequent words, with ties broken by spelling so that every run picks the same."""
-    counts = books.select(F.explode("words").alias("word")).groupBy("word").count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+def _likeliest(evidence: DataFrame) -> DataFrame:
+    """Each book's best label. Weights are unpacked only once a book's words are in one task."""
+    tasks = int(evidence.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    books = evidence.repartition(tasks, "sku")
+    sized = books.selectExpr("*", "sum(uses) OVER (PARTITION BY sku) AS length")
+    scores = summarise(
+        sized.selectExpr("sku", "uses", "length", "inline(weights)"),
+        ["sku", "label"],
+        loss=-F.expr("max(length * base) + sum(uses * gain)"),
+    )
+    ranked = summarise(scores, ["sku"], labels=F.expr("sort_array(collect_list(struct(loss, label)))"))
+    odds = f"aggregate(labels, 0D, (sum, it) -> sum + exp((labels[0].loss - it.loss) / {_UNIT}))"
+    return ranked.selectExpr(
+        "sku", "labels[0].label AS suggested_category", f"round(1 / {odds}, 6) AS confidence"
+    )

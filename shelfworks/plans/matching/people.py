@@ -30,8 +30,8 @@ from shelfworks.sources.store import Store
 EVIDENCE = ("shared_book", "dropped_accents", "typo")
 # A name with this many books is taken to be spelled as intended.
 ESTABLISHED_BOOKS = 2
-# In a shorter name, one slip changes too much of it.
-SHORTEST_NAME = 5
+# One slip changes so much of a shorter name that only a shared book can vouch for it.
+SHORTEST_LONE_TYPO = 5
 
 
 def resolve_authors(staged: DataFrame, warehouse: Store) -> DataFrame:
@@ -110,7 +110,7 @@ def _on_shared_books(mentions: DataFrame, names: DataFrame) -> DataFrame:
     disputed = credits.groupBy("sku").count().where("count > 1").select("sku")
     bare = names.select("name_id", "bare")
     rivals = lookup(credits, disputed, bare, spread_by=F.struct("sku", "name_id"), how="inner")
-    slips = rivals.withColumn("slip", _slips(F.col("bare")))
+    slips = rivals.withColumn("slip", _slips(F.col("bare"), shortest=1))
     blocks = materialize(slips.select(F.xxhash64("sku", "slip").alias("block"), "name_id"))
     leaders = summarise(blocks, ["block"], target=F.min("name_id"), names=F.count("*"))
     led = lookup(blocks, leaders.where("names > 1"), spread_by="name_id", how="inner")
@@ -131,7 +131,7 @@ def _typos(names: DataFrame) -> DataFrame:
     other_words = names.where(~is_established).select("name_id", "normal", word)
     suspects = lookup(other_words, known_words, spread_by="name_id", how="left_anti")
 
-    slip = _slips(F.col("normal")).alias("slip")
+    slip = _slips(F.col("normal"), SHORTEST_LONE_TYPO).alias("slip")
     established = names.where(is_established).select("name_id", slip)
     blocks = summarise(established, ["slip"], lowest=F.min("name_id"), highest=F.max("name_id"))
     suspect_slips = suspects.drop("word").distinct().select("name_id", slip)
@@ -144,12 +144,13 @@ def _typos(names: DataFrame) -> DataFrame:
     return near.where("target = highest AND target < name_id").select("name_id", "target")
 
 
-def _slips(name: Column) -> Column:
+def _slips(name: Column, shortest: int) -> Column:
     """A row with a hash of the name, and one for each way to leave a letter out of it.
 
-    Two names share such a hash if a letter was dropped, added, changed or moved.
+    Two names share such a hash if a letter was dropped, added, changed or moved. Names below the
+    ``shortest`` length get only their own hash.
     """
     length = F.length(name)
-    places = F.sequence(F.when(length >= SHORTEST_NAME, 1).otherwise(length + 1), length + 1)
+    places = F.sequence(F.when(length >= shortest, 1).otherwise(length + 1), length + 1)
     hashes = F.transform(places, lambda place: F.xxhash64(F.overlay(name, F.lit(""), place, 1)))
     return F.explode(F.array_distinct(hashes))

@@ -80,3 +80,8 @@ def test_precision_and_recall_on_people_whose_identity_is_known(resolve):
     merged = {(a, b) for a, b in combinations(truth, 2) if resolved[a] == resolved[b]}
     assert len(same & merged) >= 0.98 * len(merged)
     assert len(same & merged) >= 0.9 * len(same)
+
+
+def test_a_shared_book_vouches_for_a_slip_in_a_short_name(resolve):
+    found = resolve([("a", "Thu"), ("b", "Thu"), ("a", "Th"), ("c", "Tu")])
+    assert {row.name: row.person_name for row in found} == {"Thu": "Thu", "Th": "Thu", "Tu": "Tu"}

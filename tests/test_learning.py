@@ -7,11 +7,13 @@ import pytest
 
 from shelfworks.model import BOOKS, CATEGORIES, STAGING
 from shelfworks.plans.learning import queries
+from shelfworks.plans.learning.categories import suggest_categories
 from shelfworks.sources.parquet import read_table, read_tables
 from tests.awkward_tables import write_empty_tables
 from tests.support import (
     MANY_PARTITIONS,
     NO_BROADCAST,
+    frame,
     rows_of,
     sample_folder,
     settings,
@@ -70,3 +72,11 @@ def test_learning_from_next_to_nothing(spark, tmp_path, book, category, price):
     assert queries.category_suggestion(spark, folder).first().suggested_category == category
     estimate = queries.list_price_estimate(spark, folder).first().estimated_price
     assert estimate == pytest.approx(price)
+
+
+def test_the_rarest_of_many_words_decides_among_many_categories(spark):
+    schema = "sku string, ten_the_loai string, ten_sach string, mo_ta string"
+    frequent = " ".join(f"w{number} w{number}" for number in range(33_000))
+    known = [(f"s{n}", f"label {n}", f"rare{n}", None if n else frequent) for n in range(1_001)]
+    new = frame(spark, schema, [("new", None, "rare777", "unseen")])
+    assert suggest_categories(frame(spark, schema, known), new).first()[-2] == "label 777"
