@@ -5,7 +5,7 @@ a delete, and each field has the value of the last event that set it. Both are a
 document with millions of events is reduced by every task that reads some of them.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,53 +37,58 @@ class Replica:
         self, log: DataFrame, snapshot: DataFrame, namespace: Namespace = BOOK_COLLECTION
     ) -> None:
         """Merge the next part of the log. Only the first call reads the ``snapshot`` it follows."""
-        started = self._store.locations(self._table)
-        state = self._store.read(self._table) if started else self._initial_state(snapshot)
-        self._store.replace(self._table, self._merged(state, document_events(log, namespace)))
+        started = self._store.has(self._table)
+        state = self._store.read(self._table) if started else initial_state(snapshot, self._fields)
+        changes = field_changes(document_events(log, namespace), self._fields)
+        self._store.replace(self._table, merged_state(state, changes, self._fields))
 
     def documents(self) -> DataFrame:
         """The documents that exist now."""
         return self._store.read(self._table).where("NOT is_deleted").drop("is_deleted")
 
-    def _initial_state(self, snapshot: DataFrame) -> DataFrame:
-        typed = conform(use_all_cores(snapshot), "doc_json", self._fields)
-        return typed.selectExpr("*", "bigint(NULL) AS last_event_seq", "false AS is_deleted")
-
-    def _merged(self, state: DataFrame, events: DataFrame) -> DataFrame:
-        """A state row counts as one more change, which sets everything."""
-        earlier = state.withColumnRenamed("last_event_seq", "event_seq").withColumn(
-            "sets", F.array_repeat(F.lit(True), len(self._fields))
-        )
-        order = copy_then_log()
-        latest = {
-            name: F.max_by(name, F.when(F.col("sets")[index], order))
-            for index, name in enumerate(self._fields)
-        }
-        merged = summarise(
-            stack([earlier, self._changes(events)]),
-            ["doc_id"],
-            **latest,
-            last_event_seq=F.max("event_seq"),
-            is_deleted=F.max_by("is_deleted", F.when(F.isnotnull("is_deleted"), order)),
-        )
-        return merged.dropna(subset="is_deleted")
-
-    def _changes(self, events: DataFrame) -> DataFrame:
-        """Each event's field values, which of them it ``sets``, and what it says of existence."""
-        operation = F.col("operation_type")
-        is_update = operation == "update"
-        body = F.when(is_update, F.col("update_description.updated_fields"))
-        fields = find_fields(body.otherwise(F.col("full_document")), self._fields)
-        relevant = use_all_cores(events.where(operation.isin("insert", *LATER_CHANGES)))
-        removed = F.transform("update_description.removed_fields", ascii_lower)
-        parsed = evaluate_once(relevant, "fields", fields).withColumn("removed", removed)
-
-        values, sets = [], []
-        for index, (name, kind) in enumerate(self._fields.items()):
-            field = F.col("fields")[index]
-            cleared = F.array_contains("removed", name).eqNullSafe(True)
-            values.append(F.when(~(is_update & cleared), typed_value(field, kind)).alias(name))
-            sets.append(~is_update | cleared | field.isNotNull())
-        is_deleted = F.when(~is_update, operation == "delete").alias("is_deleted")
-        flags = F.array(*sets).alias("sets")
-        return parsed.select("doc_id", "event_seq", *values, flags, is_deleted)
+
+def initial_state(snapshot: DataFrame, fields: Collection[str]) -> DataFrame:
+    """The copied documents as rows of a replica."""
+    typed = conform(use_all_cores(snapshot), "doc_json", fields)
+    return typed.selectExpr("*", "bigint(NULL) AS last_event_seq", "false AS is_deleted")
+
+
+def field_changes(events: DataFrame, fields: Collection[str]) -> DataFrame:
+    """Each event's field values, which of them it ``sets``, and what it says of existence."""
+    operation = F.col("operation_type")
+    is_update = operation == "update"
+    body = F.when(is_update, F.col("update_description.updated_fields"))
+    found = find_fields(body.otherwise(F.col("full_document")), fields)
+    relevant = use_all_cores(events.where(operation.isin("insert", *LATER_CHANGES)))
+    removed = F.transform("update_description.removed_fields", ascii_lower)
+    parsed = evaluate_once(relevant, "fields", found).withColumn("removed", removed)
+
+    values, sets = [], []
+    for index, name in enumerate(fields):
+        field = F.col("fields")[index]
+        cleared = F.array_contains("removed", name).eqNullSafe(True)
+        values.append(F.when(~(is_update & cleared), typed_value(field, FIELDS[name])).alias(name))
+        sets.append(~is_update | cleared | field.isNotNull())
+    is_deleted = F.when(~is_update, operation == "delete").alias("is_deleted")
+    flags = F.array(*sets).alias("sets")
+    return parsed.select("doc_id", "event_seq", "cluster_time", *values, flags, is_deleted)
+
+
+def merged_state(state: DataFrame, changes: DataFrame, fields: Collection[str]) -> DataFrame:
+    """The state after the changes. A state row counts as one more change, which sets everything."""
+    earlier = state.withColumnRenamed("last_event_seq", "event_seq").withColumn(
+        "sets", F.array_repeat(F.lit(True), len(fields))
+    )
+    order = copy_then_log()
+    latest = {
+        name: F.max_by(name, F.when(F.col("sets")[index], order))
+        for index, name in enumerate(fields)
+    }
+    merged = summarise(
+        stack([earlier, changes]),
+        ["doc_id"],
+        **latest,
+        last_event_seq=F.max("event_seq"),
+        is_deleted=F.max_by("is_deleted", F.when(F.isnotnull("is_deleted"), order)),
+    )
+    return merged.dropna(subset="is_deleted")

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from shelfworks.operators.conform import conform
 from shelfworks.operators.frames import stack, summarise, use_all_cores
-from shelfworks.operators.joins import lookup
+from shelfworks.operators.joins import absent, lookup
 from shelfworks.operators.messages import (
     LATER_CHANGES,
     book_inserts,
     copy_then_log,
     deliveries,
     document_events,
+    each_event_once,
 )
+from shelfworks.operators.ordering import KeyOrder
+from shelfworks.plans.changes.replica import field_changes, initial_state, merged_state
 from shelfworks.sources.scratch import materialize
 
 
@@ -62,21 +65,28 @@ def missed_changes(log: DataFrame, documents: DataFrame, books: DataFrame) -> Da
 
 
 def withdrawn_books(log: DataFrame, documents: DataFrame, books: DataFrame) -> DataFrame:
-    """Each stored book all of whose captured ``documents`` have since been deleted, and when."""
-    events = document_events(log)
-    fates = summarise(
-        events.where("operation_type IN ('insert', 'replace', 'delete')"),
-        ["doc_id"],
-        deleted_at=F.expr("max_by(IF(operation_type = 'delete', cluster_time, NULL), event_seq)"),
+    """Each stored book whose SKU some ``documents`` once had and none has now.
+
+    ``withdrawn_at`` is when the last of them was deleted or given another SKU.
+    """
+    copied = materialize(initial_state(documents, ["sku"]))
+    changes = field_changes(document_events(log), ["sku"]).where("sets[0]")
+    changes = materialize(each_event_once(changes))
+    live = merged_state(copied, changes, ["sku"]).where("NOT is_deleted").select("sku").distinct()
+
+    history = KeyOrder(["doc_id"], "position")
+    held = F.expr("struct(IF(is_deleted, NULL, sku) AS sku) AS held")
+    steps = stack([copied, changes]).select(
+        "doc_id", copy_then_log().alias("position"), "cluster_time", held
     )
-    skus = summarise(
-        _captured_skus(events, documents).join(fates, "doc_id", "left"),
-        ["sku"],
-        documents=F.count("*"),
-        deleted=F.count("deleted_at"),
-        withdrawn_at=F.max("deleted_at"),
+    losses = history.previous(history.slice(steps), "held", "before").where("before <> held")
+    lost = summarise(
+        losses,
+        ["before.sku"],
+        documents=F.count_distinct("doc_id"),
+        withdrawn_at=F.max("cluster_time"),
     )
-    withdrawn = skus.where("deleted = documents").join(books, "sku")
+    withdrawn = absent(lost, live).join(books, "sku")
     return withdrawn.select("sku", "ten_sach", "documents", "withdrawn_at")
 
 

@@ -102,5 +102,5 @@ def missed_change_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def withdrawn_book_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The books that the warehouse still lists although all their documents have been deleted."""
+    """The books that the warehouse still lists although no document has their SKU any more."""
     return flow_audits.withdrawn_books(*read_tables(spark, folder, CHANGE_LOG, DOCUMENTS, BOOKS))

@@ -12,6 +12,7 @@ from shelfworks.operators.sql import (
     utf16_length,
     with_fields,
 )
+from shelfworks.plans.changes.sql import CHANGE_LOG_APPLY
 from shelfworks.plans.quality.warehouse_audits import COMPARED_FIELDS
 
 CHECK_PRIMARY_KEY = """
@@ -172,12 +173,25 @@ GROUP BY doc_id, captured.sku HAVING bool_or(missed)
 """
 
 WITHDRAWN_BOOK_AUDIT = f"""
-WITH {_CHANGES_AND_CAPTURED},
-deletions AS (
-    SELECT doc_id, timezone('UTC', cluster_time) AS deleted_at
-    FROM changes WHERE operation_type IN ('insert', 'replace', 'delete')
-    QUALIFY event_seq = max(event_seq) OVER (PARTITION BY doc_id) AND operation_type = 'delete')
-SELECT sku, ten_sach, count(*) AS documents, max(deleted_at) AS withdrawn_at
-FROM sach JOIN captured USING (sku) LEFT JOIN deletions USING (doc_id)
-GROUP BY sku, ten_sach HAVING bool_and(deleted_at IS NOT NULL)
+WITH versions AS (
+    SELECT doc_id, NULL AS event_seq, NULL AS cluster_time, doc_json AS body, true AS is_whole
+    FROM book_documents
+    UNION ALL
+    SELECT doc_id, event_seq, cluster_time, IF(operation_type = 'delete', NULL, full_document), true
+    FROM {DOCUMENT_EVENTS} WHERE operation_type IN ('insert', 'replace', 'delete')
+    UNION ALL
+    SELECT doc_id, event_seq, cluster_time, IF(cleared, NULL, updated_fields), cleared
+    FROM (SELECT *, list_contains(list_transform(removed_fields, lambda it: {ascii_lower("it")}),
+                                  'sku') AS cleared
+          FROM (SELECT *, update_description.* FROM {DOCUMENT_EVENTS}))
+    WHERE operation_type = 'update'),
+steps AS (
+    SELECT doc_id, cluster_time, sku AS held,
+           lag(sku) OVER (PARTITION BY doc_id ORDER BY event_seq NULLS FIRST) AS lost
+    FROM {with_fields("versions", "body", ["sku"])} WHERE is_whole OR sku_json IS NOT NULL)
+SELECT sku, ten_sach, count(DISTINCT doc_id) AS documents,
+       timezone('UTC', max(cluster_time)) AS withdrawn_at
+FROM sach ANTI JOIN ({CHANGE_LOG_APPLY}) USING (sku)
+JOIN steps ON sku = lost AND held IS DISTINCT FROM lost
+GROUP BY sku, ten_sach
 """
