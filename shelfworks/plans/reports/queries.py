@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfworks.model import BOOKS
-from shelfworks.plans.reports import authors, catalog, market
+from shelfworks.model import BOOKS, FEED
+from shelfworks.operators.frames import use_all_cores
+from shelfworks.operators.messages import book_inserts
+from shelfworks.plans.reports import authors, catalog, market, price_index
 from shelfworks.sources.parquet import ParquetStore, read_table
 
 
@@ -58,3 +60,9 @@ def coauthor_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def coauthor_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of authors that shared books connect, over any number of steps."""
     return authors.author_circles(ParquetStore(spark, folder))
+
+
+def category_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's selling prices day by day, with every book compared only with itself."""
+    messages = use_all_cores(read_table(spark, folder, FEED))
+    return price_index.category_price_index(book_inserts(messages, ["sku", "the_loai", "gia_moi"]))

@@ -1,7 +1,7 @@
 """The results of the reports in DuckDB's SQL."""
 
 from shelfworks.model import BOOK_FIELDS
-from shelfworks.operators.sql import ascii_lower, is_price
+from shelfworks.operators.sql import BOOK_INSERTS, ascii_lower, is_price, with_fields
 
 _YEAR = "TRY_CAST(regexp_extract(replace(nam_xb, ' ', ''), '^([0-9]{1,2}/)?([0-9]{4})$', 2) AS INT)"
 _NUMBER = r"([0-9]+(?:\.[0-9]+)?)"
@@ -130,3 +130,24 @@ sizes AS (
     FROM labels LEFT JOIN credits USING (author_id) GROUP BY group_id)
 SELECT author_id, group_id, group_size, group_books FROM labels JOIN sizes USING (group_id)
 """
+
+CATEGORY_PRICE_INDEX = f"""
+WITH crawls AS MATERIALIZED (
+    SELECT feed_offset, timezone('UTC', msg_ts)::DATE AS day, sku, the_loai, gia_moi
+    FROM {with_fields(BOOK_INSERTS, "full_document", ["sku", "the_loai", "gia_moi"])}
+    WHERE sku IS NOT NULL AND gia_moi > 0),
+categories AS (SELECT sku, first(the_loai ORDER BY feed_offset) AS the_loai FROM crawls GROUP BY sku),
+prices AS (
+    SELECT sku, crawl_day, last(gia_moi ORDER BY day, feed_offset) AS price,
+           bool_or(day = crawl_day) AS is_crawled
+    FROM crawls JOIN (SELECT DISTINCT day AS crawl_day FROM crawls) ON day <= crawl_day GROUP BY ALL),
+compared AS (SELECT *, lag(price) OVER (PARTITION BY sku ORDER BY crawl_day) AS before FROM prices),
+daily AS (
+    SELECT the_loai, crawl_day, count(*) AS books, count(*) FILTER (is_crawled) AS crawled,
+           count(*) FILTER (price <> before) AS repriced, geomean(price / before) AS factor
+    FROM compared JOIN categories USING (sku) GROUP BY the_loai, crawl_day)
+SELECT * EXCLUDE (factor),
+       100 * product(coalesce(factor, 1)) OVER (PARTITION BY the_loai ORDER BY crawl_day)
+           AS price_index
+FROM daily
+"""

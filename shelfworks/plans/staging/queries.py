@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfworks.model import STAGING
 from shelfworks.plans.staging import profile, sketches
 from shelfworks.plans.staging.compaction import COMPACTED_STAGING, compact_staging
+from shelfworks.plans.staging.golden_records import GOLDEN_RECORDS, write_golden_records
 from shelfworks.plans.staging.price_history import PRICE_HISTORY, write_price_history
 from shelfworks.sources.parquet import ParquetStore, read_table
 
@@ -46,3 +47,10 @@ def book_price_history(spark: SparkSession, folder: str) -> DataFrame:
     store = ParquetStore.scratch(spark)
     write_price_history(read_table(spark, folder, STAGING), store)
     return store.read(PRICE_HISTORY)
+
+
+def book_golden_record(spark: SparkSession, folder: str) -> DataFrame:
+    """One best record per book, put together field by field from all of its crawls."""
+    store = ParquetStore.scratch(spark)
+    write_golden_records(read_table(spark, folder, STAGING), store)
+    return store.read(GOLDEN_RECORDS)

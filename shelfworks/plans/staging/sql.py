@@ -48,3 +48,29 @@ SELECT sku, version, gia_moi, min(row_seq) AS from_seq,
        count(*) AS observations, to_seq IS NULL AS is_current
 FROM versioned GROUP BY sku, version, gia_moi
 """
+
+
+def _voted(name: str) -> str:
+    usable = f"{name} > 0" if name == "so_trang" else f"trim({name}, ' ') <> ''"
+    return f"""
+    LEFT JOIN (
+        SELECT sku, {name} FROM cleaned_data WHERE {usable} GROUP BY sku, {name}
+        QUALIFY row_number() OVER (PARTITION BY sku ORDER BY count(*) DESC, max(row_seq) DESC) = 1
+    ) USING (sku)"""
+
+
+_VOTED = [name for name, kind in list(FIELDS.items())[1:] if kind == "string" or name == "so_trang"]
+
+BOOK_GOLDEN_RECORD = f"""
+SELECT {", ".join(FIELDS)}, crawls, price_row_seq, rating_row_seq
+FROM (SELECT sku, count(*) AS crawls FROM cleaned_data WHERE sku IS NOT NULL GROUP BY sku)
+LEFT JOIN (
+    SELECT sku, gia_moi, gia_cu, giam_gia, row_seq AS price_row_seq
+    FROM {nan_as_null("cleaned_data")} WHERE isfinite(gia_cu) AND 0 < gia_moi AND gia_moi <= gia_cu
+    QUALIFY row_seq = max(row_seq) OVER (PARTITION BY sku)) USING (sku)
+LEFT JOIN (
+    SELECT sku, rating, review_count, row_seq AS rating_row_seq
+    FROM {nan_as_null("cleaned_data")} WHERE rating BETWEEN 0 AND 5 AND review_count >= 0
+    QUALIFY row_seq = max(row_seq) OVER (PARTITION BY sku)) USING (sku)
+{"".join(map(_voted, _VOTED))}
+"""
