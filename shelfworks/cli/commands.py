@@ -7,21 +7,46 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfworks.cli.options import DATABASE, Invocation, Options
-from shelfworks.model import CHANGE_LOG, DOCUMENTS, INCOMING_BOOKS, INCOMING_PAIRS, STAGING
+from shelfworks.cli.options import Invocation, Options
+from shelfworks.functions.text import collated_key, unicode_key
+from shelfworks.model import (
+    CHANGE_LOG,
+    DOCUMENTS,
+    FIXES,
+    INCOMING_BOOKS,
+    INCOMING_PAIRS,
+    QUARANTINED,
+    STAGING,
+)
 from shelfworks.plans.changes.replica import Replica
 from shelfworks.plans.documents.backfill import backfill_staging
 from shelfworks.plans.reports.catalog import export_catalog
 from shelfworks.plans.staging.compaction import compact_staging
-from shelfworks.plans.warehouse import handed_in, maintenance
-from shelfworks.plans.warehouse.databases import load_between_databases
+from shelfworks.plans.staging.golden_records import write_golden_records
+from shelfworks.plans.warehouse import databases, handed_in, maintenance
 from shelfworks.plans.warehouse.load import load_warehouse
+from shelfworks.plans.warehouse.replay import replay_quarantine
 from shelfworks.queries import QUERIES
 from shelfworks.session import build_session
 from shelfworks.sources import kafka
+from shelfworks.sources.jdbc import JdbcStore
 from shelfworks.streaming import archive, crawl_runs, first_seen, followups, health, loads, prices
-from shelfworks.streaming.capture import capture_changes, enrich_updates
+from shelfworks.streaming.capture import ENRICHED_EVENTS, capture_changes, enrich_updates
 from shelfworks.streaming.flow import refresh_catalog
+from shelfworks.streaming.sync import sync_warehouse
+
+_MONITOR_TABLES = (
+    archive.ARCHIVE,
+    health.HOURLY_READINGS,
+    first_seen.UNIQUE_INSERTS,
+    first_seen.NEW_BOOKS,
+    prices.PRICE_POINTS,
+    crawl_runs.CRAWL_INSERTS,
+    crawl_runs.RUN_REVISIONS,
+    followups.DOCUMENT_EVENTS,
+    followups.FOLLOWUPS,
+    ENRICHED_EVENTS,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -44,8 +69,8 @@ def capture(job: Invocation) -> StreamingQuery:
 
 def relay(job: Invocation) -> StreamingQuery:
     """Send published messages on to Kafka."""
-    messages = job.topics().stream()
-    return job.run().start(messages, lambda rows, _: kafka.write_messages(rows, job.given.kafka))
+    messages, servers = job.topics().stream(), job.given.kafka
+    return job.run().start_by_ranges(messages, lambda rows, _: kafka.write_messages(rows, servers))
 
 
 def stage(job: Invocation) -> StreamingQuery:
@@ -62,14 +87,19 @@ def backfill(job: Invocation) -> int:
 
 def load(job: Invocation) -> dict[str, int]:
     """Add to the warehouse whatever it lacks of staging."""
-    enforces_own_keys = job.given.warehouse == DATABASE
-    return load_warehouse(job.store("staging"), job.loader(), validate=not enforces_own_keys)
+    return load_warehouse(job.store("staging"), job.loader())
 
 
 def load_databases(job: Invocation) -> dict[str, int]:
     """Load the database at STAGING_JDBC_URL into the one at WAREHOUSE_JDBC_URL."""
-    quarantine = job.folder("quarantine")
-    return load_between_databases(job.spark, quarantine, staging_query=job.given.staging_query)
+    fold_sku = unicode_key if job.given.unicode_skus else collated_key
+    return databases.load_between_databases(job.spark, job.folder("quarantine"), fold_sku=fold_sku)
+
+
+def load_keyless(job: Invocation) -> dict[str, int]:
+    """Load a table without key or order from the database at STAGING_JDBC_URL."""
+    staging = JdbcStore.from_environment(job.spark, "staging")
+    return databases.load_keyless(staging, job.loader(), job.given.table, job.given.split)
 
 
 def load_new(job: Invocation) -> StreamingQuery:
@@ -82,6 +112,18 @@ def load_feed(job: Invocation) -> StreamingQuery:
     return loads.load_feed(job.feed(), job.loader(), job.run(), job.namespace(), job.rules())
 
 
+def sync(job: Invocation) -> StreamingQuery:
+    """Carry the feed's inserts, updates and deletes through to books and their authors."""
+    stores = job.folder("warehouse"), job.folder("quarantine")
+    return sync_warehouse(job.feed(), *stores, job.run(), job.namespace(), job.rules())
+
+
+def replay(job: Invocation) -> int:
+    """Load the quarantined rows that editors' corrections have mended."""
+    rows, fixes = map(job.folder("source").read, (QUARANTINED, FIXES))
+    return replay_quarantine(rows, fixes, job.loader(), job.folder("quarantine"))
+
+
 def hand_in(job: Invocation) -> dict[str, dict[str, int]]:
     """Check and load another loader's books, and then its book-author pairs."""
     source, stores = job.folder("source"), (job.store("warehouse"), job.folder("quarantine"))
@@ -96,7 +138,7 @@ def hand_in(job: Invocation) -> dict[str, dict[str, int]]:
 def refresh(job: Invocation) -> dict[str, int]:
     """Capture, stage and load in one go."""
     stages = job.folder("source"), job.topics(), job.store("staging"), job.loader()
-    settings = job.namespace(), job.given.prefix, job.rules()
+    settings = job.namespace(), job.given.prefix, job.rules(), job.given.batch_size
     return refresh_catalog(*stages, job.given.checkpoint, *settings)
 
 
@@ -158,6 +200,16 @@ def consolidate(job: Invocation) -> dict[str, int]:
     return maintenance.consolidate_tables(job.folder("warehouse"))
 
 
+def consolidate_monitors(job: Invocation) -> dict[str, int]:
+    """Rewrite the many small files that the watch commands leave as few."""
+    return maintenance.consolidate_tables(job.folder("target"), _MONITOR_TABLES)
+
+
+def golden_records(job: Invocation) -> int:
+    """Replace the table with one best record per book."""
+    return write_golden_records(job.store("staging").read(STAGING), job.folder("target"))
+
+
 def export(job: Invocation) -> int:
     """Replace the wide catalogue for analysts."""
     return export_catalog(job.store("warehouse"), job.folder("target"))
@@ -185,20 +237,25 @@ def _parser() -> argparse.ArgumentParser:
         return Options(command)
 
     add(capture).locations("source", "topics").collection().stream()
-    add(relay).locations("topics").stream().parser.add_argument("--kafka", required=True)
+    add(relay).locations("topics").stream().batches().parser.add_argument("--kafka", required=True)
     add(stage).feed().locations("staging", "quarantine").cleaning()
     add(backfill).locations("source", "staging", "quarantine").cleaning()
-    add(load).locations("staging", "warehouse", "quarantine")
-    add(load_databases).locations("quarantine").parser.add_argument(
-        "--staging-query", metavar="SQL", help="read staging by this query, in the order it gives"
+    add(load).locations("staging", "warehouse", "quarantine").loading()
+    add(load_databases).locations("quarantine").loading()
+    keyless = add(load_keyless).locations("warehouse", "quarantine").loading().parser
+    keyless.add_argument("--table", default=databases.KEYLESS_STAGING.name)
+    keyless.add_argument(
+        "--split", action="append", metavar="SQL", help="condition for one connection's rows"
     )
-    add(load_new).locations("staging", "warehouse", "quarantine").stream()
-    add(load_feed).feed().locations("warehouse", "quarantine").cleaning()
+    add(load_new).locations("staging", "warehouse", "quarantine").loading().stream().batches()
+    add(load_feed).feed().locations("warehouse", "quarantine").loading().cleaning()
+    add(sync).feed().locations("warehouse", "quarantine").cleaning()
+    add(replay).locations("source", "warehouse", "quarantine").loading()
     add(hand_in).locations("source", "warehouse", "quarantine").parser.add_argument(
         "--batch", help="a name for this delivery, so that a rerun quarantines nothing twice"
     )
     flow = ("source", "topics", "staging", "warehouse", "quarantine", "checkpoint")
-    add(refresh).locations(*flow).collection().cleaning()
+    add(refresh).locations(*flow).collection().cleaning().loading().batches()
     add(watch_feed, "archive", "health", "inserts").feed().locations("target")
     add(watch_books, "new", "prices").feed().locations("warehouse", "target")
     log_watchers = add(watch_log, "runs", "followups", "documents")
@@ -209,6 +266,8 @@ def _parser() -> argparse.ArgumentParser:
     add(repair_links).locations("staging", "warehouse")
     add(merge_authors).locations("warehouse")
     add(consolidate).locations("warehouse")
+    add(consolidate_monitors).locations("target")
+    add(golden_records).locations("staging", "target")
     add(export).locations("warehouse", "target")
     _describe_queries(add(query).locations("source").parser)
     return parser

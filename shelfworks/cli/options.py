@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfworks.functions.documents import shop_value, typed_value
+from shelfworks.functions.text import collated_key, unicode_key
 from shelfworks.model import BOOK_COLLECTION, FEED, FIELDS, TOPIC_PREFIX, Namespace
 from shelfworks.operators.conform import CleaningRules
 from shelfworks.operators.messages import topic_name
@@ -19,6 +20,7 @@ from shelfworks.sources.topics import TopicFolder
 from shelfworks.streaming.runner import Run
 
 DATABASE = "jdbc"
+BATCH_SIZE = 1_000_000
 
 _LOCATIONS = {
     "source": "folder with the input tables",
@@ -57,10 +59,19 @@ class Options:
         origin.add_argument("--topics", help=_LOCATIONS["topics"])
         origin.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
         origin.add_argument("--source", help=f"folder with the table {FEED.name}")
+        return self.collection().stream().batches()
+
+    def batches(self) -> Self:
+        self.parser.add_argument(
+            "--batch-size", type=int, default=BATCH_SIZE, help="most rows to commit at a time"
+        )
+        return self
+
+    def loading(self) -> Self:
         self.parser.add_argument(
-            "--batch-bytes", type=int, help="with --source, read at most this much at a time"
+            "--unicode-skus", action="store_true", help="take SKUs like 'Đ1' and 'đ1' for one book"
         )
-        return self.collection().stream()
+        return self
 
     def cleaning(self) -> Self:
         self.parser.add_argument(
@@ -101,17 +112,18 @@ class Invocation:
     def feed(self) -> DataFrame:
         topic = topic_name(self.namespace(), self.given.prefix)
         if self.given.kafka:
-            return kafka.read_feed(self.spark, self.given.kafka, topic)
+            return kafka.read_feed(self.spark, self.given.kafka, topic, self.given.batch_size)
         if self.given.topics:
             return self.topics().stream(topic)
-        return self.folder("source").stream(FEED, self.given.batch_bytes)
+        return self.folder("source").stream(FEED)
 
     def loader(self) -> WarehouseLoader:
-        collated = self.given.warehouse == DATABASE
-        return WarehouseLoader(self.store("warehouse"), self.folder("quarantine"), collated)
+        usual = collated_key if self.given.warehouse == DATABASE else None
+        fold_sku = unicode_key if self.given.unicode_skus else usual
+        return WarehouseLoader(self.store("warehouse"), self.folder("quarantine"), fold_sku)
 
     def run(self) -> Run:
-        return Run(self.given.checkpoint, self.given.follow)
+        return Run(self.given.checkpoint, self.given.follow, vars(self.given).get("batch_size"))
 
     def namespace(self) -> Namespace:
         return Namespace(self.given.database, self.given.collection)

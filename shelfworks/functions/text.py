@@ -33,6 +33,11 @@ def collated_key(text: Column) -> Column:
     return ascii_lower(F.rtrim(text))
 
 
+def unicode_key(text: Column) -> Column:
+    """A key as a database compares it that ignores all case and trailing spaces, but no accents."""
+    return F.lower(F.rtrim(text))
+
+
 def short_form(text: Column) -> Column:
     """A stand-in for comparing texts that is cheap to shuffle: a long text gives its SHA-256."""
     return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))

@@ -162,6 +162,25 @@ WAREHOUSE = (AUTHORS, SUPPLIERS, PUBLISHERS, CATEGORIES, BOOKS, BRIDGE)
 INCOMING_BOOKS = Table("sach_incoming", {"row_no": "bigint", **BOOKS.columns}, ("row_no",))
 INCOMING_PAIRS = Table("sach_tac_gia_incoming", BRIDGE.columns)
 
+# Each author that has been merged into another, with the spelling that it had.
+AUTHOR_MAP = Table(
+    "author_id_map",
+    {"author_id": "bigint", "kept_id": "bigint", "author_name": "string"},
+    ("author_id",),
+)
+
+# Rows that loads have refused, and the corrections that editors have entered for them.
+QUARANTINED = Table("quarantined_rows", {"quarantine_id": "bigint", "reason": "string", **FIELDS})
+FIXES = Table(
+    "quarantine_fixes",
+    {
+        "fix_seq": "bigint",
+        "quarantine_id": "bigint",
+        "column_name": "string",
+        "new_value": "string",
+    },
+)
+
 
 @dataclass(frozen=True)
 class Dimension:

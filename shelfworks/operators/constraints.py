@@ -5,7 +5,7 @@ these checks let a job write the good rows and quarantine the others.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from shelfworks.sources.store import Store
 Length = Callable[[str], Column]
 
 
+@lru_cache
 def too_long(table: Table, length: Length = utf16_length) -> Column:
     """Whether any bounded text of a row is over the limit; never null.
 

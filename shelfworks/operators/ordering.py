@@ -22,7 +22,7 @@ SLICE = "_slice"
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, within: str | None = None
+    rows: DataFrame, order: Sequence[Column | str], name: str, within: str | None = None
 ) -> DataFrame:
     """Number the rows 1..n, without gaps, by columns that together are unique.
 

@@ -1,11 +1,11 @@
 """Moving between the change log, the published messages and tables of events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfworks.model import BOOK_COLLECTION, FEED, TOPIC_PREFIX, Namespace, Table
+from shelfworks.model import BOOK_COLLECTION, FEED, SNAPSHOT_ORIGIN, TOPIC_PREFIX, Namespace, Table
 from shelfworks.operators.frames import cached, stack, summarise, use_all_cores
-from shelfworks.operators.joins import lookup
+from shelfworks.operators.joins import lookup, match
 from shelfworks.operators.messages import (
     copy_then_log,
     decode,
@@ -14,6 +14,7 @@ from shelfworks.operators.messages import (
     encode_log,
     keep_inserts,
 )
+from shelfworks.operators.ordering import number_rows
 from shelfworks.sources.store import Store
 from shelfworks.sources.topics import TopicFolder
 
@@ -47,10 +48,10 @@ def store_events(messages: DataFrame, target: Store, quarantine: Store, batch: s
         quarantine_malformed(decoded, quarantine, batch)
 
 
-def decode_for_routing(messages: DataFrame) -> DataFrame:
+def decode_for_routing(messages: DataFrame, documents_of: Column | None = None) -> DataFrame:
     """Decode messages, keeping the raw key and value only where the quarantine will want them."""
     raw = {name: F.expr(f"IF(status = 'ok', NULL, {name})") for name in ("msg_key", "msg_value")}
-    return decode(use_all_cores(messages)).withColumns(raw)
+    return decode(use_all_cores(messages), documents_of).withColumns(raw)
 
 
 def quarantine_malformed(decoded: DataFrame, quarantine: Store, batch: str) -> None:
@@ -67,6 +68,16 @@ def publish_log(
     topics.publish(encode_log(events, prefix), batch)
 
 
+def snapshot_positions(documents: DataFrame, name: str) -> DataFrame:
+    """Give the copied documents positions in the order of their ids, before all logged events.
+
+    Only the ids are sorted and numbered.
+    """
+    ranks = number_rows(documents.select("doc_id"), ["doc_id"], name)
+    positions = ranks.withColumn(name, F.col(name) + SNAPSHOT_ORIGIN)
+    return match(use_all_cores(documents), positions, "inner")
+
+
 def unite_snapshot_and_tail(
     documents: DataFrame, log: DataFrame, namespace: Namespace = BOOK_COLLECTION
 ) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfworks.model import SNAPSHOT_ORIGIN, STAGING
+from shelfworks.model import STAGING
 from shelfworks.operators.conform import PLAIN_RULES, CleaningRules, conform
 from shelfworks.operators.constraints import check_lengths, write_checked
-from shelfworks.operators.frames import cached, use_all_cores
+from shelfworks.operators.frames import cached
+from shelfworks.plans.changes.events import snapshot_positions
 from shelfworks.sources.parquet import ParquetStore
 from shelfworks.sources.store import Store
 
@@ -21,10 +22,9 @@ def backfill_staging(
 ) -> int:
     """Append the documents' typed fields to staging, once, and count the rows.
 
-    This takes the place of staging a published initial copy. The rows come before all logged
-    inserts, in the order in which they are read. Over-long ones are quarantined.
+    This takes the place of staging a published initial copy, and gives the rows the positions that
+    they would have there. Over-long ones are quarantined.
     """
-    positioned = documents.withColumn("row_seq", F.monotonically_increasing_id() + SNAPSHOT_ORIGIN)
-    typed = conform(use_all_cores(positioned), "doc_json", rules=rules)
+    typed = conform(snapshot_positions(documents, "row_seq"), "doc_json", rules=rules)
     with cached(check_lengths(typed, STAGING, F.length)) as checked:
         return write_checked(checked, STAGED_DOCUMENTS, staging, quarantine, batch="backfill")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfworks.functions.text import listed_names
-from shelfworks.model import AUTHOR, BOOK_DIMENSIONS, BOOKS, DIMENSIONS, Dimension
+from shelfworks.model import AUTHOR, AUTHOR_MAP, BOOK_DIMENSIONS, BOOKS, DIMENSIONS, Dimension
 from shelfworks.operators.frames import nan_as_null, stack, summarise
 from shelfworks.operators.joins import absent, lookup
 from shelfworks.operators.ordering import number_rows
@@ -46,11 +46,23 @@ def stored_members(warehouse: Store, dimensions: Sequence[Dimension] = DIMENSION
     )
 
 
+def known_members(warehouse: Store, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """The stored members, and each merged spelling with the ``member_id`` that it went into.
+
+    ``issued_id`` is the id that a name was given, and that no other may ever get.
+    """
+    stored = stored_members(warehouse, dimensions).selectExpr("*", "member_id AS issued_id")
+    if AUTHOR not in dimensions or not warehouse.has(AUTHOR_MAP):
+        return stored
+    merged = warehouse.read(AUTHOR_MAP)
+    return stored.union(merged.select(F.lit(AUTHOR.name), "kept_id", "author_name", "author_id"))
+
+
 def missing_members(
     staged: DataFrame, stored: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:
     """The distinct members whose name their stored dimension lacks."""
-    return absent(distinct_members(staged, dimensions), stored.drop("member_id"))
+    return absent(distinct_members(staged, dimensions), stored.select("dimension", "member_name"))
 
 
 def new_members(
@@ -60,9 +72,9 @@ def new_members(
 
     So stored ids stay valid, whatever has been removed from staging since they were given.
     """
-    stored = stored_members(warehouse, dimensions)
+    stored = known_members(warehouse, dimensions)
     last_id = F.lit(0)
-    for name, highest in stored.groupBy("dimension").max("member_id").collect():
+    for name, highest in stored.groupBy("dimension").max("issued_id").collect():
         last_id = F.when(F.col("dimension") == name, highest).otherwise(last_id)
     ranked = _numbered(missing_members(staged, stored, dimensions))
     return ranked.withColumn("member_id", F.col("member_id") + last_id)
@@ -99,7 +111,7 @@ def ids_by_name(members: DataFrame, dimension: Dimension) -> DataFrame:
 
 def stored_ids(warehouse: Store, dimension: Dimension) -> DataFrame:
     """``ids_by_name`` for a stored dimension."""
-    return ids_by_name(stored_members(warehouse, [dimension]), dimension)
+    return ids_by_name(known_members(warehouse, [dimension]), dimension)
 
 
 def with_names(

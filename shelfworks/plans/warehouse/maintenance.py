@@ -3,11 +3,13 @@
 Each writes a new version of a table, so a failure leaves the old one in force.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfworks.functions.text import normal_name
-from shelfworks.model import AUTHORS, BOOK_DIMENSIONS, BOOKS, BRIDGE, WAREHOUSE, Table
+from shelfworks.model import AUTHOR_MAP, AUTHORS, BOOK_DIMENSIONS, BOOKS, BRIDGE, WAREHOUSE, Table
 from shelfworks.operators.frames import last_per_key, nan_as_null, stack, summarise
 from shelfworks.operators.joins import absent, lookup, match
 from shelfworks.plans.warehouse.dimensions import add_members, book_rows, stored_ids, stored_members
@@ -21,7 +23,6 @@ CHANGING_FIELDS = ("gia_moi", "gia_cu", "giam_gia", "rating", "review_count")
 MERGED_BOOKS = BOOKS.plus(action="string")
 REPAIRED_BOOKS = BOOKS.plus(repaired_links="int")
 MERGED_BRIDGE = BRIDGE.plus(merged_rows="bigint")
-AUTHOR_MAP = Table("author_id_map", {"author_id": "bigint", "kept_id": "bigint"}, ("author_id",))
 
 
 def upsert_books(staged: DataFrame, warehouse: ParquetStore) -> None:
@@ -45,19 +46,21 @@ def upsert_books(staged: DataFrame, warehouse: ParquetStore) -> None:
 def merge_author_variants(warehouse: ParquetStore) -> None:
     """Merge authors whose names differ only in case, spacing or Unicode form into the lowest id.
 
-    ``AUTHOR_MAP`` records each id that goes, and the bridge's ``merged_rows`` how many of its
-    original rows a pair stands for. The authors are rewritten last, so no pair ever dangles.
+    ``AUTHOR_MAP`` records each id and spelling that goes, so that later loads neither reuse the one
+    nor bring back the other. The bridge's ``merged_rows`` tells how many of its original rows a
+    pair stands for. The authors are rewritten last, so no pair ever dangles.
     """
     with scratch_scope(warehouse.spark):
         authors = warehouse.read(AUTHORS)
         name = normal_name(F.col("author_name")).alias("name")
-        folded = materialize(authors.select("author_id", name))
+        folded = materialize(authors.select("*", name))
         lowest = summarise(folded, ["name"], kept_id=F.min("author_id"))
         merged = lookup(folded, lowest, spread_by="author_id").where("author_id <> kept_id")
 
         warehouse.create(AUTHOR_MAP)
-        id_map = materialize(merged.drop("name"))
-        warehouse.append(AUTHOR_MAP, absent(id_map, warehouse.read(AUTHOR_MAP)))
+        going = materialize(merged.drop("name"))
+        warehouse.append(AUTHOR_MAP, absent(going, warehouse.read(AUTHOR_MAP, "author_id")))
+        id_map = going.drop("author_name")
         warehouse.replace(MERGED_BRIDGE, _repointed(warehouse.read(MERGED_BRIDGE), id_map))
         warehouse.replace(AUTHORS, absent(authors, id_map.select("author_id")))
 
@@ -83,11 +86,12 @@ def repair_book_links(staged: DataFrame, warehouse: ParquetStore) -> None:
         warehouse.replace(REPAIRED_BOOKS, repaired)
 
 
-def consolidate_tables(warehouse: ParquetStore) -> dict[str, int]:
+def consolidate_tables(store: ParquetStore, tables: Iterable[Table] = WAREHOUSE) -> dict[str, int]:
     """Rewrite the many small files of continuous loads as few, sorted by key; count the rows."""
     return {
-        table.name: warehouse.replace(table, warehouse.read(table).orderBy(*table.key))
-        for table in WAREHOUSE
+        table.name: store.replace(table, store.read(table).orderBy(*table.key))
+        for table in tables
+        if store.has(table)
     }
 
 

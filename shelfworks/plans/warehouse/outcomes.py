@@ -1,6 +1,8 @@
 """Deciding what a load does with each staging row. Nothing here writes to the warehouse."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfworks.functions.text import collated_key
@@ -8,7 +10,7 @@ from shelfworks.model import AUTHOR, BOOKS, BRIDGE, DIMENSIONS, STAGING
 from shelfworks.operators.constraints import too_long
 from shelfworks.operators.frames import stack, summarise
 from shelfworks.operators.joins import absent, lookup
-from shelfworks.plans.warehouse.dimensions import missing_members, stored_ids, stored_members
+from shelfworks.plans.warehouse.dimensions import known_members, missing_members, stored_ids
 from shelfworks.sources.store import Store
 
 
@@ -32,8 +34,10 @@ def exact_owners(staged: DataFrame, stored: DataFrame) -> DataFrame:
     return absent(firsts, stored.select("sku"))
 
 
-def collated_owners(staged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Like ``exact_owners``, for a target whose key ignores ASCII case and trailing spaces.
+def collated_owners(
+    staged: DataFrame, stored: DataFrame, fold: Callable[[Column], Column] = collated_key
+) -> DataFrame:
+    """Like ``exact_owners``, for a target that compares SKUs as ``fold`` leaves them.
 
     There is a row for each staged or stored spelling. ``winner_sku`` is the one that such a target
     keeps for their shared ``folded_sku``: the stored one, or else the first staged. A stored key
@@ -45,7 +49,7 @@ def collated_owners(staged: DataFrame, stored: DataFrame) -> DataFrame:
         is_stored=F.count("is_stored") > 0,
         staging_rows=F.count("row_seq"),
         first=F.min("row_seq"),
-    ).withColumn("folded_sku", collated_key(F.col("sku")))
+    ).withColumn("folded_sku", fold(F.col("sku")))
     # Null sorts first, so a stored spelling beats every staged one.
     claim = F.expr("struct(IF(is_stored, NULL, first) AS kept_row_seq, sku AS winner_sku)")
     keys = summarise(spellings, ["folded_sku"], spellings=F.count("*"), winner=F.min(claim))
@@ -72,7 +76,7 @@ def preview_load(staged: DataFrame, warehouse: Store) -> DataFrame:
     """Each row's outcome in the next load, and how many ``new_members`` it would introduce."""
     accepted = fitting(staged)
     outcomes = with_outcomes(staged, exact_owners(accepted, stored_skus(warehouse)))
-    new = missing_members(accepted, stored_members(warehouse))
+    new = missing_members(accepted, known_members(warehouse))
     introduced = new.groupBy(F.col("first_row_seq").alias("row_seq")).count()
     return outcomes.join(introduced, "row_seq", "left").select(
         "row_seq",
@@ -85,7 +89,7 @@ def preview_load(staged: DataFrame, warehouse: Store) -> DataFrame:
 
 def missing_keys(staged: DataFrame, warehouse: Store) -> DataFrame:
     """The staged names and SKUs, null included, that their table lacks, and where they occur."""
-    members = missing_members(staged, stored_members(warehouse))
+    members = missing_members(staged, known_members(warehouse))
     skus = summarise(staged, ["sku"], first_row_seq=F.min("row_seq"), staging_rows=F.count("*"))
     books = absent(skus, warehouse.read(BOOKS, "sku")).select(F.lit(BOOKS.name), "*")
     return members.union(books).toDF("table_name", "natural_key", "first_row_seq", "staging_rows")

@@ -9,15 +9,17 @@ from shelfworks.model import (
     BOOKS,
     BRIDGE,
     CATEGORY,
+    FIXES,
     INCOMING_BOOKS,
     INCOMING_PAIRS,
     PUBLISHER,
+    QUARANTINED,
     STAGING,
     SUPPLIER,
 )
-from shelfworks.operators.frames import summarise
+from shelfworks.operators.frames import stack, summarise
 from shelfworks.operators.joins import absent, lookup
-from shelfworks.plans.warehouse import dimensions, handed_in, maintenance, outcomes, views
+from shelfworks.plans.warehouse import dimensions, handed_in, maintenance, outcomes, replay, views
 from shelfworks.plans.warehouse.load import WarehouseLoader, load_warehouse
 from shelfworks.plans.warehouse.validation import table_sizes
 from shelfworks.sources.parquet import ParquetStore, read_table, read_tables
@@ -35,7 +37,7 @@ def warehouse_load_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Load staging into a copy of the stored warehouse; one row per appended row."""
     stored = ParquetStore(spark, folder)
     warehouse = ParquetStore.scratch(spark, base=stored)
-    load_warehouse(stored, WarehouseLoader(warehouse, quarantine=warehouse), validate=False)
+    load_warehouse(stored, WarehouseLoader(warehouse, quarantine=warehouse))
     return views.added_rows(stored, warehouse)
 
 
@@ -162,3 +164,17 @@ def book_link_repair(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = ParquetStore.scratch(spark, base=ParquetStore(spark, folder))
     maintenance.repair_book_links(warehouse.read(STAGING), warehouse)
     return warehouse.read(maintenance.REPAIRED_BOOKS, "sku", *BOOKS.parents, "repaired_links")
+
+
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay corrected quarantined rows into a copy; each row's outcome and, if released, book."""
+    warehouse = ParquetStore.scratch(spark, base=ParquetStore(spark, folder))
+    loader = WarehouseLoader(warehouse, quarantine=warehouse)
+    replay.replay_quarantine(warehouse.read(QUARANTINED), warehouse.read(FIXES), loader, warehouse)
+    released, remaining = (
+        warehouse.read(table, "quarantine_id", "sku", "outcome")
+        for table in (replay.RELEASED, replay.REMAINING)
+    )
+    details = ("ten_sach", "gia_moi", "so_trang", *views.BOOK_NAMES, "author_count")
+    books = views.books_with_author_counts(warehouse).select("sku", *details)
+    return stack([lookup(released, books, spread_by="quarantine_id"), remaining])

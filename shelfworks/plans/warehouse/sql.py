@@ -6,6 +6,7 @@ from shelfworks.model import (
     BOOKS,
     CATEGORY,
     DIMENSIONS,
+    FIELDS,
     PUBLISHER,
     STAGING,
     SUPPLIER,
@@ -17,6 +18,7 @@ from shelfworks.operators.sql import (
     nan_as_null,
     normal_name,
     too_long,
+    typed,
 )
 
 
@@ -262,3 +264,45 @@ SELECT sku, coalesce(better_nxb_id, nxb_id) AS nxb_id, coalesce(better_ncc_id, n
        list_count([better_nxb_id, better_ncc_id, better_tl_id])::INT AS repaired_links
 FROM (SELECT *, {_BETTER_IDS} FROM sach b)
 """
+
+
+def _fixed(name: str) -> str:
+    fix = f"new_values[list_position(fixed_columns, '{name}')]"
+    return f"IF(list_contains(fixed_columns, '{name}'), {typed(fix, FIELDS[name])}, {name}) AS {name}"
+
+
+QUARANTINE_REPLAY = f"""
+WITH fixes AS (
+    SELECT quarantine_id, list(column_name ORDER BY fix_seq DESC) AS fixed_columns,
+           list(new_value ORDER BY fix_seq DESC) AS new_values
+    FROM quarantine_fixes WHERE column_name IN {tuple(FIELDS)} GROUP BY quarantine_id),
+corrected AS (
+    SELECT quarantine_id, fixed_columns, {", ".join(map(_fixed, FIELDS))}
+    FROM (SELECT DISTINCT * FROM {nan_as_null("quarantined_rows")})
+    LEFT JOIN fixes USING (quarantine_id)),
+checked AS (
+    SELECT *, CASE WHEN fixed_columns IS NULL THEN 'waiting' WHEN {too_long(STAGING)} THEN 'too_long'
+                   WHEN sku IS NULL THEN 'null_key' END AS refusal
+    FROM corrected),
+released AS MATERIALIZED (
+    SELECT *, CASE WHEN sku IN (SELECT sku FROM sach) THEN 'stored'
+                   WHEN quarantine_id > min(quarantine_id) OVER (PARTITION BY sku) THEN 'duplicate'
+                   ELSE 'inserted' END AS outcome
+    FROM checked WHERE refusal IS NULL),
+books AS (
+    SELECT sku, ten_sach, gia_moi, so_trang, ten_nxb, ten_ncc, ten_the_loai
+    FROM sach LEFT JOIN nha_xuat_ban p ON p.id = nxb_id LEFT JOIN nha_cung_cap s ON s.id = ncc_id
+    LEFT JOIN the_loai ON the_loai_id = tl_id
+    UNION ALL SELECT sku, ten_sach, gia_moi, so_trang, ten_nxb, ten_ncc, the_loai
+    FROM released WHERE outcome = 'inserted'),
+pairs AS (
+    SELECT sku, author_id, NULL AS new_name FROM sach_tac_gia
+    UNION SELECT sku, min(author_id), IF(min(author_id) IS NULL, ten_tac_gia, NULL)
+    FROM released LEFT JOIN tac_gia ON author_name IS NOT DISTINCT FROM ten_tac_gia
+    GROUP BY sku, ten_tac_gia)
+SELECT quarantine_id, sku, outcome, books.* EXCLUDE (sku), author_count
+FROM (SELECT quarantine_id, sku, outcome FROM released) JOIN books USING (sku)
+JOIN (SELECT sku, count(*) AS author_count FROM pairs GROUP BY sku) USING (sku)
+UNION ALL BY NAME
+SELECT quarantine_id, sku, refusal AS outcome FROM checked WHERE refusal IS NOT NULL
+"""

@@ -46,6 +46,25 @@ class SharedPath:
         found = self._files.globStatus((self / pattern)._path) or []
         return [self / name for name in sorted(entry.getPath().getName() for entry in found)]
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file that doesn't exist yet. It appears whole or not at all."""
+        draft = copy(self)
+        draft._location = f"{self._location.rpartition('/')[0]}/_draft-{uuid4().hex}"
+        stream = self._files.create(draft._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
     def move_to(self, target: SharedPath) -> None:
         """Rename this path to one that doesn't exist yet."""
         self._files.mkdirs(target._path.getParent())

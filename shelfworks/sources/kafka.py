@@ -11,15 +11,19 @@ _MAX_PARTITIONS = 10_000
 
 
 def read_feed(
-    spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    batch_size: int = BATCH_MESSAGES,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """A topic as a stream with the feed's columns, from its first message on."""
+    """A topic as a stream with the feed's columns, ``batch_size`` messages at a time."""
     settings = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
         "includeHeaders": "true",
-        "maxOffsetsPerTrigger": BATCH_MESSAGES,
+        "maxOffsetsPerTrigger": batch_size,
         "minPartitions": spark.sparkContext.defaultParallelism,
         **(options or {}),
     }
@@ -27,15 +31,19 @@ def read_feed(
 
 
 def write_messages(messages: DataFrame, servers: str) -> None:
-    """Send each message to its topic, at least once."""
+    """Send each message of a bounded batch to its topic, in order and at least once."""
     to_records(messages).write.format("kafka").option("kafka.bootstrap.servers", servers).save()
 
 
 def to_records(messages: DataFrame) -> DataFrame:
-    """Messages as Kafka records. Tasks send them in any order, so a header keeps the position."""
+    """Messages as Kafka records. A header keeps the position.
+
+    Kafka keeps order only for one sender and partition, so one task gets each topic's messages.
+    """
     position = "CAST(string(feed_offset) AS binary)"
     headers = f"array(named_struct('key', '{_POSITION_HEADER}', 'value', {position})) AS headers"
-    return messages.selectExpr("topic", "msg_key AS key", "msg_value AS value", headers)
+    in_order = messages.repartition("topic").sortWithinPartitions("feed_offset")
+    return in_order.selectExpr("topic", "msg_key AS key", "msg_value AS value", headers)
 
 
 def from_records(records: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
@@ -12,6 +15,9 @@ from shelfworks.model import Table
 from shelfworks.session import concurrently
 from shelfworks.sources.files import SharedPath
 from shelfworks.sources.scratch import scratch_location
+from shelfworks.sources.store import Prepared
+
+_EARLIER_BATCHES = "_earlier_batches"
 
 
 class ParquetStore:
@@ -22,6 +28,7 @@ class ParquetStore:
     Every write goes to a hidden folder first and appears by a single rename, so readers never see
     half of it, and nothing is ever overwritten. An append becomes the subfolder ``batch=<name>``.
     A replacement becomes ``<name>.v000001.parquet`` and so on, of which the highest is current.
+    It lists the batches of the versions before it, so that these are not appended again.
 
     A store with a ``base`` is a shallow copy of that store: it starts with the base's rows without
     copying a file, and keeps its own writes to itself.
@@ -39,24 +46,25 @@ class ParquetStore:
 
     def create(self, *tables: Table) -> None:
         """Create those of the tables that don't exist, each as an empty file with its schema."""
-        missing = [table for table in tables if not self.locations(table)]
+        missing = [table for table in tables if not self.has(table)]
         concurrently(self.spark, [partial(self._create, table) for table in missing])
 
+    def has(self, table: Table) -> bool:
+        """Whether the table exists."""
+        return bool(self.locations(table))
+
     def read(self, table: Table, *columns: str) -> DataFrame:
         """Some or all columns of the table's current files."""
         locations = self._existing_locations(table)
         rows = state_reader(self.spark, table.schema).parquet(*locations, recursiveFileLookup=True)
         return rows.select(*columns) if columns else rows
 
-    def stream(self, table: Table, max_bytes: int | None = None) -> DataFrame:
+    def stream(self, table: Table) -> DataFrame:
         """The table's files as a stream: those that are there, then those that are added.
 
-        A micro-batch takes all waiting files, so their order doesn't matter. ``max_bytes`` makes
-        it take only the oldest ones, which suits the jobs that don't depend on row order.
+        A micro-batch takes all waiting files, so their order doesn't matter.
         """
         reader = self.spark.readStream.schema(table.schema)
-        if max_bytes:
-            reader = reader.option("maxBytesPerTrigger", max_bytes)
         location, *others = self._existing_locations(table)
         if others:
             raise ValueError(f"Can't follow {table.name} in both a copy and its base.")
@@ -66,17 +74,55 @@ class ParquetStore:
 
     def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> int:
         """Add the rows, unless this ``batch`` was added before, and return their number."""
-        target = self._current(table) / f"batch={batch or uuid4().hex}"
-        if target.exists():
+        if batch and self._has_batch(table, batch):
             return 0
-        return self._write(table, rows, target, even_if_empty=not self.locations(table))
+        with self._root.temporary_folder("_pending") as pending:
+            size = _write(table, rows, pending / table.name)
+            if size or not self.has(table):
+                self._commit(table, pending / table.name, batch)
+        return size
+
+    @contextmanager
+    def appending(self, additions: Mapping[Table, DataFrame]) -> Iterator[dict[Table, Prepared]]:
+        """Write rows for several tables at once, let the block inspect them, then commit in order."""
+
+        def prepare(table: Table, files: SharedPath) -> Prepared:
+            size = _write(table, additions[table], files)
+            return Prepared(self.spark.read.schema(table.schema).parquet(str(files)), size)
+
+        with self._root.temporary_folder("_pending") as pending:
+            writes = [partial(prepare, table, pending / table.name) for table in additions]
+            prepared = dict(zip(additions, concurrently(self.spark, writes)))
+            yield prepared
+            for table in additions:
+                if prepared[table].size:
+                    self._commit(table, pending / table.name, None)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make the rows the table's next version. They may derive from the current one."""
         versions = self._versions(table)
         latest = int(versions[-1].name.split(".")[-2].removeprefix("v")) if versions else 0
-        target = self._root / f"{table.name}.v{latest + 1:06d}.parquet"
-        return self._write(table, rows, target, even_if_empty=True)
+        batches = [*self._earlier_batches(table), *self.batches(table)]
+        with self._root.temporary_folder("_pending") as pending:
+            files = pending / table.name
+            size = _write(table, rows, files)
+            (files / _EARLIER_BATCHES).write_text("\n".join(batches))
+            files.move_to(self._root / f"{table.name}.v{latest + 1:06d}.parquet")
+        return size
+
+    def batches(self, table: Table) -> list[str]:
+        """The names of this store's appends to the table since it was last replaced."""
+        return [it.name.removeprefix("batch=") for it in self._current(table).children("batch=*")]
+
+    def state_mark(self, label: str, *tables: Table) -> SharedPath:
+        """A path for noting something about the tables as they are. Any write gives another."""
+        parts = [
+            str(part)
+            for table in tables
+            for location in self.locations(table)
+            for part in [location, *SharedPath(self.spark, location).children("*")]
+        ]
+        return self._root / f"_{label}" / sha256("\n".join(parts).encode()).hexdigest()
 
     def locations(self, table: Table) -> list[str]:
         """The paths from which any Parquet reader gets the table's current rows."""
@@ -103,15 +149,24 @@ class ParquetStore:
         nulls = [f"NULL AS {name}" for name in table.columns]
         self.append(table, self.spark.range(0).selectExpr(*nulls), "schema")
 
-    def _write(self, table: Table, rows: DataFrame, target: SharedPath, even_if_empty: bool) -> int:
-        written = Observation()
-        counted = rows.selectExpr(*table.casts()).observe(written, F.count("*").alias("rows"))
-        with self._root.temporary_folder("_pending") as pending:
-            files = pending / table.name
-            counted.write.parquet(str(files))
-            if written.get["rows"] or even_if_empty:
-                files.move_to(target)
-        return written.get["rows"]
+    def _has_batch(self, table: Table, batch: str) -> bool:
+        own = (self._current(table) / f"batch={batch}").exists()
+        inherited = self._base is not None and self._base._has_batch(table, batch)
+        return own or inherited or batch in self._earlier_batches(table)
+
+    def _earlier_batches(self, table: Table) -> list[str]:
+        record = self._current(table) / _EARLIER_BATCHES
+        return record.read_text().splitlines() if record.exists() else []
+
+    def _commit(self, table: Table, files: SharedPath, batch: str | None) -> None:
+        files.move_to(self._current(table) / f"batch={batch or uuid4().hex}")
+
+
+def _write(table: Table, rows: DataFrame, files: SharedPath) -> int:
+    written = Observation()
+    counted = rows.selectExpr(*table.casts()).observe(written, F.count("*").alias("rows"))
+    counted.write.parquet(str(files))
+    return written.get["rows"]
 
 
 def state_reader(spark: SparkSession, schema: str) -> DataFrameReader:

@@ -1,12 +1,21 @@
 """What the loads need from a place that keeps tables."""
 
-from typing import Protocol
+from collections.abc import Mapping
+from contextlib import AbstractContextManager
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfworks.model import Table
 
 
+class Prepared(NamedTuple):
+    """Rows that are computed and about to be appended, and their number."""
+
+    rows: DataFrame
+    size: int
+
+
 class Store(Protocol):
     """A set of tables with one writer at a time: a ``ParquetStore`` or a ``JdbcStore``."""
 
@@ -15,6 +24,9 @@ class Store(Protocol):
     def create(self, *tables: Table) -> None:
         """Create those of the tables that don't exist. Parents must come before their children."""
 
+    def has(self, table: Table) -> bool:
+        """Whether the table exists."""
+
     def read(self, table: Table, *columns: str) -> DataFrame:
         """Some or all columns of the table as it is now. Later writes don't show in the result."""
 
@@ -24,3 +36,11 @@ class Store(Protocol):
         Columns are matched by name. A table stays untouched if there are no rows. Appending the
         same rows again under the same ``batch`` name adds nothing.
         """
+
+    def appending(
+        self, additions: Mapping[Table, DataFrame]
+    ) -> AbstractContextManager[dict[Table, Prepared]]:
+        """Compute rows for several tables, let the block inspect them, then append them in order.
+
+        If the block raises, nothing is appended.
+        """

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfworks.model import BATCH_MESSAGES, FEED, Table
-from shelfworks.operators.ordering import number_rows
 from shelfworks.sources.parquet import ParquetStore
 from shelfworks.streaming.runner import Run
 
@@ -17,15 +16,13 @@ def archive_feed(
 ) -> StreamingQuery:
     """Append every message, unchanged and once, in numbered batches of at most ``batch_size``.
 
-    A backlog isn't drained one small batch at a time. Whatever is waiting is cut into consecutive
-    batches by offset, and these are written in parallel and committed together.
+    A batch is a fixed range of offsets. So a backlog's batches are written side by side, without a
+    shuffle, and a message gets the same number whenever it arrives.
     """
     archive.create(ARCHIVE)
+    batch_no = F.expr(f"feed_offset DIV {batch_size} - int(feed_offset % {batch_size} < 0)")
 
     def store(messages: DataFrame, batch: str) -> None:
-        last = archive.read(ARCHIVE).agg(F.max("batch_no")).first()[0] or 0
-        ranked = number_rows(messages, ["feed_offset"], "rank")
-        batch_no = F.expr(f"{last} + 1 + (rank - 1) DIV {batch_size}")
-        archive.append(ARCHIVE, ranked.withColumn("batch_no", batch_no), batch)
+        archive.append(ARCHIVE, messages.withColumn("batch_no", batch_no), batch)
 
-    return run.start(feed, store)
+    return run.start_by_ranges(feed, store)

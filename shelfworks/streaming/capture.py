@@ -4,22 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfworks.model import (
-    BOOK_COLLECTION,
-    CHANGE_LOG,
-    DOCUMENTS,
-    SNAPSHOT_ORIGIN,
-    TOPIC_PREFIX,
-    Namespace,
-    Table,
-)
-from shelfworks.operators.frames import use_all_cores
+from shelfworks.model import BOOK_COLLECTION, CHANGE_LOG, DOCUMENTS, TOPIC_PREFIX, Namespace, Table
 from shelfworks.operators.messages import encode, encode_log, in_namespace, keep_inserts, topic_name
-from shelfworks.operators.ordering import number_rows
-from shelfworks.plans.changes.events import attach_documents
+from shelfworks.plans.changes.events import attach_documents, snapshot_positions
 from shelfworks.sources.files import SharedPath
 from shelfworks.sources.parquet import ParquetStore
-from shelfworks.sources.scratch import scratch_scope
+from shelfworks.sources.scratch import materialize, scratch_scope
 from shelfworks.sources.topics import TopicFolder
 from shelfworks.streaming.runner import Run, new_events
 
@@ -69,7 +59,7 @@ def enrich_updates(
     target.create(ENRICHED_EVENTS)
 
     def enrich(changes: DataFrame, batch: str) -> None:
-        events = new_events(changes, target.read(ENRICHED_EVENTS, "event_seq"))
+        events = materialize(new_events(changes, target.read(ENRICHED_EVENTS, "event_seq")))
         target.append(ENRICHED_EVENTS, attach_documents(events, source.read(DOCUMENTS)), batch)
 
     log = source.stream(CHANGE_LOG).where(in_namespace(namespace))
@@ -79,8 +69,8 @@ def enrich_updates(
 def _snapshot_messages(documents: DataFrame, namespace: Namespace, prefix: str) -> DataFrame:
     """The documents as insert events in the order of their ids. They have no cluster time."""
     ns = F.struct(F.lit(namespace.database).alias("db"), F.lit(namespace.collection).alias("coll"))
-    events = use_all_cores(number_rows(documents, ["doc_id"], "rank")).select(
-        (F.col("rank") + SNAPSHOT_ORIGIN).alias("feed_offset"),
+    events = snapshot_positions(documents, "feed_offset").select(
+        "feed_offset",
         F.lit("insert").alias("operation_type"),
         F.lit(None).cast("timestamp").alias("cluster_time"),
         ns.alias("ns"),

@@ -58,6 +58,8 @@ def first_arrivals(stream: DataFrame, key: Sequence[str], order: str) -> DataFra
     ``dropDuplicates`` would keep an arbitrary row of that batch and send all rows of a hot key to
     one task. An aggregate is reduced before the shuffle, but reports a key in every batch that has
     it. So the state notes the times of the key's first and last batch, which are equal only once.
+
+    If a later batch brings a key a lower ``order``, the row passed on was wrong, and the job stops.
     """
     keys = summarise(
         stream.withColumn("batch_time", F.current_timestamp()),
@@ -65,5 +67,8 @@ def first_arrivals(stream: DataFrame, key: Sequence[str], order: str) -> DataFra
         row=F.min_by(F.struct(*(name for name in stream.columns if name not in key)), order),
         first_batch=F.min("batch_time"),
         last_batch=F.max("batch_time"),
+        lowest=F.min(F.struct(order, "batch_time")),
     )
-    return keys.where("first_batch = last_batch").select(*key, "row.*")
+    overtaken = F.raise_error(F.format_string(f"{order} %d arrived out of order", f"lowest.{order}"))
+    is_first = F.when(F.col("lowest.batch_time") > F.col("first_batch"), overtaken)
+    return keys.where(is_first.otherwise(F.expr("first_batch = last_batch"))).select(*key, "row.*")

@@ -1,6 +1,8 @@
 """The whole flow: collection to topic, topic to staging, staging to warehouse."""
 
-from shelfworks.model import BOOK_COLLECTION, TOPIC_PREFIX, Namespace
+from collections import Counter
+
+from shelfworks.model import BOOK_COLLECTION, STAGING, TOPIC_PREFIX, WAREHOUSE, Namespace
 from shelfworks.operators.conform import PLAIN_RULES, CleaningRules
 from shelfworks.operators.messages import topic_name
 from shelfworks.plans.warehouse.load import WarehouseLoader, load_warehouse
@@ -8,7 +10,7 @@ from shelfworks.sources.parquet import ParquetStore
 from shelfworks.sources.store import Store
 from shelfworks.sources.topics import TopicFolder
 from shelfworks.streaming.capture import capture_changes
-from shelfworks.streaming.loads import stage_feed
+from shelfworks.streaming.loads import load_staging_stream, stage_feed
 from shelfworks.streaming.runner import Run
 
 
@@ -21,13 +23,23 @@ def refresh_catalog(
     namespace: Namespace = BOOK_COLLECTION,
     prefix: str = TOPIC_PREFIX,
     rules: CleaningRules = PLAIN_RULES,
+    batch_size: int | None = None,
 ) -> dict[str, int]:
     """Run capture, staging and load in turn, and count the rows added to each warehouse table.
 
     Each stage reads what the one before has written and continues where it last stopped, so this
-    can be run on a schedule, or again after a failure at any point.
+    can be run on a schedule, or again after a failure at any point. Only a staging table in a
+    database, which can't be followed, is read whole.
     """
-    capture_changes(source, topics, Run(f"{checkpoint}/capture"), namespace, prefix)
+
+    def run(stage: str) -> Run:
+        return Run(f"{checkpoint}/{stage}", batch_size=batch_size)
+
+    capture_changes(source, topics, run("capture"), namespace, prefix)
     feed = topics.stream(topic_name(namespace, prefix))
-    stage_feed(feed, staging, loader.quarantine, Run(f"{checkpoint}/staging"), namespace, rules)
-    return load_warehouse(staging, loader)
+    stage_feed(feed, staging, loader.quarantine, run("staging"), namespace, rules)
+    if not isinstance(staging, ParquetStore):
+        return load_warehouse(staging, loader)
+    added: Counter[str] = Counter()
+    load_staging_stream(staging.stream(STAGING), loader, run("load"), added.update)
+    return {table.name: added[table.name] for table in WAREHOUSE}

@@ -1,14 +1,17 @@
 """Continuous loads: feed to staging, staging to warehouse, and feed straight to warehouse."""
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfworks.model import BOOK_COLLECTION, FEED, STAGING, Namespace
+from shelfworks.model import BATCH_MESSAGES, BOOK_COLLECTION, FEED, STAGING, Namespace
 from shelfworks.operators.conform import PLAIN_RULES, CleaningRules, conform
 from shelfworks.operators.constraints import check_lengths, write_checked
 from shelfworks.operators.frames import cached
-from shelfworks.operators.messages import is_book_insert
+from shelfworks.operators.messages import is_insert_into
 from shelfworks.plans.changes.events import decode_for_routing, quarantine_malformed
 from shelfworks.plans.warehouse.load import WarehouseLoader
 from shelfworks.sources.scratch import materialize
@@ -36,14 +39,33 @@ def stage_feed(
             checked = check_lengths(routed.where("status = 'ok'"), STAGING, F.length)
             write_checked(checked, STAGING, staging, quarantine, batch)
 
-    return run.start(feed, stage)
+    return run.start_by_ranges(feed, stage)
+
+
+def drain_backlog(
+    feed: DataFrame, staging: Store, quarantine: Store, run: Run, batch_size: int = BATCH_MESSAGES
+) -> StreamingQuery:
+    """``stage_feed`` in separately committed ranges of ``batch_size`` messages."""
+    return stage_feed(feed, staging, quarantine, replace(run, batch_size=batch_size))
 
 
-def load_staging_stream(staged: DataFrame, loader: WarehouseLoader, run: Run) -> StreamingQuery:
-    """Load each staging row once. If rows arrive in order, the result is that of a single load."""
+def load_staging_stream(
+    staged: DataFrame,
+    loader: WarehouseLoader,
+    run: Run,
+    report: Callable[[dict[str, int]], object] = dict,
+) -> StreamingQuery:
+    """Load each staging row once, and ``report`` the rows that each batch adds by table.
+
+    If rows arrive in order, the result is that of a single load.
+    """
     loader.create_tables()
-    # A micro-batch reads all its columns for every use; a table lets the load skip descriptions.
-    return run.start(staged, lambda rows, _: loader.load(materialize(rows)))
+
+    def load(rows: DataFrame, _: str) -> None:
+        # A micro-batch reads all its columns for every use; a table lets the load skip most.
+        report(loader.load(materialize(rows)))
+
+    return run.start_by_ranges(staged, load, "row_seq")
 
 
 def load_feed(
@@ -61,14 +83,14 @@ def load_feed(
         quarantine_malformed(routed, loader.quarantine, batch)
         loader.load(routed.where("status = 'ok'").select(*STAGING.columns))
 
-    return run.start(feed, load)
+    return run.start_by_ranges(feed, load, needs_order=True)
 
 
 def _rows_and_malformed(
     messages: DataFrame, namespace: Namespace, rules: CleaningRules
 ) -> DataFrame:
     """The book inserts as staging rows and the malformed messages, from a single decoding."""
-    wanted = is_book_insert(namespace) | (F.col("status") != "ok")
-    kept = decode_for_routing(messages).where(wanted)
+    decoded = decode_for_routing(messages, is_insert_into(namespace))
+    kept = decoded.where("full_document IS NOT NULL OR status <> 'ok'")
     documents = kept.selectExpr(*FEED.columns, "status", "feed_offset AS row_seq", "full_document")
     return conform(documents, "full_document", rules=rules)

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfworks.functions.numbers import is_price
 from shelfworks.model import BOOK_COLLECTION, BOOKS, Namespace, Table
-from shelfworks.operators.frames import stack, summarise, use_all_cores
+from shelfworks.operators.frames import last_per_key, stack, summarise, use_all_cores
 from shelfworks.operators.joins import match
 from shelfworks.operators.messages import book_inserts
 from shelfworks.operators.ordering import KeyOrder
+from shelfworks.sources.parquet import ParquetStore
 from shelfworks.sources.scratch import materialize
 from shelfworks.sources.store import Store
 from shelfworks.streaming.runner import Run
@@ -27,31 +28,43 @@ PRICE_POINTS = Table(
     ("feed_offset",),
 )
 
+# Each SKU's last price point in each batch. After so many batches only the very last is kept.
+LAST_PRICES = Table(
+    "last_prices",
+    {"sku": "string", "feed_offset": "bigint", "new_price": "double"},
+    ("sku", "feed_offset"),
+)
+BATCHES_BETWEEN_COMPACTIONS = 20
+
 _FEED_ORDER = KeyOrder(["sku"], "feed_offset")
 
 
 def track_prices(
     feed: DataFrame,
     warehouse: Store,
-    target: Store,
+    target: ParquetStore,
     run: Run,
     namespace: Namespace = BOOK_COLLECTION,
 ) -> StreamingQuery:
     """Append to ``PRICE_POINTS`` each price that differs from its SKU's last one.
 
-    That table is also the job's memory, so a report and the price it leaves are one write. Until
-    it has a SKU, the last price is the warehouse's.
+    The job's memory is ``LAST_PRICES``, so it never reads its history. That is written second, and
+    a repeated batch finds it as it was. Until it has a SKU, the last price is the warehouse's.
     """
-    target.create(PRICE_POINTS)
+    target.create(PRICE_POINTS, LAST_PRICES)
 
     def track(messages: DataFrame, batch: str) -> None:
         crawls = book_inserts(use_all_cores(messages), ["sku", "gia_moi"], namespace).drop("doc_id")
         priced = materialize(crawls.where(F.isnotnull("sku") & is_price(F.col("gia_moi"))))
         books = warehouse.read(BOOKS, "sku", "gia_moi")
-        points = price_points(priced, target.read(PRICE_POINTS), books)
+        points = materialize(price_points(priced, target.read(LAST_PRICES), books))
         target.append(PRICE_POINTS, points, batch)
+        target.append(LAST_PRICES, last_per_key(points, ["sku"], "feed_offset"), batch)
+        if len(target.batches(LAST_PRICES)) > BATCHES_BETWEEN_COMPACTIONS:
+            latest = last_per_key(target.read(LAST_PRICES), ["sku"], "feed_offset")
+            target.replace(LAST_PRICES, latest)
 
-    return run.start(feed, track)
+    return run.start_by_ranges(feed, track, needs_order=True)
 
 
 def price_changes(target: Store) -> DataFrame:

@@ -19,6 +19,7 @@ from shelfworks.sources.topics import TopicFolder
 from shelfworks.streaming import capture, crawl_runs, first_seen, followups, health, loads, prices
 from shelfworks.streaming.flow import refresh_catalog
 from shelfworks.streaming.runner import Run
+from shelfworks.streaming.sync import sync_warehouse
 
 
 def change_capture(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,8 +70,15 @@ def catalog_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
         loader=WarehouseLoader(store, quarantine=store),
         checkpoint=scratch_location(spark, "checkpoint"),
     )
-    columns = ("sku", "ten_sach", "gia_moi", "gia_cu", "rating", "review_count")
-    return views.books_with_author_counts(store).select(*columns, *views.BOOK_NAMES, "author_count")
+    return _book_summaries(store)
+
+
+def warehouse_change_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry all of the feed's changes into an empty warehouse, in three batches; a row per book."""
+    source, warehouse = ParquetStore(spark, folder), ParquetStore.scratch(spark)
+    run = Run.scratch(spark, batch_size=source.read(FEED).count() // 3 + 1)
+    sync_warehouse(source.stream(FEED), warehouse, warehouse, run)
+    return _book_summaries(warehouse)
 
 
 def stream_insert_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,6 +124,11 @@ def stream_insert_followups(spark: SparkSession, folder: str) -> DataFrame:
     return target.read(followups.FOLLOWUPS)
 
 
+def _book_summaries(store: ParquetStore) -> DataFrame:
+    columns = ("sku", "ten_sach", "gia_moi", "gia_cu", "rating", "review_count")
+    return views.books_with_author_counts(store).select(*columns, *views.BOOK_NAMES, "author_count")
+
+
 def _spread_feed(spark: SparkSession, folder: str) -> DataFrame:
     source = ParquetStore(spark, folder)
     return use_all_cores(source.stream(FEED), size_of=source.read(FEED))

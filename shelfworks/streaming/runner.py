@@ -15,9 +15,10 @@ from shelfworks.operators.joins import absent
 from shelfworks.operators.messages import each_event_once
 from shelfworks.session import default_settings
 from shelfworks.sources.scratch import materialize, scratch_location, scratch_scope
+from shelfworks.streaming.ranges import RangeLog
 
-# A job that follows a live source looks for more input this often.
-POLL_INTERVAL = "5 seconds"
+# A job that follows a live source waits this long when it finds nothing, and otherwise not at all.
+_IDLE_WAIT = {"spark.sql.streaming.pollingDelay": "1s"}
 
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,15 +36,18 @@ class Run:
 
     Without ``follow``, a job processes what is waiting and returns when it is done. With it, the
     job returns its query while that is still running.
+
+    Jobs that go by ranges commit at most ``batch_size`` rows at a time, by default all that wait.
     """
 
     checkpoint: str
     follow: bool = False
+    batch_size: int | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Run:
+    def scratch(cls, spark: SparkSession, batch_size: int | None = None) -> Run:
         """A run from the beginning, whose position lasts as long as the application."""
-        return cls(scratch_location(spark, "checkpoint"))
+        return cls(scratch_location(spark, "checkpoint"), batch_size=batch_size)
 
     def start(self, stream: DataFrame, write: BatchWriter) -> StreamingQuery:
         """Call ``write`` with each micro-batch and a name that is the same when it is replayed.
@@ -53,6 +57,30 @@ class Run:
         """
         return self._await(self._launch(stream, write, "append"))
 
+    def start_by_ranges(
+        self,
+        stream: DataFrame,
+        write: BatchWriter,
+        position: str = "feed_offset",
+        needs_order: bool = False,
+    ) -> StreamingQuery:
+        """Like ``start``, with each micro-batch cut into consecutive ranges of the ``position``.
+
+        Each range is committed before the next, and a rerun resumes after the last that was. With
+        ``needs_order``, a position below those of an earlier micro-batch stops the job.
+        """
+        log = RangeLog(stream.sparkSession, self.checkpoint, position)
+
+        def write_ranges(rows: DataFrame, batch: str) -> None:
+            number = int(batch.rpartition("-")[2])
+            for part, first in log.pending(rows, number, self.batch_size):
+                if needs_order:
+                    log.require_after_earlier(number, first)
+                with scratch_scope(stream.sparkSession):
+                    write(part, f"{batch}-{first}")
+
+        return self.start(stream, write_ranges)
+
     def start_stateful(self, aggregate: DataFrame, write: BatchWriter) -> StreamingQuery:
         """Like ``start``, with the rows of a streaming aggregate that each batch updates.
 
@@ -75,9 +103,10 @@ class Run:
             with scratch_scope(stream.sparkSession):
                 write(rows, f"{identity.result()}-{number}")
 
-        trigger = {"processingTime": POLL_INTERVAL} if self.follow else {"availableNow": True}
+        trigger = {"processingTime": "0 seconds"} if self.follow else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_batch)
-        query = writer.start(checkpointLocation=self.checkpoint)
+        with default_settings(stream.sparkSession, _IDLE_WAIT):
+            query = writer.start(checkpointLocation=self.checkpoint)
         identity.set_result(query.id)
         return query
 
@@ -93,8 +122,8 @@ def new_events(batch: DataFrame, seen: DataFrame) -> DataFrame:
     The job's own output remembers what it has seen, so no state grows beside it. Only the batch's
     range of positions is read from there; Parquet's statistics skip the rest.
     """
-    events = materialize(each_event_once(batch))
-    low, high = events.agg(F.min("event_seq"), F.max("event_seq")).first()
+    events = each_event_once(batch)
+    low, high = batch.agg(F.min("event_seq"), F.max("event_seq")).first()
     in_range = seen.toDF("event_seq").where(F.col("event_seq").between(low, high))
     # Most batches lie wholly after what has been seen, and are spared the join.
-    return use_all_cores(events if in_range.isEmpty() else absent(events, in_range))
+    return use_all_cores(events if in_range.isEmpty() else absent(events, in_range), size_of=batch)

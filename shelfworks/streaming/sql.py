@@ -111,3 +111,16 @@ JOIN {DOCUMENT_EVENTS} c USING (doc_id)
 WHERE i.operation_type = 'insert' AND c.operation_type IN ('update', 'replace', 'delete')
   AND c.event_seq > i.event_seq AND delay_us BETWEEN 0 AND 86400000000
 """
+
+WAREHOUSE_CHANGE_SYNC = f"""
+WITH live AS (
+    SELECT feed_offset, {", ".join(FIELDS)} FROM {with_fields(DECODED_MESSAGES, "full_document")}
+    WHERE {WATCHED} AND doc_id IS NOT NULL AND (
+        operation_type = 'delete' OR operation_type IN ('insert', 'replace', 'update')
+        AND full_document IS NOT NULL AND NOT {too_long(STAGING)})
+    QUALIFY feed_offset = max(feed_offset) OVER (PARTITION BY doc_id) AND operation_type <> 'delete')
+SELECT sku, ten_sach, gia_moi, gia_cu, rating, review_count, ten_nxb, ten_ncc,
+       the_loai AS ten_the_loai, count(DISTINCT [ten_tac_gia]) OVER same_sku AS author_count
+FROM live WHERE sku IS NOT NULL
+WINDOW same_sku AS (PARTITION BY sku) QUALIFY feed_offset = max(feed_offset) OVER same_sku
+"""

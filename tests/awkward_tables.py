@@ -23,6 +23,8 @@ INPUT_TABLES = (
     *model.WAREHOUSE,
     model.INCOMING_BOOKS,
     model.INCOMING_PAIRS,
+    model.QUARANTINED,
+    model.FIXES,
 )
 
 _LONG = ["x" * 255, "x" * 256, "📕" * 128, "📕" * 127 + "x", "ế" * 255]
@@ -89,6 +91,22 @@ class _Inventor(random.Random):
             model.DOCUMENTS: [(f"d{n}", self.document()) for n in self.sample(range(90), 60)],
             model.CHANGE_LOG: log + self.choices(log, k=40),
             model.FEED: [self.delivery(offset) for offset in self.positions(300)],
+            **self.quarantine(),
+        }
+
+    def quarantine(self) -> dict[Table, list]:
+        ids = self.positions(150)
+        rows = [{"quarantine_id": n, "reason": "too_long", **self.crawl()} for n in ids]
+        fixes = []
+        for seq in self.positions(400):
+            name = self.sometimes(0.3, ["sku"], self.choice(list(FIELDS)))
+            numbers = [" 12 ", "4.5", "85.000 đ", "NaN", None]
+            value = self.value(name) if FIELDS[name] == "string" else self.choice(numbers)
+            row = self.sometimes(0.3, [ids[0], ids[0], None, 5_000], self.choice(ids))
+            fixes.append((seq, row, self.sometimes(0.1, [None, "SKU", "other"], name), value))
+        return {
+            model.QUARANTINED: rows + self.choices(rows, k=20),
+            model.FIXES: fixes + self.choices(fixes, k=20),
         }
 
     def positions(self, count: int) -> list[int]:

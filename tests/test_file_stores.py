@@ -125,3 +125,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_records_are_sent_in_the_order_of_their_positions(spark):
+    messages = frame(spark, FEED.schema, [message(n, str(n)) for n in (3, 1, 4, 0, 2)])
+    assert [record.value for record in kafka.to_records(messages).collect()] == list("01234")

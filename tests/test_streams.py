@@ -6,6 +6,7 @@ Each must end with the result that its SQL gives for the whole input.
 import json
 import time
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from shelfworks.model import BOOKS, CHANGE_LOG, DOCUMENTS, FEED, STAGING, Namespace
 from shelfworks.operators.messages import keep_inserts, topic_name
 from shelfworks.plans.changes.events import MALFORMED_MESSAGES
+from shelfworks.plans.staging.compaction import compact_staging
 from shelfworks.plans.warehouse import views
 from shelfworks.plans.warehouse.load import WarehouseLoader
 from shelfworks.plans.warehouse.sql import WAREHOUSE_LOAD_INCREMENTAL
@@ -32,7 +34,7 @@ from shelfworks.streaming import (
 )
 from shelfworks.streaming.flow import refresh_catalog
 from shelfworks.streaming.runner import Run
-from tests.builders import insert_message, logged
+from tests.builders import envelope, event_text, insert_message, logged, message
 from tests.support import assert_same_table, frame, json_object, rows_of, run_sql
 
 FEED_IN_ORDER = ("feed_offset < 700", "feed_offset BETWEEN 700 AND 1400", "feed_offset > 1400")
@@ -93,12 +95,65 @@ def test_staging_the_feed(deliver, store, expected):
     assert too_long.count() == sum(hours["book_inserts"]) - staged.count() > 0
 
 
-def test_a_backlog_can_be_read_in_bounded_batches(spark, source, inbox):
-    for condition in FEED_IN_ORDER:
-        inbox.append(FEED, source.read(FEED).where(condition))
-    sizes = []
-    Run.scratch(spark).start(inbox.stream(FEED, 1), lambda rows, _: sizes.append(rows.count()))
-    assert sizes == [source.read(FEED).where(condition).count() for condition in FEED_IN_ORDER]
+def test_a_backlog_is_committed_in_ordered_ranges_and_resumed_within(spark, source, inbox):
+    for remainder in (2, 0, 1):
+        inbox.append(FEED, source.read(FEED).where(f"pmod(feed_offset, 3) = {remainder}"))
+    written, names, run = [], [], Run.scratch(spark, batch_size=50)
+
+    def write(rows, batch):
+        written.append(rows_of(rows.select("feed_offset")))
+        names.append(batch)
+        if len(written) == 3:
+            raise OSError("power cut")
+
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        run.start_by_ranges(inbox.stream(FEED), write)
+    Run(run.checkpoint, batch_size=100).start_by_ranges(inbox.stream(FEED), write)
+
+    offsets = rows_of(source.read(FEED, "feed_offset"))
+    extents = [(0, 50), (50, 100), (100, 150), (100, 150), (150, 250), (250, 300)]
+    assert written == [offsets[start:stop] for start, stop in extents]
+    assert names[2] == names[3]
+    assert len(set(names)) == 5
+
+
+@pytest.mark.parametrize("job", ["prices", "inserts"])
+def test_an_overtaken_message_stops_a_job_that_needs_order(spark, source, inbox, store, job):
+    run = Run.scratch(spark)
+    watch = {
+        "prices": partial(prices.track_prices, warehouse=source, target=store, run=run),
+        "inserts": partial(first_seen.deduplicate_inserts, target=store, run=run),
+    }[job]
+    inbox.append(FEED, frame(spark, FEED.schema, [insert_message(9, "d", sku="a", gia_moi=2)]))
+    watch(inbox.stream(FEED))
+    inbox.append(FEED, frame(spark, FEED.schema, [insert_message(1, "d", sku="a", gia_moi=1)]))
+    with pytest.raises(StreamingQueryException, match="feed_offset 1 arrived"):
+        watch(inbox.stream(FEED))
+
+
+def test_compacting_between_a_crash_and_its_replay_stages_nothing_twice(spark, inbox, store):
+    inbox.append(FEED, frame(spark, FEED.schema, [insert_message(n, sku=n) for n in range(3)]))
+    stage, run = partial(loads.stage_feed, inbox.stream(FEED), store, store), Run.scratch(spark)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        stage(CrashingRun(run.checkpoint))
+    compact_staging(store)
+    compact_staging(store)
+    stage(run)
+    assert rows_of(store.read(STAGING, "row_seq")) == [(0,), (1,), (2,)]
+
+
+def test_deep_documents_are_staged_and_only_an_unreadable_one_is_quarantined(spark, inbox, store):
+    def deep(levels):
+        return event_text(f'{{"x": {"[" * levels}{"]" * levels}, "sku": {levels}.50}}')
+
+    repeats = event_text({"sku": "twice"}).replace('"d1"}', '"d1"}, "k": 1, "k": 2')
+    events = [deep(129), deep(500), repeats, deep(5_000)]
+    messages = [message(offset, envelope(event)) for offset, event in enumerate(events)]
+    inbox.append(FEED, frame(spark, FEED.schema, messages))
+    loads.stage_feed(inbox.stream(FEED), store, store, Run.scratch(spark))
+    staged = rows_of(store.read(STAGING, "row_seq", "sku"))
+    assert staged == [(0, "129.50"), (1, "500.50"), (2, "twice")]
+    assert rows_of(store.read(MALFORMED_MESSAGES, "feed_offset", "reason")) == [(3, "bad_event")]
 
 
 def test_loading_the_feed(deliver, store, expected):
@@ -124,7 +179,7 @@ def test_archiving(deliver, source, inbox, store, tmp_path):
     assert [row[:-1] for row in archived] == rows_of(source.read(FEED))
     numbers = [row[-1] for row in archived]
     assert numbers == sorted(numbers)
-    assert max(map(numbers.count, numbers)) == 40
+    assert numbers == [row[0] // 40 for row in archived]
 
 
 def test_dropping_redeliveries(deliver, store, expected):
@@ -143,6 +198,17 @@ def test_tracking_prices(as_at_scale, deliver, source, store, expected):
     assert_same_table(prices.price_changes(store), expected(sql.STREAM_PRICE_CHANGES))
 
 
+def test_prices_are_the_same_in_small_batches_without_their_history(
+    spark, source, store, expected, monkeypatch
+):
+    monkeypatch.setattr(prices, "BATCHES_BETWEEN_COMPACTIONS", 2)
+    with patch.object(store, "read", wraps=store.read) as read:
+        prices.track_prices(source.stream(FEED), source, store, Run.scratch(spark, batch_size=110))
+    assert {call.args[0] for call in read.call_args_list} == {prices.LAST_PRICES}
+    assert len(store.batches(prices.LAST_PRICES)) == 1
+    assert_same_table(prices.price_changes(store), expected(sql.STREAM_PRICE_CHANGES))
+
+
 def test_monitoring_the_feed(deliver, store, expected):
     deliver(FEED, FEED_IN_ORDER, partial(health.monitor_feed, target=store))
     assert_same_table(health.current_health(store), expected(sql.STREAM_FEED_HEALTH))
@@ -173,10 +239,10 @@ def test_capture_publishes_the_copy_and_then_each_insert(spark, source, awkward_
 
     messages = queries.change_capture(spark, awkward_folder).collect()
     assert len(messages) == len(wanted)
-    for message in messages:
-        event = json.loads(json.loads(message.msg_value)["payload"])
-        assert event.get("fullDocument") == json_object(wanted.pop(message[:3]))
-        assert (event["operationType"], message.topic) == ("insert", topic_name())
+    for published in messages:
+        event = json.loads(json.loads(published.msg_value)["payload"])
+        assert event.get("fullDocument") == json_object(wanted.pop(published[:3]))
+        assert (event["operationType"], published.topic) == ("insert", topic_name())
 
 
 def test_the_whole_flow_resumes_without_copying_again(
@@ -195,7 +261,9 @@ def test_the_whole_flow_resumes_without_copying_again(
     flow = partial(refresh_catalog, inbox, topics, store, loader, str(tmp_path / "checkpoint"))
     assert flow()["sach"] > 0
     staged = store.read(STAGING, "row_seq")
-    assert set(flow().values()) == {0}
+    with patch.object(WarehouseLoader, "load") as load:
+        assert set(flow().values()) == {0}
+    load.assert_not_called()
     assert store.read(STAGING).count() == staged.distinct().count()
     wanted = expected(sql.CATALOG_END_TO_END)
     assert_same_table(views.books_with_author_counts(store).select(wanted.column_names), wanted)

@@ -1,15 +1,32 @@
 """What the single-table loads, screens and rewrites leave in the tables, and repeating them."""
 
+from functools import partial
+from unittest.mock import patch
+
 import pytest
 
-from shelfworks.model import AUTHORS, BOOKS, BRIDGE, INCOMING_BOOKS, INCOMING_PAIRS, STAGING
+from shelfworks.model import (
+    AUTHORS,
+    BOOKS,
+    BRIDGE,
+    DOCUMENTS,
+    FIXES,
+    INCOMING_BOOKS,
+    INCOMING_PAIRS,
+    QUARANTINED,
+    STAGING,
+    WAREHOUSE,
+)
 from shelfworks.operators.constraints import parent_keys
+from shelfworks.plans.documents.backfill import backfill_staging
 from shelfworks.plans.quality import screening
 from shelfworks.plans.reports.catalog import CATALOG, export_catalog, most_reviewed
-from shelfworks.plans.warehouse import handed_in, maintenance
+from shelfworks.plans.staging.compaction import compact_staging
+from shelfworks.plans.warehouse import handed_in, maintenance, replay
+from shelfworks.plans.warehouse.load import WarehouseLoader
 from shelfworks.plans.warehouse.validation import validated
 from shelfworks.sources.parquet import ParquetStore
-from tests.support import physical_plan, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -100,3 +117,31 @@ def test_a_second_export_replaces_the_first(warehouse, store):
 
 def test_leading_books_are_picked_before_the_shuffle(warehouse):
     assert "row_number(), 10, Partial" in physical_plan(most_reviewed(warehouse))
+
+
+def test_a_backfill_follows_the_ids_and_adds_nothing_after_compaction(spark, store):
+    documents = frame(spark, DOCUMENTS.schema, [(it, f'{{"sku": "{it}"}}') for it in "cab"])
+    assert backfill_staging(documents, store, store) == 3
+    compact_staging(store)
+    assert backfill_staging(documents, store, store) == 0
+    assert [sku for _, sku in rows_of(store.read(STAGING, "row_seq", "sku"))] == ["a", "b", "c"]
+
+
+def test_a_stopped_replay_releases_and_loads_each_row_once(spark, store):
+    rows = [{"quarantine_id": n, "reason": "null_key", "so_trang": n} for n in range(1, 5)]
+    fixes = [(1, 1, "sku", "x"), (2, 1, "sku", "a"), (3, 2, "sku", "a"), (4, 3, "nam_xb", "9" * 256)]
+    tables = frame(spark, QUARANTINED.schema, rows), frame(spark, FIXES.schema, fixes)
+    run = partial(replay.replay_quarantine, *tables, WarehouseLoader(store, store), store)
+    with patch.object(store, "appending", side_effect=OSError), pytest.raises(OSError):
+        run()
+
+    run()
+    outcomes = rows_of(store.read(replay.RELEASED, "quarantine_id", "outcome"))
+    assert outcomes == [(1, "inserted"), (2, "duplicate")]
+    remaining = rows_of(store.read(replay.REMAINING, "quarantine_id", "outcome", "reason"))
+    assert remaining == [(3, "too_long", "too_long"), (4, "waiting", "null_key")]
+    assert rows_of(store.read(BOOKS, "sku", "so_trang")) == [("a", 1)]
+
+    state = partial(store.state_mark, "test", *WAREHOUSE, replay.RELEASED, replay.REMAINING)
+    before = str(state())
+    assert (run(), str(state())) == (0, before)
