@@ -10,7 +10,8 @@ from shelfworks.operators.joins import lookup
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     """The table ``<folder>/<table>.parquet``. One small file is spread over all cores."""
     rows = spark.read.parquet(f"{folder}/{table}.parquet")
-    return use_all_cores(rows) if len(rows.inputFiles()) == 1 else rows
+    spread = use_all_cores(rows)
+    return spread if spread is not rows and len(rows.inputFiles()) == 1 else rows
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -50,13 +51,14 @@ def keep_chosen(docs: DataFrame, chosen: DataFrame, digest: Column) -> DataFrame
     """One row of ``docs`` for each row of ``chosen``.
 
     ``chosen`` has ``doc_id``, the ``digest`` of the text, and how many ``repeats`` of that pair
-    there are. Only rows that do repeat are grouped; the one that sorts last stays.
+    there are. Only rows that do repeat are grouped; the one that sorts last as text stays.
     """
     keyed = docs.select("doc_id", digest.alias("digest"), F.struct("*").alias("row"))
     found = lookup(keyed, chosen, spread_by=F.spark_partition_id(), how="inner")
     if chosen.where("repeats > 1").isEmpty():
         return found.select("row.*")
-    repeated = summarise(found.where("repeats > 1"), ["doc_id", "digest"], row=F.max("row"))
+    last = F.max_by("row", F.col("row").cast("string"))
+    repeated = summarise(found.where("repeats > 1"), ["doc_id", "digest"], row=last)
     return found.where("repeats = 1").select("row.*").union(repeated.select("row.*"))
 
 
