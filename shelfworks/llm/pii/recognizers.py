@@ -98,6 +98,15 @@ FURTHER = (
         context=_CARD_CONTEXT,
         check=validators.is_card_number,
     ),
+    # A telephone number that another number follows, so that together they are too long.
+    Recognizer(
+        "embedded_phone",
+        r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{3,4}){2}(?=[ .]++[0-9][0-9 .-]{4})",
+        sign="[0-9]",
+        score=0.6,
+        context=_PHONE_CONTEXT,
+        check=validators.is_phone_number,
+    ),
     Recognizer(
         "ssn",
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?[0-9])",

@@ -74,6 +74,7 @@ def test_checksums_and_context_decide_the_further_kinds(spark):
         "Pay to GB82 WEST 1234 5698 7654 33": None,
         "4111 1111 1111 1111 12/29": "[EMBEDDED_CARD] 12/29",
         "card 4111 1111 1111 1112": None,
+        "+1 (555) 555-0100 192.0.2.100": "[EMBEDDED_PHONE] [IP]",
         "SSN: 123-45-6789": "SSN: [SSN]",
         "SSN: 000-45-6789": None,
         "lot 123-45-6789": None,
