@@ -23,6 +23,10 @@ MAX_DISTANCE = 4
 # from this many fingerprints on. Both find every link.
 LONG_KEYS_FROM = 200_000_000
 
+# Fingerprints are tiny but each becomes dozens of keys, so tasks are sized by rows, not by bytes.
+_FINGERPRINTS_PER_TASK = 20_000
+_MOST_TASKS = 100_000
+
 
 def find_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
@@ -55,8 +59,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     rows = materialize(summarise(printed, printed.columns, repeats=F.count("*")))
 
     distinct = materialize(rows.select("fingerprint").distinct())
-    segments_per_key = 3 if distinct.count() >= LONG_KEYS_FROM else 2
-    links = spanning_links(distinct, max_distance, segments_per_key)
+    count = distinct.count()
+    spread = distinct.repartition(min(count // _FINGERPRINTS_PER_TASK + 1, _MOST_TASKS))
+    links = spanning_links(spread, max_distance, 3 if count >= LONG_KEYS_FROM else 2)
     components = materialize(connected_components(links).toDF("fingerprint", "component"))
 
     linked = lookup(rows, components, spread_by="doc_id")
