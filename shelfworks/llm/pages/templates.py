@@ -1,28 +1,25 @@
-"""A site's template, and the text that a page fills its main slot with.
+"""A site's template, and the text that a page fills its main slots with.
 
 Tokens that one part of a template writes occur together: on every page, each as often as the
-others. So tokens with the same occurrence vector form an *equivalence class*. The classes that are
-frequent and properly nested make up the template, and all other text fills its slots. See Arasu
-and Garcia-Molina, "Extracting Structured Data from Web Pages" (2003).
+others. So tokens with the same occurrence vector form an *equivalence class*. The frequent classes
+that nest properly make up the template, and all other text fills its slots. See Arasu and
+Garcia-Molina, "Extracting Structured Data from Web Pages" (2003).
 """
 
 from collections import Counter
-from collections.abc import Collection, Iterable, Iterator, Mapping
-from dataclasses import dataclass
-from itertools import takewhile
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
+from shelfworks.llm.pages.main_role import main_role
 from shelfworks.llm.pages.markup import ROOT, Page, Role, path_up
 
 # On fewer pages than this, equal text may be chance.
 MIN_PAGES_FOR_FIXED_TEXT = 4
 
-# Elements that hold a part of a text, never the whole. Their prose counts for what is around them.
-_PARTS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
-
 
 class Token(NamedTuple):
-    """An element or a text that is frequent on a site. Its ``vector`` identifies its class.
+    """An element or a text that is frequent on a site, with a hash of its occurrence ``vector``.
 
     An element's ``role`` is its own, and its ``prose`` is that of all blocks directly in it. A text
     has the role that it stands in, and no ``tag``.
@@ -39,9 +36,25 @@ class Token(NamedTuple):
     prose: int
 
 
+@dataclass(eq=False)
+class EquivalenceClass:
+    """A part of a template, within its ``outer`` part, and how often a page with it has it."""
+
+    vector: int
+    outer: "EquivalenceClass | None"
+    per_page: float
+    roles: list[int] = field(default_factory=list)
+    texts: list[Token] = field(default_factory=list)
+
+    @property
+    def is_list(self) -> bool:
+        """Whether it repeats fixed wording, as each reader's comment and each teaser does."""
+        return bool(self.texts) and self.outer is not None and self.per_page > self.outer.per_page
+
+
 @dataclass(frozen=True)
 class Template:
-    """The tokens of a site's fixed texts, and the role that holds its main text, if one does."""
+    """The ``fixed`` texts and list roles of a site, and the role of its ``main`` text, if any."""
 
     fixed: Collection[int] = ()
     main: int | None = None
@@ -51,102 +64,86 @@ class Template:
 
         A page of another layout lacks that role. Its own slots then tell where its main text is.
         """
-        slots = [
-            block
-            for block in page.blocks
-            if block.token not in self.fixed and not page.roles[block.role].furniture
-        ]
+        left_out = _within(page.roles, (role for role in page.roles if role in self.fixed))
+        left_out.update(role for role, place in page.roles.items() if place.furniture)
+        slots = [it for it in page.blocks if it.token not in self.fixed and it.role not in left_out]
         main = self.main
         if main not in page.roles:
             prose: Counter[int] = Counter()
             for block in slots:
                 prose[block.role] += block.prose
-            main = _main_role(page.roles, page.elements, prose)
-        inside = {main}
-        for role, place in page.roles.items():
-            if place.parent in inside:
-                inside.add(role)
+            main = main_role(page.roles, page.elements, prose)
+        inside = _within(page.roles, [main])
         return "\n".join(block.text for block in slots if block.role in inside)
 
 
-def deduce_template(tokens: Iterable[Token]) -> Template:
+def deduce_template(tokens: Collection[Token]) -> Template:
     """The template of a site with these frequent tokens."""
-    elements, texts = {}, []
-    for token in tokens:
-        if token.tag is None:
-            texts.append(token)
-        else:
-            elements[token.role] = token
-    roles = {role: Role(it.parent, it.tag, it.furniture) for role, it in elements.items()}
-
-    # Roles are paths, so classes of elements nest by construction. A text is a valid member only
-    # inside an element of its class; a sentence that many articles quote is in none.
-    fixed = [
-        text
-        for text in texts
-        if text.pages >= MIN_PAGES_FOR_FIXED_TEXT
-        and any(elements[role].vector == text.vector for role in path_up(roles, text.role))
-    ]
-    per_page = {role: token.uses / token.pages for role, token in elements.items()}
-    prose = Counter({role: token.prose for role, token in elements.items() if not token.furniture})
-    varying = prose.copy()
+    elements = [token for token in tokens if token.tag is not None]
+    roles = {token.role: Role(token.parent, token.tag, token.furniture) for token in elements}
+    classes = nested_classes(tokens, roles)
+    per_page = {role: part.per_page for part in classes for role in part.roles}
+    fixed = [text for part in classes for text in part.texts]
+
+    prose = Counter({token.role: token.prose for token in elements if not token.furniture})
+    in_slots = prose.copy()
     for text in fixed:
-        varying[text.role] -= 0 if text.furniture else text.prose
-
-    main = _main_role(roles, per_page, varying)
-    if _is_copied(roles, main, prose, varying):
-        main = _main_role(roles, per_page, prose)
-        fixed = [text for text in fixed if main not in path_up(roles, text.role)]
+        in_slots[text.role] -= text.prose
+    main = main_role(roles, per_page, in_slots)
+
+    def share_within(role: int, characters: Counter[int]) -> int:
+        return sum(n for inner, n in characters.items() if role in path_up(roles, inner))
+
+    # If little varies, the pages are copies of one article, whose text only seems to be fixed.
+    own = share_within(main, in_slots)
+    if 2 * own <= share_within(main, prose) or 10 * own <= prose.total():
+        main = main_role(roles, per_page, prose)
+        left_out = {text.token for text in fixed if main not in path_up(roles, text.role)}
+    else:
+        lists = (role for part in classes if part.is_list for role in part.roles)
+        left_out = {text.token for text in fixed} | _beside_the_text(lists, roles, per_page, in_slots)
     # Every page has the root, whatever its layout, so that would tell nothing.
-    return Template(frozenset(text.token for text in fixed), None if main == ROOT else main)
-
+    return Template(frozenset(left_out), None if main == ROOT else main)
 
-def _is_copied(
-    roles: Mapping[int, Role], main: int, prose: Counter[int], varying: Counter[int]
-) -> bool:
-    """Whether the pages are copies of one article, whose text then only seems to be fixed."""
-    inside = [role for role in prose if main in path_up(roles, role)]
-    own = sum(varying[role] for role in inside)
-    return 2 * own <= sum(prose[role] for role in inside) or 10 * own <= prose.total()
 
+def nested_classes(tokens: Iterable[Token], roles: Mapping[int, Role]) -> list[EquivalenceClass]:
+    """Group the tokens by vector into classes that each lie wholly within one outer class.
 
-def _main_role(
-    roles: Mapping[int, Role], per_page: Mapping[int, float], prose: Counter[int]
-) -> int:
-    """The part of the template that occurs once and holds the longest connected text.
-
-    A list of comments or teasers may be longer in all, but is so by repeating. The choice is then
-    widened to the article around it, or else to enclosing text and a headline just outside.
+    Tokens with one vector but in different outer classes agree by chance, and are kept apart. A
+    text is a valid member only inside an element of its class, so a sentence that many articles
+    quote is in none.
     """
-    connected: Counter[int] = Counter()
-    for role, characters in prose.items():
-        holder = next(above for above in path_up(roles, role) if roles[above].tag not in _PARTS)
-        connected[holder] += characters / per_page[holder]
-
-    def sole_article(role: int) -> int | None:
-        path = path_up(roles, role)
-        return next((r for r in path if roles[r].tag == "article" and per_page[r] == 1), None)
-
-    def rank(role: int) -> tuple:
-        return sole_article(role) is not None, connected[role], role
-
-    best = max((role for role in connected if connected[role] > 0), key=rank, default=ROOT)
-    if (article := sole_article(best)) is not None:
-        return article
-    *_, best = takewhile(lambda role: 5 * connected[role] >= connected[best], path_up(roles, best))
-    single = next(role for role in path_up(roles, best) if per_page[role] == 1)
-    return _with_headline(roles, single, prose)
-
-
-def _with_headline(roles: Mapping[int, Role], main: int, prose: Counter[int]) -> int:
-    """The nearest role around ``main`` with a headline, if that brings little other text along."""
-    within: Counter[int] = Counter()
-    headlined = set()
-    for role, characters in (+prose).items():
-        for above in path_up(roles, role):
-            if roles[role].tag == "h1":
-                headlined.add(above)
-            else:
-                within[above] += characters
-    nearest = next((role for role in path_up(roles, main) if role in headlined), main)
-    return nearest if within[nearest] <= 1.1 * within[main] else main
+
+    def outermost_first(token: Token) -> tuple[bool, int]:
+        return token.tag is None, len(list(path_up(roles, token.role)))
+
+    classes: dict[tuple, EquivalenceClass] = {}
+    class_of: dict[int, EquivalenceClass] = {}
+    for token in sorted(tokens, key=outermost_first):
+        around = [class_of[role] for role in path_up(roles, token.role) if role in class_of]
+        own = next((part for part in around if part.vector == token.vector), None)
+        if token.tag is not None:
+            new = EquivalenceClass(token.vector, next(iter(around), None), token.uses / token.pages)
+            class_of[token.role] = own or classes.setdefault((new.vector, new.outer), new)
+            class_of[token.role].roles.append(token.role)
+        elif own and token.pages >= MIN_PAGES_FOR_FIXED_TEXT:
+            own.texts.append(token)
+    return list(classes.values())
+
+
+def _beside_the_text(
+    lists: Iterable[int], roles: Mapping[int, Role], per_page: Mapping[int, float], prose: Counter
+) -> set[int]:
+    """The roles of lists, unless the longest text is in one: then it is the article's sections."""
+    listed = set(lists)
+    longest = max(prose, key=lambda role: (prose[role] / per_page[roles[role].parent or ROOT], role))
+    return set() if listed.intersection(path_up(roles, longest)) else listed
+
+
+def _within(roles: Mapping[int, Role], outer: Iterable[int]) -> set[int]:
+    """The outer roles and all below them. ``roles`` must list parents first."""
+    found = set(outer)
+    for role, place in roles.items():
+        if place.parent in found:
+            found.add(role)
+    return found

@@ -61,6 +61,18 @@ def test_the_template_alone_tells_the_article_from_all_else(spark, as_at_scale):
     assert found == [*("\n".join(blocks) for blocks in articles), "Contact us"]
 
 
+def test_a_repeated_class_with_fixed_wording_is_a_list_unless_it_is_the_article(spark):
+    def entries(texts):
+        return "".join(f"<div class=e><p>{text}</p><div>Report this</div></div>" for text in texts)
+
+    articles = [article(seed)[1:] for seed in range(8)]
+    pages = [(f"//steps.example/{n}", f"<main>{entries(it)}</main>") for n, it in enumerate(articles)]
+    for seed, blocks in enumerate(articles):
+        replies = entries(prose(20, (seed, n, "reply")) for n in range(seed))
+        pages.append((f"//blog.example/{seed}", f"<article><p>{'<p>'.join(blocks)}{replies}"))
+    assert extracted(spark, pages) == ["\n".join(blocks) for blocks in articles] * 2
+
+
 def test_a_site_of_copies_keeps_its_article(spark):
     blocks = article(1)
     body = f"<div><h1>{blocks[0]}</h1><p>{'<p>'.join(blocks[1:])}</div>"
