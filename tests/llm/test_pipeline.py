@@ -3,9 +3,10 @@
 import pyarrow.parquet as pq
 
 from corpus_pipeline import STAGES, run
+from shelfworks.llm.__main__ import main
 from shelfworks.sources.scratch import materialize
 from tests.llm.texts import ODD_ROWS, prose, with_clashes
-from tests.support import arrow_table, frame, rows_of
+from tests.support import arrow_table, frame, rows_of, sample_folder
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -47,3 +48,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tokenizer, tmp_path)
 def test_an_empty_table(spark, tmp_path):
     pq.write_table(arrow_table(DOCUMENTS, []), tmp_path / "documents.parquet")
     assert run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_query_from_the_command_line(spark, tmp_path):
+    main(["quality_rules", "--source", sample_folder("sf0.001"), "--output", f"{tmp_path}/out"])
+    assert pq.read_table(tmp_path / "out").num_rows == 200
