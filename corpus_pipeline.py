@@ -3,6 +3,9 @@
 A stage takes the session, the documents that its predecessor kept and the corpus folder. All but
 the last return the columns that they were given. Each result is written to the shared folder as
 Parquet and read back, so a lost executor repeats a part of one stage at most.
+
+Every stage takes nulls in any column, texts of any length, repeated rows, further columns of any
+name and an empty table, with the result that its operator states.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +19,7 @@ from shelfworks.llm.quality.references import learn_references
 from shelfworks.llm.quality.rules import drop_rejected
 from shelfworks.llm.queries import standard_codec, with_checksums
 from shelfworks.llm.simhash.dedup import drop_near_duplicates
-from shelfworks.sources.scratch import materialize
+from shelfworks.sources.scratch import scratch_location, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,6 +59,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. An empty table gives no pieces."""
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_location(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
