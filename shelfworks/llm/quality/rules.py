@@ -54,7 +54,7 @@ class Limit:
         return np.where(judged, np.sqrt(divergence), np.nan), np.where(judged, strain, 0)
 
 
-# Characters come in runs, such as a number's digits, and so vary more than a random sample.
+# Characters come in runs, such as an acronym's capitals, and so vary more than a random sample.
 CHARACTER_LIMIT = Limit(distance=0.2, min_items=40, chance=10)
 WORD_LIMIT = Limit(distance=0.3, min_items=20, chance=1.5)
 

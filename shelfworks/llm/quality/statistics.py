@@ -10,27 +10,31 @@ import pyarrow.compute as pc
 from shelfworks.llm.ragged import bounds_of, histograms, owners
 from shelfworks.llm.words import Words, classify_characters, code_points, encode_values
 
-CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "emphasis", "symbol")
+CHARACTER_CLASSES = ("letter", "capital", "number", "space", "punctuation", "emphasis", "symbol")
 REPEAT_WINDOW = 5
 
 WHITE_SPACE = " \t\n\v\f\r"
 MARKUP_SYMBOLS = "#*$%&|<>"
 
 # The two sets above are counted exactly, so their other kin get classes of their own at first.
-_FINE_CLASSES = (*CHARACTER_CLASSES, "other space", "other symbol")
-_CLASS_OF_CATEGORY = {"L": "letter", "M": "letter", "N": "digit", "P": "punctuation"}
+_FINE_CLASSES = (*CHARACTER_CLASSES, "other space", "other symbol", "further digit")
+_CLASS_OF_CATEGORY = {"L": "letter", "M": "letter", "N": "number", "P": "punctuation"}
 
 
 def count_characters(texts: pa.Array) -> dict[str, np.ndarray]:
     """These counts for each text:
 
-    - ``classes``, a row with the characters in each of ``CHARACTER_CLASSES``;
+    - ``classes``, a row with the characters in each of ``CHARACTER_CLASSES``, where a run of digits
+      counts once, so that one long number doesn't distort a short text;
     - ``word_chars``, the code points that aren't ``WHITE_SPACE``;
     - ``n_symbols``, those among ``MARKUP_SYMBOLS``.
     """
     points, bounds = code_points(texts)
-    counts = histograms(classify_characters(points, _fine_class), bounds, len(_FINE_CLASSES))
-    fine = dict(zip(_FINE_CLASSES, counts.T))
+    kinds = classify_characters(points, _fine_class)
+    digits = np.flatnonzero(kinds == _FINE_CLASSES.index("number"))
+    following = np.setdiff1d(digits[1:][np.diff(digits) == 1], bounds)
+    kinds[following] = _FINE_CLASSES.index("further digit")
+    fine = dict(zip(_FINE_CLASSES, histograms(kinds, bounds, len(_FINE_CLASSES)).T))
     classes = [fine[name] + fine.get(f"other {name}", 0) for name in CHARACTER_CLASSES]
     return {
         "classes": np.column_stack(classes),

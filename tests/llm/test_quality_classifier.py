@@ -43,7 +43,7 @@ def test_a_conjunction_is_found_as_a_few_native_rules(spark):
 
 def test_the_statistics_of_a_small_text(spark):
     (row,) = with_statistics(documents(spark, [(1, "go go Home!\n12\n12")])).collect()
-    shares = [part / 17 for part in (7, 1, 4, 4, 0, 1, 0)]
+    shares = [part / 15 for part in (7, 1, 2, 4, 0, 1, 0)]
     assert [row[name] for name in STATISTICS] == [5, 2.6, 5 / 3, 0.8, 0.6, 0.4, 0, 1 / 3, *shares]
 
 

@@ -73,6 +73,7 @@ def test_each_histogram_rejects_its_kind_of_junk(spark, references):
     texts = {
         prose(200, "new"): (True, "en"),
         prose(200, "new", "de"): (True, "de"),
+        f"{prose(25)} 4111111111111111 5500000000000004": (True, "en"),
         prose(200, "new").upper(): (False, "en"),
         prose(200, "new").replace(" ", " ### "): (False, "en"),
     }
