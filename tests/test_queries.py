@@ -1,6 +1,9 @@
 """Every query whose result can be stated in SQL, against that SQL."""
 
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfworks.queries import QUERIES
 from tests.awkward_tables import write_awkward_tables
@@ -13,9 +16,18 @@ stated_queries = pytest.mark.parametrize("name", [name for name in QUERIES if sq
 
 
 def assert_matches_sql(spark, name, folder):
-    result = QUERIES[name](spark, folder)
+    """Also checks the plan of the result, and of everything that is written on the way to it."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *given):
+        plans.append(physical_plan(writer._df))
+        write(writer, *given)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        result = QUERIES[name](spark, folder)
     assert_same_table(result, run_sql(folder, sql_beside(name)))
-    assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
+    plans.append(physical_plan(result))
+    assert not [step for step in UNSCALABLE_STEPS if any(step in plan for plan in plans)]
 
 
 @pytest.mark.parametrize("name", MAIN_JOBS)
