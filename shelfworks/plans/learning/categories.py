@@ -65,7 +65,8 @@ def _likeliest(evidence: DataFrame) -> DataFrame:
         ["sku", "label"],
         loss=-F.expr("max(length * base) + sum(uses * gain)"),
     )
-    ranked = summarise(scores, ["sku"], labels=F.expr("sort_array(collect_list(struct(loss, label)))"))
+    best_first = F.expr("sort_array(collect_list(struct(loss, label)))")
+    ranked = summarise(scores, ["sku"], labels=best_first)
     odds = f"aggregate(labels, 0D, (sum, it) -> sum + exp((labels[0].loss - it.loss) / {_UNIT}))"
     return ranked.selectExpr(
         "sku", "labels[0].label AS suggested_category", f"round(1 / {odds}, 6) AS confidence"

@@ -136,11 +136,13 @@ WITH crawls AS MATERIALIZED (
     SELECT feed_offset, timezone('UTC', msg_ts)::DATE AS day, sku, the_loai, gia_moi
     FROM {with_fields(BOOK_INSERTS, "full_document", ["sku", "the_loai", "gia_moi"])}
     WHERE sku IS NOT NULL AND gia_moi > 0),
-categories AS (SELECT sku, first(the_loai ORDER BY feed_offset) AS the_loai FROM crawls GROUP BY sku),
+categories AS (
+    SELECT sku, first(the_loai ORDER BY feed_offset) AS the_loai FROM crawls GROUP BY sku),
 prices AS (
     SELECT sku, crawl_day, last(gia_moi ORDER BY day, feed_offset) AS price,
            bool_or(day = crawl_day) AS is_crawled
-    FROM crawls JOIN (SELECT DISTINCT day AS crawl_day FROM crawls) ON day <= crawl_day GROUP BY ALL),
+    FROM crawls JOIN (SELECT DISTINCT day AS crawl_day FROM crawls) ON day <= crawl_day
+    GROUP BY ALL),
 compared AS (SELECT *, lag(price) OVER (PARTITION BY sku ORDER BY crawl_day) AS before FROM prices),
 daily AS (
     SELECT the_loai, crawl_day, count(*) AS books, count(*) FILTER (is_crawled) AS crawled,

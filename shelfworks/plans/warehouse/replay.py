@@ -46,7 +46,8 @@ def replay_quarantine(
         if not records.state_mark("loaded", RELEASED).exists():
             load(earlier)
 
-        held = absent(quarantined.dropDuplicates(["quarantine_id"]), earlier.select("quarantine_id"))
+        once_each = quarantined.dropDuplicates(["quarantine_id"])
+        held = absent(once_each, earlier.select("quarantine_id"))
         judged = materialize(_judged(materialize(_corrected(held, fixes)), loader))
         released = records.append(RELEASED, judged.where(_PASSES))
         load(judged.where(_PASSES))

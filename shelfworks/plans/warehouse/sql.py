@@ -268,7 +268,7 @@ FROM (SELECT *, {_BETTER_IDS} FROM sach b)
 
 def _fixed(name: str) -> str:
     fix = f"new_values[list_position(fixed_columns, '{name}')]"
-    return f"IF(list_contains(fixed_columns, '{name}'), {typed(fix, FIELDS[name])}, {name}) AS {name}"
+    return f"IF('{name}' IN fixed_columns, {typed(fix, FIELDS[name])}, {name}) AS {name}"
 
 
 QUARANTINE_REPLAY = f"""
@@ -281,7 +281,8 @@ corrected AS (
     FROM (SELECT DISTINCT * FROM {nan_as_null("quarantined_rows")})
     LEFT JOIN fixes USING (quarantine_id)),
 checked AS (
-    SELECT *, CASE WHEN fixed_columns IS NULL THEN 'waiting' WHEN {too_long(STAGING)} THEN 'too_long'
+    SELECT *, CASE WHEN fixed_columns IS NULL THEN 'waiting'
+                   WHEN {too_long(STAGING)} THEN 'too_long'
                    WHEN sku IS NULL THEN 'null_key' END AS refusal
     FROM corrected),
 released AS MATERIALIZED (

@@ -84,7 +84,7 @@ class ParquetStore:
 
     @contextmanager
     def appending(self, additions: Mapping[Table, DataFrame]) -> Iterator[dict[Table, Prepared]]:
-        """Write rows for several tables at once, let the block inspect them, then commit in order."""
+        """Write several tables' rows at once, let the block inspect them, then commit in order."""
 
         def prepare(table: Table, files: SharedPath) -> Prepared:
             size = _write(table, additions[table], files)

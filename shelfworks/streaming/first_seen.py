@@ -69,6 +69,6 @@ def first_arrivals(stream: DataFrame, key: Sequence[str], order: str) -> DataFra
         last_batch=F.max("batch_time"),
         lowest=F.min(F.struct(order, "batch_time")),
     )
-    overtaken = F.raise_error(F.format_string(f"{order} %d arrived out of order", f"lowest.{order}"))
-    is_first = F.when(F.col("lowest.batch_time") > F.col("first_batch"), overtaken)
+    complaint = F.format_string(f"{order} %d arrived out of order", f"lowest.{order}")
+    is_first = F.when(F.expr("lowest.batch_time > first_batch"), F.raise_error(complaint))
     return keys.where(is_first.otherwise(F.expr("first_batch = last_batch"))).select(*key, "row.*")

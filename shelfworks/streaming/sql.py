@@ -118,7 +118,8 @@ WITH live AS (
     WHERE {WATCHED} AND doc_id IS NOT NULL AND (
         operation_type = 'delete' OR operation_type IN ('insert', 'replace', 'update')
         AND full_document IS NOT NULL AND NOT {too_long(STAGING)})
-    QUALIFY feed_offset = max(feed_offset) OVER (PARTITION BY doc_id) AND operation_type <> 'delete')
+    QUALIFY feed_offset = max(feed_offset) OVER (PARTITION BY doc_id)
+        AND operation_type <> 'delete')
 SELECT sku, ten_sach, gia_moi, gia_cu, rating, review_count, ten_nxb, ten_ncc,
        the_loai AS ten_the_loai, count(DISTINCT [ten_tac_gia]) OVER same_sku AS author_count
 FROM live WHERE sku IS NOT NULL

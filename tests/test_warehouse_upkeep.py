@@ -129,7 +129,7 @@ def test_a_backfill_follows_the_ids_and_adds_nothing_after_compaction(spark, sto
 
 def test_a_stopped_replay_releases_and_loads_each_row_once(spark, store):
     rows = [{"quarantine_id": n, "reason": "null_key", "so_trang": n} for n in range(1, 5)]
-    fixes = [(1, 1, "sku", "x"), (2, 1, "sku", "a"), (3, 2, "sku", "a"), (4, 3, "nam_xb", "9" * 256)]
+    fixes = [(1, 1, "sku", "x"), (2, 1, "sku", "a"), (3, 2, "sku", "a"), (4, 3, "sku", "9" * 256)]
     tables = frame(spark, QUARANTINED.schema, rows), frame(spark, FIXES.schema, fixes)
     run = partial(replay.replay_quarantine, *tables, WarehouseLoader(store, store), store)
     with patch.object(store, "appending", side_effect=OSError), pytest.raises(OSError):

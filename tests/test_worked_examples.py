@@ -98,7 +98,10 @@ EXAMPLES = {
     ),
     "coauthor_pairs": ("name_a name_b shared_books overlap", [("An", "Chi", 1, 0.5)]),
     "coauthor_groups": ("*", [(1, 1, 2, 2), (2, 1, 2, 2), (3, 3, 1, 0)]),
-    "category_price_index": ("books crawled repriced price_index", [(2, 2, 0, 100), (3, 2, 1, 200)]),
+    "category_price_index": (
+        "books crawled repriced price_index",
+        [(2, 2, 0, 100), (3, 2, 1, 200)],
+    ),
     "book_golden_record": (
         "sku ten_tac_gia gia_moi giam_gia crawls price_row_seq",
         [("A ", "Hà", None, None, 1, None), ("a", "Chi", 90, 50, 3, 2)],
