@@ -148,7 +148,7 @@ def _require_supported(spec: dict) -> None:
         *(spec["normalizer"] or {}).get("normalizers", []),
         *(spec["pre_tokenizer"] or {}).get("pretokenizers", []),
     ]
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options = list(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
     for token in spec["added_tokens"]:
         options += [token[name] for name in ("single_word", "normalized")]
     if steps != _STEPS or spec["decoder"] or any(options) or not model.get("end_of_word_suffix"):

@@ -89,7 +89,8 @@ def _character_ranges(
     data, text_bytes = utf8_bytes(texts)
     continuing = np.flatnonzero(data & 0xC0 == 0x80)
     text_of = owners(text_spans)
-    here, origin = (at - np.searchsorted(continuing, at) for at in (first_bytes, text_bytes[text_of]))
+    offsets = np.stack([first_bytes, text_bytes[text_of]])
+    here, origin = offsets - np.searchsorted(continuing, offsets)
     place = np.arange(len(text_of))
     starts = np.where(place == text_spans[text_of], 0, here - origin)
     is_last = place + 1 == text_spans[text_of + 1]

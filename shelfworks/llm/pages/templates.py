@@ -64,7 +64,7 @@ class Template:
 
         A page of another layout lacks that role. Its own slots then tell where its main text is.
         """
-        left_out = _within(page.roles, (role for role in page.roles if role in self.fixed))
+        left_out = _subtrees(page.roles, (role for role in page.roles if role in self.fixed))
         left_out.update(role for role, place in page.roles.items() if place.furniture)
         slots = [it for it in page.blocks if it.token not in self.fixed and it.role not in left_out]
         main = self.main
@@ -73,7 +73,7 @@ class Template:
             for block in slots:
                 prose[block.role] += block.prose
             main = main_role(page.roles, page.elements, prose)
-        inside = _within(page.roles, [main])
+        inside = _subtrees(page.roles, [main])
         return "\n".join(block.text for block in slots if block.role in inside)
 
 
@@ -91,17 +91,18 @@ def deduce_template(tokens: Collection[Token]) -> Template:
         in_slots[text.role] -= text.prose
     main = main_role(roles, per_page, in_slots)
 
-    def share_within(role: int, characters: Counter[int]) -> int:
+    def within(role: int, characters: Counter[int]) -> int:
         return sum(n for inner, n in characters.items() if role in path_up(roles, inner))
 
     # If little varies, the pages are copies of one article, whose text only seems to be fixed.
-    own = share_within(main, in_slots)
-    if 2 * own <= share_within(main, prose) or 10 * own <= prose.total():
+    own = within(main, in_slots)
+    if 2 * own <= within(main, prose) or 10 * own <= prose.total():
         main = main_role(roles, per_page, prose)
         left_out = {text.token for text in fixed if main not in path_up(roles, text.role)}
     else:
         lists = (role for part in classes if part.is_list for role in part.roles)
-        left_out = {text.token for text in fixed} | _beside_the_text(lists, roles, per_page, in_slots)
+        left_out = _beside_the_text(lists, roles, per_page, in_slots)
+        left_out.update(text.token for text in fixed)
     # Every page has the root, whatever its layout, so that would tell nothing.
     return Template(frozenset(left_out), None if main == ROOT else main)
 
@@ -136,11 +137,11 @@ def _beside_the_text(
 ) -> set[int]:
     """The roles of lists, unless the longest text is in one: then it is the article's sections."""
     listed = set(lists)
-    longest = max(prose, key=lambda role: (prose[role] / per_page[roles[role].parent or ROOT], role))
+    longest = max(prose, key=lambda it: (prose[it] / per_page[roles[it].parent or ROOT], it))
     return set() if listed.intersection(path_up(roles, longest)) else listed
 
 
-def _within(roles: Mapping[int, Role], outer: Iterable[int]) -> set[int]:
+def _subtrees(roles: Mapping[int, Role], outer: Iterable[int]) -> set[int]:
     """The outer roles and all below them. ``roles`` must list parents first."""
     found = set(outer)
     for role, place in roles.items():

@@ -18,8 +18,8 @@ from tests.llm.texts import ODD_ROWS, documents, with_clashes
 from tests.support import frame, physical_plan, rows_of, sample_folder
 
 FRAGMENTS = st.sampled_from(
-    ["<|endoftext|>", "<|", "'s", "'LL", "'", " ", "\n", "\x1c", "\x85", " ", "İ", "Σ", "ß"]
-    + ["é", "the", "ing", "aaa", "!!", "12", "²", "日本", "📕"]
+    ["<|endoftext|>", "<|", "'s", "'LL", "'", " ", "\n", "\x1c", "\x85", "\u00a0", "İ", "Σ", "ß"]
+    + ["e\u0301", "the", "ing", "aaa", "!!", "12", "²", "日本", "📕"]
 )
 
 

@@ -66,7 +66,7 @@ def test_a_repeated_class_with_fixed_wording_is_a_list_unless_it_is_the_article(
         return "".join(f"<div class=e><p>{text}</p><div>Report this</div></div>" for text in texts)
 
     articles = [article(seed)[1:] for seed in range(8)]
-    pages = [(f"//steps.example/{n}", f"<main>{entries(it)}</main>") for n, it in enumerate(articles)]
+    pages = [("//steps.example/", f"<main>{entries(blocks)}</main>") for blocks in articles]
     for seed, blocks in enumerate(articles):
         replies = entries(prose(20, (seed, n, "reply")) for n in range(seed))
         pages.append((f"//blog.example/{seed}", f"<article><p>{'<p>'.join(blocks)}{replies}"))
@@ -97,7 +97,7 @@ def test_a_site_of_copies_keeps_its_article(spark):
         ("<article><p>a <span class=ad>buy <span>it</span> now</span>b<i hidden>c</i>", "a b"),
         pytest.param("<div>" * 20_000 + "deep" + "</p>" * 20_000, "deep", id="deep"),
         pytest.param("<div>a" * 20_000, "\n".join("a" * 20_000), id="never closed"),
-        pytest.param(f"<p>&#{'9' * 5_000};" + "<a " * 50_000, "�", id="unfinished"),
+        pytest.param(f"<p>&#{'9' * 5_000};" + "<a " * 50_000, "\ufffd", id="unfinished"),
     ],
 )
 def test_a_page_without_a_template(html, text):

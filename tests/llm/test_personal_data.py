@@ -63,8 +63,8 @@ def test_jumbled_fragments_match_the_plain_rules(spark):
     chance = random.Random(0)
     texts = ["".join(chance.choices(fragments, k=14)) for _ in range(3_000)]
     for text, spans in zip(texts, spans_of(spark, texts), strict=True):
-        certain = [(it["kind"], it["start"], it["end"]) for it in spans if it["kind"] in PLAIN_RULES]
-        assert certain == plain_spans(text)
+        certain = (span for span in spans if span["kind"] in PLAIN_RULES)
+        assert [(it["kind"], it["start"], it["end"]) for it in certain] == plain_spans(text)
 
 
 def test_checksums_and_context_decide_the_further_kinds(spark):
@@ -92,8 +92,8 @@ def test_nearby_words_move_the_score(spark):
 
 
 def test_masks_cover_overlapping_spans_and_nothing_else(spark):
-    texts = ["📕 a@b.example﻿é 10.0.0.1", "x 10.0.0.1@b.example+c@d.example y"]
-    assert masked(spark, texts) == ["📕 [EMAIL]﻿é [IP]", "x [EMAIL][EMAIL] y"]
+    texts = ["📕 a@b.example\ufeffé 10.0.0.1", "x 10.0.0.1@b.example+c@d.example y"]
+    assert masked(spark, texts) == ["📕 [EMAIL]\ufeffé [IP]", "x [EMAIL][EMAIL] y"]
 
 
 def test_long_runs_and_many_spans(spark):

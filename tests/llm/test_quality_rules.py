@@ -23,7 +23,7 @@ def plain_counts(text):
     lines = [line for line in text.split("\n") if WORD.search(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     uses = Counter(windows)
-    repeated = len({n + k for n, window in enumerate(windows) if uses[window] > 1 for k in range(5)})
+    repeated = len({n + k for n, it in enumerate(windows) if uses[it] > 1 for k in range(5)})
     symbols = len(re.findall("[#*$%&|<>]", text))
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -48,11 +48,11 @@ def test_the_sample_keeps_prose_and_drops_junk(spark, sample_documents, sample_l
 
 
 def test_counts_on_jumbled_texts(spark):
-    fragments = ["a ", "a ", "b ", "a b a b a ", "\n", "\r\n", " \n", "#<", " ", "📕", "\x0b"]
+    fragments = ["a ", "a ", "b ", "a b a b a ", "\n", "\r\n", " \n", "#<", "\u00a0", "📕", "\x0b"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(fragments, k=chance.randrange(30))) for _ in range(500)]
     found = apply_quality_rules(documents(spark, enumerate(texts)), {})
-    expected = [(n, *plain_counts(text), not plain_counts(text)[-1]) for n, text in enumerate(texts)]
+    expected = [(n, *counts, not counts[-1]) for n, counts in enumerate(map(plain_counts, texts))]
     assert rows_of(found.select("doc_id", *COUNTS, "kept")) == expected
 
 

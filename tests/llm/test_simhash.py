@@ -52,10 +52,10 @@ def test_close_fingerprints_share_a_key_wherever_they_differ(distance, segments_
     chance, plan = random.Random(distance), golay.layouts(distance, segments_per_key)
     for errors in product(range(distance + 1), repeat=3):
         for _ in range(8 if sum(errors) <= distance else 0):
-            places = zip(golay.SEGMENTS, errors)
-            bits = [bit for (at, width), n in places for bit in chance.sample(range(at, at + width), n)]
-            value = chance.getrandbits(64)
-            pair = np.array([value, value ^ sum(1 << bit for bit in bits)], np.uint64).view(np.int64)
+            value = other = chance.getrandbits(64)
+            for (start, width), count in zip(golay.SEGMENTS, errors):
+                other ^= sum(1 << start + bit for bit in chance.sample(range(width), count))
+            pair = np.array([value, other], np.uint64).view(np.int64)
             first, second = (set(golay.fuzzy_keys(one, plan)[0]) for one in pair.reshape(2, 1))
             assert first & second
 
@@ -86,8 +86,8 @@ def test_odd_rows(spark):
     found = find_near_duplicates(docs).collect()
     prints = [(row.doc_id, row.fingerprint % 2**64) for row in found]
     assert sorted(prints, key=repr) == sorted(((it, fingerprint(t)) for it, t in rows), key=repr)
-    links_found = {(row.doc_id, row.component_id) for row in found if row.doc_id != row.component_id}
-    assert links_found == {(2, 1), (3, 1), (None, 1), (21, 20), (None, 20)}
+    linked = {(row.doc_id, row.component_id) for row in found if row.doc_id != row.component_id}
+    assert linked == {(2, 1), (3, 1), (None, 1), (21, 20), (None, 20)}
 
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

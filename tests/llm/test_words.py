@@ -18,15 +18,15 @@ def listed(words):
 
 
 @settings(deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text("aé📕 \t\n\x0b\x0c\r\x1c\x00 ", max_size=8), min_size=2))
+@given(st.lists(st.text("aé📕 \t\n\x0b\x0c\r\x1c\x00\u00a0", max_size=8), min_size=2))
 def test_words_are_the_runs_between_ascii_white_space(texts):
     found = listed(split_words(pa.array(texts, pa.string())[1:]))
     assert found == [re.findall(r"[^\x20\x09-\x0D]+", text) for text in texts[1:]]
 
 
 def test_letters_only_folds_case_and_drops_other_characters():
-    words = letters_only(split_words(pa.array(["It's ÉTÉ, 42 á!", ""])))
-    assert listed(words) == [["its", "été", "", "á"], []]
+    words = letters_only(split_words(pa.array(["It's ÉTÉ, 42 a\u0301!", ""])))
+    assert listed(words) == [["its", "été", "", "a\u0301"], []]
 
 
 def test_chunks_are_bounded_but_never_cut_a_text():

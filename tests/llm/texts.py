@@ -51,7 +51,7 @@ ODD_ROWS = [
     (6, prose(40, 7)),
     (None, prose(40, 8)),
     (None, None),
-    (-7, "Ünïcödé 日本語 📕 \x00 á   ΟΔΟΣ"),
+    (-7, "Ünïcödé 日本語 📕 \x00 a\u0301 \u00a0 ΟΔΟΣ"),
 ]
 
 
