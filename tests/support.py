@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
@@ -43,6 +44,25 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession, seconds_between: float) -> Iterator[None]:
+    """Have Spark forget all map output again and again, so that it must repeat stages."""
+    environment = spark._jsc.sc().env()
+    executor, done = environment.executorId(), threading.Event()
+
+    def lose() -> None:
+        while not done.wait(seconds_between):
+            environment.mapOutputTracker().removeOutputsOnExecutor(executor)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+
+
 def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows, as tuples or as dicts whose missing columns are null, in a Spark schema."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

@@ -1,30 +1,9 @@
 """Results when shuffle output keeps getting lost, as it does when executors go away."""
 
-import threading
-
 import pytest
 
 from shelfworks.queries import QUERIES
-from tests.support import assert_same_table, run_sql, sql_beside
-
-SECONDS_BETWEEN_LOSSES = 0.5
-
-
-@pytest.fixture
-def losing_shuffles(spark):
-    """Have Spark forget all map output again and again, so that it must repeat stages."""
-    environment = spark._jsc.sc().env()
-    executor, done = environment.executorId(), threading.Event()
-
-    def lose():
-        while not done.wait(SECONDS_BETWEEN_LOSSES):
-            environment.mapOutputTracker().removeOutputsOnExecutor(executor)
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
+from tests.support import assert_same_table, losing_shuffles, run_sql, sql_beside
 
 
 @pytest.mark.thorough
@@ -41,6 +20,7 @@ def losing_shuffles(spark):
         "stream_new_books",
     ],
 )
-def test_repeated_stages_change_nothing(spark, as_at_scale, awkward_folder, losing_shuffles, name):
-    result = QUERIES[name](spark, awkward_folder)
-    assert_same_table(result, run_sql(awkward_folder, sql_beside(name)))
+def test_repeated_stages_change_nothing(spark, as_at_scale, awkward_folder, name):
+    with losing_shuffles(spark, seconds_between=0.5):
+        result = QUERIES[name](spark, awkward_folder)
+        assert_same_table(result, run_sql(awkward_folder, sql_beside(name)))
