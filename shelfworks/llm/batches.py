@@ -27,6 +27,8 @@ def chunks(texts: pa.Array, most_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
         stop = int(np.clip(fitting, start + 1, start + CHUNK_ROWS))
         yield slice(start, stop)
         start = stop
+    # Spark keeps idle Python workers, which would otherwise each hold on to their peak.
+    pa.default_memory_pool().release_unused()
 
 
 def describe_texts(

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,26 +107,26 @@ def _fit_linear(examples: DataFrame) -> tuple[list[str], np.ndarray, float]:
     if not terms:
         return [], np.empty(0), math.log((toxic + 0.5) / (rows - toxic + 1))
 
-    def vector(places: list[int], counts: list[int]) -> SparseVector:
-        return SparseVector(len(terms), places, _damped(np.array(counts)))
-
     counted = examples.select(count_terms(F.col("text"), terms).alias("found"), "label")
+    repeated = "(term, uses) -> array_repeat(string(term), length(bin(uses)))"
+    listed = F.expr(f"flatten(zip_with(found.terms, found.counts, {repeated})) AS terms")
     # Most texts have none of the terms, and so collapse into one row.
-    alike = summarise(counted, ["found"], toxic=F.sum("label"), texts=F.count("*"))
-    to_vector = F.udf(vector, VectorUDT(), useArrow=False)
-    features = to_vector("found.terms", "found.counts").alias("features")
-    classes = F.expr("stack(2, 1D, toxic, 0D, greatest(texts - toxic, 0D)) AS (label, weight)")
+    alike = summarise(counted, [listed], toxic=F.sum("label"), texts=F.count("*"))
+    classes = "stack(2, 1D, toxic, 0D, greatest(texts - toxic, 0D)) AS (label, weight)"
+    weighted = alike.repartition(math.ceil(rows / _EXAMPLES_PER_TASK)).selectExpr("terms", classes)
+
+    places = [str(place) for place in range(len(terms))]
+    vectors = CountVectorizerModel.from_vocabulary(places, "terms", "features").transform(weighted)
     regression = LogisticRegression(
         weightCol="weight", regParam=0.3 / rows, elasticNetParam=0.5, standardization=False
     )
-    spread = alike.repartition(math.ceil(rows / _EXAMPLES_PER_TASK))
-    with cached(spread.select(features, classes)) as weighted:
-        fitted = regression.setMaxIter(60).setTol(1e-5).fit(weighted)
+    with cached(vectors) as training:
+        fitted = regression.setMaxIter(60).setTol(1e-5).fit(training)
     weights = fitted.coefficients.toArray()
     used = np.flatnonzero(weights)
     return [terms[place] for place in used], weights[used], fitted.intercept
 
 
 def _damped(counts: np.ndarray) -> np.ndarray:
-    """A term's feature: 1 for one use, and slowly more for further ones."""
-    return np.log2(1 + counts)
+    """A term's feature: the binary digits of its number of uses."""
+    return np.frexp(counts)[1]
