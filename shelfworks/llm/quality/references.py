@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfworks.llm.batches import texts_by_label
@@ -23,10 +23,14 @@ from shelfworks.llm.quality.statistics import (
 from shelfworks.llm.ragged import owners
 from shelfworks.llm.words import letters_only, split_words
 from shelfworks.operators.frames import summarise
+from shelfworks.operators.joins import lookup
+from shelfworks.sources.scratch import materialize
 
 COMMON_WORDS = 20
 MIN_DOCUMENTS = 5
 
+# A common word is at least one in this many, so no language has more candidates than that.
+_RAREST_COMMON_WORD = 2_000
 # Medians are read from histograms of each class's share, in this many steps.
 _SHARE_STEPS = 500
 _TALLIES = "lang string, kind string, item string, documents bigint, uses bigint"
@@ -54,13 +58,15 @@ def learn_references(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> dic
         documents=F.sum("documents"),
         uses=F.sum("uses"),
     )
-    # Each task passes on only its own leaders. A histogram has no more rows than this.
-    order = Window.partitionBy("lang", "kind").orderBy(F.desc("documents"), F.desc("uses"), "item")
-    ranked = tallies.withColumn("rank", F.row_number().over(order))
-    leaders = ranked.where(F.col("rank") <= _SHARE_STEPS + 1).toArrow().to_pandas()
+    # A word of a single document is not common, and most words are such.
+    shared = materialize(tallies.where("kind <> 'word' OR documents > 1"))
+    totals = materialize(shared.where("kind = 'total'").selectExpr("lang", "uses AS words"))
+    frequent = f"kind <> 'word' OR uses * {_RAREST_COMMON_WORD} >= words"
+    found = lookup(shared, totals, spread_by="item").where(frequent).toArrow().to_pandas()
+    leaders = found.sort_values(["documents", "uses", "item"], ascending=[False, False, True])
     return {
         lang: _reference(dict(iter(rows.groupby("kind"))))
-        for lang, rows in leaders.sort_values("rank").groupby("lang")
+        for lang, rows in leaders.groupby("lang")
         if rows.documents[rows.kind == "total"].item() >= min_documents
     }
 
