@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfworks.operators.frames import summarise, use_all_cores
-from shelfworks.operators.joins import lookup
+from shelfworks.operators.joins import absent
+from shelfworks.sources.scratch import materialize
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -31,6 +32,19 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     return votes.where("share <> 0.5").selectExpr("doc_id", "double(share > 0.5) AS label")
 
 
+def hashed_share(column: str, share: float) -> Column:
+    """Whether a row is among the given share of the column's values that a hash picks."""
+    return F.pmod(F.xxhash64(column), F.lit(2**40)) < share * 2**40
+
+
+def sample_labels(labels: DataFrame, most: int) -> DataFrame:
+    """At most so many labels, picked by a hash of their ``doc_id``, and marked for broadcast."""
+    labels = labels.select("doc_id", "label")
+    # Thinning first keeps the last step small however many tasks there are.
+    thinned = labels.where(hashed_share("doc_id", 2 * most / max(labels.count(), 1)))
+    return F.broadcast(materialize(thinned.orderBy(F.hash("doc_id"), "doc_id").limit(most)))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, prefixed until none of the rows' columns has it."""
     taken = {column.lower() for column in rows.columns}
@@ -47,19 +61,19 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return held.withColumns(fields).drop(holder)
 
 
-def keep_chosen(docs: DataFrame, chosen: DataFrame, digest: Column) -> DataFrame:
-    """One row of ``docs`` for each row of ``chosen``.
+def keep_chosen(docs: DataFrame, verdicts: DataFrame, digest: Column) -> DataFrame:
+    """One row of ``docs`` for each of the verdicts that ``is_chosen``.
 
-    ``chosen`` has ``doc_id``, the ``digest`` of the text, and how many ``repeats`` of that pair
-    there are. Only rows that do repeat are grouped; the one that sorts last as text stays.
+    There is a verdict for each ``doc_id`` and ``digest`` of a text, with its number of ``repeats``.
+    Of rows that repeat both, the one that sorts last as text stays.
     """
+    key = ["doc_id", "digest"]
+    notable = verdicts.where("repeats > 1 OR NOT is_chosen")
+    notable = materialize(notable.select(*key, "repeats", "is_chosen"))
     keyed = docs.select("doc_id", digest.alias("digest"), F.struct("*").alias("row"))
-    found = lookup(keyed, chosen, spread_by=F.spark_partition_id(), how="inner")
-    if chosen.where("repeats > 1").isEmpty():
-        return found.select("row.*")
-    last = F.max_by("row", F.col("row").cast("string"))
-    repeated = summarise(found.where("repeats > 1"), ["doc_id", "digest"], row=last)
-    return found.where("repeats = 1").select("row.*").union(repeated.select("row.*"))
+    if not notable.where("repeats > 1").isEmpty():
+        keyed = summarise(keyed, key, row=F.max_by("row", F.col("row").cast("string")))
+    return absent(keyed, notable.where("NOT is_chosen").select(*key)).select("row.*")
 
 
 def with_repeats(rows: DataFrame, run: int = 10_000) -> DataFrame:

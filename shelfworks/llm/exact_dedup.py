@@ -50,8 +50,8 @@ def find_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
 
 def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows that ``find_exact_duplicates`` keeps, unchanged and with all their columns."""
-    chosen = _grouped(docs, block_bytes).where("doc_id <=> keep_id").select(*_ROW, "repeats")
-    return keep_chosen(docs, materialize(chosen), _digest(_compared_bytes()))
+    verdicts = _grouped(docs, block_bytes).selectExpr("*", "doc_id <=> keep_id AS is_chosen")
+    return keep_chosen(docs, verdicts, _digest(_compared_bytes()))
 
 
 def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -54,7 +54,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
                 yield pa.array(texts, pa.string())
 
     keyed = pages.select(_site().alias("site"), F.struct("*").alias("row"))
-    matched = lookup(keyed, templates, spread_by=F.struct("row.url", F.spark_partition_id()))
+    matched = lookup(keyed, templates, spread_by="row.url")
     text = F.arrow_udf(extract, "string")(text_or_empty("row.html"), "fixed", "main")
     return matched.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 

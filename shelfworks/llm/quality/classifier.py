@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfworks.llm.batches import Fields, describe_texts
-from shelfworks.llm.corpus import text_or_empty, with_fields
+from shelfworks.llm.corpus import sample_labels, text_or_empty, with_fields
 from shelfworks.llm.quality.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 from shelfworks.llm.quality.statistics import (
     CHARACTER_CLASSES,
@@ -53,8 +53,8 @@ def fit_quality_classifier(
     At most ``max_examples`` labelled documents are used, picked by a hash of their id. A repeated
     row counts once. Without labels every score is 0.5.
     """
-    picked = labels.select("doc_id", "label").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    examples = measured.select("doc_id", *STATISTICS).join(F.broadcast(picked), "doc_id").distinct()
+    picked = sample_labels(labels, max_examples)
+    examples = measured.select("doc_id", *STATISTICS).join(picked, "doc_id").distinct()
     bounded = examples.orderBy(F.xxhash64("doc_id", *STATISTICS)).limit(max_examples)
     return fit_rule_ensemble(materialize(bounded), STATISTICS)
 

@@ -41,7 +41,7 @@ def find_near_duplicates(
     other. Further columns are ignored, and an empty table gives no rows.
     """
     rows = with_repeats(_grouped(docs, shingle_words, max_distance))
-    kept = F.expr("is_first AND repeat = 0").alias("kept")
+    kept = F.expr("is_chosen AND repeat = 0").alias("kept")
     return rows.select("doc_id", "fingerprint", "component_id", kept)
 
 
@@ -49,8 +49,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, unchanged and with all their columns."""
-    firsts = _grouped(docs, shingle_words, max_distance).where("is_first")
-    return keep_chosen(docs, materialize(firsts.select("doc_id", "digest", "repeats")), _digest())
+    return keep_chosen(docs, _grouped(docs, shingle_words, max_distance), _digest())
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -69,7 +68,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     order = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "digest")
     firsts = summarise(placed, ["component"], first=F.min(order))
     return lookup(placed, firsts, spread_by="doc_id").withColumns(
-        {"component_id": F.col("first.doc_id"), "is_first": order.eqNullSafe(F.col("first"))}
+        {"component_id": F.col("first.doc_id"), "is_chosen": order.eqNullSafe(F.col("first"))}
     )
 
 

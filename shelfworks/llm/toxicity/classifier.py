@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfworks.llm.batches import Fields, describe_texts
-from shelfworks.llm.corpus import text_or_empty, with_fields
+from shelfworks.llm.corpus import hashed_share, sample_labels, text_or_empty, with_fields
 from shelfworks.llm.toxicity.label_model import LabelModel, fit_label_model
 from shelfworks.llm.toxicity.mining import mine_lexicons, telling_terms
 from shelfworks.llm.toxicity.terms import count_terms, term_counts
@@ -56,9 +56,8 @@ def fit_toxicity_model(
     about ``max_examples`` documents that a hash picks. In both samples equal texts count once.
     """
     with scratch_scope(docs.sparkSession):
-        known = labels.select("doc_id", "label").orderBy(F.xxhash64("doc_id")).limit(max_labelled)
         texts = docs.select("doc_id", text_or_empty().alias("text"))
-        texts = texts.join(F.broadcast(materialize(known)), "doc_id", "left")
+        texts = texts.join(sample_labels(labels, max_labelled), "doc_id", "left")
 
         labelled = summarise(texts.dropna(subset="label"), ["text"], label=F.round(F.avg("label")))
         mined = mine_lexicons(materialize(labelled))
@@ -71,8 +70,7 @@ def fit_toxicity_model(
         label_model = fit_label_model(*columns, len(voters.names))
 
         share = max_examples / max(int(table["count"].sum()), 1)
-        picked = texts.where(F.pmod(F.xxhash64("text"), F.lit(2**40)) < share * 2**40)
-        distinct = picked.select("text").distinct()
+        distinct = texts.select("text").where(hashed_share("text", share)).distinct()
         examples = materialize(distinct.withColumn("label", _posterior(label_model, votes)))
         return ToxicityModel(*_fit_linear(examples), voters, label_model)
 

@@ -61,8 +61,9 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    """The rows with a column for each of ``CLASHING_NAMES``, and one with a dot in its name."""
-    return rows.withColumns({name: F.lit("mine") for name in (*CLASHING_NAMES, "a.b")})
+    """The rows with a column for each of ``CLASHING_NAMES``, and a map with a dot in its name."""
+    named = rows.withColumns({name: F.lit("mine") for name in CLASHING_NAMES})
+    return named.withColumn("a.b", F.lit(None).cast("map<string, int>"))
 
 
 def sample_rows(table: str, scale: str = "sf0.01") -> list[dict]:
