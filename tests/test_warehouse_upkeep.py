@@ -75,7 +75,8 @@ def test_merging_authors_maps_every_id_that_goes(warehouse):
     with validated(warehouse):
         maintenance.merge_author_variants(warehouse)
     once = [rows_of(warehouse.read(table)) for table in tables]
-    kept, id_map = dict(once[0]), dict(once[2])
+    kept, id_map = dict(once[0]), {gone: kept_id for gone, kept_id, _ in once[2]}
+    assert all(spelling == before[gone] for gone, _, spelling in once[2])
     assert kept.items() < before.items()
     assert id_map.keys() == before.keys() - kept.keys()
     assert set(id_map.values()) <= kept.keys()
