@@ -14,7 +14,6 @@ from shelfworks.functions.text import utf16_length
 from shelfworks.model import TEXT_LIMIT, Table
 from shelfworks.operators.frames import summarise
 from shelfworks.operators.joins import lookup
-from shelfworks.session import concurrently
 from shelfworks.sources.store import Store
 
 Length = Callable[[str], Column]
@@ -92,14 +91,8 @@ def write_checked(
     checked: DataFrame, table: Table, target: Store, quarantine: Store, batch: str | None = None
 ) -> int:
     """Append the accepted rows to the table and the others to its quarantine; count the former."""
-    accepted, _ = concurrently(
-        target.spark,
-        [
-            partial(target.append, table, checked.where("reason IS NULL"), batch),
-            partial(quarantine.append, table.rejects(), checked.where("reason IS NOT NULL"), batch),
-        ],
-    )
-    return accepted
+    divert = partial(quarantine.append, table.rejects(), batch=batch)
+    return target.append_accepted(table, checked, divert, batch)
 
 
 def _reason(rule: str, broken: Mapping[str, Column]) -> Column:

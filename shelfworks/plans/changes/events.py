@@ -1,10 +1,12 @@
 """Moving between the change log, the published messages and tables of events."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfworks.model import BOOK_COLLECTION, FEED, SNAPSHOT_ORIGIN, TOPIC_PREFIX, Namespace, Table
-from shelfworks.operators.frames import cached, stack, summarise, use_all_cores
+from shelfworks.operators.frames import stack, summarise, use_all_cores
 from shelfworks.operators.joins import lookup, match
 from shelfworks.operators.messages import (
     copy_then_log,
@@ -42,10 +44,11 @@ def store_events(messages: DataFrame, target: Store, quarantine: Store, batch: s
         "ns_db": F.col("ns.db"),
         "ns_coll": F.col("ns.coll"),
         "has_document": F.isnotnull("full_document"),
+        "reason": F.expr("nullif(status, 'ok')"),
     }
-    with cached(decode_for_routing(messages).withColumns(flat)) as decoded:
-        target.append(EVENTS, decoded.where("status = 'ok'"), batch)
-        quarantine_malformed(decoded, quarantine, batch)
+    decoded = decode_for_routing(messages).withColumns(flat).drop("ns", "event_second")
+    divert = partial(quarantine.append, MALFORMED_MESSAGES, batch=batch)
+    target.append_accepted(EVENTS, decoded, divert, batch)
 
 
 def decode_for_routing(messages: DataFrame, documents_of: Column | None = None) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shelfworks.model import STAGING
 from shelfworks.operators.conform import PLAIN_RULES, CleaningRules, conform
 from shelfworks.operators.constraints import check_lengths, write_checked
-from shelfworks.operators.frames import cached
 from shelfworks.plans.changes.events import snapshot_positions
 from shelfworks.sources.parquet import ParquetStore
 from shelfworks.sources.store import Store
@@ -26,5 +25,5 @@ def backfill_staging(
     they would have there. Over-long ones are quarantined.
     """
     typed = conform(snapshot_positions(documents, "row_seq"), "doc_json", rules=rules)
-    with cached(check_lengths(typed, STAGING, F.length)) as checked:
-        return write_checked(checked, STAGED_DOCUMENTS, staging, quarantine, batch="backfill")
+    checked = check_lengths(typed, STAGING, F.length)
+    return write_checked(checked, STAGED_DOCUMENTS, staging, quarantine, batch="backfill")

@@ -20,7 +20,7 @@ from shelfworks.operators.constraints import (
     key_violations,
     write_checked,
 )
-from shelfworks.operators.frames import cached, nan_as_null, summarise
+from shelfworks.operators.frames import nan_as_null, summarise
 from shelfworks.sources.scratch import materialize
 from shelfworks.sources.store import Store
 
@@ -31,8 +31,7 @@ DISCOUNT_TOLERANCE = 1
 def screen_key(rows: DataFrame, table: Table, key: Sequence[str], store: Store) -> DataFrame:
     """Screen by a primary key; one row per violating key."""
     numbered = _with_row_numbers(rows)
-    with cached(check_key(numbered, key)) as checked:
-        write_checked(checked, table, store, store)
+    write_checked(check_key(numbered, key), table, store, store)
     report = key_violations(numbered, key).select(F.lit(table.name).alias("table_name"), "*")
     return report if "row_no" in rows.columns else report.drop("kept_row_no")
 
@@ -41,8 +40,8 @@ def screen_parents(
     rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], store: Store
 ) -> DataFrame:
     """Screen by foreign keys; one row per column and value that has no parent."""
-    with cached(check_parents(_with_row_numbers(rows), parents, spread_by="row_no")) as checked:
-        write_checked(checked, table, store, store)
+    checked = check_parents(_with_row_numbers(rows), parents, spread_by="row_no")
+    write_checked(checked, table, store, store)
     orphans = store.read(table.rejects()).selectExpr(
         "reason", *(f"CAST({name} AS string) AS {name}" for name in parents)
     )

@@ -55,15 +55,12 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create a small file that doesn't exist yet. It appears whole or not at all."""
-        draft = copy(self)
-        draft._location = f"{self._location.rpartition('/')[0]}/_draft-{uuid4().hex}"
-        stream = self._files.create(draft._path, False)
+        """Create a small file that doesn't exist yet."""
+        stream = self._files.create(self._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
 
     def move_to(self, target: SharedPath) -> None:
         """Rename this path to one that doesn't exist yet."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from hashlib import sha256
@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfworks.model import Table
-from shelfworks.session import concurrently
+from shelfworks.session import concurrently, default_settings
 from shelfworks.sources.files import SharedPath
 from shelfworks.sources.scratch import scratch_location
 from shelfworks.sources.store import Prepared
 
 _EARLIER_BATCHES = "_earlier_batches"
+# Without this, a task would sort its rows by destination before it writes them.
+_SEVERAL_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 class ParquetStore:
@@ -82,6 +84,37 @@ class ParquetStore:
                 self._commit(table, pending / table.name, batch)
         return size
 
+    def append_accepted(
+        self,
+        table: Table,
+        checked: DataFrame,
+        divert: Callable[[DataFrame], object],
+        batch: str | None = None,
+    ) -> int:
+        """``append`` the rows whose ``reason`` is null, after handing the others to ``divert``.
+
+        One write sends each row to one of two folders, so nothing is cached or copied. The files
+        of both have the column ``refusal``, which in the table is always null.
+        """
+        if batch and self._has_batch(table, batch):
+            return 0
+        others = ", ".join(name for name in checked.columns if name not in table.columns)
+        refusal = f"IF(reason IS NULL, NULL, struct({others})) AS refusal"
+        rows, written = checked.selectExpr(*table.casts(), refusal), Observation()
+        routed = rows.withColumn("accepted", F.isnull("refusal"))
+        with self._root.temporary_folder("_pending") as pending:
+            with default_settings(checked.sparkSession, _SEVERAL_OPEN_FILES):
+                counted = routed.observe(written, F.count_if("accepted").alias("rows"))
+                counted.write.partitionBy("accepted").parquet(str(pending / table.name))
+            refused = pending / table.name / "accepted=false"
+            refused.make_folder()
+            read_back = self.spark.read.schema(rows.schema).parquet(str(refused))
+            divert(read_back.select(*table.columns, "refusal.*"))
+            if written.get["rows"]:
+                self._commit(table, pending / table.name / "accepted=true", batch)
+        self.create(table)
+        return written.get["rows"]
+
     @contextmanager
     def appending(self, additions: Mapping[Table, DataFrame]) -> Iterator[dict[Table, Prepared]]:
         """Write several tables' rows at once, let the block inspect them, then commit in order."""

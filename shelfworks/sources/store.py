@@ -1,6 +1,6 @@
 """What the loads need from a place that keeps tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager
 from typing import NamedTuple, Protocol
 
@@ -37,6 +37,18 @@ class Store(Protocol):
         same rows again under the same ``batch`` name adds nothing.
         """
 
+    def append_accepted(
+        self,
+        table: Table,
+        checked: DataFrame,
+        divert: Callable[[DataFrame], object],
+        batch: str | None = None,
+    ) -> int:
+        """``append`` the rows whose ``reason`` is null, after handing the others to ``divert``.
+
+        The rows are computed once.
+        """
+
     def appending(
         self, additions: Mapping[Table, DataFrame]
     ) -> AbstractContextManager[dict[Table, Prepared]]:

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfworks.model import BATCH_MESSAGES, BOOK_COLLECTION, FEED, STAGING, Namespace
 from shelfworks.operators.conform import PLAIN_RULES, CleaningRules, conform
-from shelfworks.operators.constraints import check_lengths, write_checked
-from shelfworks.operators.frames import cached
+from shelfworks.operators.constraints import check_lengths
 from shelfworks.operators.messages import is_insert_into
 from shelfworks.plans.changes.events import decode_for_routing, quarantine_malformed
 from shelfworks.plans.warehouse.load import WarehouseLoader
+from shelfworks.session import concurrently
 from shelfworks.sources.scratch import materialize
 from shelfworks.sources.store import Store
 from shelfworks.streaming.runner import Run
@@ -34,10 +34,16 @@ def stage_feed(
     staging.create(STAGING)
 
     def stage(messages: DataFrame, batch: str) -> None:
-        with cached(_rows_and_malformed(messages, namespace, rules)) as routed:
-            quarantine_malformed(routed, quarantine, batch)
-            checked = check_lengths(routed.where("status = 'ok'"), STAGING, F.length)
-            write_checked(checked, STAGING, staging, quarantine, batch)
+        def divert(refused: DataFrame) -> None:
+            writes = [
+                lambda: quarantine_malformed(refused, quarantine, batch),
+                lambda: quarantine.append(STAGING.rejects(), refused.where("status = 'ok'"), batch),
+            ]
+            concurrently(staging.spark, writes)
+
+        rows = check_lengths(_rows_and_malformed(messages, namespace, rules), STAGING, F.length)
+        checked = rows.withColumn("reason", F.expr("IF(status = 'ok', reason, status)"))
+        staging.append_accepted(STAGING, checked, divert, batch)
 
     return run.start_by_ranges(feed, stage)
 
