@@ -10,10 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ROUNDS = 100
+ITERATIONS = 100
 
 # Until the classes have taken shape, all good voters seem to echo each other a little. So the first
-# half of the rounds admits only dependencies with this correlation.
+# half of the iterations admits only dependencies with this correlation.
 _PLAIN_ECHO = 0.8
 
 # Before any evidence, a voter fires on these shares of harmless and of toxic documents. The belief
@@ -54,10 +54,10 @@ def fit_label_model(
     """
     fired = _unpacked(votes, voters)
     toxic = 1 - 0.99 * 0.5 ** fired.sum(axis=1)
-    for step in range(ROUNDS):
+    for step in range(ITERATIONS):
         toxic = np.where(np.isnan(labels), toxic, labels)
         weights = documents[:, None] * np.column_stack([1 - toxic, toxic])
-        model = _maximised(fired, weights, _PLAIN_ECHO if step < ROUNDS // 2 else 0)
+        model = _maximised(fired, weights, _PLAIN_ECHO if step < ITERATIONS // 2 else 0)
         toxic = model.posterior(votes)
     return model
 
