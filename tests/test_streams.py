@@ -33,6 +33,7 @@ from shelfworks.streaming import (
     sql,
 )
 from shelfworks.streaming.flow import refresh_catalog
+from shelfworks.streaming.ranges import RangeLog
 from shelfworks.streaming.runner import Run
 from tests.builders import envelope, event_text, insert_message, logged, message
 from tests.support import assert_same_table, frame, json_object, rows_of, run_sql
@@ -156,6 +157,15 @@ def test_deep_documents_are_staged_and_only_an_unreadable_one_is_quarantined(spa
     assert rows_of(store.read(MALFORMED_MESSAGES, "feed_offset", "reason")) == [(3, "bad_event")]
 
 
+def test_a_drained_backlog_is_staged_range_by_range(spark, source, store, expected):
+    run = Run.scratch(spark)
+    loads.drain_backlog(source.stream(FEED), store, store, run, batch_size=160)
+    ranges = RangeLog(spark, run.checkpoint, "feed_offset").committed()
+    assert [messages for *_, messages in ranges] == [160, 140]
+    staged = store.read(STAGING).withColumnRenamed("row_seq", "feed_offset")
+    assert_same_table(staged, expected(sql.FEED_TO_STAGING))
+
+
 def test_loading_the_feed(deliver, store, expected):
     halves = ("feed_offset < 900", "feed_offset >= 900")
     deliver(FEED, halves, partial(loads.load_feed, loader=WarehouseLoader(store, store)))
