@@ -7,6 +7,9 @@ from shelfworks.operators.frames import summarise, use_all_cores
 from shelfworks.operators.joins import absent
 from shelfworks.sources.scratch import materialize
 
+# The most rows, of 64 bits each, that ``keep_chosen`` broadcasts.
+_BITMAP_WORDS = 2**22
+
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     """The table ``<folder>/<table>.parquet``. One small file is spread over all cores."""
@@ -66,14 +69,26 @@ def keep_chosen(docs: DataFrame, verdicts: DataFrame, digest: Column) -> DataFra
 
     There is a verdict for each ``doc_id`` and ``digest`` of a text, with its number of ``repeats``.
     Of rows that repeat both, the one that sorts last as text stays.
+
+    A bitmap of the ids that lose a row lets most documents pass where they are read. Only those
+    whose bit is set are shuffled, for the exact join.
     """
     key = ["doc_id", "digest"]
-    notable = verdicts.where("repeats > 1 OR NOT is_chosen")
-    notable = materialize(notable.select(*key, "repeats", "is_chosen"))
-    keyed = docs.select("doc_id", digest.alias("digest"), F.struct("*").alias("row"))
-    if not notable.where("repeats > 1").isEmpty():
-        keyed = summarise(keyed, key, row=F.max_by("row", F.col("row").cast("string")))
-    return absent(keyed, notable.where("NOT is_chosen").select(*key)).select("row.*")
+    losing = verdicts.where("repeats > 1 OR NOT is_chosen")
+    losing = materialize(losing.select(*key, "repeats", "is_chosen"))
+
+    word = F.pmod(F.xxhash64("doc_id"), F.lit(_BITMAP_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, hash(doc_id) & 63)")
+    bitmap = F.broadcast(summarise(losing, [word], bits=F.bit_or(bit)))
+    rows = docs.select("doc_id", word, F.struct("*").alias("row")).join(bitmap, "word", "left")
+    is_suspect = F.zeroifnull("bits").bitwiseAND(bit) != 0
+
+    suspects = rows.where(is_suspect).select("doc_id", "row.text", "row")
+    suspects = suspects.select("doc_id", digest.alias("digest"), "row")
+    if not losing.where("repeats > 1").isEmpty():
+        suspects = summarise(suspects, key, row=F.max_by("row", F.col("row").cast("string")))
+    cleared = absent(suspects, losing.where("NOT is_chosen").select(*key))
+    return rows.where(~is_suspect).select("row.*").union(cleared.select("row.*"))
 
 
 def with_repeats(rows: DataFrame, run: int = 10_000) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 
-from shelfworks.llm import exact_dedup, queries
+from shelfworks.llm import corpus, exact_dedup, queries
 from shelfworks.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from shelfworks.llm.sql import EXACT_DEDUP
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents, with_clashes
@@ -51,5 +51,11 @@ def test_odd_rows(spark):
     assert set(rows_of(kept)) <= set(rows_of(docs))
 
 
+def test_a_full_bitmap_drops_no_other_row(spark, as_at_scale, monkeypatch):
+    monkeypatch.setattr(corpus, "_BITMAP_WORDS", 1)
+    docs = documents(spark, [(number, str(number % 300)) for number in range(600)])
+    assert rows_of(drop_exact_duplicates(docs)) == rows_of(docs)[300:]
+
+
 def test_an_empty_table(spark):
     assert find_exact_duplicates(documents(spark, [])).collect() == []
