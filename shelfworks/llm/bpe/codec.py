@@ -16,7 +16,14 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 from shelfworks.llm.bpe.merges import Merges
 from shelfworks.llm.bpe.speculation import WordEncoder
 from shelfworks.llm.ragged import bounds_of, expand, to_lists
-from shelfworks.llm.words import encode_values, split_words, utf8_bytes
+from shelfworks.llm.words import (
+    classify_characters,
+    code_points,
+    cut_bytes,
+    encode_values,
+    split_words,
+    utf8_bytes,
+)
 
 # The steps before merging that this codec follows, as a tokenizer file states them.
 _PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -29,7 +36,8 @@ _STEPS = [
 ]
 
 # Characters before the combining marks need no normalising and are alike in all Unicode versions.
-_BEYOND_LATIN = r"[^\x00-\x{2FF}]"
+# A word of these is plain, unless it has an apostrophe or white space beyond ASCII.
+_NOT_PLAIN = r"[^\x00-\x{2FF}]|['\x85\xA0]"
 
 
 class Codec:
@@ -107,13 +115,12 @@ class Codec:
 
     def _pieces(self, words: pa.Array) -> pa.ListArray:
         """Each word, normalised and cut into the pieces that are encoded apart."""
-        unusual = pc.match_substring_regex(words, _BEYOND_LATIN)
-        for special in self._special:
-            unusual = pc.or_(unusual, pc.match_substring(words, special))
-        latin = _latin_pieces(words.filter(pc.invert(unusual)))
-        others = pa.array(self._any_pieces(words.filter(unusual).to_pylist()), latin.type)
+        signs = "|".join([_NOT_PLAIN, *(rf"\Q{special}\E" for special in self._special)])
+        unusual = pc.match_substring_regex(words, signs)
+        plain = _plain_pieces(words.filter(pc.invert(unusual)))
+        others = pa.array(self._any_pieces(words.filter(unusual).to_pylist()), plain.type)
         order = np.argsort(unusual.to_numpy(zero_copy_only=False), kind="stable")
-        return pa.concat_arrays([latin, others]).take(np.argsort(order, kind="stable"))
+        return pa.concat_arrays([plain, others]).take(np.argsort(order, kind="stable"))
 
     def _any_pieces(self, words: list[str]) -> list[list[str]]:
         """Pieces by the library's own Unicode tables, which differ from Python's in new letters."""
@@ -130,16 +137,20 @@ class Codec:
         return [[piece for part in parts for piece in pieces(part)] for parts in parted]
 
 
-def _latin_pieces(words: pa.Array) -> pa.ListArray:
-    """The pieces of words in Latin script. A word of nothing but letters is one piece."""
+def _plain_pieces(words: pa.Array) -> pa.ListArray:
+    """The pieces of plain words: runs of letters, runs of other signs, and single numerals."""
     # Arrow maps one character to one, but the dotted capital I has two in lower case.
     words = pc.utf8_lower(pc.replace_substring(words, "İ", "İ".lower()))
-    mixed = np.flatnonzero(~pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False))
-    whole = to_lists(words, np.arange(len(words) + 1))
-    cut = pa.array(map(regex.compile(_PIECE).findall, words.take(mixed).to_pylist()), whole.type)
-    place = np.arange(len(words))
-    place[mixed] = len(words) + np.arange(len(mixed))
-    return pa.concat_arrays([whole, cut]).take(place)
+    points, bounds = code_points(words)
+    kinds = classify_characters(points, lambda sign: sign.isalpha() + 2 * sign.isnumeric())
+    begins = kinds == 2
+    begins[1:] |= kinds[1:] != kinds[:-1]
+    begins[bounds[:-1]] = True
+
+    data, _ = utf8_bytes(words)
+    starts = np.flatnonzero(begins)
+    pieces = cut_bytes(data, np.flatnonzero(data & 0xC0 != 0x80)[starts])
+    return to_lists(pieces, np.searchsorted(starts, bounds))
 
 
 def _require_supported(spec: dict) -> None:

@@ -32,9 +32,7 @@ def split_words(texts: pa.Array) -> Words:
     text_starts = text_bounds[text_bounds < len(data)]
     begins[text_starts] = inside[text_starts]
 
-    packed = data[inside]
-    offsets = np.append(np.flatnonzero(begins[inside]), len(packed)).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(offsets) - 1, *map(pa.py_buffer, (offsets, packed)))
+    words = cut_bytes(data[inside], np.flatnonzero(begins[inside]))
     first_bytes = np.flatnonzero(begins)
     return Words(*encode_values(words), np.searchsorted(first_bytes, text_bounds), first_bytes)
 
@@ -62,6 +60,12 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def cut_bytes(data: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The texts that begin at these bytes and each run up to the next."""
+    offsets = np.append(starts, len(data)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data))
+
+
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts, and each text's bounds in them."""
     wide = utf8_bytes(texts)[0].tobytes().decode().encode("utf-32-le")
