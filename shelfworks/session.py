@@ -1,7 +1,7 @@
 """The Spark session: its settings, its limits, and running its jobs side by side."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
@@ -56,9 +56,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at once, so that the last tasks of one don't idle the cluster."""
+    with meanwhile(spark, actions) as running:
+        return [action.result() for action in running]
+
+
+@contextmanager
+def meanwhile(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]]
+) -> Iterator[list[Future[Result]]]:
+    """Run the actions beside the block, which ends only when they have."""
     with ThreadPoolExecutor() as pool:
-        running = [
+        yield [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions
         ]
-        return [action.result() for action in running]
