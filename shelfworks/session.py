@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Parquet keeps statistics for this timestamp type, so filters on time can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task can then write accepted and refused rows without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     # A load generates more classes than the default 100, and every micro-batch needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a class loader of its own, each stream would compile those classes anew.
