@@ -9,11 +9,12 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfworks.llm.ragged import from_lists, owners
-from shelfworks.llm.toxicity.terms import count_terms, tally_terms
+from shelfworks.llm.toxicity.terms import broader_terms, count_terms, tally_terms
 from shelfworks.sources.scratch import materialize
 
 LEXICONS = 6
@@ -36,14 +37,21 @@ class TellingTerms:
 
 
 def telling_terms(examples: DataFrame, most: int, min_precision: float) -> TellingTerms:
-    """The ``most`` terms that tell best of a high ``label``, among those seen more than once."""
+    """Up to ``most`` terms that tell best of a high ``label``, among those seen more than once.
+
+    A stem is left out if a narrower term is in all of its documents. Having seen only "trash" is no
+    reason to distrust "travel", and voters with the two would merely echo each other.
+    """
     tallies = materialize(tally_terms(examples).where("documents > 1"))
     tested, base_rate = tallies.selectExpr("count(*)", "sum(toxic) / sum(documents)").first()
     base_rate = float(np.clip(base_rate or 0, 1e-6, 1 - 1e-6))
     precision = F.col("toxic") / F.col("documents")
     strength = F.col("toxic") * F.log(precision / base_rate)
     leaning = tallies.where((precision >= min_precision) & (precision > base_rate))
-    best = leaning.orderBy(strength.desc(), "term").limit(most).toArrow()
+    best = leaning.orderBy(strength.desc(), F.desc("term")).limit(most).toArrow()
+    seen = list(zip(best["term"].to_pylist(), best["documents"].to_pylist()))
+    implied = {(stem, documents) for term, documents in seen for stem in broader_terms(term)}
+    best = best.filter(pa.array([entry not in implied for entry in seen], pa.bool_()))
     harmless = best["documents"].to_numpy() - best["toxic"].to_numpy()
     return TellingTerms(best["term"].to_pylist(), harmless, base_rate, tested)
 

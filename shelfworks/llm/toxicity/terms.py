@@ -1,6 +1,8 @@
 """The terms of a text: its words in lower case, and their stems.
 
-A stem, such as ``idiot*``, stands for all longer words that begin so.
+A stem, such as ``idiot*``, stands for all longer words that begin so. With a plus, as in ``idiot+``
+or ``idiot*+``, a term stands for its uses after the first. That tells a text which keeps up its
+abuse from one that quotes a word.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,32 +19,31 @@ from shelfworks.llm.words import encode_values, letters_only, split_words
 from shelfworks.operators.frames import summarise
 
 STEM_LETTERS = (3, 4, 5, 6, 7)
+AGAIN = "+"
 
+Counts = tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]
 
-def term_counts(
-    texts: pa.Array, wanted: pa.Array | None = None
-) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The ``wanted`` terms, or all, and sorted triples of a text, a term in it, and its count."""
-    words = letters_only(split_words(texts))
-    length = pc.utf8_length(words.distinct).to_numpy()
-    sources = [np.flatnonzero(length > letters) for letters in (0, *STEM_LETTERS)]
-    forms = [words.distinct.take(sources[0])]
-    for letters, source in zip(STEM_LETTERS, sources[1:]):
-        beginnings = pc.utf8_slice_codeunits(words.distinct.take(source), 0, letters)
-        forms.append(pc.binary_join_element_wise(beginnings, "*", ""))
 
+def term_counts(texts: pa.Array, wanted: pa.Array | None = None) -> Counts:
+    """The ``wanted`` terms, or all, and triples of a text, a term in it, and its count."""
+    needed = None if wanted is None else pc.utf8_rtrim(wanted, AGAIN).unique()
+    forms, text_of, terms, counts = _form_counts(texts, needed)
+
+    again = np.flatnonzero(counts > 1)
+    repeated, place = np.unique(terms[again], return_inverse=True)
+    names = pa.concat_arrays([forms, pc.binary_join_element_wise(forms.take(repeated), AGAIN, "")])
+    text_of = np.append(text_of, text_of[again])
+    terms, counts = np.append(terms, len(forms) + place), np.append(counts, counts[again] - 1)
     if wanted is None:
-        wanted, terms = encode_values(pa.concat_arrays(forms))
-    else:
-        terms = pc.index_in(pa.concat_arrays(forms), wanted).fill_null(-1).to_numpy()
-    word, terms = np.concatenate(sources)[terms >= 0], terms[terms >= 0]
-    per_word = np.bincount(word, minlength=len(length))
-    table = to_lists(terms[np.argsort(word, kind="stable")], bounds_of(per_word))
+        return names, text_of, terms, counts
+    terms = pc.index_in(names, wanted).fill_null(-1).to_numpy()[terms]
+    return wanted, text_of[terms >= 0], terms[terms >= 0], counts[terms >= 0]
 
-    hits = np.flatnonzero(per_word[words.codes])
-    used, bounds = expand(table, words.codes[hits], np.searchsorted(hits, words.bounds))
-    pairs, counts = np.unique(owners(bounds) << 32 | used, return_counts=True)
-    return wanted, pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+def broader_terms(term: str) -> list[str]:
+    """The shorter stems that every text with this term has too."""
+    letters, again = term.rstrip(f"*{AGAIN}"), AGAIN * term.endswith(AGAIN)
+    return [f"{letters[:length]}*{again}" for length in STEM_LETTERS if length < len(letters)]
 
 
 def count_terms(text: Column, wanted: Sequence[str]) -> Column:
@@ -51,8 +52,9 @@ def count_terms(text: Column, wanted: Sequence[str]) -> Column:
 
     def count(texts: pa.Array) -> Fields:
         _, text_of, terms, counts = term_counts(texts, vocabulary)
-        bounds = np.searchsorted(text_of, np.arange(len(texts) + 1))
-        return {"terms": to_lists(terms, bounds), "counts": to_lists(counts, bounds)}
+        order = np.lexsort((terms, text_of))
+        bounds = bounds_of(np.bincount(text_of, minlength=len(texts)))
+        return {"terms": to_lists(terms[order], bounds), "counts": to_lists(counts[order], bounds)}
 
     return describe_texts(text, count, "terms array<int>, counts array<int>")
 
@@ -74,3 +76,27 @@ def tally_terms(examples: DataFrame) -> DataFrame:
     schema = "term string, documents bigint, toxic double"
     tallies = examples.select("text", "label").mapInArrow(tally, schema)
     return summarise(tallies, ["term"], documents=F.sum("documents"), toxic=F.sum("toxic"))
+
+
+def _form_counts(texts: pa.Array, wanted: pa.Array | None) -> Counts:
+    """Like ``term_counts``, for words and stems without a plus."""
+    words = letters_only(split_words(texts))
+    length = pc.utf8_length(words.distinct).to_numpy()
+    sources = [np.flatnonzero(length > letters) for letters in (0, *STEM_LETTERS)]
+    forms = [words.distinct.take(sources[0])]
+    for letters, source in zip(STEM_LETTERS, sources[1:]):
+        beginnings = pc.utf8_slice_codeunits(words.distinct.take(source), 0, letters)
+        forms.append(pc.binary_join_element_wise(beginnings, "*", ""))
+
+    if wanted is None:
+        wanted, terms = encode_values(pa.concat_arrays(forms))
+    else:
+        terms = pc.index_in(pa.concat_arrays(forms), wanted).fill_null(-1).to_numpy()
+    word, terms = np.concatenate(sources)[terms >= 0], terms[terms >= 0]
+    per_word = np.bincount(word, minlength=len(length))
+    table = to_lists(terms[np.argsort(word, kind="stable")], bounds_of(per_word))
+
+    hits = np.flatnonzero(per_word[words.codes])
+    used, bounds = expand(table, words.codes[hits], np.searchsorted(hits, words.bounds))
+    pairs, counts = np.unique(owners(bounds) << 32 | used, return_counts=True)
+    return wanted, pairs >> 32, pairs & 0xFFFFFFFF, counts

@@ -4,12 +4,14 @@ import random
 from statistics import mean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfworks.llm import queries
 from shelfworks.llm.toxicity.classifier import fit_toxicity_model, score_toxicity
 from shelfworks.llm.toxicity.label_model import fit_label_model
 from shelfworks.llm.toxicity.mining import mine_lexicons
+from shelfworks.llm.toxicity.terms import term_counts
 from shelfworks.llm.toxicity.voters import BUILT_IN
 from tests.llm.texts import ODD_ROWS, documents, prose, sample_rows, with_clashes
 from tests.support import evaluate, frame, sample_folder
@@ -22,7 +24,7 @@ def test_held_out_documents_of_the_sample(spark):
     found = queries.toxicity(spark, sample_folder("sf0.1")).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in found)
     held_out = [row for row in found if row.held_out and row.doc_id in labels]
-    assert mean(row.predicted for row in held_out if labels[row.doc_id]) > 0.85
+    assert mean(row.predicted for row in held_out if labels[row.doc_id]) > 0.9
     assert mean(row.predicted for row in held_out if not labels[row.doc_id]) < 0.01
 
 
@@ -62,7 +64,24 @@ def test_mining_takes_the_abuse_and_not_what_a_copied_text_has_beside_it(spark):
     toxic += [f"{prose(30, n)} zorblatx teapot" for n in range(30, 50)]
     rows = [(text, 1.0) for text in toxic] + [(f"{prose(30, n)} zorn", 0.0) for n in range(200)]
     lexicons = mine_lexicons(frame(spark, "text string, label double", rows), lexicons=1)
-    assert lexicons == {"mined_1": ["zorb*"]}
+    assert lexicons == {"mined_1": ["zorblat*"]}
+
+
+def test_mining_tells_repeated_abuse_from_a_mention_and_makes_no_echoing_lexicon(spark):
+    toxic = [f"{prose(30, n)} zorblat{'xyz'[n % 3]} zorblat{'uvw'[n % 3]}" for n in range(30)]
+    mentions = [f"{prose(30, n)} zorblat{'uvwxyz'[n % 6]}" for n in range(30, 90)]
+    harmless = mentions + [prose(30, n) for n in range(90, 300)]
+    rows = [(text, 1.0) for text in toxic] + [(text, 0.0) for text in harmless]
+    lexicons = mine_lexicons(frame(spark, "text string, label double", rows))
+    assert lexicons == {"mined_1": ["zorblat*+"]}
+
+
+def test_a_term_with_a_plus_counts_the_uses_after_the_first():
+    texts = pa.array(["Fool! fool, FOOLS fool", "", "fool"])
+    wanted = pa.array(["fool+", "foo*", "foo*+", "fools+", "absent"])
+    names, text_of, terms, counts = term_counts(texts, wanted)
+    found = sorted(zip(text_of, names.take(terms).to_pylist(), counts))
+    assert found == [(0, "foo*", 4), (0, "foo*+", 3), (0, "fool+", 2), (2, "foo*", 1)]
 
 
 def test_without_labels_the_classifier_learns_beyond_its_voters_and_scores_odd_rows(spark):
