@@ -1,55 +1,29 @@
-"""A tokenizer file's rules for turning a batch of texts into ids, and ids into text.
+"""What all byte-level BPE vocabularies share, however they cut a text into pieces."""
 
-The file is one of the ``tokenizers`` library, for byte-level BPE that marks word ends, drops white
-space and ignores case.
-"""
-
-import json
-from pathlib import Path
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from tokenizers import Regex, normalizers, pre_tokenizers
 
 from shelfworks.llm.bpe.merges import Merges
 from shelfworks.llm.bpe.speculation import WordEncoder
 from shelfworks.llm.ragged import bounds_of, expand, to_lists
-from shelfworks.llm.words import (
-    classify_characters,
-    code_points,
-    cut_bytes,
-    encode_values,
-    split_words,
-    utf8_bytes,
-)
-
-# The steps before merging that this codec follows, as a tokenizer file states them.
-_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_STEPS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-    {"type": "Split", "pattern": {"Regex": _PIECE}, "behavior": "Removed", "invert": True},
-    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
-]
-
-# Characters before the combining marks need no normalising and are alike in all Unicode versions.
-# A word of these is plain, unless it has an apostrophe or white space beyond ASCII.
-_NOT_PLAIN = r"[^\x00-\x{2FF}]|['\x85\xA0]"
-
-
-class Codec:
+from shelfworks.llm.words import Words, encode_values, utf8_bytes
+
+
+class Codec(ABC):
     """Encodes and decodes like the ``tokenizers`` library, without added tokens or truncation.
 
-    The file is read once, where the application starts. Tasks get the tables made from it.
+    A text is cut into words, and each distinct word into the *pieces* that are encoded apart.
+    ``spec`` is the content of a tokenizer file. Tasks get only the tables made from it.
     """
 
-    def __init__(self, path: str | Path):
-        spec = json.loads(Path(path).read_text(encoding="utf-8"))
-        _require_supported(spec)
-        vocabulary, self._word_end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
+    def __init__(self, spec: dict):
+        vocabulary = spec["model"]["vocab"]
+        self._word_end = spec["model"]["end_of_word_suffix"] or ""
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         by_id = {number: name for name, number in (vocabulary | self._special).items()}
         self.size = max(by_id) + 1
@@ -64,40 +38,30 @@ class Codec:
             spellings[merged] = spellings[left] + spellings[right]
         self.words = WordEncoder(merges, spellings)
 
+    @staticmethod
+    @abstractmethod
+    def follows(spec: dict) -> bool:
+        """Whether this codec normalises, cuts and decodes as the tokenizer file says."""
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's bounds in them."""
-        words = split_words(texts)
+        words = self._split(texts)
         pieces = self._pieces(words.distinct)
         distinct, codes = encode_values(pieces.flatten())
         per_word = bounds_of(pieces.value_lengths().to_numpy())
         word_ids = to_lists(*expand(self._piece_ids(distinct), codes, per_word))
         return expand(word_ids, words.codes, words.bounds)
 
+    @abstractmethod
     def decode(self, ids: pa.Array) -> pa.Array:
-        """Each list's tokens, as the vocabulary spells them, joined by spaces.
+        """Each list as the text that the ``tokenizers`` library gives, special tokens included.
 
         Null and unknown ids are left out, and a null list gives the empty text.
         """
-        values = ids.flatten().fill_null(-1).to_numpy()
-        names = self._names.take(pa.array(values, mask=(values < 0) | (values >= self.size)))
-        bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
-        if names.null_count:
-            known = names.is_valid().to_numpy(zero_copy_only=False)
-            names, bounds = names.drop_null(), bounds_of(known)[bounds]
-        return pc.binary_join(to_lists(names, bounds), " ")
 
     def restore(self, ids: pa.Array) -> pa.Array:
-        """Each list as readable text: in lower case, with a space between any two pieces."""
-        to_bytes = {ord(sign): byte for byte, sign in enumerate(_BYTE_SIGNS)}
-
-        def readable(decoded: str) -> str:
-            for special in self._special:
-                decoded = decoded.replace(special, special + self._word_end)
-            pieces = (piece.replace(" ", "") for piece in f"{decoded} ".split(f"{self._word_end} "))
-            raw = " ".join(pieces).rstrip(" ").translate(to_bytes).encode("latin-1")
-            return raw.decode(errors="replace")
-
-        return pa.array(map(readable, self.decode(ids).to_pylist()), pa.string())
+        """Each list as the readable text that is nearest to the one encoded."""
+        return self.decode(ids)
 
     def spell(self, pieces: pa.Array) -> pa.ListArray:
         """Each piece as the tokens of its single bytes."""
@@ -106,6 +70,36 @@ class Codec:
         symbols[last] = self._final[data[last]]
         return to_lists(symbols, bounds)
 
+    @abstractmethod
+    def _split(self, texts: pa.Array) -> Words:
+        """The texts cut where no piece runs on."""
+
+    @abstractmethod
+    def _pieces(self, words: pa.Array) -> pa.ListArray:
+        """Each word, normalised and cut into its pieces."""
+
+    def _pieces_apart(
+        self,
+        words: pa.Array,
+        not_plain: str,
+        cut_plain: Callable[[pa.Array], pa.ListArray],
+        cut_any: Callable[[str], list[str]],
+    ) -> pa.ListArray:
+        """Cut plain words all at once, and one by one those with a match or a special token."""
+        around_specials = regex.compile(r"(\L<names>)", names=list(self._special))
+
+        def pieces(word: str) -> list[str]:
+            parts = around_specials.split(word) if self._special else [word]
+            cuts = ([part] if part in self._special else cut_any(part) for part in parts)
+            return [piece for cut in cuts for piece in cut]
+
+        signs = "|".join([not_plain, *(rf"\Q{special}\E" for special in self._special)])
+        unusual = pc.match_substring_regex(words, signs)
+        plain = cut_plain(words.filter(pc.invert(unusual)))
+        others = pa.array(map(pieces, words.filter(unusual).to_pylist()), plain.type)
+        order = np.argsort(unusual.to_numpy(zero_copy_only=False), kind="stable")
+        return pa.concat_arrays([plain, others]).take(np.argsort(order, kind="stable"))
+
     def _piece_ids(self, pieces: pa.Array) -> pa.ListArray:
         encoded = self.words.encode(self.spell(pieces))
         special_ids = pa.array([[number] for number in self._special.values()], encoded.type)
@@ -113,57 +107,20 @@ class Codec:
         place = pc.coalesce(pc.add(special, len(pieces)), pa.array(np.arange(len(pieces))))
         return pa.concat_arrays([encoded, special_ids]).take(place)
 
-    def _pieces(self, words: pa.Array) -> pa.ListArray:
-        """Each word, normalised and cut into the pieces that are encoded apart."""
-        signs = "|".join([_NOT_PLAIN, *(rf"\Q{special}\E" for special in self._special)])
-        unusual = pc.match_substring_regex(words, signs)
-        plain = _plain_pieces(words.filter(pc.invert(unusual)))
-        others = pa.array(self._any_pieces(words.filter(unusual).to_pylist()), plain.type)
-        order = np.argsort(unusual.to_numpy(zero_copy_only=False), kind="stable")
-        return pa.concat_arrays([plain, others]).take(np.argsort(order, kind="stable"))
+    def _spelled(self, ids: pa.Array, separator: str) -> pa.Array:
+        """Each list's known tokens, as the vocabulary spells them."""
+        values = ids.flatten().fill_null(-1).to_numpy()
+        names = self._names.take(pa.array(values, mask=(values < 0) | (values >= self.size)))
+        bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
+        if names.null_count:
+            known = names.is_valid().to_numpy(zero_copy_only=False)
+            names, bounds = names.drop_null(), bounds_of(known)[bounds]
+        return pc.binary_join(to_lists(names, bounds), separator)
+
 
-    def _any_pieces(self, words: list[str]) -> list[list[str]]:
-        """Pieces by the library's own Unicode tables, which differ from Python's in new letters."""
-        normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-        splitter = pre_tokenizers.Split(Regex(_PIECE), "removed", invert=True)
-        around_specials = regex.compile(r"(\L<names>)", names=list(self._special) or [" "])
-
-        def pieces(part: str) -> list[str]:
-            if part in self._special:
-                return [part]
-            return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(part))]
-
-        parted = map(around_specials.split, words)
-        return [[piece for part in parts for piece in pieces(part)] for parts in parted]
-
-
-def _plain_pieces(words: pa.Array) -> pa.ListArray:
-    """The pieces of plain words: runs of letters, runs of other signs, and single numerals."""
-    # Arrow maps one character to one, but the dotted capital I has two in lower case.
-    words = pc.utf8_lower(pc.replace_substring(words, "İ", "İ".lower()))
-    points, bounds = code_points(words)
-    kinds = classify_characters(points, lambda sign: sign.isalpha() + 2 * sign.isnumeric())
-    begins = kinds == 2
-    begins[1:] |= kinds[1:] != kinds[:-1]
-    begins[bounds[:-1]] = True
-
-    data, _ = utf8_bytes(words)
-    starts = np.flatnonzero(begins)
-    pieces = cut_bytes(data, np.flatnonzero(data & 0xC0 != 0x80)[starts])
-    return to_lists(pieces, np.searchsorted(starts, bounds))
-
-
-def _require_supported(spec: dict) -> None:
-    model = spec["model"]
-    steps = [
-        *(spec["normalizer"] or {}).get("normalizers", []),
-        *(spec["pre_tokenizer"] or {}).get("pretokenizers", []),
-    ]
-    options = list(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
-    for token in spec["added_tokens"]:
-        options += [token[name] for name in ("single_word", "normalized")]
-    if steps != _STEPS or spec["decoder"] or any(options) or not model.get("end_of_word_suffix"):
-        raise ValueError("Only lower-casing byte-level BPE with word ends is supported")
+def signs_to_text(signs: str) -> str:
+    """The text whose bytes the signs stand for. Bytes that aren't UTF-8 become U+FFFD."""
+    return signs.translate(_BYTE_OF_SIGN).encode("latin-1").decode(errors="replace")
 
 
 def _byte_signs() -> list[str]:
@@ -174,3 +131,4 @@ def _byte_signs() -> list[str]:
 
 
 _BYTE_SIGNS = _byte_signs()
+_BYTE_OF_SIGN = {ord(sign): byte for byte, sign in enumerate(_BYTE_SIGNS)}

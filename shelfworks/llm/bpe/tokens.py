@@ -20,8 +20,9 @@ _DECODED_AT_ONCE = 256
 def encode_documents(docs: DataFrame, codec: Codec, with_decoded: bool = False) -> DataFrame:
     """Add the ``ids`` of each whole ``text``, and if asked, what they give when ``decoded``.
 
-    Null and blank texts have no ids. Each row is handled on its own, repeated or not. Columns
-    with the results' names are replaced, and an empty table gives no rows.
+    Null and empty texts have no ids, nor have blank ones if the codec drops white space. Each row
+    is handled on its own, repeated or not. Columns with the results' names are replaced, and an
+    empty table gives no rows.
     """
 
     def encode(texts: pa.Array) -> Fields:
@@ -35,8 +36,9 @@ def encode_documents(docs: DataFrame, codec: Codec, with_decoded: bool = False)
 def decode_documents(rows: DataFrame, codec: Codec, readable: bool = False) -> DataFrame:
     """Add the text that ``ids`` stand for, as ``decoded``.
 
-    That is the tokens as the vocabulary spells them, joined by spaces, or with ``readable`` the
-    normalised words. Null and unknown ids are left out, and null gives the empty text.
+    A lossless codec gives the very text that was encoded. One that folds case gives its tokens,
+    joined by spaces, or with ``readable`` the normalised words. Null and unknown ids are left out,
+    and null gives the empty text.
     """
     to_text = codec.restore if readable else codec.decode
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfworks.llm.bpe.codec import Codec
+from shelfworks.llm.bpe.files import load_codec
 from shelfworks.llm.bpe.tokens import encode_documents
 from shelfworks.llm.corpus import binary_labels, in_fold, read_corpus
 from shelfworks.llm.exact_dedup import find_exact_duplicates
@@ -32,7 +33,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 
 def standard_codec(tokenizer_folder: str | None = None) -> Codec:
     """The codec of ``TOKENIZER_FILE``, by default in the folder that ``TOKENIZER_DIR`` names."""
-    return Codec(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE)
+    return load_codec(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE)
 
 
 def language_id(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfworks.llm.ragged import bounds_of
+from shelfworks.llm.ragged import bounds_of, to_lists
 
 
 @dataclass(frozen=True)
@@ -66,6 +66,14 @@ def cut_bytes(data: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data))
 
 
+def cut_texts(texts: pa.Array, begins: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """Each text's parts, given for each of the ``code_points`` whether a part ``begins`` there."""
+    data, _ = utf8_bytes(texts)
+    starts = np.flatnonzero(begins)
+    parts = cut_bytes(data, np.flatnonzero(data & 0xC0 != 0x80)[starts])
+    return to_lists(parts, np.searchsorted(starts, bounds))
+
+
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts, and each text's bounds in them."""
     wide = utf8_bytes(texts)[0].tobytes().decode().encode("utf-32-le")

@@ -1,5 +1,6 @@
 """Encoding and decoding, against the tokenizers library."""
 
+import json
 import os
 import random
 from hashlib import sha256
@@ -9,9 +10,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from shelfworks.llm import queries
-from shelfworks.llm.bpe.codec import Codec
+from shelfworks.llm.bpe.files import load_codec
 from shelfworks.llm.bpe.tokens import decode_documents, encode_documents
 from shelfworks.llm.ragged import from_lists, to_lists
 from tests.llm.texts import ODD_ROWS, documents, with_clashes
@@ -19,8 +21,27 @@ from tests.support import frame, physical_plan, rows_of, sample_folder
 
 FRAGMENTS = st.sampled_from(
     ["<|endoftext|>", "<|", "'s", "'LL", "'", " ", "\n", "\x1c", "\x85", "\u00a0", "İ", "Σ", "ß"]
-    + ["e\u0301", "the", "ing", "aaa", "!!", "12", "²", "日本", "📕"]
+    + ["e\u0301", "the", "ing", "aaa", "!!", "12", "²", "日本", "📕", "  ", "\t", "\r\n", "\u3000"]
 )
+ANY_TEXT = st.lists(FRAGMENTS | st.text(max_size=3), max_size=12).map("".join)
+
+
+@pytest.fixture(scope="module")
+def lossless_file():
+    return Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json"
+
+
+@pytest.fixture(scope="module")
+def lossless(lossless_file):
+    return load_codec(lossless_file)
+
+
+@pytest.fixture(scope="module", params=["folded", "lossless"])
+def either(request, codec, tokenizer, lossless, lossless_file):
+    """Each codec, with the library's tokenizer for the same file."""
+    if request.param == "folded":
+        return codec, tokenizer
+    return lossless, Tokenizer.from_file(str(lossless_file))
 
 
 def assert_like_the_library(codec, tokenizer, texts):
@@ -40,17 +61,23 @@ def test_the_sample_matches_the_library(spark, tokenizer, sample_documents):
     assert rows_of(queries.bpe_round_trip(spark, sample_folder("sf0.01"))) == expected
 
 
-@settings(max_examples=60, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(FRAGMENTS | st.text(max_size=3), max_size=12).map("".join), min_size=1))
-def test_any_text_matches_the_library(codec, tokenizer, texts):
-    assert_like_the_library(codec, tokenizer, texts)
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.lists(ANY_TEXT, min_size=1))
+def test_any_text_matches_the_library(either, texts):
+    assert_like_the_library(*either, texts)
 
 
-def test_every_latin_character_and_long_words_match_the_library(codec, tokenizer):
+def test_every_latin_character_and_long_words_match_the_library(either):
     characters = [f"a{sign}b {sign} 1{sign}!" for sign in map(chr, range(0x400))]
     runs = [sign * length for sign in "a!é" for length in (*range(1, 40), 128, 129, 5_000)]
     noise = "".join(random.Random(0).choices("etaoinshr", k=30_000))
-    assert_like_the_library(codec, tokenizer, [*characters, *runs, noise])
+    assert_like_the_library(*either, [*characters, *runs, noise, "", " " * 300 + "a\n\n"])
+
+
+def test_the_lossless_codec_gives_every_text_back(spark, lossless, sample_documents):
+    rows = [*ODD_ROWS, *((doc_id, row["text"]) for doc_id, row in sample_documents.items())]
+    result = decode_documents(encode_documents(documents(spark, rows), lossless), lossless)
+    assert result.where("decoded = coalesce(text, '')").count() == len(rows)
 
 
 def test_verification_passes_exactly_the_right_guesses(codec, tokenizer):
@@ -86,6 +113,26 @@ def test_an_empty_table(spark, codec):
     assert decode_documents(encode_documents(documents(spark, []), codec), codec).collect() == []
 
 
-def test_a_tokenizer_with_other_rules_is_refused():
-    with pytest.raises(ValueError, match="word ends"):
-        Codec(Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
+def test_ids_that_end_within_a_character_decode_as_in_the_library(either):
+    codec, tokenizer = either
+    ids = tokenizer.encode("a 📕 日本語", add_special_tokens=False).ids
+    cuts = [ids[start:stop] for stop in range(len(ids) + 1) for start in range(stop)]
+    expected = tokenizer.decode_batch(cuts, skip_special_tokens=False)
+    assert codec.decode(pa.array(cuts, pa.list_(pa.int32()))).to_pylist() == expected
+
+
+@pytest.mark.parametrize(
+    ("step", "rule"),
+    [
+        ("normalizer", {"type": "NFKC"}),
+        ("pre_tokenizer", {"add_prefix_space": True}),
+        ("model", {"dropout": 0.1}),
+        ("model", {"type": "Unigram"}),
+    ],
+)
+def test_a_tokenizer_with_other_rules_is_refused(lossless_file, tmp_path, step, rule):
+    spec = json.loads(lossless_file.read_text(encoding="utf-8"))
+    spec[step] = (spec[step] or {}) | rule
+    (tmp_path / "other.json").write_text(json.dumps(spec))
+    with pytest.raises(ValueError, match="Only byte-level BPE"):
+        load_codec(tmp_path / "other.json")
