@@ -62,9 +62,22 @@ def tiled_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str) -
     hot_left, hot_right = _hot_keys(left, key, left_id), _hot_keys(right, key, right_id)
     left = _copy(_split(left, hot_left, key, left_id, "_row"), hot_right, key, "_column")
     right = _copy(_split(right, hot_right, key, right_id, "_column"), hot_left, key, "_row")
-    # A broadcast would leave all tiles with the few tasks that read the other side.
-    tiles = join_on(left, right.hint("merge"), [*key, "_row", "_column"], "inner")
-    return tiles.drop("_row", "_column")
+    return _join_tiles(left, right, key).drop("_row", "_column")
+
+
+def tiled_pairs(members: DataFrame, member: str) -> DataFrame:
+    """Each pair ``a < b`` of distinct members that agree in all other columns, with these columns.
+
+    A hot group's pairs form a triangle, so only the tiles on and above the diagonal are computed.
+    """
+    key = [name for name in members.columns if name != member]
+    parted = join_on(members, _hot_keys(members, key, member), key, "left").fillna({"_parts": 1})
+    own = f"pmod(xxhash64({member}), _parts)"
+    later, earlier = f"explode(sequence({own}, _parts - 1))", f"explode(sequence(0L, {own}))"
+    left = parted.selectExpr(*key, f"{member} AS _a", f"{own} AS _row", f"{later} AS _column")
+    right = parted.selectExpr(*key, f"{member} AS _b", f"{own} AS _column", f"{earlier} AS _row")
+    pairs = _join_tiles(left, right, key).where("_row < _column OR _a < _b")
+    return pairs.selectExpr(*key, "least(_a, _b) AS a", "greatest(_a, _b) AS b")
 
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -74,6 +87,11 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
+def _join_tiles(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    # A broadcast would leave all tiles with the few tasks that read the other side.
+    return join_on(left, right.hint("merge"), [*key, "_row", "_column"], "inner")
+
+
 def _shared_columns(left: DataFrame, right: DataFrame) -> list[str]:
     shared = [name for name in right.columns if name in left.columns]
     if not shared:

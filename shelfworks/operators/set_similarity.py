@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfworks.operators.frames import stack, summarise, use_all_cores
-from shelfworks.operators.joins import lookup, tiled_join
+from shelfworks.operators.joins import lookup, tiled_join, tiled_pairs
 from shelfworks.sources.scratch import materialize
 
 _LONGEST_SIGNATURE = 4
@@ -31,15 +31,14 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     canonical = sets.selectExpr("id", "sort_array(array_distinct(items)) AS items")
     rows = materialize(canonical).where("array_size(items) > 0")
-    distinct = materialize(summarise(rows, ["items"], set_id=F.min("id"), copies=F.count("*")))
+    distinct = materialize(summarise(rows, ["items"], set_id=F.min("id")))
     members = materialize(lookup(rows, distinct, spread_by="id").select("set_id", "id"))
 
-    same = distinct.where("copies > 1").selectExpr("set_id AS a", "set_id AS b", "1D AS similarity")
-    similar = _verified(_candidates(distinct, threshold), distinct, threshold)
-    matches = materialize(stack([same, similar]))
+    same = tiled_pairs(members, "id").selectExpr("a AS id_a", "b AS id_b", "1D AS similarity")
+    matches = materialize(_verified(_candidates(distinct, threshold), distinct, threshold))
     halves = materialize(tiled_join(matches, members.toDF("a", "id_a"), "b", "id_a"))
-    pairs = tiled_join(halves, members.toDF("b", "id_b"), "id_a", "id_b")
-    return pairs.where("a <> b OR id_a < id_b").selectExpr(
+    similar = tiled_join(halves, members.toDF("b", "id_b"), "id_a", "id_b")
+    return stack([same, similar]).selectExpr(
         "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "similarity"
     )
 

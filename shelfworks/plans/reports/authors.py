@@ -8,7 +8,7 @@ from shelfworks.functions.text import is_blank
 from shelfworks.model import AUTHORS, BOOKS, BRIDGE
 from shelfworks.operators.components import connected_components, star_edges
 from shelfworks.operators.frames import summarise
-from shelfworks.operators.joins import lookup, tiled_join
+from shelfworks.operators.joins import lookup, tiled_pairs
 from shelfworks.sources.scratch import materialize
 from shelfworks.sources.store import Store
 
@@ -40,8 +40,7 @@ def collaborations(warehouse: Store) -> DataFrame:
     """
     authors = _named_authors(warehouse)
     credits = _credits_of(authors, warehouse)
-    sides = credits.toDF("sku", "author_a"), credits.toDF("sku", "author_b")
-    together = tiled_join(*sides, "author_a", "author_b").where("author_a < author_b")
+    together = tiled_pairs(credits, "author_id").toDF("sku", "author_a", "author_b")
     pairs = materialize(summarise(together, ["author_a", "author_b"], shared_books=F.count("*")))
 
     output = authors.join(credits.groupBy("author_id").count(), "author_id")

@@ -1,9 +1,11 @@
 """Joins on hot keys: the same rows by every strategy, and no task with most of them."""
 
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
-from shelfworks.operators.joins import absent, lookup, tiled_join
+from shelfworks.operators.joins import absent, lookup, tiled_join, tiled_pairs
 from shelfworks.session import estimated_bytes
 from tests.support import frame, physical_plan, rows_of, settings
 
@@ -62,6 +64,13 @@ def test_the_pairs_of_a_hot_key_are_computed_in_tiles(as_at_scale, rows):
     assert largest_share(result) < 0.4
 
 
+def test_each_pair_within_a_hot_group_is_computed_once(as_at_scale, rows):
+    result = tiled_pairs(rows, "id")
+    expected = [(a, b) for a, b in combinations(range(len(KEYS)), 2) if KEYS[a] == KEYS[b]]
+    assert rows_of(result.select("a", "b")) == expected
+    assert largest_share(result) < 0.4
+
+
 def test_sides_without_a_shared_column_are_refused(rows):
     with pytest.raises(ValueError, match="No column to join on"):
         lookup(rows, rows.toDF("x", "y"), spread_by="id")
