@@ -236,7 +236,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("what", choices=kinds)
         return Options(command)
 
-    add(capture).locations("source", "topics").collection().stream()
+    add(capture).locations("source", "topics").collection().stream().batches()
     add(relay).locations("topics").stream().batches().parser.add_argument("--kafka", required=True)
     add(stage).feed().locations("staging", "quarantine").cleaning()
     add(backfill).locations("source", "staging", "quarantine").cleaning()
@@ -259,7 +259,7 @@ def _parser() -> argparse.ArgumentParser:
     add(watch_feed, "archive", "health", "inserts").feed().locations("target")
     add(watch_books, "new", "prices").feed().locations("warehouse", "target")
     log_watchers = add(watch_log, "runs", "followups", "documents")
-    log_watchers.locations("source", "target").collection().stream()
+    log_watchers.locations("source", "target").collection().stream().batches()
     add(replicate).locations("source", "target").collection()
     add(compact).locations("staging")
     add(upsert).locations("staging", "warehouse")

@@ -49,7 +49,7 @@ def capture_changes(
         topics.publish(encode_log(new_events(inserts, published), prefix), batch)
 
     log = source.stream(CHANGE_LOG).drop("update_description")
-    return run.start(keep_inserts(log, namespace), publish)
+    return run.start_on_log(keep_inserts(log, namespace), publish)
 
 
 def enrich_updates(
@@ -63,7 +63,8 @@ def enrich_updates(
         target.append(ENRICHED_EVENTS, attach_documents(events, source.read(DOCUMENTS)), batch)
 
     log = source.stream(CHANGE_LOG).where(in_namespace(namespace))
-    return run.start(log.select("event_seq", "operation_type", "doc_id", "full_document"), enrich)
+    narrow = log.select("event_seq", "operation_type", "doc_id", "full_document")
+    return run.start_on_log(narrow, enrich)
 
 
 def _snapshot_messages(documents: DataFrame, namespace: Namespace, prefix: str) -> DataFrame:

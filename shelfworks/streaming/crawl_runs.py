@@ -59,7 +59,7 @@ def track_crawl_runs(log: DataFrame, target: Store, run: Run) -> StreamingQuery:
         "unix_micros(cluster_time) AS micros",
         "full_document",
     )
-    return run.start(inserts.dropna(subset=list(_NAMESPACE)), track)
+    return run.start_on_log(inserts.dropna(subset=list(_NAMESPACE)), track)
 
 
 def current_runs(target: Store) -> DataFrame:

@@ -56,7 +56,7 @@ def track_followups(
         "operation_type",
         "IF(operation_type = 'insert', full_document, NULL) AS full_document",
     )
-    return run.start(narrow, track)
+    return run.start_by_ranges(narrow, track, "event_seq")
 
 
 def new_followups(new: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -53,14 +53,19 @@ class RangeLog:
             raise OutOfOrderError(f"{self._position} {first} arrived after {latest[-1][1]}")
 
     def _cut(self, rows: DataFrame, size: int | None) -> Iterator[tuple[DataFrame, tuple]]:
-        """Consecutive parts of the rows, all but the last of exactly the size."""
+        """Consecutive parts of the rows, all but the last of the size unless positions repeat.
+
+        The copies of a position stay together, in the part where the first of them falls.
+        """
         position = F.col(self._position)
         extent = {"first": F.min(position), "last": F.max(position), "rows": F.count("*")}
         whole = summarise(rows, [], **extent).first()
         if size and whole.rows > size:
             # Numbering leaves the backlog sorted, so that each part reads only its own files.
             ranked = number_rows(rows, [position], "_rank")
-            parts = summarise(ranked, [F.expr(f"(_rank - 1) DIV {size}")], **extent)
+            copies = summarise(ranked, [position], _rank=F.min("_rank"), _copies=F.count("*"))
+            extent["rows"] = F.sum("_copies")
+            parts = summarise(copies, [F.expr(f"(_rank - 1) DIV {size}")], **extent)
             for part in parts.select(*extent).orderBy("first").toLocalIterator():
                 yield ranked.where(position.between(part.first, part.last)).drop("_rank"), part
         elif whole.rows:

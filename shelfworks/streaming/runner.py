@@ -81,6 +81,16 @@ class Run:
 
         return self.start(stream, write_ranges)
 
+    def start_on_log(self, log: DataFrame, write: BatchWriter) -> StreamingQuery:
+        """Follow a change log, by ranges of ``event_seq`` if there is a batch size.
+
+        A rerun with another size may name its batches differently. So ``write`` must tell from its
+        own output what is new, as ``new_events`` does.
+        """
+        if self.batch_size:
+            return self.start_by_ranges(log, write, "event_seq")
+        return self.start(log, write)
+
     def start_stateful(self, aggregate: DataFrame, write: BatchWriter) -> StreamingQuery:
         """Like ``start``, with the rows of a streaming aggregate that each batch updates.
 

@@ -118,6 +118,43 @@ def test_a_backlog_is_committed_in_ordered_ranges_and_resumed_within(spark, sour
     assert len(set(names)) == 5
 
 
+def test_the_copies_of_an_event_stay_in_one_range(spark, source, inbox):
+    event = source.read(CHANGE_LOG).limit(1).drop("event_seq")
+    positions = "explode(array(5L, 5L, 5L, 6L, 7L, 8L, 8L)) AS event_seq"
+    inbox.append(CHANGE_LOG, event.selectExpr("*", positions))
+    written, run = {}, Run.scratch(spark, batch_size=2)
+
+    def write(rows, batch):
+        written[batch] = [position for (position,) in rows_of(rows.select("event_seq"))]
+
+    run.start_on_log(inbox.stream(CHANGE_LOG), write)
+    assert list(written.values()) == [[5, 5, 5], [6], [7, 8, 8]]
+
+
+def test_capture_keeps_the_ranges_that_it_published_before_a_failure(spark, source, tmp_path):
+    inserts = rows_of(keep_inserts(source.read(CHANGE_LOG)).select("event_seq").distinct())
+    topics, run = TopicFolder(spark, str(tmp_path)), Run.scratch(spark, len(inserts) // 2)
+    publish, batches = topics.publish, []
+
+    def fail_in_the_second_range(messages, batch):
+        batches.append(batch)
+        if len(batches) == 3:
+            raise OSError("power cut")
+        publish(messages, batch)
+
+    def published():
+        return rows_of(topics.read(topic_name()).select("feed_offset"))[copied:]
+
+    copied = source.read(DOCUMENTS).count()
+    with patch.object(topics, "publish", fail_in_the_second_range):
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            capture.capture_changes(source, topics, run)
+        assert 0 < len(published()) <= run.batch_size
+        capture.capture_changes(source, topics, run)
+    assert batches[3] == batches[2]
+    assert published() == inserts
+
+
 @pytest.mark.parametrize("job", ["prices", "inserts"])
 def test_an_overtaken_message_stops_a_job_that_needs_order(spark, source, inbox, store, job):
     run = Run.scratch(spark)
@@ -236,6 +273,14 @@ def test_followups_pair_up_in_any_arrival_order(deliver, store, expected):
     assert_same_table(store.read(followups.FOLLOWUPS), expected(sql.STREAM_INSERT_FOLLOWUPS))
 
 
+def test_ranges_of_the_log_change_neither_runs_nor_followups(spark, source, store, expected):
+    half = source.read(CHANGE_LOG).where("operation_type = 'insert'").count() // 2 + 1
+    crawl_runs.track_crawl_runs(source.stream(CHANGE_LOG), store, Run.scratch(spark, half))
+    assert_same_table(crawl_runs.current_runs(store), expected(sql.STREAM_CRAWL_SESSIONS))
+    followups.track_followups(source.stream(CHANGE_LOG), store, Run.scratch(spark, 2 * half))
+    assert_same_table(store.read(followups.FOLLOWUPS), expected(sql.STREAM_INSERT_FOLLOWUPS))
+
+
 def test_enriching_updates(deliver, source, inbox, store, expected):
     inbox.append(DOCUMENTS, source.read(DOCUMENTS))
     deliver(CHANGE_LOG, LOG_OUT_OF_ORDER, lambda _, run: capture.enrich_updates(inbox, store, run))
