@@ -11,12 +11,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from shelfworks.llm.batches import Fields, describe_texts
 from shelfworks.llm.corpus import hashed_share, sample_labels, text_or_empty, with_fields
+from shelfworks.llm.ragged import from_lists, to_lists
 from shelfworks.llm.toxicity.label_model import LabelModel, fit_label_model
 from shelfworks.llm.toxicity.mining import mine_lexicons, telling_terms
 from shelfworks.llm.toxicity.terms import count_terms, term_counts
@@ -26,7 +29,6 @@ from shelfworks.sources.scratch import materialize, scratch_scope
 
 MAX_LABELLED = 20_000
 MAX_EXAMPLES = 40_000
-MAX_TERMS = 2_000
 
 _EXAMPLES_PER_TASK = 20_000
 
@@ -72,7 +74,7 @@ def fit_toxicity_model(
         share = max_examples / max(int(table["count"].sum()), 1)
         distinct = texts.select("text").where(hashed_share("text", share)).distinct()
         examples = materialize(distinct.withColumn("label", _posterior(label_model, votes)))
-        return ToxicityModel(*_fit_linear(examples), voters, label_model)
+        return ToxicityModel(*_fit_linear(examples, voters), voters, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -98,23 +100,24 @@ def _posterior(model: LabelModel, votes: Column) -> Column:
     return F.arrow_udf(infer, "double")(votes)
 
 
-def _fit_linear(examples: DataFrame) -> tuple[list[str], np.ndarray, float]:
-    """Logistic regression on soft labels: each text stands in both classes, weighted."""
+def _fit_linear(examples: DataFrame, voters: Voters) -> tuple[list[str], np.ndarray, float]:
+    """Logistic regression on soft labels: each text stands in both classes, weighted.
+
+    The L1 penalty chooses among all terms that lean to toxic texts and all that a voter knows.
+    """
     rows, toxic = examples.selectExpr("count(*)", "coalesce(sum(label), 0)").first()
-    terms = telling_terms(examples, MAX_TERMS, min_precision=0.5).terms
-    if not terms:
+    known = (term for lexicon in voters.lexicons.values() for term in lexicon)
+    terms = list(dict.fromkeys([*telling_terms(examples, min_precision=0.5).terms, *known]))
+    if not terms or not 0 < toxic < rows:
         return [], np.empty(0), math.log((toxic + 0.5) / (rows - toxic + 1))
 
     counted = examples.select(count_terms(F.col("text"), terms).alias("found"), "label")
-    repeated = "(term, uses) -> array_repeat(string(term), length(bin(uses)))"
-    listed = F.expr(f"flatten(zip_with(found.terms, found.counts, {repeated})) AS terms")
     # Most texts have none of the terms, and so collapse into one row.
-    alike = summarise(counted, [listed], toxic=F.sum("label"), texts=F.count("*"))
+    alike = summarise(counted, ["found"], toxic=F.sum("label"), texts=F.count("*"))
     classes = "stack(2, 1D, toxic, 0D, greatest(texts - toxic, 0D)) AS (label, weight)"
-    weighted = alike.repartition(math.ceil(rows / _EXAMPLES_PER_TASK)).selectExpr("terms", classes)
+    spread = alike.repartition(math.ceil(rows / _EXAMPLES_PER_TASK))
 
-    places = [str(place) for place in range(len(terms))]
-    vectors = CountVectorizerModel.from_vocabulary(places, "terms", "features").transform(weighted)
+    vectors = _as_vectors(spread.selectExpr("found.*", classes), len(terms))
     regression = LogisticRegression(
         weightCol="weight", regParam=0.3 / rows, elasticNetParam=0.5, standardization=False
     )
@@ -125,6 +128,23 @@ def _fit_linear(examples: DataFrame) -> tuple[list[str], np.ndarray, float]:
     return [terms[place] for place in used], weights[used], fitted.intercept
 
 
+def _as_vectors(examples: DataFrame, size: int) -> DataFrame:
+    """Rows of (features, label, weight), from rows of (terms, counts, label, weight)."""
+    schema = StructType([StructField("features", VectorUDT()), *examples.schema.fields[2:]])
+    fields = list(to_arrow_type(VectorUDT.sqlType()))
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for terms, counts, *rest in (batch.columns for batch in batches):
+            uses, bounds = from_lists(counts)
+            is_dense, sizes = np.zeros(len(terms), np.int8), np.full(len(terms), size, np.int32)
+            parts = [is_dense, sizes, terms, to_lists(_damped(uses).astype(float), bounds)]
+            typed = [pa.array(part).cast(field.type) for part, field in zip(parts, fields)]
+            vectors = pa.StructArray.from_arrays(typed, fields=fields)
+            yield pa.record_batch([vectors, *rest], schema.names)
+
+    return examples.mapInArrow(convert, schema)
+
+
 def _damped(counts: np.ndarray) -> np.ndarray:
     """A term's feature: the binary digits of its number of uses."""
     return np.frexp(counts)[1]

@@ -18,7 +18,6 @@ from shelfworks.llm.toxicity.terms import broader_terms, count_terms, tally_term
 from shelfworks.sources.scratch import materialize
 
 LEXICONS = 6
-CANDIDATES = 5_000
 MIN_PRECISION = 0.7
 
 
@@ -36,8 +35,8 @@ class TellingTerms:
     tested: int
 
 
-def telling_terms(examples: DataFrame, most: int, min_precision: float) -> TellingTerms:
-    """Up to ``most`` terms that tell best of a high ``label``, among those seen more than once.
+def telling_terms(examples: DataFrame, min_precision: float) -> TellingTerms:
+    """All terms seen more than once whose documents' mean ``label`` reaches ``min_precision``.
 
     A stem is left out if a narrower term is in all of its documents. Having seen only "trash" is no
     reason to distrust "travel", and voters with the two would merely echo each other.
@@ -47,8 +46,8 @@ def telling_terms(examples: DataFrame, most: int, min_precision: float) -> Telli
     base_rate = float(np.clip(base_rate or 0, 1e-6, 1 - 1e-6))
     precision = F.col("toxic") / F.col("documents")
     strength = F.col("toxic") * F.log(precision / base_rate)
-    leaning = tallies.where((precision >= min_precision) & (precision > base_rate))
-    best = leaning.orderBy(strength.desc(), F.desc("term")).limit(most).toArrow()
+    leaning = tallies.where(precision >= min_precision).withColumn("strength", strength)
+    best = leaning.toArrow().sort_by([("strength", "descending"), ("term", "descending")])
     seen = list(zip(best["term"].to_pylist(), best["documents"].to_pylist()))
     implied = {(stem, documents) for term, documents in seen for stem in broader_terms(term)}
     best = best.filter(pa.array([entry not in implied for entry in seen], pa.bool_()))
@@ -58,16 +57,17 @@ def telling_terms(examples: DataFrame, most: int, min_precision: float) -> Telli
 
 def mine_lexicons(examples: DataFrame, lexicons: int = LEXICONS) -> dict[str, list[str]]:
     """Lexicons without a term in common, from a bounded number of rows (text, label of 0 or 1)."""
-    candidates = telling_terms(examples, CANDIDATES, MIN_PRECISION)
+    candidates = telling_terms(examples, MIN_PRECISION)
     if not candidates.terms:
         return {}
     found = count_terms(F.col("text"), candidates.terms)["terms"]
-    toxic = examples.where("label = 1").select(found).toArrow()
+    distinct_words = F.size(F.array_distinct(F.split(F.lower("text"), r"\s+")))
+    toxic = examples.where("label = 1").select(found, distinct_words).toArrow()
     terms, bounds = from_lists(toxic.column(0).combine_chunks())
-    documents = owners(bounds)
+    documents, sizes = owners(bounds).astype(np.int32), toxic.column(1).to_numpy()
 
     mined = {}
-    while len(mined) < lexicons and (chosen := _cover(candidates, terms, documents, len(toxic))):
+    while len(mined) < lexicons and (chosen := _cover(candidates, terms, documents, sizes)):
         mined[f"mined_{len(mined) + 1}"] = [candidates.terms[term] for term in chosen]
         unused = ~np.isin(terms, chosen)
         terms, documents = terms[unused], documents[unused]
@@ -75,21 +75,31 @@ def mine_lexicons(examples: DataFrame, lexicons: int = LEXICONS) -> dict[str, li
 
 
 def _cover(
-    candidates: TellingTerms, terms: np.ndarray, documents: np.ndarray, toxic: int
+    candidates: TellingTerms, terms: np.ndarray, documents: np.ndarray, sizes: np.ndarray
 ) -> list[int]:
-    """One lexicon, from the pairs of a candidate and a toxic document that has it."""
+    """One lexicon, from the pairs of a candidate and a toxic document that has it.
+
+    Documents have terms by chance in proportion to their ``sizes``. Where long toxic ones, such as
+    near copies of one text, hold so much that no term stands out, the shorter are judged apart.
+    """
     chosen: list[int] = []
-    is_open = np.ones(toxic, bool)
+    is_open = np.ones(len(sizes), bool)
     while len(terms):
-        odds = candidates.base_rate / (1 - candidates.base_rate) * is_open.mean()
+        open_share = np.average(is_open, weights=sizes)
+        odds = candidates.base_rate / (1 - candidates.base_rate) * open_share
+        chance = odds / (1 + odds)
         hits = np.bincount(terms, minlength=len(candidates.terms))
-        precise = hits >= MIN_PRECISION * (hits + candidates.harmless)
-        evidence = _log_likelihood_ratio(hits, candidates.harmless, odds / (1 + odds)) * precise
+        precise = hits >= max(MIN_PRECISION, chance) * (hits + candidates.harmless)
+        evidence = _log_likelihood_ratio(hits, candidates.harmless, chance) * precise
         best = int(evidence.argmax())
-        if evidence[best] <= math.log(candidates.tested):
+        longer = is_open & (sizes > sizes[is_open].mean())
+        if evidence[best] > math.log(candidates.tested):
+            chosen.append(best)
+            is_open[documents[terms == best]] = False
+        elif odds > 1 and longer.any():
+            is_open[longer] = False
+        else:
             break
-        chosen.append(best)
-        is_open[documents[terms == best]] = False
         terms, documents = terms[is_open[documents]], documents[is_open[documents]]
     return chosen
 

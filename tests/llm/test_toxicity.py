@@ -98,6 +98,23 @@ def test_without_labels_the_classifier_learns_beyond_its_voters_and_scores_odd_r
     assert sorted(doc_id for doc_id, score in scores if score >= 0.5) == list(range(100, 200))
 
 
+def test_near_copies_of_a_long_toxic_text_leave_other_texts_their_abusive_terms(spark):
+    chance = random.Random(0)
+    long_text = " ".join("".join(chance.choices("bcdfghjklm", k=9)) for _ in range(6_000))
+    abuse = ("zorblat", "snerk", "vrump", "quazz")
+    toxic = [f"{long_text} idiot scum {prose(3, n)}" for n in range(60)]
+    toxic += [f"{prose(30, n)} {' '.join(chance.sample(abuse, 3))}" for n in range(60, 100)]
+    texts = toxic + [prose(30, n) for n in range(100, 500)]
+    labels = frame(spark, LABELS, [(n, float(n < len(toxic))) for n in range(len(texts))])
+    model = fit_toxicity_model(documents(spark, list(enumerate(texts))), labels)
+    assert set(abuse) <= set(model.terms)
+
+    unseen = [f"{prose(30, 500)} zorblat snerk vrump", prose(30, 501)]
+    scored = score_toxicity(documents(spark, list(enumerate(texts + unseen))), model)
+    flagged = sorted(row.doc_id for row in scored.where("score >= 0.5").select("doc_id").collect())
+    assert flagged == [*range(len(toxic)), len(texts)]
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert score_toxicity(docs, fit_toxicity_model(docs, frame(spark, LABELS, []))).collect() == []
