@@ -2,7 +2,8 @@
 
 A site may have billions of pages, so its occurrence vectors are never built. Each is summed up as a
 hash over its (page, count) entries, which every task does for its own pages first. Only a site's
-frequent tokens meet in one task, and there are no more of them than on a few of its pages.
+recurring elements, and the texts that always come with one, meet in one task. Their number grows
+with the site's layouts, not with its articles.
 """
 
 from collections import Counter
@@ -18,14 +19,21 @@ from xxhash import xxh32_intdigest
 from shelfworks.llm.batches import chunks
 from shelfworks.llm.corpus import text_or_empty
 from shelfworks.llm.pages.markup import ROOT, read_page
-from shelfworks.llm.pages.templates import Template, Token, deduce_template
+from shelfworks.llm.pages.templates import (
+    MIN_PAGES_FOR_FIXED_TEXT,
+    Template,
+    Token,
+    Usage,
+    deduce_template,
+)
 from shelfworks.operators.frames import summarise
 from shelfworks.operators.joins import lookup
 from shelfworks.sources.scratch import materialize
 
-# A token is frequent if it is on this share of a site's pages.
-MIN_SUPPORT = 0.25
-
+_TEMPLATE = (
+    "fixed array<bigint>, main bigint, usage array<struct<"
+    "role bigint, per_page double, prose double, in_slots double, in_list boolean>>"
+)
 _OCCURRENCES = (
     "site bigint, token bigint, role bigint, parent bigint, tag string, furniture boolean,"
     " page bigint, uses bigint, prose bigint"
@@ -38,29 +46,31 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     Character references are decoded, and white space in a block becomes one space. What the
     template fixes is left out, and so is what the markup declares as menus, adverts and the like.
 
-    Null or empty HTML gives the empty text. A page without a host in its ``url``, or of a site or
-    layout that has no template, stands as a site of its own. Repeated rows get the same text. A
-    column named ``text`` is replaced, and an empty table gives no rows.
+    Null or empty HTML gives the empty text. A page without a host in its ``url``, or of a site that
+    has no template, stands as a site of its own. Repeated rows get the same text. A column named
+    ``text`` is replaced, and an empty table gives no rows.
     """
 
     def extract(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for columns in batches:
-            for chunk in chunks(columns[0]):
-                rows = zip(*(column[chunk].to_pylist() for column in columns))
-                texts = [
-                    Template(frozenset(fixed or ()), main).main_text(read_page(html))
-                    for html, fixed, main in rows
-                ]
+        for htmls, sites, stored in batches:
+            for chunk in chunks(htmls):
+                own = sites[chunk].to_pylist()
+                known = {site: _restored(it) for site, it in dict(zip(own, stored[chunk])).items()}
+                rows = zip(own, htmls[chunk].to_pylist())
+                texts = [known[site].main_text(read_page(html)) for site, html in rows]
                 yield pa.array(texts, pa.string())
 
     keyed = pages.select(_site().alias("site"), F.struct("*").alias("row"))
     matched = lookup(keyed, templates, spread_by="row.url")
-    text = F.arrow_udf(extract, "string")(text_or_empty("row.html"), "fixed", "main")
+    text = F.arrow_udf(extract, "string")(text_or_empty("row.html"), "site", "template")
     return matched.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def deduce_templates(pages: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """A row per host in ``url``: its ``site`` number, its ``fixed`` texts and its ``main`` role."""
+def deduce_templates(pages: DataFrame) -> DataFrame:
+    """A row per host in ``url`` that has several pages: its ``site`` number and its ``template``.
+
+    A role on a single page is not in the template, since that page tells all about it.
+    """
     texts = pages.select(_site().alias("site"), text_or_empty("html")).dropna(subset="site")
     tokens = summarise(
         _occurrences(texts),
@@ -72,18 +82,38 @@ def deduce_templates(pages: DataFrame, min_support: float = MIN_SUPPORT) -> Data
         prose=F.sum("prose"),
     )
     shared = materialize(tokens.where("tag IS NOT NULL OR pages > 1"))
-    sizes = materialize(shared.where(F.col("token") == ROOT).selectExpr("site", "pages AS size"))
-    sized = lookup(shared, sizes, spread_by="token", how="inner")
-    frequent = sized.where(F.col("pages") >= min_support * F.col("size"))
-
-    def deduce(tokens_by_site: pa.Array) -> pa.Array:
+    elements = shared.where("tag IS NOT NULL AND NOT furniture")
+    recurring = elements.where("pages > 1")
+    repeated = shared.where(F.col("tag").isNull() & (F.col("pages") >= MIN_PAGES_FOR_FIXED_TEXT))
+    vectors = materialize(recurring.select("site", "vector").distinct())
+    wording = lookup(repeated, vectors, spread_by="token", how="left_semi")
+    by_site = summarise(
+        elements.unionByName(wording),
+        ["site"],
+        tokens=F.collect_list(F.when(F.col("pages") > 1, F.struct(*Token._fields))),
+        elsewhere=F.expr("sum(IF(pages = 1, prose, 0))"),
+    ).where("size(tokens) > 0")
+    record = pa.struct(to_arrow_schema(StructType.fromDDL(_TEMPLATE)))
+
+    def deduce(tokens_by_site: pa.Array, elsewhere: pa.Array) -> pa.Array:
         sites = ([Token(**token) for token in found.as_py()] for found in tokens_by_site)
-        rows = [(sorted(template.fixed), template.main) for template in map(deduce_template, sites)]
-        return pa.array(rows, pa.struct({"fixed": pa.list_(pa.int64()), "main": pa.int64()}))
+        templates = map(deduce_template, sites, elsewhere.to_pylist())
+        return pa.array([_stored(template) for template in templates], record)
+
+    template = F.arrow_udf(deduce, _TEMPLATE)("tokens", "elsewhere").alias("template")
+    return materialize(by_site.select("site", template))
+
+
+def _stored(template: Template) -> tuple:
+    usage = sorted((role, *it) for role, it in template.usage.items())
+    return sorted(template.fixed), template.main, usage
+
 
-    by_site = summarise(frequent, ["site"], tokens=F.collect_list(F.struct(*Token._fields)))
-    template = F.arrow_udf(deduce, "fixed array<bigint>, main bigint")("tokens").alias("template")
-    return materialize(by_site.select("site", template).select("site", "template.*"))
+def _restored(stored: pa.StructScalar) -> Template:
+    if (row := stored.as_py()) is None:
+        return Template()
+    usage = {role: Usage(*rest) for role, *rest in map(dict.values, row["usage"])}
+    return Template(frozenset(row["fixed"]), usage, row["main"])
 
 
 def _site() -> Column:

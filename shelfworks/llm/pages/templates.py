@@ -1,9 +1,12 @@
 """A site's template, and the text that a page fills its main slots with.
 
 Tokens that one part of a template writes occur together: on every page, each as often as the
-others. So tokens with the same occurrence vector form an *equivalence class*. The frequent classes
+others. So tokens with the same occurrence vector form an *equivalence class*. The classes
 that nest properly make up the template, and all other text fills its slots. See Arasu and
 Garcia-Molina, "Extracting Structured Data from Web Pages" (2003).
+
+A site may have any number of *layouts*: sets of roles that its pages have. Each has its own main
+role, chosen by what the roles hold on the pages that have them, however few these are.
 """
 
 from collections import Counter
@@ -12,14 +15,14 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from shelfworks.llm.pages.main_role import main_role
-from shelfworks.llm.pages.markup import ROOT, Page, Role, path_up
+from shelfworks.llm.pages.markup import ROOT, Block, Page, Role, path_up
 
 # On fewer pages than this, equal text may be chance.
 MIN_PAGES_FOR_FIXED_TEXT = 4
 
 
 class Token(NamedTuple):
-    """An element or a text that is frequent on a site, with a hash of its occurrence ``vector``.
+    """An element or a text that recurs on a site, with a hash of its occurrence ``vector``.
 
     An element's ``role`` is its own, and its ``prose`` is that of all blocks directly in it. A text
     has the role that it stands in, and no ``tag``.
@@ -52,37 +55,74 @@ class EquivalenceClass:
         return bool(self.texts) and self.outer is not None and self.per_page > self.outer.per_page
 
 
+class Usage(NamedTuple):
+    """A role's mean elements, prose and prose outside fixed texts, on the pages that have it."""
+
+    per_page: float
+    prose: float
+    in_slots: float
+    in_list: bool = False
+
+
 @dataclass(frozen=True)
 class Template:
-    """The ``fixed`` texts and list roles of a site, and the role of its ``main`` text, if any."""
+    """A site's ``fixed`` texts, and the ``usage`` of each role that is on several of its pages.
+
+    It has a ``main`` role if one holds most of the text that varies on the whole site.
+    """
 
     fixed: Collection[int] = ()
+    usage: Mapping[int, Usage] = field(default_factory=dict)
     main: int | None = None
 
     def main_text(self, page: Page) -> str:
-        """The blocks that fill the slots within the main role, one per line.
+        """The blocks that fill the slots within the main role of the page's layout, one per line.
 
-        A page of another layout lacks that role. Its own slots then tell where its main text is.
+        If that role holds none of the page's prose, its own slots tell where its main text is.
         """
-        left_out = _subtrees(page.roles, (role for role in page.roles if role in self.fixed))
+        main, fixed, lists = self._for_layout(page) if self.usage else (ROOT, (), ())
+        left_out = _subtrees(page.roles, lists)
         left_out.update(role for role, place in page.roles.items() if place.furniture)
-        slots = [it for it in page.blocks if it.token not in self.fixed and it.role not in left_out]
-        main = self.main
-        if main not in page.roles:
-            prose: Counter[int] = Counter()
-            for block in slots:
-                prose[block.role] += block.prose
-            main = main_role(page.roles, page.elements, prose)
-        inside = _subtrees(page.roles, [main])
+        slots = [it for it in page.blocks if it.token not in fixed and it.role not in left_out]
+        prose, inside = _prose_by_role(slots), _subtrees(page.roles, [main])
+        # Every page has the root, whatever its layout, so that tells nothing.
+        if prose and (main == ROOT or inside.isdisjoint(prose)):
+            inside = _subtrees(page.roles, [main_role(page.roles, page.elements, prose)])
         return "\n".join(block.text for block in slots if block.role in inside)
 
-
-def deduce_template(tokens: Collection[Token]) -> Template:
-    """The template of a site with these frequent tokens."""
+    def _for_layout(self, page: Page) -> tuple[int, set[int], set[int]]:
+        """The main role among the page's roles, and the fixed texts and list roles to leave out."""
+        roles, here = page.roles, _prose_by_role(page.blocks)
+        usage = {
+            role: self.usage.get(role) or Usage(page.elements[role], here[role], here[role])
+            for role in roles
+        }
+        per_page = {role: it.per_page for role, it in usage.items()}
+        content = {role: it for role, it in usage.items() if not roles[role].furniture}
+        prose = Counter({role: it.prose for role, it in content.items()})
+        in_slots = Counter({role: it.in_slots for role, it in content.items()})
+        fixed = [block for block in page.blocks if block.token in self.fixed]
+
+        main = self.main if self.main in content else main_role(roles, per_page, in_slots)
+        inside = _subtrees(roles, [main])
+        own = sum(in_slots[role] for role in inside)
+        # If little varies, the pages are copies of one article, whose text only seems to be fixed.
+        if 2 * own <= sum(prose[role] for role in inside) or 10 * own <= prose.total():
+            main = main_role(roles, per_page, prose)
+            inside = _subtrees(roles, [main])
+            return main, {text.token for text in fixed if text.role not in inside}, set()
+        lists = (role for role, it in content.items() if it.in_list)
+        beside = _beside_the_text(lists, roles, per_page, in_slots)
+        return main, {text.token for text in fixed}, beside
+
+
+def deduce_template(tokens: Collection[Token], elsewhere: int = 0) -> Template:
+    """The template of a site with these recurring tokens, and so much prose ``elsewhere``."""
     elements = [token for token in tokens if token.tag is not None]
     roles = {token.role: Role(token.parent, token.tag, token.furniture) for token in elements}
     classes = nested_classes(tokens, roles)
     per_page = {role: part.per_page for part in classes for role in part.roles}
+    listed = {role for part in classes if part.is_list for role in part.roles}
     fixed = [text for part in classes for text in part.texts]
 
     prose = Counter({token.role: token.prose for token in elements if not token.furniture})
@@ -90,21 +130,24 @@ def deduce_template(tokens: Collection[Token]) -> Template:
     for text in fixed:
         in_slots[text.role] -= text.prose
     main = main_role(roles, per_page, in_slots)
-
-    def within(role: int, characters: Counter[int]) -> int:
-        return sum(n for inner, n in characters.items() if role in path_up(roles, inner))
-
-    # If little varies, the pages are copies of one article, whose text only seems to be fixed.
-    own = within(main, in_slots)
-    if 2 * own <= within(main, prose) or 10 * own <= prose.total():
-        main = main_role(roles, per_page, prose)
-        left_out = {text.token for text in fixed if main not in path_up(roles, text.role)}
-    else:
-        lists = (role for part in classes if part.is_list for role in part.roles)
-        left_out = _beside_the_text(lists, roles, per_page, in_slots)
-        left_out.update(text.token for text in fixed)
-    # Every page has the root, whatever its layout, so that would tell nothing.
-    return Template(frozenset(left_out), None if main == ROOT else main)
+    inside = {role for role in roles if main in path_up(roles, role)}
+    pages = {token.role: token.pages for token in elements}
+
+    # Fixed text that must share pages with varying articles is no copied article, in any layout.
+    main_varies = sum(2 * in_slots[role] - prose[role] for role in inside) > 0
+    if main_varies and 10 * in_slots.total() > prose.total():
+        for role in roles.keys() - inside:
+            if pages[role] + pages[main] > pages[ROOT]:
+                prose[role] = in_slots[role]
+
+    usage = {
+        role: Usage(per_page[role], prose[role] / count, in_slots[role] / count, role in listed)
+        for role, count in pages.items()
+    }
+    connected = {role: in_slots[role] / per_page[it.parent or ROOT] for role, it in roles.items()}
+    prevails = 2 * sum(connected[role] for role in inside) > sum(connected.values()) + elsewhere
+    texts = frozenset(text.token for text in fixed)
+    return Template(texts, usage, main if prevails and main != ROOT else None)
 
 
 def nested_classes(tokens: Iterable[Token], roles: Mapping[int, Role]) -> list[EquivalenceClass]:
@@ -132,6 +175,14 @@ def nested_classes(tokens: Iterable[Token], roles: Mapping[int, Role]) -> list[E
     return list(classes.values())
 
 
+def _prose_by_role(blocks: Iterable[Block]) -> Counter[int]:
+    """The prose of the roles that have any."""
+    prose: Counter[int] = Counter()
+    for block in blocks:
+        prose[block.role] += block.prose
+    return +prose
+
+
 def _beside_the_text(
     lists: Iterable[int], roles: Mapping[int, Role], per_page: Mapping[int, float], prose: Counter
 ) -> set[int]:

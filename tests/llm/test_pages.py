@@ -73,6 +73,33 @@ def test_a_repeated_class_with_fixed_wording_is_a_list_unless_it_is_the_article(
     assert extracted(spark, pages) == ["\n".join(blocks) for blocks in articles] * 2
 
 
+def test_each_of_many_layouts_keeps_its_article_beside_a_shared_box(spark, as_at_scale):
+    layouts = [first + second for first in "jkq" for second in "vwxyz"]
+    sites = {
+        "short.example": (5, lambda seed: "About us"),
+        "long.example": (5, lambda seed: prose(300, "about")),
+        "teasers.example": (5, lambda seed: prose(20, (seed, "teaser"))),
+        "single.example": (1, lambda seed: prose(20, (seed, "teaser"))),
+    }
+    pages, expected = [], []
+    for host, (pages_per_layout, box) in sites.items():
+        for seed, layout in enumerate(layouts * pages_per_layout):
+            headline, *paragraphs = article(seed)
+            closing = f"<p>More from {layout}." if pages_per_layout > 1 else ""
+            body = f"<div class={layout}><h1>{headline}</h1><p>{'<p>'.join(paragraphs)}{closing}"
+            pages.append((f"//{host}/{seed}", f"{body}</div><div class=s><p>{box(seed)}</div>"))
+            expected.append("\n".join(article(seed)))
+    assert extracted(spark, pages) == expected
+
+
+def test_the_usual_main_role_gives_way_only_if_it_holds_none_of_the_prose(spark):
+    texts = [prose(60, seed) for seed in range(12)]
+    bodies = [f"<div class=m><p>{text}<p>Tell your friends.</div>" for text in texts]
+    bodies[0] += f"<div class=x><p>{prose(90, 'box')}</div>"
+    bodies[1] = f"<div class=m><p>Tell your friends.</div><div class=y><p>{texts[1]}</div>"
+    assert extracted(spark, [("//a.example/", body) for body in bodies]) == texts
+
+
 def test_a_site_of_copies_keeps_its_article(spark):
     blocks = article(1)
     body = f"<div><h1>{blocks[0]}</h1><p>{'<p>'.join(blocks[1:])}</div>"
