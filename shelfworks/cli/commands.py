@@ -69,8 +69,10 @@ def capture(job: Invocation) -> StreamingQuery:
 
 def relay(job: Invocation) -> StreamingQuery:
     """Send published messages on to Kafka."""
-    messages, servers = job.topics().stream(), job.given.kafka
-    return job.run().start_by_ranges(messages, lambda rows, _: kafka.write_messages(rows, servers))
+    messages, servers, per_key = job.topics().stream(), job.given.kafka, job.given.order_per_key
+    return job.run().start_by_ranges(
+        messages, lambda rows, _: kafka.write_messages(rows, servers, per_key)
+    )
 
 
 def stage(job: Invocation) -> StreamingQuery:
@@ -237,7 +239,11 @@ def _parser() -> argparse.ArgumentParser:
         return Options(command)
 
     add(capture).locations("source", "topics").collection().stream().batches()
-    add(relay).locations("topics").stream().batches().parser.add_argument("--kafka", required=True)
+    relaying = add(relay).locations("topics").stream().batches().parser
+    relaying.add_argument("--kafka", required=True)
+    relaying.add_argument(
+        "--order-per-key", action="store_true", help="send in parallel, in order only within a key"
+    )
     add(stage).feed().locations("staging", "quarantine").cleaning()
     add(backfill).locations("source", "staging", "quarantine").cleaning()
     add(load).locations("staging", "warehouse", "quarantine").loading()

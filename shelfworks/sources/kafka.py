@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfworks.model import BATCH_MESSAGES
 
@@ -30,19 +31,23 @@ def read_feed(
     return from_records(spark.readStream.format("kafka").options(**settings).load())
 
 
-def write_messages(messages: DataFrame, servers: str) -> None:
+def write_messages(messages: DataFrame, servers: str, order_per_key: bool = False) -> None:
     """Send each message of a bounded batch to its topic, in order and at least once."""
-    to_records(messages).write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+    records = to_records(messages, order_per_key)
+    records.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
 
 
-def to_records(messages: DataFrame) -> DataFrame:
+def to_records(messages: DataFrame, order_per_key: bool = False) -> DataFrame:
     """Messages as Kafka records. A header keeps the position.
 
     Kafka keeps order only for one sender and partition, so one task gets each topic's messages.
+    Where ``order_per_key`` is enough, all tasks send, and each key has one sender. Messages without
+    a key then have no order.
     """
     position = "CAST(string(feed_offset) AS binary)"
     headers = f"array(named_struct('key', '{_POSITION_HEADER}', 'value', {position})) AS headers"
-    in_order = messages.repartition("topic").sortWithinPartitions("feed_offset")
+    by_key = [F.expr("coalesce(msg_key, string(feed_offset))")] if order_per_key else []
+    in_order = messages.repartition("topic", *by_key).sortWithinPartitions("feed_offset")
     return in_order.selectExpr("topic", "msg_key AS key", "msg_value AS value", headers)
 
 

@@ -130,3 +130,21 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_records_are_sent_in_the_order_of_their_positions(spark):
     messages = frame(spark, FEED.schema, [message(n, str(n)) for n in (3, 1, 4, 0, 2)])
     assert [record.value for record in kafka.to_records(messages).collect()] == list("01234")
+
+
+def test_order_per_key_spreads_a_topic_over_senders_and_gives_each_key_one(spark, as_at_scale):
+    messages = spark.range(199, -1, -1).selectExpr(
+        "id AS feed_offset",
+        "'books' AS topic",
+        "string(nullif(id % 20, 0)) AS msg_key",
+        "string(id) AS msg_value",
+    )
+    records = kafka.to_records(messages, order_per_key=True)
+    sent = records.withColumn("sender", F.spark_partition_id()).collect()
+    assert len(sent) == 200
+    assert len({record.sender for record in sent if record.key}) > 1
+    assert len({record.sender for record in sent if not record.key}) > 1
+    for key in range(1, 20):
+        own = [record for record in sent if record.key == str(key)]
+        assert len({record.sender for record in own}) == 1
+        assert [int(record.value) for record in own] == list(range(key, 200, 20))
