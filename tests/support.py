@@ -5,7 +5,8 @@ import math
 import os
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from concurrent.futures import wait
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from importlib import import_module
 from importlib.util import find_spec
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from shelfworks.model import Table
 from shelfworks.queries import QUERIES
+from shelfworks.session import meanwhile
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Without this, Spark would merge the few rows of a test into a single partition.
@@ -63,6 +65,24 @@ def losing_shuffles(spark: SparkSession, seconds_between: float) -> Iterator[Non
         thread.join()
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the action's shuffle files. Spark may remove them early, so they are watched."""
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, sizes, done = files(), {}, False
+    with meanwhile(spark, [action]) as running:
+        while not done:
+            done = wait(running, timeout=0.2).done
+            for file in files() - earlier:
+                with suppress(FileNotFoundError):
+                    sizes[file] = file.stat().st_size
+        running[0].result()
+    return sum(sizes.values())
+
+
 def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows, as tuples or as dicts whose missing columns are null, in a Spark schema."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
