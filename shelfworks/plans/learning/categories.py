@@ -3,19 +3,30 @@
 The model is naive Bayes in its complement form, which copes with a few large and many small
 categories; see Rennie et al., "Tackling the Poor Assumptions of Naive Bayes Text Classifiers"
 (2003). It is a table with a row per word, so it holds any number of words and categories.
+
+Common words make up most of all text and have weights for nearly every category. Their weights are
+broadcast and meet a book only in the task that scores it. Just those of rarer words are shuffled.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfworks.functions.text import words
-from shelfworks.operators.frames import summarise, use_all_cores
-from shelfworks.operators.joins import lookup, match
+from shelfworks.operators.frames import stack, summarise, use_all_cores
+from shelfworks.operators.joins import absent, lookup, match
+from shelfworks.operators.ordering import number_rows
 from shelfworks.sources.scratch import materialize
 
 # Weights are whole millionths, so that their sums don't depend on how the books are partitioned.
 _UNIT = 1_000_000
 
+# The size of the broadcast weights, and the (book, label) scores that one task sums up in memory.
+# The suggestions are the same for any values.
+BROADCAST_BYTES = 16 * 2**20
+SCORES_PER_TASK = 500_000
+
+_WORD_BYTES, _WEIGHT_BYTES = 128, 8
+
 
 def suggest_categories(known: DataFrame, new: DataFrame) -> DataFrame:
     """Add ``suggested_category`` and ``confidence`` to new books; null if nothing can be learned.
@@ -26,10 +37,16 @@ def suggest_categories(known: DataFrame, new: DataFrame) -> DataFrame:
     labelled = known.where("ten_the_loai <> ''").withColumnRenamed("ten_the_loai", "label")
     uses = _word_uses(use_all_cores(labelled), "label")
     counts = materialize(summarise(uses, ["word", "label"], n=F.count("*")))
+    labels = _labels(counts)
+    choices = labels.count()
+    common, rare = _split(_model(counts, labels), choices)
 
     new = materialize(new)
-    found = summarise(_word_uses(use_all_cores(new), "sku"), ["sku", "word"], uses=F.count("*"))
-    return match(new, _likeliest(lookup(found, _model(counts), spread_by="sku", how="inner")))
+    found = lookup(_word_uses(use_all_cores(new), "sku"), rare, spread_by="sku", how="inner")
+    partitions = int(new.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, new.count() * choices // SCORES_PER_TASK)
+    scores = _scores(found.repartition(tasks, "sku"), common)
+    return match(new, materialize(_likeliest(scores, labels)))
 
 
 def _word_uses(books: DataFrame, column: str) -> DataFrame:
@@ -38,35 +55,56 @@ def _word_uses(books: DataFrame, column: str) -> DataFrame:
     return books.select(column, F.explode(listed).alias("word"))
 
 
-def _model(counts: DataFrame) -> DataFrame:
-    """For each ``word``, the ``weights`` of the labels that it occurs with.
+def _labels(counts: DataFrame) -> DataFrame:
+    """Each ``label`` with its ``base``, and the ``number`` that stands for it in the model."""
+    vocabulary, everything = counts.agg(F.count_distinct("word"), F.zeroifnull(F.sum("n"))).first()
+    base = F.round(_UNIT * F.log(everything + vocabulary - F.sum("n"))).cast("long")
+    numbered = number_rows(summarise(counts, ["label"], base=base), ["label"], "number")
+    return numbered.selectExpr("label", "base", "int(number) AS number")
+
+
+def _model(counts: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each ``word``, the ``numbers`` of the labels that it occurs with, and its ``gains``.
 
     A use of a word adds to a label's score how unlikely it is under all other labels. That is the
-    label's ``base``, plus the word's ``gain`` if the label has it, plus a part that all share.
+    label's base, plus the word's gain if the label has it, plus a part that all share.
     """
-    vocabulary, everything = counts.agg(F.count_distinct("word"), F.zeroifnull(F.sum("n"))).first()
-    base = F.round(_UNIT * F.log(everything + vocabulary - F.sum("n"))).cast("long")
-    based = lookup(counts, summarise(counts, ["label"], base=base), spread_by="word")
+    numbered = lookup(counts, labels.drop("base"), spread_by="word")
     by_word = summarise(
-        based, ["word"], total=F.sum("n"), labels=F.collect_list(F.struct("label", "base", "n"))
+        numbered, ["word"], total=F.sum("n"), labels=F.collect_list(F.struct("number", "n"))
     )
-    gain = f"bigint(round({_UNIT} * ln((total + 1) / (total - it.n + 1))))"
-    weights = f"transform(labels, it -> struct(it.label, it.base, {gain} AS gain)) AS weights"
-    return materialize(by_word.selectExpr("word", weights))
-
-
-def _likeliest(evidence: DataFrame) -> DataFrame:
-    """Each book's best label. Weights are unpacked only once a book's words are in one task."""
-    tasks = int(evidence.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    books = evidence.repartition(tasks, "sku")
-    sized = books.selectExpr("*", "sum(uses) OVER (PARTITION BY sku) AS length")
-    scores = summarise(
-        sized.selectExpr("sku", "uses", "length", "inline(weights)"),
-        ["sku", "label"],
-        loss=-F.expr("max(length * base) + sum(uses * gain)"),
+    gain = f"int(round({_UNIT} * ln((total + 1) / (total - it.n + 1))))"
+    gains = f"transform(labels, it -> {gain}) AS gains"
+    return materialize(by_word.selectExpr("word", "total", "labels.number AS numbers", gains))
+
+
+def _split(model: DataFrame, choices: int) -> tuple[DataFrame, DataFrame]:
+    """The commonest words as far as they fit a broadcast, and the model without their weights."""
+    fitting = BROADCAST_BYTES // (_WORD_BYTES + choices * _WEIGHT_BYTES)
+    common = materialize(model.orderBy(F.desc("total"), "word").limit(fitting))
+    bare = common.select("word")
+    return common, materialize(stack([absent(model.drop("total"), bare), bare]))
+
+
+def _scores(found: DataFrame, common: DataFrame) -> DataFrame:
+    """Each book's ``length`` in known words and its ``gain`` per label, from its uses of words."""
+    sized = found.selectExpr("*", "count(*) OVER (PARTITION BY sku) AS length")
+    shared = common.selectExpr("word", "numbers AS common_numbers", "gains AS common_gains")
+    weighted = sized.join(F.broadcast(shared), "word", "left").selectExpr(
+        "sku",
+        "length",
+        "coalesce(gains, common_gains) AS gains",
+        "posexplode(coalesce(numbers, common_numbers)) AS (place, number)",
     )
-    best_first = F.expr("sort_array(collect_list(struct(loss, label)))")
-    ranked = summarise(scores, ["sku"], labels=best_first)
+    gain = F.expr("sum(gains[place])")
+    return summarise(weighted, ["sku", "number"], length=F.max("length"), gain=gain)
+
+
+def _likeliest(scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each book's best label. A book has a score for every label, so the labels fit a task."""
+    named = scores.join(F.broadcast(labels), "number")
+    best_first = F.expr("sort_array(collect_list(struct(-(length * base + gain) AS loss, label)))")
+    ranked = summarise(named, ["sku"], labels=best_first)
     odds = f"aggregate(labels, 0D, (sum, it) -> sum + exp((labels[0].loss - it.loss) / {_UNIT}))"
     return ranked.selectExpr(
         "sku", "labels[0].label AS suggested_category", f"round(1 / {odds}, 6) AS confidence"

@@ -1,6 +1,7 @@
 """The models, on books that they haven't learned from."""
 
 import math
+import random
 from statistics import mean, median, mode
 
 import pytest
@@ -17,6 +18,7 @@ from tests.support import (
     rows_of,
     sample_folder,
     settings,
+    shuffled_bytes,
     write_table,
 )
 
@@ -80,3 +82,26 @@ def test_the_rarest_of_many_words_decides_among_many_categories(spark):
     known = [(f"s{n}", f"label {n}", f"rare{n}", None if n else frequent) for n in range(1_001)]
     new = frame(spark, schema, [("new", None, "rare777", "unseen")])
     assert suggest_categories(frame(spark, schema, known), new).first()[-2] == "label 777"
+
+
+def books_in_many_categories(spark, count, length):
+    pick = random.Random(count)
+    known = [f"w{number}" for number in range(500)]
+    texts = [" ".join(pick.choices(known, k=length)) for _ in range(count)]
+    books = [(f"s{n}", f"label {n % 50}", None, text) for n, text in enumerate(texts)]
+    return frame(spark, "sku string, ten_the_loai string, ten_sach string, mo_ta string", books)
+
+
+def test_the_weights_of_common_words_are_not_shuffled_with_each_use(spark, as_at_scale):
+    known = books_in_many_categories(spark, 100, 500)
+    new = books_in_many_categories(spark, 2_000, 30)
+    shuffled = shuffled_bytes(spark, lambda: suggest_categories(known, new).collect())
+    assert 0 < shuffled < 2_000 * 30 * 100
+
+
+@pytest.mark.parametrize("size", [0, 100_000], ids=["no word", "some words"])
+def test_suggestions_do_not_depend_on_which_weights_are_broadcast(spark, monkeypatch, size):
+    known, new = books_in_many_categories(spark, 100, 50), books_in_many_categories(spark, 40, 30)
+    answers = rows_of(suggest_categories(known, new))
+    monkeypatch.setattr("shelfworks.plans.learning.categories.BROADCAST_BYTES", size)
+    assert rows_of(suggest_categories(known, new)) == answers
